@@ -16,9 +16,16 @@ WHITE_SPACE = (
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "\x7f")
+
+
 def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = column(text)
+    # Trimming by a set of characters is slow, and nearly all values need none.
+    bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -28,7 +35,7 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether text holds anything but white space; false for null."""
-    return holds(strip(text) != "")
+    return holds(_starts_visibly(column(text)) | (F.btrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -52,18 +59,24 @@ def before_last(text: ColumnOrName, separator: str) -> Column:
     return F.left(text, F.length(text) - F.length(after_last(text, separator)) - len(separator))
 
 
+def count_of(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def csv_fields(line: ColumnOrName) -> Column:
-    """All fields of one CSV line as a list, unquoted and untrimmed.
+    """All fields of one CSV line as a list, each as it is written; see `csv_value`.
 
     Unlike ``from_csv`` this tells an empty field from an absent one and keeps surplus fields,
-    which is what short and overlong rows are recognised by. A field with broken quoting is
-    taken as written.
+    which is what short and overlong rows are recognised by.
     """
-
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
     line = column(line)
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), written).otherwise(F.split(line, ","))
+
+
+def csv_value(fields: ColumnOrName, index: Column | int) -> Column:
+    """One of `csv_fields`, unquoted and untrimmed; null if the line is too short."""
+    field = F.get(fields, index)
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -105,8 +105,8 @@ def sku_keys(variants: DataFrame) -> DataFrame:
         before_last("sku", "-").alias("style_color"),
         size.alias("size"),
     )
-    endings = parts.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("size"))))
-    return endings.select("inventory_item_id", "style_color", F.right("size", "length").alias("dim"))
+    endings = parts.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("size"))))
+    return endings.select("inventory_item_id", "style_color", F.right("size", "kept").alias("dim"))
 
 
 def match_items(keys: DataFrame, variants: DataFrame) -> DataFrame:
@@ -141,7 +141,8 @@ def key_outcomes(keys: DataFrame, matches: DataFrame) -> DataFrame:
 
 def unmatched_rows(valid: DataFrame, variants: DataFrame) -> DataFrame:
     """The valid rows that select no item."""
-    return skew_safe_join(valid, sku_keys(variants).select(SKU_KEY).distinct(), SKU_KEY, "left_anti")
+    known = sku_keys(variants).select(SKU_KEY).distinct()
+    return skew_safe_join(valid, known, SKU_KEY, "left_anti")
 
 
 def as_sheet_rows(valid: DataFrame) -> DataFrame:

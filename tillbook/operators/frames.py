@@ -29,7 +29,7 @@ def conform(rows: DataFrame, schema: str, *extra: str) -> DataFrame:
     A value that cannot be read as its type becomes null, at any depth. Nested fields are
     matched by position. ``extra`` names columns to keep after those of the layout.
     """
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     layout = [
         (F.col(field.name) if field.name in present else F.lit(None))
         .try_cast(field.dataType)

@@ -7,6 +7,7 @@ from tillbook.functions import holds, length_of
 from tillbook.functions.money import money, or_zero, total
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
+from tillbook.operators.orders.selection import current_orders, current_values
 
 
 def cap_children(orders: DataFrame, **caps: int) -> DataFrame:
@@ -18,12 +19,13 @@ def _beyond(items: str, cap: int) -> Column:
     return F.slice(items, cap + 1, F.array_size(items))
 
 
-def losses_under_caps(orders: DataFrame, line_cap: int, transaction_cap: int) -> DataFrame:
+def losses_under_caps(copies: DataFrame, line_cap: int, transaction_cap: int) -> DataFrame:
     """What `cap_children` would take off the invoice of each order that exceeds a cap."""
     cut_lines = _beyond("lines", line_cap)
     cut_transactions = _beyond("transactions", transaction_cap)
     exceeds = (length_of("lines") > line_cap) | (length_of("transactions") > transaction_cap)
-    return orders.where(exceeds).select(
+    affected = current_orders(copies).where(exceeds)
+    return affected.select(
         "order_id",
         length_of(cut_lines).alias("lines_cut"),
         length_of(cut_transactions).alias("transactions_cut"),
@@ -32,7 +34,7 @@ def losses_under_caps(orders: DataFrame, line_cap: int, transaction_cap: int) ->
     )
 
 
-def header_gaps(orders: DataFrame) -> DataFrame:
+def header_gaps(copies: DataFrame) -> DataFrame:
     """Orders whose header totals differ from what their lines add up to."""
     computed = {
         "subtotal": total("active", amounts.line_net),
@@ -49,9 +51,9 @@ def header_gaps(orders: DataFrame) -> DataFrame:
         "lines", lambda line: or_zero(line["current_quantity"]) != or_zero(line["quantity"])
     )
     totals = {f"computed_{name}": money(value) for name, value in computed.items()}
+    prepared = copies.withColumn("active", amounts.active_lines())
     return (
-        orders.withColumn("active", amounts.active_lines())
-        .withColumns(totals)
-        .select("order_id", *totals, *named(**gaps), holds(edited).alias("edited"))
+        current_values(prepared, *stated, **totals, edited=holds(edited))
+        .select("order_id", *totals, *named(**gaps), "edited")
         .where(F.greatest(*map(F.abs, gaps)) > 0)
     )

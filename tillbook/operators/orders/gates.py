@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.functions.text import or_empty
+from tillbook.operators.orders.selection import current_values
 
 Gate = dict[str, Column]
 
@@ -98,12 +99,12 @@ def is_sale() -> Column:
     return F.col("cancelled_at").isNull() & (F.lower("financial_status") == "paid")
 
 
-def explain_gates(orders: DataFrame) -> DataFrame:
-    """For every order, what holds it back from each of the four exports."""
-    return orders.select(
-        "order_id",
-        first_obstacle(invoice_gate()).alias("invoice_gate"),
-        first_obstacle(accounting_gate()).alias("accounting_gate"),
-        first_obstacle(picking_gate()).alias("picking_gate"),
-        first_obstacle(dump_gate()).alias("dump_gate"),
-    )
+def explain_gates(copies: DataFrame) -> DataFrame:
+    """For every order, what now holds it back from each of the four exports."""
+    return current_values(
+        copies,
+        invoice_gate=first_obstacle(invoice_gate()),
+        accounting_gate=first_obstacle(accounting_gate()),
+        picking_gate=first_obstacle(picking_gate()),
+        dump_gate=first_obstacle(dump_gate()),
+    ).drop("seq")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.identifiers import order_number
 from tillbook.functions.money import or_zero
 from tillbook.operators.graphs import trace_roots
+from tillbook.operators.orders.selection import current_values
 from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_preceding
 from tillbook.storage import materialize
@@ -20,7 +21,7 @@ def _find_parents(orders: DataFrame, replacements: DataFrame) -> DataFrame:
     the parent. A join on "created earlier" would pair all of them with each other.
     """
     candidates = orders.select(
-        order_number("name").alias("number"),
+        F.col("own_number").alias("number"),
         "created_at",
         "seq",
         F.struct("seq", "order_id").alias("candidate"),
@@ -43,11 +44,14 @@ def _find_parents(orders: DataFrame, replacements: DataFrame) -> DataFrame:
     )
 
 
-def trace_reships(orders: DataFrame) -> DataFrame:
+def trace_reships(copies: DataFrame) -> DataFrame:
     """Each replacement's parent, the order at the start of its chain, and the steps between."""
     tag = F.get(F.filter("tags", lambda tag: tag.startswith(RESHIP_PREFIX)), 0)
-    number = F.substr(tag, F.lit(len(RESHIP_PREFIX) + 1)).alias("number")
-    replacements = orders.where(tag.isNotNull()).select("order_id", number, "created_at", "seq")
+    number = F.substr(tag, F.lit(len(RESHIP_PREFIX) + 1))
+    orders = materialize(
+        current_values(copies, "created_at", own_number=order_number("name"), number=number)
+    )
+    replacements = orders.where(F.col("number").isNotNull()).drop("own_number")
     parents = materialize(_find_parents(orders, replacements))
     roots = trace_roots(parents.where(F.col("parent").isNotNull()))
     return parents.join(roots, "node", "left").select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds, length_of
+from tillbook.operators.orders.selection import current_values
 
 # Weights are pulled towards these, which assume only that more lines mean more refunds.
 _PRIOR_WEIGHTS = {"size": 1.0, "price": 0.0, "discounted": 0.0, "duties": 0.0, "foreign": 0.0}
@@ -39,15 +40,14 @@ def _traits(home_currency: str) -> dict[str, Column]:
 class RefundModel:
     """An intercept and one weight per trait, or a flat risk where nothing could be learnt."""
 
-    home_currency: str
     flat_risk: float
     weights: tuple[float, ...] = ()
 
     def risk(self) -> Column:
-        """An order's probability of being refunded."""
+        """The probability of a refund, for the rows of `describe_orders`."""
         if not self.weights:
             return F.lit(self.flat_risk)
-        terms = zip(_traits(self.home_currency).values(), self.weights[1:], strict=True)
+        terms = zip(map(F.col, _PRIOR_WEIGHTS), self.weights[1:], strict=True)
         log_odds = sum((trait * weight for trait, weight in terms), F.lit(self.weights[0]))
         return F.round(1 / (1 + F.exp(-log_odds)), 9)
 
@@ -71,20 +71,20 @@ def _fit_weights(traits: np.ndarray, orders: np.ndarray, refunded: np.ndarray) -
     return weights
 
 
-def label_refunded(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Add whether each order has any refund."""
+def describe_orders(copies: DataFrame, refunds: DataFrame, home_currency: str) -> DataFrame:
+    """Each current order's date and traits, and whether it was ``refunded`` at all."""
+    orders = current_values(copies, "created_date", **_traits(home_currency))
     marks = refunds.select("order_id").distinct().withColumn("refunded", F.lit(True))
     return orders.join(marks, "order_id", "left").withColumn("refunded", holds(F.col("refunded")))
 
 
-def train_refund_model(labelled: DataFrame, home_currency: str = "USD") -> RefundModel:
-    """Fit the model to the orders of `label_refunded`."""
-    traits = [value.alias(name) for name, value in _traits(home_currency).items()]
-    counted = labelled.groupBy(*traits).agg(F.count("*"), F.count_if("refunded"))
-    cells = np.array(sorted(counted.collect()), dtype=float).reshape(-1, len(traits) + 2)
+def train_refund_model(described: DataFrame) -> RefundModel:
+    """Fit the model to rows of `describe_orders`."""
+    counted = described.groupBy(*_PRIOR_WEIGHTS).agg(F.count("*"), F.count_if("refunded"))
+    cells = np.array(sorted(counted.collect()), dtype=float).reshape(-1, len(counted.columns))
     orders, refunded = cells[:, -2], cells[:, -1]
     share = float(refunded.sum() / max(orders.sum(), 1))
     if share in (0.0, 1.0):
-        return RefundModel(home_currency, share)
+        return RefundModel(share)
     weights = _fit_weights(cells[:, :-2], orders, refunded)
-    return RefundModel(home_currency, share, tuple(weights.tolist()))
+    return RefundModel(share, tuple(weights.tolist()))

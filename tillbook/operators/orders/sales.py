@@ -1,4 +1,4 @@
-"""Sales figures over current orders."""
+"""Sales figures. All of them take every fetched copy and count each order's last one."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,20 +8,20 @@ from tillbook.functions.text import is_filled, or_empty
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
 from tillbook.operators.orders.gates import is_sale
+from tillbook.operators.orders.selection import current_orders, current_values
 from tillbook.schemas import TAX_RATE
 
 
-def sold_lines(orders: DataFrame) -> DataFrame:
+def sold_lines(copies: DataFrame) -> DataFrame:
     """One row per active line of a sale, with the line's ``net`` amount."""
-    lines = orders.where(is_sale()).select(
-        "currency", "created_date", F.explode("lines").alias("line")
-    )
+    orders = current_orders(copies).where(is_sale())
+    lines = orders.select("currency", "created_date", F.explode("lines").alias("line"))
     return lines.where(F.col("line.current_quantity") > 0).select(
         "currency", "created_date", "line.*", amounts.line_net(F.col("line")).alias("net")
     )
 
 
-def sales_journal(orders: DataFrame) -> DataFrame:
+def sales_journal(copies: DataFrame) -> DataFrame:
     """Control totals per currency and day, with the month's subtotal so far."""
     per_order = {
         "subtotal": total("active", amounts.line_net),
@@ -30,23 +30,30 @@ def sales_journal(orders: DataFrame) -> DataFrame:
         "shipping": or_zero("total_shipping") - amounts.shipping_discounts(),
         "fees": amounts.transaction_fees(),
     }
+    orders = current_values(
+        copies.withColumn("active", amounts.active_lines()),
+        "currency",
+        "created_date",
+        is_sale=is_sale(),
+        units=total("active.current_quantity", kind="bigint"),
+        **{name: money(value) for name, value in per_order.items()},
+    )
     days = (
-        orders.where(is_sale())
-        .withColumn("active", amounts.active_lines())
+        orders.where("is_sale")
         .groupBy("currency", F.col("created_date").alias("order_date"))
         .agg(
             F.count("*").alias("order_count"),
-            F.sum(total("active.current_quantity", kind="bigint")).alias("units"),
-            *(money(F.sum(value)).alias(name) for name, value in per_order.items()),
+            F.sum("units").alias("units"),
+            *(money(F.sum(name)).alias(name) for name in per_order),
         )
     )
     month = Window.partitionBy("currency", F.trunc("order_date", "month")).orderBy("order_date")
     return days.withColumn("month_to_date", money(F.sum("subtotal").over(month)))
 
 
-def taxes_by_rate(orders: DataFrame) -> DataFrame:
+def taxes_by_rate(copies: DataFrame) -> DataFrame:
     """Line taxes and the amounts they were charged on, by month, currency, title and rate."""
-    entries = sold_lines(orders).select("currency", "created_date", "net", F.inline("taxes"))
+    entries = sold_lines(copies).select("currency", "created_date", "net", F.inline("taxes"))
     title = F.lower(or_empty("title"))
     return entries.groupBy(
         F.date_format("created_date", "yyyy-MM").alias("tax_month"),
@@ -64,13 +71,13 @@ def _units_by_barcode(documents: DataFrame, name: str) -> DataFrame:
     return lines.select("line.variant.barcode", F.col("line.quantity").alias(name))
 
 
-def refund_rates(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def refund_rates(copies: DataFrame, refunds: DataFrame) -> DataFrame:
     """Units refunded against units ordered, per barcode.
 
     ``refunds`` must be free of repeats. Those under a return are left out, because the order
     lists them again.
     """
-    units = _units_by_barcode(orders, "ordered").unionByName(
+    units = _units_by_barcode(current_orders(copies), "ordered").unionByName(
         _units_by_barcode(refunds.where(F.col("origin") == "order"), "refunded"),
         allowMissingColumns=True,
     )

@@ -9,24 +9,33 @@ from tillbook.functions import length_of
 from tillbook.functions.identifiers import order_number
 from tillbook.functions.text import comma_pieces
 from tillbook.operators.frames import named
-from tillbook.operators.relational import first_per_key, skew_safe_join
+from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
+from tillbook.storage import materialize
 
 
 def current_orders(copies: DataFrame) -> DataFrame:
-    """The last fetched copy of every order.
+    """The last fetched copy of every order, whole.
 
     Only ids and ``seq`` are aggregated. The wide rows are then picked by their unique ``seq``,
-    so no key is hot, and filters on the result still reach the scan.
+    so no key is hot, and filters on the result reach the scan before anything wide is shuffled.
     """
     last = copies.groupBy("order_id").agg(F.max("seq").alias("seq"))
-    return copies.join(last.select("seq"), "seq", "left_semi")
+    # One narrow column of a wide table looks small enough to broadcast, but it is as long.
+    return copies.join(last.select("seq").hint("merge"), "seq", "left_semi")
 
 
-def orders_by_number(orders: DataFrame, **details: Column) -> DataFrame:
+def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFrame:
+    """``order_id``, ``seq`` and the given values of the last fetched copy of every order.
+
+    The values are worked out before the shuffle, so the nested lists never have to move.
+    """
+    narrow = copies.select("order_id", "seq", *columns, *named(**values))
+    return last_per_key(narrow, ["order_id"], ["seq"])
+
+
+def orders_by_number(copies: DataFrame, **values: Column) -> DataFrame:
     """The order that each order number stands for: the first of the current orders with it."""
-    numbered = orders.select(
-        order_number("name").alias("order_number"), "seq", "order_id", *named(**details)
-    )
+    numbered = current_values(copies, order_number=order_number("name"), **values)
     return first_per_key(numbered, ["order_number"], ["seq"]).drop("seq")
 
 
@@ -60,7 +69,16 @@ def check_requests(lines: DataFrame) -> DataFrame:
     )
 
 
-def requested_orders(orders: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per valid request of `check_requests` and order that it names."""
-    names = F.explode(F.array_distinct(F.split("order_names", ", "))).alias("name")
-    return skew_safe_join(orders, requests.select("request_seq", names), ["name"])
+def requested_orders(copies: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per valid request of `check_requests` and current order that it names."""
+    name = F.explode(F.array_distinct(F.split("order_names", ", "))).alias("name")
+    names = requests.select("request_seq", name)
+    picked = skew_safe_join(current_values(copies, "name"), names, ["name"])
+    return skew_safe_join(copies, materialize(picked.select("request_seq", "seq")), ["seq"])
+
+
+def orders_with_ids(copies: DataFrame, ids: DataFrame) -> DataFrame:
+    """The current orders that have one of the given distinct ids."""
+    last = copies.groupBy("order_id").agg(F.max("seq").alias("seq"))
+    picked = last.join(ids, "order_id", "left_semi")
+    return copies.join(materialize(picked.select("seq")), "seq", "left_semi")

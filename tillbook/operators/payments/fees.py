@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.identifiers import NOT_APPLICABLE, order_number
 from tillbook.functions.money import money
 from tillbook.operators.orders.amounts import transaction_fees
+from tillbook.operators.orders.selection import current_values
 from tillbook.operators.payments.ledger import order_charges
 from tillbook.operators.payments.payouts import CHARGE, REFUND, distinct_txns, is_type, with_payout
 from tillbook.operators.relational import skew_safe_join
@@ -17,11 +18,10 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 
 
-def fee_differences(orders: DataFrame, txns: DataFrame) -> DataFrame:
+def fee_differences(copies: DataFrame, txns: DataFrame) -> DataFrame:
     """Order numbers whose invoiced fees differ from those that the provider took."""
-    invoiced = orders.groupBy(order_number("name").alias("order_number")).agg(
-        money(F.sum(transaction_fees())).alias("order_fees")
-    )
+    orders = current_values(copies, order_number=order_number("name"), fees=transaction_fees())
+    invoiced = orders.groupBy("order_number").agg(money(F.sum("fees")).alias("order_fees"))
     taken = (
         order_charges(txns, "fee")
         .groupBy("order_number")

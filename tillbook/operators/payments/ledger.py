@@ -11,7 +11,7 @@ from tillbook.functions import holds
 from tillbook.functions.identifiers import NOT_APPLICABLE, order_number
 from tillbook.functions.money import money, or_zero, outflow
 from tillbook.functions.text import strip
-from tillbook.operators.orders.selection import orders_by_number
+from tillbook.operators.orders.selection import current_values
 from tillbook.operators.payments.payouts import (
     CHARGE,
     REFUND,
@@ -20,8 +20,8 @@ from tillbook.operators.payments.payouts import (
     sum_where,
     with_payout,
 )
-from tillbook.operators.relational import first_per_key
 from tillbook.schemas import MONEY
+from tillbook.storage import materialize
 
 
 def account_entries(ledger: DataFrame, account: int) -> DataFrame:
@@ -31,12 +31,11 @@ def account_entries(ledger: DataFrame, account: int) -> DataFrame:
 
 def first_invoices(ledger: DataFrame, account: int) -> DataFrame:
     """An account's first invoice for each order number, and how many ``entries`` it has."""
-    entries = account_entries(ledger, account).drop("customer_no")
-    return first_per_key(entries, ["order_number"], ["seq"], entries=F.count("*")).select(
-        "order_number",
-        or_zero("invoice_amount").alias("invoice_amount"),
-        strip("invoice_number").alias("invoice_number"),
-        "entries",
+    entries = account_entries(ledger, account)
+    return entries.groupBy("order_number").agg(
+        or_zero(F.min_by("invoice_amount", "seq")).alias("invoice_amount"),
+        strip(F.min_by("invoice_number", "seq")).alias("invoice_number"),
+        F.count("*").alias("entries"),
     )
 
 
@@ -120,7 +119,7 @@ def match_status(txns: DataFrame, ledger: DataFrame, account: int) -> DataFrame:
 
 
 def follow_to_cash(
-    orders: DataFrame, txns: DataFrame, payouts: DataFrame, invoices: DataFrame
+    copies: DataFrame, txns: DataFrame, payouts: DataFrame, invoices: DataFrame
 ) -> DataFrame:
     """Every order with its charges, refunds, fees, paid-out money and invoice.
 
@@ -146,15 +145,19 @@ def follow_to_cash(
             F.min(F.when(paid & is_type(CHARGE), F.col("issued_date"))).alias("first_paid_out"),
         )
     )
+    orders = materialize(
+        current_values(copies, "currency", "created_date", order_number=order_number("name"))
+    )
     credited = (
-        orders_by_number(orders)
+        orders.groupBy("order_number")
+        .agg(F.min("seq").alias("seq"))
         .join(cash, "order_number", "left")
         .join(invoices, "order_number", "left")
         .drop("order_number")
     )
-    return orders.join(credited, "order_id", "left").select(
+    return orders.join(credited, "seq", "left").select(
         "order_id",
-        order_number("name").alias("order_number"),
+        "order_number",
         "currency",
         *(money(name).alias(name) for name in amounts),
         F.datediff("first_paid_out", "created_date").alias("days_to_payout"),

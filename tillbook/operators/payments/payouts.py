@@ -43,7 +43,7 @@ def distinct_payouts(payouts: DataFrame) -> DataFrame:
 
 def issued_between(payouts: DataFrame, start: date, end: date) -> DataFrame:
     """The payouts of a period, both days included, by the date that the provider wrote."""
-    return distinct_payouts(payouts.where(F.col("issued_date").between(start, end)))
+    return payouts.where(F.col("issued_date").between(start, end))
 
 
 def with_payout(txns: DataFrame, payouts: DataFrame, how: str, *columns: str) -> DataFrame:
@@ -53,18 +53,18 @@ def with_payout(txns: DataFrame, payouts: DataFrame, how: str, *columns: str) ->
 
 
 def txns_of_payouts(txns: DataFrame, payouts: DataFrame) -> DataFrame:
-    """The transactions that make up the given payouts. The transfer of the payout is not one."""
-    movements = distinct_txns(
-        txns.where(~is_type(TRANSFER)),
-        *("seq", "txn_date", "type", "order_name", "payout_id", "amount", "fee", "net"),
-    )
+    """The transaction rows, repeats included, that make up the given payouts.
+
+    The transfer of a payout to the bank is not part of it.
+    """
+    movements = txns.where(~is_type(TRANSFER))
     joined = with_payout(movements, payouts, "inner", "currency", "issued_date")
     return joined.withColumn("order_number", order_number("order_name")).drop("order_name")
 
 
 def list_transactions(period_txns: DataFrame, *extra: str) -> DataFrame:
-    """The rows of `txns_of_payouts` as the report prints them, then any ``extra`` columns."""
-    return period_txns.select(
+    """Each of `txns_of_payouts` once, as the report prints it, then any ``extra`` columns."""
+    return period_txns.distinct().select(
         "txn_id",
         "payout_id",
         report_date("txn_date").alias("txn_date"),
@@ -79,7 +79,7 @@ def list_transactions(period_txns: DataFrame, *extra: str) -> DataFrame:
 
 def overview(payouts: DataFrame, *extra: str) -> DataFrame:
     """One row per payout with the provider's summary amounts, then any ``extra`` columns."""
-    return payouts.select(
+    return distinct_payouts(payouts).select(
         "payout_id",
         report_date("issued_date").alias("payout_date"),
         short_payout_id("payout_id").alias("short_id"),
@@ -102,7 +102,8 @@ def summarize(payouts: DataFrame, *extra: str) -> DataFrame:
         category("Refunds", "refunds", no_money()),
         category("Adjustments", "adjustments", no_money()),
     )
-    return payouts.select("payout_id", "currency", *extra, F.inline(categories)).select(
+    rows = distinct_payouts(payouts).select("payout_id", "currency", *extra, F.inline(categories))
+    return rows.select(
         "payout_id",
         "category",
         "gross",

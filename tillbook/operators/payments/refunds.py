@@ -40,25 +40,26 @@ def distinct_refunds(refunds: DataFrame) -> DataFrame:
 
 
 def _is_manual() -> Column:
-    return (length_of("lines") == 0) & (length_of("shipping_lines") == 0)
+    """Whether a refund is a bare amount that staff gave back on the order."""
+    itemised = length_of("lines") + length_of("shipping_lines") > 0
+    return (F.col("origin") == "order") & ~itemised
 
 
 def _place() -> Column:
     return F.struct("return_pos", "refund_pos")
 
 
-def refund_claims(period_txns: DataFrame, orders: DataFrame) -> DataFrame:
+def refund_claims(period_txns: DataFrame, copies: DataFrame) -> DataFrame:
     """Refund transactions with their ``target`` amount and, if it is known, their order."""
-    claims = period_txns.where(is_type(REFUND)).withColumn("target", F.abs(money("amount")))
-    known = orders_by_number(orders, uncaptured=uncaptured_amount())
+    payments = period_txns.where(is_type(REFUND)).distinct()
+    claims = payments.withColumn("target", F.abs(money("amount")))
+    known = orders_by_number(copies, uncaptured=uncaptured_amount())
     return skew_safe_join(claims, known, ["order_number"], "left")
 
 
 def matching_refunds(refunds: DataFrame, claims: DataFrame) -> DataFrame:
     """For each claimed order and amount, the refunds that the first two tiers take."""
-    claimed = claims.select(*_MATCH).distinct()
-    listed = refunds.withColumnRenamed("total", "target")
-    candidates = distinct_refunds(skew_safe_join(listed, claimed, _MATCH, "left_semi"))
+    candidates = refunds.withColumnRenamed("total", "target")
     from_return, from_order = F.col("origin") == "return", F.col("origin") == "order"
     bounds = candidates.groupBy(*_MATCH).agg(
         F.min(F.when(from_return, _place())).alias("first_return"),
@@ -68,7 +69,9 @@ def matching_refunds(refunds: DataFrame, claims: DataFrame) -> DataFrame:
     taken = F.when(first_return.isNotNull(), from_return & (_place() == first_return)).otherwise(
         from_order & (stop.isNull() | (_place() <= stop))
     )
-    return skew_safe_join(candidates, bounds, _MATCH).where(taken).drop("first_return", "stop")
+    claimed = bounds.join(claims.select(*_MATCH).distinct(), _MATCH, "left_semi")
+    matches = skew_safe_join(candidates, claimed, _MATCH).where(taken)
+    return distinct_refunds(matches.drop("first_return", "stop"))
 
 
 def attribute(claims: DataFrame, matches: DataFrame) -> DataFrame:
@@ -165,7 +168,7 @@ def detail_rows(claims: DataFrame, refunds: DataFrame, *extra: str) -> DataFrame
     )
 
 
-def double_claims(txns: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def double_claims(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> DataFrame:
     """Amounts that were paid back on an order more often than the order granted them."""
     payments = txns.where(is_type(REFUND) & F.col("amount").isNotNull())
     paid = (
@@ -179,7 +182,7 @@ def double_claims(txns: DataFrame, orders: DataFrame, refunds: DataFrame) -> Dat
     )
     excess = F.col("paid_count") - F.col("granted_count")
     return (
-        skew_safe_join(paid, orders_by_number(orders), ["order_number"])
+        skew_safe_join(paid, orders_by_number(copies), ["order_number"])
         .join(granted, ["order_id", "amount"])
         .where(excess > 0)
         .select(

@@ -9,6 +9,8 @@ from tillbook.functions import ColumnOrName
 from tillbook.functions.money import or_zero
 from tillbook.storage import materialize
 
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 def with_preceding(
     rows: DataFrame,
@@ -33,19 +35,20 @@ def with_preceding(
         .repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = earlier.partitionBy(*groups).orderBy("_slice")
+    slices = Window.partitionBy(*groups).orderBy("_slice")
     carries = (
         sliced.groupBy(*groups, "_slice")
         .agg(combine("_value").alias("_value"))
-        .withColumns({"_value": combine("_value").over(earlier_slices), "_real": F.lit(False)})
-        .where(F.col("_value").isNotNull())
+        .withColumn("_continues", F.row_number().over(slices) > 1)
+        .withColumn("_value", combine("_value").over(slices.rowsBetween(*_EARLIER)))
+        .where("_continues")
+        .select(*groups, "_slice", "_value", F.lit(False).alias("_real"))
     )
-    earlier_rows = earlier.partitionBy("_slice", *groups).orderBy("_real", *order)
+    earlier_rows = Window.partitionBy("_slice", *groups).orderBy("_real", *order)
     return (
         sliced.withColumn("_real", F.lit(True))
         .unionByName(carries, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(earlier_rows))
+        .withColumn(name, combine("_value").over(earlier_rows.rowsBetween(*_EARLIER)))
         .where("_real")
         .drop("_value", "_slice", "_real")
     )

@@ -13,8 +13,8 @@ from tillbook.storage import materialize
 # Files apply by their own time, not by when they arrived, and rows in file order.
 FEED_ORDER = ("dropped_at", "seq")
 
-# At most 18 digits, so that every valid quantity fits a 64-bit integer.
-_INTEGER = "[+-]?[0-9]{1,18}"
+# At most 18 digits, so that every valid quantity fits a 64-bit integer. Padding is allowed.
+_INTEGER = r"(?U)\s*+[+-]?[0-9]{1,18}\s*+"
 
 
 class StockFile(NamedTuple):
@@ -26,7 +26,7 @@ class StockFile(NamedTuple):
 
 def is_valid() -> Column:
     """Whether a raw row has a barcode field, even an empty one, and a whole quantity."""
-    return F.col("barcode").isNotNull() & matches_whole(strip("quantity"), _INTEGER)
+    return F.col("barcode").isNotNull() & matches_whole("quantity", _INTEGER)
 
 
 def verdict() -> Column:

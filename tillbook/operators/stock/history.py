@@ -6,7 +6,7 @@ group is then no larger than the number of files, however often the barcode is r
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled, strip
@@ -85,11 +85,6 @@ def forecast_levels(feed: DataFrame, days_ahead: float) -> DataFrame:
     )
 
 
-def _union_of(sketches: str) -> Column:
-    """Null over no sketches, where Spark would give an empty one of a lower precision."""
-    return F.when(F.count(sketches) > 0, F.hll_union_agg(sketches))
-
-
 def estimate_barcodes(feed: DataFrame) -> DataFrame:
     """Estimated distinct barcodes in each file and up to it, from one sketch per file."""
     barcode = F.when(is_filled("barcode"), strip("barcode"))
@@ -99,9 +94,11 @@ def estimate_barcodes(feed: DataFrame) -> DataFrame:
         F.hll_sketch_agg(barcode, _SKETCH_BITS).alias("sketch"),
     )
     merged = with_preceding(
-        files, "earlier", F.col("sketch"), order=["file_time", "file_name"], combine=_union_of
+        files, "earlier", F.col("sketch"), order=["file_time", "file_name"], combine=F.hll_union_agg
     )
-    so_far = F.coalesce(F.hll_union("earlier", "sketch"), "sketch")
+    # The union of no sketches has a lower precision than ours, so it must not be merged in.
+    any_earlier = F.hll_sketch_estimate("earlier") > 0
+    so_far = F.when(any_earlier, F.hll_union("earlier", "sketch")).otherwise(F.col("sketch"))
     return merged.select(
         "file_name",
         "barcode_rows",

@@ -18,6 +18,7 @@ from tillbook.sinks.cost_files import log_progress, read_progress, write_not_fou
 from tillbook.sinks.run import Run
 from tillbook.sources.cost_files import read_cost_sheets
 from tillbook.sources.tables import Tables
+from tillbook.storage import materialize
 
 
 class _Imported(NamedTuple):
@@ -32,17 +33,25 @@ def _sheet(tables: Tables, cost_files: str | None) -> DataFrame:
 def _import(
     run: Run, run_at: datetime, sheet: DataFrame, variants: DataFrame, progress: DataFrame
 ) -> _Imported:
-    run.table("quarantine", costs.invalid_costs(sheet))
     valid = costs.valid_costs(sheet)
     keys = run.table("keys", costs.mark_finished(costs.sheet_keys(valid), progress))
     matches = run.table("matches", costs.match_items(keys.where(~F.col("skipped")), variants))
-    imported = _Imported(costs.final_costs(matches), costs.key_outcomes(keys, matches))
-    run.outbox.set_costs(imported.item_costs, run_at)
-    missed = imported.key_outcomes.where(F.col("status") == "not_found")
-    unmatched = skew_safe_join(valid, missed, costs.SHEET_KEY, "left_semi")
-    write_not_found(run, costs.as_sheet_rows(unmatched))
-    log_progress(run, matches)
-    return imported
+    saved = run.tables(
+        {
+            "item_costs": costs.final_costs(matches),
+            "key_outcomes": costs.key_outcomes(keys, matches),
+            "quarantine": costs.invalid_costs(sheet),
+        }
+    )
+    outcomes, status = saved["key_outcomes"], F.col("status")
+    missed = outcomes.where(status == "not_found")
+    unmatched = costs.as_sheet_rows(skew_safe_join(valid, missed, costs.SHEET_KEY, "left_semi"))
+    run.together(
+        lambda: run.outbox.set_costs(saved["item_costs"], run_at),
+        lambda: write_not_found(run, materialize(unmatched)),
+    )
+    log_progress(run, outcomes.where(status == "done"))
+    return _Imported(saved["item_costs"], outcomes)
 
 
 def cost_import(

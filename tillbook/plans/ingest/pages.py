@@ -166,7 +166,7 @@ def raw_order_flatten(
     """
     run = Run.at(spark, out, "raw_order_flatten", run_at)
     pages = _pages(run, data_dir, REST_ORDERS.untyped(), strict, folder)
-    records = materialize(raw_records.with_leaves(landed.page_records(pages).select("seq", "record")))
+    records = materialize(raw_records.flatten_records(landed.page_records(pages)))
     found = run.table("columns", raw_records.count_paths(records))
     commonest = found.orderBy(F.desc("records_with"), "column_path").take(max_columns + 1)
     paths = sorted(row.column_path for row in commonest[:max_columns])
@@ -174,7 +174,8 @@ def raw_order_flatten(
     if len(commonest) > max_columns:
         labels["rest"] = "(other fields)"
     if labels:
-        run.csv("orders.csv", raw_records.spread_leaves(records, paths), CsvLayout(labels, ["seq"]))
+        cells = raw_records.spread_leaves(records.orderBy("seq"), paths)
+        run.csv("orders.csv", cells, CsvLayout(labels))
     return found
 
 

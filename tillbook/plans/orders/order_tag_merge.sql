@@ -2,7 +2,8 @@ SELECT
     order_id,
     array_to_string(earned, ',') AS added,
     array_to_string(kept || [t FOR t IN earned IF NOT list_contains(kept, t)], '|') AS tags_list,
-    array_to_string([tag_text] || [t FOR t IN earned IF NOT contains(tag_text, t)], ', ') AS tags_raw
+    array_to_string([tag_text] || [t FOR t IN earned IF NOT contains(tag_text, t)], ', ')
+        AS tags_raw
 FROM (
     SELECT
         order_id, tag_text,

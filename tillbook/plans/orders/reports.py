@@ -8,53 +8,50 @@ from pyspark.sql import functions as F
 from tillbook.operators.orders import checks, sales
 from tillbook.operators.orders.gates import explain_gates
 from tillbook.operators.orders.reships import trace_reships
-from tillbook.operators.orders.risk import label_refunded, train_refund_model
-from tillbook.operators.orders.selection import current_orders
+from tillbook.operators.orders.risk import describe_orders, train_refund_model
 from tillbook.operators.payments.refunds import distinct_refunds
 from tillbook.plans.defaults import HOME_CURRENCY, RUN_AT
 from tillbook.sources.tables import Tables
-
-
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(Tables(spark, data_dir)["shop_orders"])
+from tillbook.storage import materialize
 
 
 def order_export_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every order, whatever its age, what holds it back from each export."""
-    return explain_gates(_orders(spark, data_dir))
+    return explain_gates(Tables(spark, data_dir)["shop_orders"])
 
 
 def order_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose header totals differ from those that the invoice export works out."""
-    return checks.header_gaps(_orders(spark, data_dir))
+    return checks.header_gaps(Tables(spark, data_dir)["shop_orders"])
 
 
 def child_cap_losses(
     spark: SparkSession, data_dir: str, *, line_cap: int = 100, transaction_cap: int = 10
 ) -> DataFrame:
     """Find orders whose invoices would be wrong if their lists were fetched with a cap."""
-    return checks.losses_under_caps(_orders(spark, data_dir), line_cap, transaction_cap)
+    copies = Tables(spark, data_dir)["shop_orders"]
+    return checks.losses_under_caps(copies, line_cap, transaction_cap)
 
 
 def daily_sales_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total paid orders per day and currency, as control totals for the ERP's books."""
-    return sales.sales_journal(_orders(spark, data_dir))
+    return sales.sales_journal(Tables(spark, data_dir)["shop_orders"])
 
 
 def tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the tax on order lines by month, currency, tax name and rate, with VAT marked."""
-    return sales.taxes_by_rate(_orders(spark, data_dir))
+    return sales.taxes_by_rate(Tables(spark, data_dir)["shop_orders"])
 
 
 def refund_rate_by_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which goods come back: units refunded against units ordered for each barcode."""
-    refunds = distinct_refunds(Tables(spark, data_dir)["order_refunds"])
-    return sales.refund_rates(_orders(spark, data_dir), refunds)
+    tables = Tables(spark, data_dir)
+    return sales.refund_rates(tables["shop_orders"], distinct_refunds(tables["order_refunds"]))
 
 
 def reship_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each replacement order back through earlier ones to the order first sold."""
-    return trace_reships(_orders(spark, data_dir))
+    return trace_reships(Tables(spark, data_dir)["shop_orders"])
 
 
 def refund_risk_scores(
@@ -70,7 +67,10 @@ def refund_risk_scores(
     Orders of the last ``scored_days`` days, the run's own included, are scored by a model
     trained on all earlier ones.
     """
-    orders = label_refunded(_orders(spark, data_dir), Tables(spark, data_dir)["order_refunds"])
+    tables = Tables(spark, data_dir)
+    orders = materialize(
+        describe_orders(tables["shop_orders"], tables["order_refunds"], home_currency)
+    )
     recent = F.col("created_date") > run_at.date() - timedelta(days=scored_days)
-    model = train_refund_model(orders.where(~recent), home_currency)
+    model = train_refund_model(orders.where(~recent))
     return orders.where(recent).select("order_id", "refunded", model.risk().alias("risk"))

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.orders.selection import current_orders
 from tillbook.operators.payments import ledger, payouts, refunds
 from tillbook.operators.running import with_row_number
 from tillbook.plans.defaults import PERIOD_END, PERIOD_START, RUN_AT, WEB_SHOP_ACCOUNT
@@ -29,13 +28,13 @@ class _Period:
     def txns(self) -> DataFrame:
         return payouts.txns_of_payouts(self.tables["balance_txns"], self.payouts())
 
-    def claims(self, txns: DataFrame) -> DataFrame:
-        return refunds.refund_claims(txns, current_orders(self.tables["shop_orders"]))
+    def claims(self) -> DataFrame:
+        return refunds.refund_claims(self.txns(), self.tables["shop_orders"])
 
-    def comparison(self, txns: DataFrame, claims: DataFrame, account: int) -> DataFrame:
+    def comparison(self, claims: DataFrame, account: int) -> DataFrame:
         releases = refunds.auth_releases(claims, self.tables["order_refunds"])
         invoices = ledger.first_invoices(self.tables["ledger_entries"], account)
-        return ledger.compare_invoices(txns, releases, invoices)
+        return ledger.compare_invoices(self.txns(), releases, invoices)
 
 
 def payout_report(
@@ -57,18 +56,18 @@ def payout_report(
     """
     period = _Period(Tables(spark, data_dir), start, end)
     run = Run.at(spark, out, f"payout_report/{start}_to_{end}", run_at)
-    txns = materialize(period.txns())
-    claims = materialize(period.claims(txns))
+    claims = materialize(period.claims())
     place = ("issued_date", "payout_seq", "seq")
-    tables = {
-        "payout_summary": payouts.summarize(period.payouts(), "issued_date", "seq"),
-        "payout_transactions": payouts.list_transactions(txns, *place).orderBy(*place),
-        "refund_details": refunds.detail_rows(
-            claims, period.tables["order_refunds"], "payout_id", *place
-        ),
-        "invoice_comparison": period.comparison(txns, claims, account),
-    }
-    report = {name: run.table(name, rows) for name, rows in tables.items()}
+    transactions = payouts.list_transactions(period.txns(), *place)
+    details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_id", *place)
+    report = run.tables(
+        {
+            "payout_summary": payouts.summarize(period.payouts(), "issued_date", "seq"),
+            "payout_transactions": transactions.sortWithinPartitions(*place),
+            "refund_details": details.sortWithinPartitions(*place, "row_pos"),
+            "invoice_comparison": period.comparison(claims, account),
+        }
+    )
     overview = payouts.overview(period.payouts(), "seq")
     for table, count in (("payout_transactions", "txn_rows"), ("refund_details", "refund_rows")):
         counts = report[table].groupBy("payout_id").agg(F.count("*").alias(count))
@@ -99,7 +98,7 @@ def refund_attribution(
 ) -> DataFrame:
     """Explain each refund transaction by a return, an order refund or a release, or flag it."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = materialize(period.claims())
     matches = refunds.matching_refunds(period.tables["order_refunds"], claims)
     return refunds.attribute(claims, matches).select(
         "txn_id", "target", "order_id", "status", "refund_count", "refund_id"
@@ -111,7 +110,7 @@ def refund_details(
 ) -> DataFrame:
     """Break refund transactions into refunded lines, manual refunds and released amounts."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = materialize(period.claims())
     return refunds.detail_rows(claims, period.tables["order_refunds"])
 
 
@@ -126,7 +125,7 @@ def refund_details_by_order(
 ) -> DataFrame:
     """Number and write the refund details by order number, in report order within an order."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = materialize(period.claims())
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_seq", "seq")
     sheet = payout_sheets.LAYOUTS["refund_details"]
     numbered = with_row_number(details, "sort_no", order=["order_number", *sheet.order])
@@ -146,5 +145,4 @@ def invoice_comparison(
 ) -> DataFrame:
     """Reconcile each order charged in the period, less releases, against its ERP invoice."""
     period = _Period(Tables(spark, data_dir), start, end)
-    txns = period.txns()
-    return period.comparison(txns, period.claims(txns), account)
+    return period.comparison(period.claims(), account)

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.orders.selection import current_orders
 from tillbook.operators.payments import fees, ledger
 from tillbook.operators.payments.payouts import check_balances
 from tillbook.operators.payments.refunds import double_claims
@@ -50,9 +49,10 @@ def order_to_cash(
 ) -> DataFrame:
     """Follow each order from sale through charges, refunds and payouts to its ERP invoice."""
     tables = Tables(spark, data_dir)
-    orders = current_orders(tables["shop_orders"])
     invoices = ledger.first_invoices(tables["ledger_entries"], account)
-    return ledger.follow_to_cash(orders, tables["balance_txns"], tables["payouts"], invoices)
+    return ledger.follow_to_cash(
+        tables["shop_orders"], tables["balance_txns"], tables["payouts"], invoices
+    )
 
 
 def payout_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,13 @@ def payout_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find refunds paid out more often than granted, which attribution alone would hide."""
     tables = Tables(spark, data_dir)
-    orders = current_orders(tables["shop_orders"])
-    return double_claims(tables["balance_txns"], orders, tables["order_refunds"])
+    return double_claims(tables["balance_txns"], tables["shop_orders"], tables["order_refunds"])
 
 
 def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fees that go on invoices with those that the payment provider really took."""
     tables = Tables(spark, data_dir)
-    return fees.fee_differences(current_orders(tables["shop_orders"]), tables["balance_txns"])
+    return fees.fee_differences(tables["shop_orders"], tables["balance_txns"])
 
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:

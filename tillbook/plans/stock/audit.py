@@ -60,12 +60,15 @@ def _write_digest(run: Run, findings: _Findings) -> DataFrame:
 
 def _zero_out(run: Run, findings: _Findings, location: str | None) -> None:
     snapshot, orphans = findings
-    run.csv(f"zeroed-{run.label}.csv", orphans.where(F.col("action") == audit.ZERO), _ZEROED)
     if location:
         source = {"file_name": F.lit(snapshot.name), "dropped_at": F.lit(snapshot.time)}
         updates = audit.zero_updates(orphans).withColumns(source)
         run.outbox.set_quantities(quantity_requests(updates, location))
-    _write_digest(run, findings)
+    zeroed = orphans.where(F.col("action") == audit.ZERO)
+    run.together(
+        lambda: run.csv(f"zeroed-{run.label}.csv", zeroed, _ZEROED),
+        lambda: _write_digest(run, findings),
+    )
 
 
 def stock_audit(
@@ -125,14 +128,13 @@ def stock_sync_then_audit(
     updates = stock_sync(
         spark, data_dir, out=run.out, run_at=run_at, feed_folder=feed_folder, location=location
     )
-    catalog = current_variants(tables["catalog_variants"])
-    catalog = catalog.withColumn("quantity_before", F.col("inventory_quantity"))
+    catalog = tables["catalog_variants"].withColumn("quantity_before", F.col("inventory_quantity"))
     synced = materialize(apply_quantities(catalog, updates, "feed"))
     findings = _compare(tables, synced, archive_folder(run), whitelist_file)
     if findings.snapshot:
         _zero_out(run, findings, location)
     audited = apply_quantities(synced, audit.zero_updates(findings.orphans), "audit")
-    return run.table("catalog_variants.parquet", audited).select(
+    return run.table("catalog_variants.parquet", current_variants(audited)).select(
         "variant_id",
         "inventory_item_id",
         "quantity_before",

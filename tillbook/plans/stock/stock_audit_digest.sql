@@ -6,8 +6,7 @@ FROM (
         concat('SKU: ', sku, ', Barcode: ', barcode, ', ',
                if(action = 'zero', 'Original', 'Inventory'), ' Quantity: ', inventory_quantity)
             AS message
-    FROM {{unlisted_variants}}
-    WHERE inventory_quantity > 0
+    FROM {{orphans}}
     UNION ALL
     SELECT DISTINCT 'summary', 0, file_name FROM {{snapshot_barcodes}}
 )

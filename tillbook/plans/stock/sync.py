@@ -31,6 +31,25 @@ def _unknown_rows(tables: Tables, feed: DataFrame) -> DataFrame:
     return sync.unknown_rows(feed_rules.valid_rows(feed), items)
 
 
+def _queue_updates(run: Run, rows: DataFrame, items: DataFrame, location: str | None) -> DataFrame:
+    updates = run.table("updates", sync.final_quantities(feed_rules.latest_levels(rows), items))
+    if location:
+        run.outbox.set_quantities(quantity_requests(updates, location))
+    return updates
+
+
+def _report_unknown(
+    run: Run, feed: DataFrame, unknown: DataFrame, *, every_file: bool = False
+) -> DataFrame:
+    unknown = materialize(unknown)
+    files, _ = run.together(
+        lambda: run.table("files", sync.file_digest(feed, unknown)),
+        lambda: stock_files.write_unknown_barcodes(run, unknown),
+    )
+    stock_files.write_digest(run, files if every_file else files.where("notify"))
+    return files
+
+
 def stock_feed_validation(
     spark: SparkSession,
     data_dir: str,
@@ -45,9 +64,10 @@ def stock_feed_validation(
     """
     feed = _feed(Tables(spark, data_dir), feed_folder)
     run = Run.at(spark, out, "stock_feed_validation", run_at)
-    run.table("valid_rows", feed_rules.valid_rows(feed))
-    rejected = run.table("quarantine", feed_rules.rejected_rows(feed))
-    refused = run.table("refused_files", feed_rules.refused_files(rejected))
+    saved = run.tables(
+        {"valid_rows": feed_rules.valid_rows(feed), "quarantine": feed_rules.rejected_rows(feed)}
+    )
+    refused = run.table("refused_files", feed_rules.refused_files(saved["quarantine"]))
     return feed_rules.with_verdicts(feed, refused)
 
 
@@ -68,15 +88,12 @@ def stock_sync(
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync", run_at)
     feed = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
-    run.table("quarantine", feed_rules.rejected_rows(feed))
-    levels = feed_rules.latest_levels(feed_rules.valid_rows(feed))
-    items = sync.barcode_items(tables["catalog_variants"])
-    updates = run.table("updates", sync.final_quantities(levels, items))
-    if location := location or tables.primary_location():
-        run.outbox.set_quantities(quantity_requests(updates, location))
-    unknown = materialize(_unknown_rows(tables, feed))
-    stock_files.write_unknown_barcodes(run, unknown)
-    stock_files.write_digest(run, sync.file_digest(feed, unknown).where("notify"))
+    rows, items = feed_rules.valid_rows(feed), sync.barcode_items(tables["catalog_variants"])
+    updates, *_ = run.together(
+        lambda: _queue_updates(run, rows, items, location or tables.primary_location()),
+        lambda: _report_unknown(run, feed, sync.unknown_rows(rows, items)),
+        lambda: run.table("quarantine", feed_rules.rejected_rows(feed)),
+    )
     stock_files.archive_files(run, feed)
     return updates.select("inventory_item_id", "barcode", "quantity", "file_name", "updates")
 
@@ -105,13 +122,11 @@ def stock_sync_indexed(
     accepted = skew_safe_join(feed, refused, ["file_name"], "left_anti")
     accepted = accepted.where(F.lit(location is not None))
     rows = feed_rules.valid_rows(accepted, trim_barcode=False)
-    updates = run.table("updates", sync.final_quantities(feed_rules.latest_levels(rows), index))
-    if location:
-        run.outbox.set_quantities(quantity_requests(updates, location))
-        missing = materialize(sync.unknown_rows(rows, index))
-        stock_files.write_unknown_barcodes(run, missing)
-        stock_files.write_digest(run, sync.file_digest(accepted, missing))
-        stock_files.archive_files(run, accepted)
+    updates, _ = run.together(
+        lambda: _queue_updates(run, rows, index, location),
+        lambda: _report_unknown(run, accepted, sync.unknown_rows(rows, index), every_file=True),
+    )
+    stock_files.archive_files(run, accepted)
     return updates.withColumn("location_id", F.lit(location).cast("string")).select(
         "inventory_item_id", "location_id", "barcode", "quantity", "file_name"
     )
@@ -153,7 +168,8 @@ def stock_unknown_barcodes(
     """Report the valid stock rows whose barcode the storefront does not know, file by file."""
     tables = Tables(spark, data_dir)
     unknown = materialize(_unknown_rows(tables, _feed(tables, feed_folder)))
-    stock_files.write_unknown_barcodes(Run.at(spark, out, "stock_unknown_barcodes", run_at), unknown)
+    run = Run.at(spark, out, "stock_unknown_barcodes", run_at)
+    stock_files.write_unknown_barcodes(run, unknown)
     numbered = with_row_number(unknown, "report_pos", groups=["file_name"], order=["seq"], start=0)
     return numbered.select(
         F.col("seq").alias("feed_seq"), "file_name", "report_pos", "barcode", "quantity"
@@ -172,8 +188,4 @@ def stock_sync_digest(
     tables = Tables(spark, data_dir)
     feed = _feed(tables, feed_folder)
     run = Run.at(spark, out, "stock_sync_digest", run_at)
-    unknown = materialize(_unknown_rows(tables, feed))
-    stock_files.write_unknown_barcodes(run, unknown)
-    digest = run.table("files", sync.file_digest(feed, unknown))
-    stock_files.write_digest(run, digest.where("notify"))
-    return digest
+    return _report_unknown(run, feed, _unknown_rows(tables, feed))

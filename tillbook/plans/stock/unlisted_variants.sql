@@ -3,7 +3,7 @@ SELECT
     *,
     if(barcode IN (SELECT entry FROM {{list_entries}} WHERE list_name = 'whitelist'),
        'ignore', 'zero') AS action
-FROM {{current_variants}}
+FROM catalog_variants
 JOIN (SELECT barcode, arg_min(inventory_item_id, seq) AS first_item_id
       FROM catalog_variants GROUP BY barcode) USING (barcode)
 WHERE available_for_sale AND trim(barcode, {{white_space}}) <> ''

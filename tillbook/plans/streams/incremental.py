@@ -17,7 +17,7 @@ from tillbook.storage import scratch_path
 from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
 from tillbook.streaming.costs import ItemCosts
 from tillbook.streaming.invoices import InvoiceOnce
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import StreamJob, inbox_reader
 from tillbook.streaming.replay import History, replay
 from tillbook.streaming.stock import DroppedStockFiles, StockLevels
 
@@ -33,7 +33,7 @@ def _catch_up(
         return replay(job, *histories, batches=batches)
     return job.catch_up(
         *(
-            job.spark.readStream.schema(schemas.TABLES[name]).parquet(f"{inbox}/{name}")
+            inbox_reader(job.spark).schema(schemas.TABLES[name]).parquet(f"{inbox}/{name}")
             for name in arrivals
         )
     )
@@ -71,7 +71,7 @@ def stream_stock_files(
     out, location = out or scratch_path(spark), location or tables.primary_location()
     if inbox:
         job = DroppedStockFiles(spark, out, tables["catalog_variants"], location)
-        return job.catch_up(spark.readStream.text(inbox))
+        return job.catch_up(inbox_reader(spark).text(inbox))
     job = StockLevels(spark, out, tables["catalog_variants"], location)
     return replay(job, History(tables["stock_feed"], F.col("dropped_at")), batches=batches)
 

@@ -23,6 +23,6 @@ def read_progress(run: Run) -> DataFrame:
     return load_table(run.spark, run.shared(_PROGRESS), "entry string")
 
 
-def log_progress(run: Run, matches: DataFrame) -> None:
-    """Record the keys of matched rows as finished, each once."""
-    append_new(matches.select(progress_entry()).distinct(), run.shared(_PROGRESS), ["entry"])
+def log_progress(run: Run, keys: DataFrame) -> None:
+    """Record sheet keys as finished, each once."""
+    append_new(keys.select(progress_entry()).distinct(), run.shared(_PROGRESS), ["entry"])

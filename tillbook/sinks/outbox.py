@@ -28,7 +28,7 @@ ADJUSTMENT_URI_PREFIX = "logistics://update/"
 
 
 def _request_key(kind: str, *causes: ColumnOrName) -> Column:
-    return F.sha2(F.concat_ws("\x1f", F.lit(kind), *causes), 256)
+    return F.concat_ws("|", F.lit(kind), *causes)
 
 
 def quantity_requests(updates: DataFrame, location: str, *causes: str) -> DataFrame:
@@ -45,9 +45,9 @@ def quantity_requests(updates: DataFrame, location: str, *causes: str) -> DataFr
         }
     )
     source = (F.unix_micros("dropped_at"), "file_name")
-    target = ("location_id", "inventory_item_id", "quantity")
+    target = (F.lit(location), "inventory_item_id", "quantity")
     return addressed.withColumn(
-        "request_key", _request_key("set_quantity", *causes, *source, *target)
+        "request_key", _request_key("set_quantity", *source, *target, *causes)
     )
 
 

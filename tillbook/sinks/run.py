@@ -1,10 +1,14 @@
 """Where one run of a job keeps what it writes."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import storage
@@ -53,6 +57,21 @@ class Run:
         """Save a Parquet table and return it as stored."""
         return storage.save_table(rows, self.path(name))
 
+    def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save several tables side by side and return them as stored."""
+        saved = self.together(*(partial(self.table, *named) for named in tables.items()))
+        return dict(zip(tables, saved, strict=True))
+
+    def together(self, *steps: Callable[[], Any]) -> list[Any]:
+        """Run independent steps as concurrent Spark jobs, so that small ones fill idle slots.
+
+        Returns their results once all have ended, or raises the first one's error.
+        """
+        inherit = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            futures = [pool.submit(inherit(step)) for step in steps]
+        return [future.result() for future in futures]
+
     def csv(self, name: str, rows: DataFrame, layout: CsvLayout, per: str | None = None) -> None:
         """Save a CSV export."""
         write_csv(rows, self.path(name), layout, per)

@@ -25,8 +25,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_files(run: Run, feed: DataFrame) -> None:
     """Keep every row of each file under the run's label and the file's name.
 
-    This marks the files as processed, so it must be a run's last step. The dropped files
-    themselves are left where they are.
+    For the batch jobs this marks the files as processed, so it is their last step. The dropped
+    files themselves are left where they are.
     """
     stamped = feed.withColumn("file", F.concat(F.lit(f"{run.label}-"), "file_name"))
     path = f"{archive_folder(run)}/{run.job}-{run.label}"
@@ -50,5 +50,5 @@ def write_unknown_barcodes(run: Run, unknown: DataFrame) -> None:
 
 def write_digest(run: Run, digest: DataFrame) -> None:
     """Save the records to tell staff about, each pointing to the lists of unknown barcodes."""
-    pointer = F.concat(F.lit(f"{run.path(_UNKNOWN_BARCODES)}/file_name="), "file_name")
-    run.table("digest", digest.withColumn("unknown_barcodes_path", F.when(F.col("notify"), pointer)))
+    path = F.concat(F.lit(f"{run.path(_UNKNOWN_BARCODES)}/file_name="), "file_name")
+    run.table("digest", digest.withColumn("unknown_barcodes_path", F.when(F.col("notify"), path)))

@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(spreadsheets)
 COST_FILE = "cost_file"
 REQUIRED_LABELS = ("STYLE", "CLRCDE", "COST", "DIM")
 
+_SHEETS = "file_id bigint, file_name string, status string, rows array<array<string>>"
+
 
 def decode_cost_files(landed: DataFrame) -> DataFrame:
     """One row per data row of each cost file, or one with ``row_no`` 0 for a refused file.
@@ -40,9 +42,10 @@ def decode_cost_files(landed: DataFrame) -> DataFrame:
     sheets = (
         landed.where(F.col("kind") == COST_FILE)
         .select("file_id", "file_name", "content")
-        .mapInArrow(decode, "file_id long, file_name string, status string, rows array<array<string>>")
+        .mapInArrow(decode, _SHEETS)
     )
-    return sheets.select("*", F.posexplode_outer("rows").alias("pos", "cells")).select(
+    rows = sheets.select("*", F.posexplode_outer("rows").alias("pos", "cells"))
+    return rows.where(F.col("pos").isNotNull() | (F.col("status") != "ok")).select(
         "file_id",
         "file_name",
         F.coalesce(F.col("pos") + 1, F.lit(0)).alias("row_no"),

@@ -15,10 +15,9 @@ def read_ledger(
 
     ``options`` go to Spark's reader. For a database they name a table or subquery with the
     ``ledger_entries`` columns as ``dbtable``, and should split the scan with
-    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``. Filters on the
-    result, such as the account, are sent to the database.
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
     """
-    reader = spark.read.options(**(options or {}))
+    options = options or {}
     if source.startswith("jdbc:"):
-        return conform(reader.load(format="jdbc", url=source), LEDGER_ENTRIES)
-    return reader.schema(LEDGER_ENTRIES).parquet(source)
+        return conform(spark.read.load(format="jdbc", url=source, **options), LEDGER_ENTRIES)
+    return spark.read.load(source, format="parquet", schema=LEDGER_ENTRIES, **options)

@@ -1,58 +1,60 @@
 """Flattening JSON records whose fields are not known beforehand."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_leaves(records: DataFrame) -> DataFrame:
-    """Replace each ``record`` text by ``leaves``, a map from dotted path to value.
+def flatten_records(records: DataFrame) -> DataFrame:
+    """Each ``(seq, record)`` as ``(seq, leaves)``: one flat JSON object keyed by dotted path.
 
-    Objects are entered to any depth, which no fixed expression can do. Lists stay JSON text.
+    Objects are entered to any depth, which no fixed expression can do. Lists are leaves.
     """
 
-    def leaves_of(text: str | None) -> dict[str, str | None]:
-        leaves = {}
+    def leaves_of(text: str | None) -> str:
         try:
-            document = json.loads(text)
-        except (TypeError, ValueError):
+            document = json.loads(text or "")
+        except ValueError:
             document = None
+        leaves = {}
         pending = [("", document)] if isinstance(document, dict) else []
         while pending:
             prefix, fields = pending.pop()
             for name, value in fields.items():
                 if isinstance(value, dict):
                     pending.append((f"{prefix}{name}.", value))
-                elif value is None or isinstance(value, str):
-                    leaves[prefix + name] = value
                 else:
-                    leaves[prefix + name] = json.dumps(value, ensure_ascii=False)
-        return leaves
+                    leaves[prefix + name] = value
+        return json.dumps(leaves)
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = pa.array(map(leaves_of, batch["record"].to_pylist()), pa.string())
+            yield pa.record_batch({"seq": batch["seq"], "leaves": leaves})
+
+    return records.select("seq", "record").mapInArrow(flatten, "seq bigint, leaves string")
 
-    @F.pandas_udf("map<string, string>")
-    def flatten(texts: pd.Series) -> pd.Series:
-        return texts.map(leaves_of)
 
-    return records.withColumn("leaves", flatten("record")).drop("record")
+def _leaf_map() -> Column:
+    return F.from_json("leaves", "map<string, string>")
 
 
 def count_paths(records: DataFrame) -> DataFrame:
     """For every path, how many records have it and in how many of them it is not null."""
     return (
-        records.select(F.explode("leaves").alias("column_path", "value"))
+        records.select(F.explode(_leaf_map()).alias("column_path", "value"))
         .groupBy("column_path")
         .agg(F.count("*").alias("records_with"), F.count("value").alias("records_filled"))
     )
 
 
 def spread_leaves(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """``seq``, then ``leaf_<n>`` for each path, then all other leaves as JSON in ``rest``."""
-    others = F.map_filter("leaves", lambda path, _: ~path.isin(list(paths)))
+    """A column ``leaf_<n>`` for each path, and all other leaves as JSON in ``rest``."""
+    others = F.map_filter(_leaf_map(), lambda path, _: ~path.isin(list(paths)))
     return records.select(
-        "seq",
-        *(F.col("leaves")[path].alias(f"leaf_{index}") for index, path in enumerate(paths)),
+        F.json_tuple("leaves", *paths).alias(*(f"leaf_{index}" for index in range(len(paths)))),
         F.nullif(F.to_json(others), F.lit("{}")).alias("rest"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import csv_fields
+from tillbook.functions.text import csv_fields, csv_value
 from tillbook.sources.text import number_lines, with_origin
 
 
@@ -17,8 +17,8 @@ def parse_stock_lines(lines: DataFrame) -> DataFrame:
         "seq",
         "file_name",
         F.col("modified_at").alias("dropped_at"),
-        F.get("fields", 0).alias("barcode"),
-        F.get("fields", 1).alias("quantity"),
+        csv_value("fields", 0).alias("barcode"),
+        csv_value("fields", 1).alias("quantity"),
         F.when(count > 2, F.array_join(F.slice("fields", 3, count), ",")).alias("extra"),
     )
 

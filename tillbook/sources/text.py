@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.functions.text import count_of
 from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_preceding
 from tillbook.storage import empty_table, exists, materialize
@@ -73,7 +74,7 @@ def read_export_records(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         "line",
         F.struct("block_start", F.monotonically_increasing_id()).alias("place"),
-        (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))).alias("quotes"),
+        count_of("line", '"').alias("quotes"),
     )
     so_far = Window.partitionBy("file_name").orderBy("place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -15,6 +15,7 @@ from tillbook.operators.payments.ledger import match_status
 from tillbook.operators.responses import classify_responses, hourly_failures
 from tillbook.schemas import BARCODE_INDEX, MONEY
 from tillbook.sinks.keyed_table import KeyedTable
+from tillbook.storage import materialize
 from tillbook.streaming.job import StreamJob
 
 
@@ -30,7 +31,10 @@ class _Aggregate(StreamJob):
         return self._state(self.schema, self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id + 1)
+        # Spark advances its state only if the batch is computed, even when it is stored already.
+        changes = materialize(batch)
+        if not changes.isEmpty():
+            self.table.upsert(changes, batch_id + 1)
 
     def result(self) -> DataFrame:
         return self.table.read()

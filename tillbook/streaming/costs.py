@@ -10,6 +10,7 @@ from tillbook.operators.relational import skew_safe_join
 from tillbook.schemas import UNIT_COST
 from tillbook.sinks.cost_files import log_progress, write_not_found
 from tillbook.sinks.keyed_table import KeyedTable
+from tillbook.storage import materialize
 from tillbook.streaming.job import StreamJob
 
 _ITEM_COSTS = f"""
@@ -38,17 +39,19 @@ class ItemCosts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run = self._run(batch_id)
-        run.table("quarantine", costs.invalid_costs(batch))
         valid = costs.valid_costs(batch).select("*", costs.progress_entry())
-        pending = skew_safe_join(valid, self.finished, ["entry"], "left_anti")
+        pending = materialize(skew_safe_join(valid, self.finished, ["entry"], "left_anti"))
         matches = run.table("matches", costs.match_items(costs.sheet_keys(pending), self.variants))
         stored = self.table.read(before=batch_id)
         touched = stored.join(matches.select("inventory_item_id").distinct(), "inventory_item_id")
         merged = costs.final_costs(touched.unionByName(matches.select(stored.columns)))
-        run.outbox.set_costs(self.table.upsert(merged, batch_id))
         matched = matches.select(costs.SKU_KEY).distinct()
         unmatched = skew_safe_join(pending, matched, costs.SKU_KEY, "left_anti")
-        write_not_found(run, costs.as_sheet_rows(unmatched))
+        run.together(
+            lambda: run.outbox.set_costs(self.table.upsert(merged, batch_id)),
+            lambda: write_not_found(run, costs.as_sheet_rows(unmatched)),
+            lambda: run.table("quarantine", costs.invalid_costs(batch)),
+        )
         log_progress(run, matches)
 
     def result(self) -> DataFrame:

@@ -7,12 +7,17 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.run import Run
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for dropped files. By default Spark ignores those that come a week late."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and batch outputs in ``<out>/<name>``."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import storage
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import StreamJob, inbox_reader
 
 
 class History(NamedTuple):
@@ -37,8 +37,7 @@ def replay(job: StreamJob, *histories: History, batches: int) -> DataFrame:
     for history, folder in zip(histories, folders, strict=True):
         _split(history, batches, f"{folder}/waiting")
         storage.touch(spark, f"{folder}/inbox/_open")
-        reader = spark.readStream.schema(history.rows.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(f"{folder}/inbox"))
+        streams.append(inbox_reader(spark).schema(history.rows.schema).parquet(f"{folder}/inbox"))
     query = job.start(*streams, every="0 seconds")
     try:
         for batch in range(batches):

@@ -42,13 +42,15 @@ class StockLevels(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run, valid, items = self._run(batch_id), valid_rows(batch), barcode_items(self.variants)
-        run.table("quarantine", rejected_rows(batch))
         levels = self.table.upsert(self._merged(latest_levels(valid), items, batch_id), batch_id)
-        if self.location:
-            run.outbox.set_quantities(quantity_requests(item_updates(levels, items), self.location))
-        unknown = levels.where(F.col("item_count") == 0).select("barcode")
-        write_unknown_barcodes(run, skew_safe_join(valid, unknown, ["barcode"], "left_semi"))
-        archive_files(run, batch)
+        updates = item_updates(levels, items).where(F.lit(self.location is not None))
+        unknown = skew_safe_join(valid, levels.where("item_count = 0"), ["barcode"], "left_semi")
+        run.together(
+            lambda: run.outbox.set_quantities(quantity_requests(updates, self.location)),
+            lambda: run.table("quarantine", rejected_rows(batch)),
+            lambda: write_unknown_barcodes(run, unknown),
+            lambda: archive_files(run, batch),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("barcode") != "").drop(*FEED_ORDER)
