@@ -30,7 +30,8 @@ def workbook(rows: str) -> bytes:
         "texts.xml": f"<sst {main}><si><t>COST</t></si><si><r><t>STY</t></r><r><t>LE</t></r></si>"
         "<si><t>CLRCDE</t><rPh><t>hint</t></rPh></si><si><t>DIM</t></si></sst>",
         "sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "sheet2.xml": f"<worksheet {main}><sheetData><row>{labels}</row>{rows}</sheetData></worksheet>",
+        "sheet2.xml": f"<worksheet {main}>"
+        f"<sheetData><row>{labels}</row>{rows}</sheetData></worksheet>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
@@ -54,10 +55,11 @@ def test_cost_files_are_read_as_text_or_refused(shop):
         '<row><c r="B4" t="inlineStr"><is><t> W1 </t></is></c></row>'
         '<row><c r="AB5"><v>1</v></c></row>'
     )
+    text = 'DIM,COST,STYLE,CLRCDE,SIZE\r\n,,,,\r\nD,"4,10","é\n""x""",007,M\r\nB\r\n'
     # The last three are deliberately damaged.
     files = {
         "a.XLSX": book,
-        "b.csv": 'DIM,COST,STYLE,CLRCDE,SIZE\r\n,,,,\r\nD,"4,10","é\n""x""",007,M\r\nB\r\n'.encode(),
+        "b.csv": text.encode(),
         "c.csv": b"STYLE,CLRCDE,COST,DIM\n",
         "d.csv": b"STYLE,CLRCDE,COST,dim\n1,2,3,4\n",
         "csv": b"",

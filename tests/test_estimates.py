@@ -46,12 +46,15 @@ def test_quantiles_are_real_values_near_their_rank(shop):
 
 
 def test_an_exact_tariff_is_recovered_without_residual(shop):
-    amounts = (100, 3_700, 2_500_000)
-    charges = [txn(amount, "CHARGE", 1, amount, fee=(amount * 29 + 300) / 1000) for amount in amounts]
+    fees = {100: 3.2, 3_700: 107.6, 2_500_000: 72_500.3}
+    charges = [txn(amount, "CHARGE", 1, amount, fee=fee) for amount, fee in fees.items()]
     alike = [txn(fee, "CHARGE", 1, 10, fee=fee, payout_id="pay2") for fee in (1, 2)]
     shop.store(payouts=[payout(1), payout(2, currency="EUR")], balance_txns=charges + alike)
     fitted = shop.report(fee_schedule_fit)
-    assert values(fitted, *fitted.columns) == [("EUR", 2, None, None, None), ("USD", 3, 0.029, 0.3, 0)]
+    assert values(fitted, *fitted.columns) == [
+        ("EUR", 2, None, None, None),
+        ("USD", 3, 0.029, 0.3, 0),
+    ]
 
 
 def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:

@@ -127,7 +127,8 @@ def test_keyed_table_overlays_changes_and_compacts_them(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], most_changes=2)
     assert table.read().isEmpty()
     for version in (0, 1, 2, 2, 3):
-        table.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)), version)
+        changes = spark.range(version, version + 2).withColumn("version", F.lit(version))
+        table.upsert(changes, version)
     assert values(table.read(), "id", "version") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert values(table.read(before=2), "id", "version") == [(0, 0), (1, 1), (2, 1)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

@@ -162,7 +162,7 @@ def test_picking_list_is_bare_and_not_written_when_empty(shop):
 
 def test_dump_writes_lines_before_their_header_in_both_formats(shop):
     place = {"country": "NL", "place": {"city": "Ede"}}
-    shop.store(shop_orders=[order(number, financial_status="paid", ship_to=place) for number in "21"])
+    shop.store(shop_orders=[order(n, financial_status="paid", ship_to=place) for n in (2, 1)])
     shop.run(exports.order_dump)
     flat = list(csv.DictReader(io.StringIO(text_of(shop.path(exports.order_dump, "orders.csv")))))
     texts = text_of(shop.path(exports.order_dump, "orders.json")).splitlines()
@@ -176,8 +176,9 @@ def test_dump_writes_lines_before_their_header_in_both_formats(shop):
 
 def test_extract_round_trips_whole_orders(shop):
     note = 'first line\nsecond, "quoted" ' * 5_000
+    refetched = EDITED_ORDER | {"order_id": "o1", "note": note}
     shop.store(
-        shop_orders=[order(1), EDITED_ORDER | {"order_id": "o1", "note": note}, order(2, lines=None)],
+        shop_orders=[order(1), refetched, order(2, lines=None)],
         control_lines=listed("order_ids", " o1", "o1\t", "", "o2", "o9"),
     )
     first, second = shop.run(exports.order_extract).orderBy("order_id").collect()
@@ -221,5 +222,6 @@ def test_cap_losses_are_what_capping_takes_off_an_invoice(shop):
     shop.store(shop_orders=[EDITED_ORDER])
     losses = shop.report(reports.child_cap_losses, line_cap=2, transaction_cap=0)
     assert values(losses, "lines_cut", "subtotal_lost", "fees_lost") == [(2, "14.50", "1.80")]
-    capped = cap_children(Tables(shop.spark, str(shop.data))["shop_orders"], lines=2, transactions=0)
+    orders = Tables(shop.spark, str(shop.data))["shop_orders"]
+    capped = cap_children(orders, lines=2, transactions=0)
     assert values(invoice_lines(capped), "subtotal", "transaction_fee") == [("37.00", "0.00")]

@@ -76,7 +76,8 @@ def test_running_totals_match_a_plain_loop(spark, many_partitions):
 def test_numbering_spreads_a_hot_group_over_tasks(spark, configure, many_partitions):
     configure({"spark.sql.shuffle.partitions": "16"})
     numbered = with_row_number(with_hot_key(spark, 3_000), "number", groups=["key"], order=["id"])
-    hot = [row for row in numbered.withColumn("task", F.spark_partition_id()).collect() if not row.key]
+    placed = numbered.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in placed if row.key == 0]
     assert [row.number for row in sorted(hot)] == list(range(1, 2_002))
     assert len({row.task for row in hot}) > 4
 

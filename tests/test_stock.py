@@ -25,13 +25,13 @@ def stocked(shop):
 
 
 def archived_files(shop):
-    return set(values(read_archive(shop.spark, str(shop.out / "stock_archive")), "file_name"))
+    return set(values(read_archive(shop.spark, str(shop.out / "stock_archive")), "dropped_as"))
 
 
 def test_sync_applies_reports_and_archives_a_dropped_file(stocked):
     folder = drop_file(stocked.root / "drop/a.csv", FEED)
     updates = stocked.run(stock_sync, feed_folder=folder)
-    assert values(updates, "inventory_item_id", "quantity", "updates") == [("i1", 7, 2), ("i2", 7, 2)]
+    assert values(updates, "inventory_item_id", "quantity") == [("i1", 7), ("i2", 7)]
     quarantined = values(stocked.table(stock_sync, "quarantine"), "barcode", "reason")
     assert quarantined == [("002", "bad_quantity"), ("888", "short_row")]
     level = {"inventoryItemId": "i1", "locationId": "gid://shop/Location/77", "quantity": 7}
@@ -49,12 +49,14 @@ def test_sync_applies_reports_and_archives_a_dropped_file(stocked):
 
 
 def test_sync_takes_each_drop_once_even_under_a_reused_name(stocked):
-    folder = drop_file(stocked.root / "drop/a.csv", "003,1\n", RUN_AT - DAY)
+    folder = drop_file(stocked.root / "drop/a.csv", "003,1\n002,1\n", RUN_AT - DAY)
     stocked.run(stock_sync, feed_folder=folder)
     assert stocked.run(stock_sync, feed_folder=folder, run_at=RUN_AT + HOUR).isEmpty()
     drop_file(stocked.root / "drop/a.csv", "003,1\n", RUN_AT)
     assert stocked.run(stock_sync, feed_folder=folder, run_at=RUN_AT + DAY).count() == 1
-    assert stocked.requests().count() == 2
+    assert values(stocked.requests(), "subject_id") == ["i3", "i4", "i4"]
+    orphans = stocked.report(audit.stock_audit, archive=str(stocked.out / "stock_archive"))
+    assert set(values(orphans, "barcode")) == {"001", "002", "004"}
 
 
 def test_strict_sync_refuses_faulty_files_whole(stocked):
@@ -120,6 +122,8 @@ def test_audit_refuses_an_empty_or_missing_snapshot(stocked, job):
     stocked.store(stock_feed=[feed_row(" ", "5"), feed_row("001", "5", "older.csv", days_ago=1)])
     assert stocked.run(job).isEmpty()
     assert stocked.run(job, archive=str(stocked.root / "missing")).isEmpty()
+    drop_file(stocked.root / "drop/z.csv", FEED, RUN_AT - DAY)
+    assert stocked.run(job, feed_folder=drop_file(stocked.root / "drop/a.csv", "")).isEmpty()
     assert not stocked.out.exists()
 
 
@@ -134,7 +138,8 @@ def test_index_keeps_retired_barcodes_and_is_saved_only_on_change(stocked):
     stocked.run(job, run_at=RUN_AT + 2 * HOUR)
     merged = stocked.report(job, index_path=str(index))
     assert values(merged, "previous_item_id") == ["i3", "i4", "i5", "i8", "i9"]
-    assert values(stocked.report(job, index_path=str(stocked.root / "new")), "change") == ["inserted"]
+    from_nothing = stocked.report(job, index_path=str(stocked.root / "missing"))
+    assert values(from_nothing, "change") == ["inserted"]
 
 
 def test_catalog_lists_are_written_with_their_headers(shop):

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.functions.text import after_last, before_last, matches_whole, or_empty, strip
+from tillbook.functions.text import (
+    after_last,
+    before_last,
+    is_filled,
+    matches_whole,
+    or_empty,
+    strip,
+)
+from tillbook.operators.catalog import current_variants
 from tillbook.operators.relational import last_per_key, skew_safe_join
 from tillbook.schemas import COST_COLUMNS, UNIT_COST
 
@@ -93,6 +101,10 @@ def mark_finished(keys: DataFrame, progress: DataFrame) -> DataFrame:
     return marked.withColumn("skipped", F.col("skipped").isNotNull()).drop("entry")
 
 
+def _has_three_segments() -> Column:
+    return F.col("sku").like("%-%-%")
+
+
 def sku_keys(variants: DataFrame) -> DataFrame:
     """Every style-colour and dim that selects each item.
 
@@ -100,7 +112,7 @@ def sku_keys(variants: DataFrame) -> DataFrame:
     to ``DD``, ``D`` and the empty dim. Listing the endings makes matching a plain equi-join.
     """
     size = after_last("sku", "-")
-    parts = variants.where(F.col("sku").like("%-%-%")).select(
+    parts = variants.where(_has_three_segments()).select(
         "inventory_item_id",
         before_last("sku", "-").alias("style_color"),
         size.alias("size"),
@@ -170,3 +182,21 @@ def find_cost_conflicts(matches: DataFrame) -> DataFrame:
         )
         .where(F.col("min_cost") < F.col("max_cost"))
     )
+
+
+def find_uncosted(variants: DataFrame, keys: DataFrame) -> DataFrame:
+    """The variants whose item none of the `sheet_keys` selects, with the reason."""
+    item = ["inventory_item_id"]
+    costed = match_items(keys, variants).select(item).distinct()
+    left_out = skew_safe_join(current_variants(variants), costed, item, "left_anti")
+    styled = left_out.withColumn("style_color", before_last("sku", "-"))
+    styles = keys.select("style_color").distinct().withColumn("style_listed", F.lit(True))
+    reason = (
+        F.when(~is_filled("sku"), "no_sku")
+        .when(~_has_three_segments(), "malformed_sku")
+        .when(F.col("style_listed"), "size_not_listed")
+        .otherwise("style_not_listed")
+    )
+    return skew_safe_join(styled, styles, ["style_color"], "left").select(
+        "variant_id", "inventory_item_id", "sku", reason.alias("reason")
+    )

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds, length_of
+from tillbook.functions.identifiers import order_number
 from tillbook.functions.money import money, or_zero, total
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
+from tillbook.operators.orders.gates import READY, first_obstacle, invoice_gate, is_sale
 from tillbook.operators.orders.selection import current_orders, current_values
+from tillbook.operators.relational import skew_safe_join
 
 
 def cap_children(orders: DataFrame, **caps: int) -> DataFrame:
@@ -57,3 +60,20 @@ def header_gaps(copies: DataFrame) -> DataFrame:
         .select("order_id", *totals, *named(**gaps), "edited")
         .where(F.greatest(*map(F.abs, gaps)) > 0)
     )
+
+
+def never_invoiced(copies: DataFrame, invoices: DataFrame, within_lookback: Column) -> DataFrame:
+    """Sales without tag or ledger invoice that no invoice run will pick up, and why not."""
+    gate = invoice_gate()
+    orders = current_values(
+        copies,
+        "name",
+        "created_date",
+        order_number=order_number("name"),
+        owed=is_sale() & gate["reship"] & gate["tagged"],
+        obstacle=first_obstacle(gate | {"too_old": within_lookback}),
+    )
+    stuck = orders.where(F.col("owed") & (F.col("obstacle") != READY))
+    return skew_safe_join(stuck, invoices, ["order_number"], "left_anti").select(
+        "order_id", "name", "created_date", "obstacle"
+    )

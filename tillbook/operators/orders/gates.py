@@ -17,6 +17,8 @@ from tillbook.operators.orders.selection import current_values
 
 Gate = dict[str, Column]
 
+READY = "ready"
+
 # The tags that mark an order as exported, and the prefix of those that mark a free replacement.
 INVOICE_TAG = "Invoicing"
 ACCOUNTING_TAG = "Accounting"
@@ -33,7 +35,7 @@ def passes(gate: Gate) -> Column:
 def first_obstacle(gate: Gate) -> Column:
     """The first reason that holds an order back, or ``ready``."""
     reasons = [F.when(~holds(condition), reason) for reason, condition in gate.items()]
-    return F.coalesce(*reasons, F.lit("ready"))
+    return F.coalesce(*reasons, F.lit(READY))
 
 
 def _status_allows(status: str, wanted: str) -> Column:

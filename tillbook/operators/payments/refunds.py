@@ -168,28 +168,41 @@ def detail_rows(claims: DataFrame, refunds: DataFrame, *extra: str) -> DataFrame
     )
 
 
-def double_claims(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Amounts that were paid back on an order more often than the order granted them."""
+def _paid_counts(txns: DataFrame, copies: DataFrame, at_least: int = 1) -> DataFrame:
     payments = txns.where(is_type(REFUND) & F.col("amount").isNotNull())
     paid = (
         distinct_txns(payments, "order_name", "amount")
         .groupBy(*named(order_number=order_number("order_name"), amount=F.abs("amount")))
         .agg(F.count("*").alias("paid_count"))
-        .where(F.col("paid_count") > 1)
+        .where(F.col("paid_count") >= at_least)
     )
-    granted = refunds.groupBy("order_id", F.col("total").alias("amount")).agg(
+    return skew_safe_join(paid, orders_by_number(copies), ["order_number"]).drop("order_number")
+
+
+def _granted_counts(refunds: DataFrame) -> DataFrame:
+    return refunds.groupBy("order_id", F.col("total").alias("amount")).agg(
         F.count_distinct("refund_id").alias("granted_count")
     )
+
+
+def double_claims(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Amounts that were paid back on an order more often than the order granted them."""
     excess = F.col("paid_count") - F.col("granted_count")
     return (
-        skew_safe_join(paid, orders_by_number(copies), ["order_number"])
-        .join(granted, ["order_id", "amount"])
+        _paid_counts(txns, copies, at_least=2)
+        .join(_granted_counts(refunds), ["order_id", "amount"])
         .where(excess > 0)
-        .select(
-            "order_id",
-            "amount",
-            "paid_count",
-            "granted_count",
-            money(F.col("amount") * excess).alias("overpaid"),
-        )
+        .withColumn("overpaid", money(F.col("amount") * excess))
+    )
+
+
+def unpaid(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Amounts that an order granted more often than they were paid back."""
+    missing = F.col("granted_count") - F.col("paid_count")
+    return (
+        _granted_counts(refunds.where(F.col("total") > 0))
+        .join(_paid_counts(txns, copies), ["order_id", "amount"], "left")
+        .withColumn("paid_count", or_zero("paid_count"))
+        .where(missing > 0)
+        .withColumn("owed", money(F.col("amount") * missing))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import or_zero
 from tillbook.functions.text import is_filled, or_empty, strip
 from tillbook.operators.catalog import current_variants, is_sellable, with_barcode
 from tillbook.operators.frames import named
@@ -76,3 +77,20 @@ def audit_digest(orphans: DataFrame, snapshot_name: str) -> DataFrame:
         .withColumn("zeroed_count", orphans.agg(F.count_if(zeroed)).scalar())
         .withColumn("high_priority", F.col("zeroed_count") > 0)
     )
+
+
+def whitelist_effects(variants: DataFrame, listed: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """For each whitelisted barcode, whether it keeps any stock from being zeroed, or why not."""
+    on_sale = F.when(is_sellable(), F.col("inventory_quantity")).otherwise(0)
+    stock = with_barcode(variants).groupBy("barcode").agg(F.sum(on_sale).alias("units"))
+    effect = (
+        F.when(F.col("units").isNull(), "not_in_catalog")
+        .when(F.col("listed"), "listed_by_erp")
+        .when(F.col("units") == 0, "nothing_on_sale")
+        .otherwise("protecting")
+    )
+    return (
+        whitelist.join(stock, "barcode", "left")
+        .join(listed.distinct().withColumn("listed", F.lit(True)), "barcode", "left")
+        .select("barcode", effect.alias("effect"), or_zero("units").alias("units_on_sale"))
+    )

@@ -1,5 +1,6 @@
 """Checking the rows of the stock feed and reducing them to levels."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -94,6 +95,11 @@ def newest_files(feed: DataFrame, count: int) -> list[StockFile]:
     return [StockFile(name, time.astimezone(UTC)) for name, time in newest]
 
 
+def rows_of(feed: DataFrame, files: Sequence[StockFile]) -> DataFrame:
+    """The rows of the given files. The filter reaches the scan, which skips the other files."""
+    return feed.where(F.col("file_name").isin([file.name for file in files]))
+
+
 def file_levels(feed: DataFrame) -> DataFrame:
     """The ``quantity`` that each file ends up giving each barcode, with the ``file_time``."""
     levels = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled, strip
 from tillbook.operators.running import with_preceding
-from tillbook.operators.stock.feed import file_levels, newest_files, valid_rows
+from tillbook.operators.stock.feed import file_levels, newest_files, rows_of, valid_rows
 
 _DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
 
@@ -21,12 +21,12 @@ _SKETCH_BITS = 14
 
 def snapshot_changes(feed: DataFrame) -> DataFrame:
     """Barcodes whose level differs between the two newest files. Only those files are read."""
-    names = [file.name for file in newest_files(feed, 2)]
-    in_newest = F.col("file_name").isin(names[:1])
+    files = newest_files(feed, 2)
+    in_newest = F.col("file_name").isin([file.name for file in files[:1]])
     old, new = F.col("old_quantity"), F.col("new_quantity")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        valid_rows(feed.where(F.col("file_name").isin(names)))
+        valid_rows(rows_of(feed, files))
         .groupBy("barcode")
         .agg(
             F.max_by("quantity", F.when(~in_newest, F.col("seq"))).alias("old_quantity"),

@@ -70,3 +70,19 @@ def apply_quantities(variants: DataFrame, updates: DataFrame, step: str) -> Data
     }
     joined = skew_safe_join(variants, new, ["inventory_item_id"], "left")
     return joined.withColumns(changes).drop("_new")
+
+
+def quantity_drift(variants: DataFrame, updates: DataFrame) -> DataFrame:
+    """The variants whose quantity one update per item would really change, and by how much."""
+    stated, wanted = F.col("inventory_quantity"), F.col("quantity")
+    listed = variants.select("variant_id", "inventory_item_id", stated)
+    return (
+        skew_safe_join(listed, updates, ["inventory_item_id"])
+        .where(~stated.eqNullSafe(wanted))
+        .select(
+            *("variant_id", "inventory_item_id", "barcode", "file_name"),
+            stated.alias("storefront_quantity"),
+            wanted.alias("erp_quantity"),
+            (or_zero(stated) - wanted).alias("excess"),
+        )
+    )

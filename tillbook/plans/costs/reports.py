@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.catalog import current_variants
-from tillbook.operators.costs import item_costs
+from tillbook.operators.costs import find_uncosted, item_costs, sheet_keys, valid_costs
 from tillbook.operators.orders.sales import sold_lines
 from tillbook.operators.orders.selection import current_orders
 from tillbook.operators.stock.feed import latest_levels, valid_rows
@@ -31,3 +31,9 @@ def gross_margin_by_style(
     variants = tables["catalog_variants"]
     sold = sold_lines(current_orders(tables["shop_orders"]))
     return style_margins(sold, variants, item_costs(tables["cost_sheet"], variants), cost_currency)
+
+
+def uncosted_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the variants that no valid cost row reaches, and whether the SKU or the ERP is why."""
+    tables = Tables(spark, data_dir)
+    return find_uncosted(tables["catalog_variants"], sheet_keys(valid_costs(tables["cost_sheet"])))

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.orders import checks, sales
+from tillbook.operators.orders import checks, due, sales
 from tillbook.operators.orders.gates import explain_gates
 from tillbook.operators.orders.reships import trace_reships
 from tillbook.operators.orders.risk import describe_orders, train_refund_model
+from tillbook.operators.orders.selection import created_within
+from tillbook.operators.payments.ledger import first_invoices
 from tillbook.operators.payments.refunds import distinct_refunds
-from tillbook.plans.defaults import HOME_CURRENCY, RUN_AT
+from tillbook.plans.defaults import HOME_CURRENCY, RUN_AT, WEB_SHOP_ACCOUNT
 from tillbook.sources.tables import Tables
 from tillbook.storage import materialize
 
@@ -20,6 +22,24 @@ def order_export_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_gates(Tables(spark, data_dir)["shop_orders"])
 
 
+def missed_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_at: datetime = RUN_AT,
+    lookback_days: int = due.INVOICE_LOOKBACK_DAYS,
+    account: int = WEB_SHOP_ACCOUNT,
+) -> DataFrame:
+    """Find paid orders that slipped past the invoice export, so that staff can reissue them.
+
+    That happens when an order ships before a run sees it, or is paid after the lookback.
+    """
+    tables = Tables(spark, data_dir)
+    invoices = first_invoices(tables["ledger_entries"], account)
+    recent = created_within(run_at, lookback_days)
+    return checks.never_invoiced(tables["shop_orders"], invoices, recent)
+
+
 def order_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose header totals differ from those that the invoice export works out."""
     return checks.header_gaps(Tables(spark, data_dir)["shop_orders"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.payments import fees, ledger
 from tillbook.operators.payments.payouts import check_balances
-from tillbook.operators.payments.refunds import double_claims
+from tillbook.operators.payments.refunds import double_claims, unpaid
 from tillbook.plans.defaults import RUN_AT, WEB_SHOP_ACCOUNT
 from tillbook.sinks.run import Run
 from tillbook.sources.ledger import read_ledger
@@ -67,6 +67,12 @@ def refund_double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return double_claims(tables["balance_txns"], tables["shop_orders"], tables["order_refunds"])
 
 
+def unpaid_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that were granted but for which no money has left the payments account."""
+    tables = Tables(spark, data_dir)
+    return unpaid(tables["balance_txns"], tables["shop_orders"], tables["order_refunds"])
+
+
 def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fees that go on invoices with those that the payment provider really took."""
     tables = Tables(spark, data_dir)

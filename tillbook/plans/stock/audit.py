@@ -1,7 +1,8 @@
 """Zeroing stock that the ERP no longer lists.
 
-The audit goes by the newest file of the sync's ``archive`` if one is given, else by that of
-the stored feed table. A missing or empty file would zero all stock, so it is refused.
+The audit goes by the newest file of the sync's ``archive`` or of the CSV files in
+``feed_folder``, or else by that of the stored feed table. A missing or empty file would zero
+all stock, so it is refused.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.catalog import current_variants
 from tillbook.operators.lists import list_entries
 from tillbook.operators.stock import audit
-from tillbook.operators.stock.feed import StockFile, newest_files
+from tillbook.operators.stock.feed import StockFile, newest_files, rows_of
 from tillbook.operators.stock.sync import apply_quantities
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.stock.sync import stock_sync
@@ -22,6 +23,7 @@ from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.outbox import quantity_requests
 from tillbook.sinks.run import Run
 from tillbook.sinks.stock_files import archive_folder, read_archive
+from tillbook.sources.stock_feed import read_newest_stock_file
 from tillbook.sources.tables import Tables
 from tillbook.storage import empty_table, materialize
 
@@ -40,12 +42,17 @@ class _Findings(NamedTuple):
     orphans: DataFrame
 
 
+def _feed(tables: Tables, archive: str | None, folder: str | None) -> DataFrame:
+    if archive:
+        return read_archive(tables.spark, archive)
+    return read_newest_stock_file(tables.spark, folder) if folder else tables["stock_feed"]
+
+
 def _compare(
-    tables: Tables, variants: DataFrame, archive: str | None, whitelist_file: str | None
+    tables: Tables, variants: DataFrame, feed: DataFrame, whitelist_file: str | None
 ) -> _Findings:
-    feed = read_archive(tables.spark, archive) if archive else tables["stock_feed"]
     newest = newest_files(feed, 1)
-    listed = audit.listed_barcodes(feed.where(F.col("file_name").isin([f.name for f in newest])))
+    listed = audit.listed_barcodes(rows_of(feed, newest))
     whitelist = list_entries(tables.control_list("whitelist", whitelist_file), "barcode")
     orphans = audit.find_orphans(variants, listed, whitelist)
     if listed.isEmpty():
@@ -60,10 +67,9 @@ def _write_digest(run: Run, findings: _Findings) -> DataFrame:
 
 def _zero_out(run: Run, findings: _Findings, location: str | None) -> None:
     snapshot, orphans = findings
-    if location:
-        source = {"file_name": F.lit(snapshot.name), "dropped_at": F.lit(snapshot.time)}
-        updates = audit.zero_updates(orphans).withColumns(source)
-        run.outbox.set_quantities(quantity_requests(updates, location))
+    source = {"file_name": F.lit(snapshot.name), "dropped_at": F.lit(snapshot.time)}
+    updates = audit.zero_updates(orphans).withColumns(source)
+    run.outbox.set_quantities(quantity_requests(updates, location))
     zeroed = orphans.where(F.col("action") == audit.ZERO)
     run.together(
         lambda: run.csv(f"zeroed-{run.label}.csv", zeroed, _ZEROED),
@@ -78,12 +84,14 @@ def stock_audit(
     out: str | None = None,
     run_at: datetime = RUN_AT,
     archive: str | None = None,
+    feed_folder: str | None = None,
     whitelist_file: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Set sellable stock that the ERP's newest file does not list to zero, unless whitelisted."""
     tables = Tables(spark, data_dir)
-    findings = _compare(tables, tables["catalog_variants"], archive, whitelist_file)
+    feed = _feed(tables, archive, feed_folder)
+    findings = _compare(tables, tables["catalog_variants"], feed, whitelist_file)
     if findings.snapshot:
         run = Run.at(spark, out, "stock_audit", run_at)
         _zero_out(run, findings, location or tables.primary_location())
@@ -97,11 +105,13 @@ def stock_audit_digest(
     out: str | None = None,
     run_at: datetime = RUN_AT,
     archive: str | None = None,
+    feed_folder: str | None = None,
     whitelist_file: str | None = None,
 ) -> DataFrame:
     """Write the audit's message to staff without queuing any change: a preview of the audit."""
     tables = Tables(spark, data_dir)
-    findings = _compare(tables, tables["catalog_variants"], archive, whitelist_file)
+    feed = _feed(tables, archive, feed_folder)
+    findings = _compare(tables, tables["catalog_variants"], feed, whitelist_file)
     if not findings.snapshot:
         return empty_table(spark, audit.DIGEST)
     return _write_digest(Run.at(spark, out, "stock_audit_digest", run_at), findings)
@@ -130,7 +140,7 @@ def stock_sync_then_audit(
     )
     catalog = tables["catalog_variants"].withColumn("quantity_before", F.col("inventory_quantity"))
     synced = materialize(apply_quantities(catalog, updates, "feed"))
-    findings = _compare(tables, synced, archive_folder(run), whitelist_file)
+    findings = _compare(tables, synced, read_archive(spark, archive_folder(run)), whitelist_file)
     if findings.snapshot:
         _zero_out(run, findings, location)
     audited = apply_quantities(synced, audit.zero_updates(findings.orphans), "audit")

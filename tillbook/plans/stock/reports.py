@@ -4,12 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.catalog import current_variants
+from tillbook.operators.lists import list_entries
 from tillbook.operators.orders import due
 from tillbook.operators.orders.lines import picking_lines
 from tillbook.operators.orders.selection import current_orders
-from tillbook.operators.stock import history, unknown
+from tillbook.operators.stock import audit, history, sync, unknown
 from tillbook.operators.stock.allocation import allocate
-from tillbook.operators.stock.feed import latest_levels, valid_rows
+from tillbook.operators.stock.feed import latest_levels, newest_files, rows_of, valid_rows
 from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.run import Run
 from tillbook.sources.tables import Tables
@@ -68,3 +70,26 @@ def picking_shortages(
     orders = current_orders(tables["shop_orders"]).where(due.for_picking(run_at, lookback_days))
     picks = picking_lines(orders, tables["catalog_variants"])
     return allocate(picks, latest_levels(valid_rows(tables["stock_feed"])))
+
+
+def stock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the variants whose storefront quantity is not the one that the ERP last sent.
+
+    A positive ``excess`` is stock that can be sold although the ERP does not have it.
+    """
+    tables = Tables(spark, data_dir)
+    variants = tables["catalog_variants"]
+    levels = latest_levels(valid_rows(tables["stock_feed"]))
+    updates = sync.final_quantities(levels, sync.barcode_items(variants))
+    return sync.quantity_drift(current_variants(variants), updates)
+
+
+def whitelist_usage(
+    spark: SparkSession, data_dir: str, *, whitelist_file: str | None = None
+) -> DataFrame:
+    """Show which whitelist entries still protect stock from the audit, and which can go."""
+    tables = Tables(spark, data_dir)
+    feed = tables["stock_feed"]
+    listed = audit.listed_barcodes(rows_of(feed, newest_files(feed, 1)))
+    whitelist = list_entries(tables.control_list("whitelist", whitelist_file), "barcode")
+    return audit.whitelist_effects(tables["catalog_variants"], listed, whitelist)

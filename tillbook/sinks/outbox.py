@@ -31,11 +31,12 @@ def _request_key(kind: str, *causes: ColumnOrName) -> Column:
     return F.concat_ws("|", F.lit(kind), *causes)
 
 
-def quantity_requests(updates: DataFrame, location: str, *causes: str) -> DataFrame:
+def quantity_requests(updates: DataFrame, location: str | None, *causes: str) -> DataFrame:
     """Address stock updates to a location and give each its reason, URI and key.
 
     A key stands for an item's quantity in one dropped file. Where a file gives several
-    requests for an item, ``causes`` names the further columns that tell them apart.
+    requests for an item, ``causes`` names the further columns that tell them apart. Without a
+    location the requests name none, and the sender has to supply it.
     """
     addressed = updates.withColumns(
         {

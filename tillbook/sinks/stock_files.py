@@ -18,17 +18,18 @@ def archive_folder(run: Run) -> str:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All archived files in the ``stock_feed`` layout; a missing archive is empty."""
-    return load_table(spark, folder, STOCK_FEED)
+    """All archived rows in the ``stock_feed`` layout, plus the name they were ``dropped_as``."""
+    return load_table(spark, folder, f"{STOCK_FEED}, dropped_as string")
 
 
 def archive_files(run: Run, feed: DataFrame) -> None:
-    """Keep every row of each file under the run's label and the file's name.
+    """Keep every row of each file, under a name that starts with the run's label.
 
-    For the batch jobs this marks the files as processed, so it is their last step. The dropped
-    files themselves are left where they are.
+    The label keeps drops apart when the ERP reuses a name. For the batch jobs archiving marks
+    the files as processed, so it is their last step. The dropped files are left where they are.
     """
-    stamped = feed.withColumn("file", F.concat(F.lit(f"{run.label}-"), "file_name"))
+    name = F.concat(F.lit(f"{run.label}-"), "file_name")
+    stamped = feed.withColumns({"file_name": name, "dropped_as": F.col("file_name"), "file": name})
     path = f"{archive_folder(run)}/{run.job}-{run.label}"
     write_once(run.spark, path, stamped.write.partitionBy("file").parquet)
 
@@ -37,9 +38,9 @@ def not_yet_archived(run: Run, feed: DataFrame) -> DataFrame:
     """The rows of files that no run has finished. A reused name with a new time is a new file."""
     if not exists(run.spark, archive_folder(run)):
         return feed
-    identity = ["file_name", "dropped_at"]
-    archived = materialize(read_archive(run.spark, archive_folder(run)).select(identity).distinct())
-    return skew_safe_join(feed, archived, identity, "left_anti")
+    archived = read_archive(run.spark, archive_folder(run))
+    drops = archived.select(F.col("dropped_as").alias("file_name"), "dropped_at").distinct()
+    return skew_safe_join(feed, materialize(drops), drops.columns, "left_anti")
 
 
 def write_unknown_barcodes(run: Run, unknown: DataFrame) -> None:

@@ -1,10 +1,14 @@
 """The ERP's stock files: headerless CSV of barcode and quantity."""
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import csv_fields, csv_value
+from tillbook.schemas import STOCK_FEED
 from tillbook.sources.text import number_lines, with_origin
+from tillbook.storage import empty_table, list_folder
 
 
 def parse_stock_lines(lines: DataFrame) -> DataFrame:
@@ -26,3 +30,9 @@ def parse_stock_lines(lines: DataFrame) -> DataFrame:
 def read_stock_feed(spark: SparkSession, path: str) -> DataFrame:
     """All stock files of a folder or glob in the ``stock_feed`` layout."""
     return parse_stock_lines(with_origin(spark.read.text(path)))
+
+
+def read_newest_stock_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the newest file of a folder; no rows if there is none."""
+    newest = max(list_folder(spark, folder), key=attrgetter("modified", "name"), default=None)
+    return read_stock_feed(spark, newest.path) if newest else empty_table(spark, STOCK_FEED)

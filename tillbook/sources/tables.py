@@ -55,5 +55,5 @@ class Tables:
         """The number of the first listed stock location, if there is one."""
         location = first_entry(self.control_list("locations"))
         if location is None:
-            log.warning("no stock location is listed, so no quantities can be sent")
+            log.warning("no stock location is listed")
         return location

@@ -21,6 +21,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
+    modified: int
 
 
 def _locate(context: SparkContext, path: str):
@@ -39,10 +40,10 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     files, location = _locate(spark.sparkContext, folder)
     if not files.exists(location):
         return []
-    sizes = {status.getPath().getName(): status.getLen() for status in files.listStatus(location)}
+    found = {status.getPath().getName(): status for status in files.listStatus(location)}
     return [
-        Entry(name, posixpath.join(folder, name), size)
-        for name, size in sorted(sizes.items())
+        Entry(name, posixpath.join(folder, name), status.getLen(), status.getModificationTime())
+        for name, status in sorted(found.items())
         if not name.startswith(("_", "."))
     ]
 

@@ -27,7 +27,6 @@ class StockLevels(StreamJob):
     """Keeps every barcode's current quantity from a stream in the ``stock_feed`` layout.
 
     Levels are ordered by their file's own time, so a late file never overwrites newer stock.
-    Without a ``location`` no requests are queued.
     """
 
     name = "stream_stock_files"
@@ -43,10 +42,10 @@ class StockLevels(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run, valid, items = self._run(batch_id), valid_rows(batch), barcode_items(self.variants)
         levels = self.table.upsert(self._merged(latest_levels(valid), items, batch_id), batch_id)
-        updates = item_updates(levels, items).where(F.lit(self.location is not None))
+        requests = quantity_requests(item_updates(levels, items), self.location)
         unknown = skew_safe_join(valid, levels.where("item_count = 0"), ["barcode"], "left_semi")
         run.together(
-            lambda: run.outbox.set_quantities(quantity_requests(updates, self.location)),
+            lambda: run.outbox.set_quantities(requests),
             lambda: run.table("quarantine", rejected_rows(batch)),
             lambda: write_unknown_barcodes(run, unknown),
             lambda: archive_files(run, batch),
