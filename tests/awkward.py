@@ -409,8 +409,8 @@ class AwkwardShop:
 
     def _landed_file(self) -> dict:
         kind = self._one_of(
-            *("orders_graphql", "orders_rest", "products_graphql", "products_rest", "payouts"),
-            *("balance_txns", "refund_document", "stock_update", "cost_update", "barcode_cache"),
+            "orders_graphql", "orders_rest", "products_graphql", "products_rest", "payouts",
+            "balance_txns", "refund_document", "stock_update", "cost_update", "barcode_cache",
         )
         text = json.dumps(self._body(kind), indent=self._one_of(None, 1))
         # Deliberately damaged bodies.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.shop import HOUR, drop_file, values
 from tillbook import storage
-from tillbook.functions.text import WHITE_SPACE, csv_fields, csv_value, strip
+from tillbook.functions.text import WHITE_SPACE, csv_fields, strip
 from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.delivery import publish
 from tillbook.sinks.files import CsvLayout
@@ -49,9 +49,7 @@ def test_csv_fields_undo_a_csv_writer(spark):
     texts = [*odd_texts(299, 'a ,"\\é'), '",' * 100_000]
     rows = [texts[at : at + 3] for at in range(0, len(texts), 3)]
     frame = spark.createDataFrame([(as_csv(*row),) for row in rows], "line string")
-    fields = csv_fields("line")
-    found = frame.select(F.array_size(fields), *(csv_value(fields, at) for at in range(4)))
-    assert [list(row) for row in found.collect()] == [[3, *row, None] for row in rows]
+    assert [fields for (fields,) in frame.select(csv_fields("line")).collect()] == rows
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["in parts", "as one file"])

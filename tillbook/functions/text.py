@@ -64,19 +64,17 @@ def count_of(text: ColumnOrName, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def csv_fields(line: ColumnOrName) -> Column:
-    """All fields of one CSV line as a list, each as it is written; see `csv_value`.
+    """All fields of one CSV line as a list, unquoted and untrimmed.
 
     Unlike ``from_csv`` this tells an empty field from an absent one and keeps surplus fields,
     which is what short and overlong rows are recognised by.
     """
     line = column(line)
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), written).otherwise(F.split(line, ","))
-
-
-def csv_value(fields: ColumnOrName, index: Column | int) -> Column:
-    """One of `csv_fields`, unquoted and untrimmed; null if the line is too short."""
-    field = F.get(fields, index)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))

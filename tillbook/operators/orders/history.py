@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.operators.orders.selection import current_values
 from tillbook.operators.relational import last_per_key
+from tillbook.storage import materialize
 
 _DAY = timedelta(days=1)
 _DAY_MICROS = _DAY // timedelta(microseconds=1)
@@ -51,27 +53,28 @@ def first_exports(
     return copies.where(ready).join(exported, "seq")
 
 
-def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Current orders updated with newly fetched copies, and the ``action`` taken for each.
+def merge_orders(copies: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per order from stored and newly fetched copies, and the ``action`` taken for it.
 
-    A copy replaces the stored order only if it was fetched later, so a page that lands late
-    cannot undo newer state. Winning copies are numbered on from the stored ones.
+    A new copy replaces the stored order only if it was fetched later, so a page that lands
+    late cannot undo newer state. Winning copies are numbered on from the stored ones.
     """
-    shift = (
-        or_zero(stored.agg(F.max("seq")).scalar()) + 1 - incoming.agg(F.min("seq")).scalar()
-    )
-    arrived = incoming.where(F.col("order_id").isNotNull()).select(stored.columns)
-    newest = last_per_key(arrived, ["order_id"], ["fetched_at", "seq"])
-    newest = newest.withColumn("seq", F.col("seq") + shift)
-    whole = F.struct(*stored.columns)
-    pairs = stored.select("order_id", whole.alias("old")).join(
-        newest.select("order_id", whole.alias("new")), "order_id", "full"
-    )
+    arrived = incoming.where(F.col("order_id").isNotNull()).select(copies.columns)
+    newest = materialize(last_per_key(arrived, ["order_id"], ["fetched_at", "seq"]))
+    landed = newest.select("order_id", F.col("fetched_at").alias("landed_at"))
     action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("new.fetched_at") > F.col("old.fetched_at"), "updated")
+        F.when(F.col("fetched_at").isNull(), "inserted")
+        .when(F.col("landed_at").isNull(), "kept")
+        .when(F.col("landed_at") > F.col("fetched_at"), "updated")
         .otherwise("stale")
     )
-    winner = F.when(action.isin("inserted", "updated"), F.col("new")).otherwise(F.col("old"))
-    return pairs.select(winner.alias("winner"), action.alias("action")).select("winner.*", "action")
+    decisions = materialize(
+        current_values(copies, "fetched_at")
+        .join(landed, "order_id", "full")
+        .select("order_id", "seq", action.alias("action"))
+    )
+    new_wins = F.col("action").isin("inserted", "updated")
+    stored_winners = copies.join(decisions.where(~new_wins).drop("order_id").hint("merge"), "seq")
+    new_winners = newest.join(decisions.where(new_wins).drop("seq"), "order_id")
+    shift = or_zero(decisions.agg(F.max("seq")).scalar()) + 1 - newest.agg(F.min("seq")).scalar()
+    return stored_winners.unionByName(new_winners.withColumn("seq", F.col("seq") + shift))

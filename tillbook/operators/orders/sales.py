@@ -8,17 +8,17 @@ from tillbook.functions.text import is_filled, or_empty
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
 from tillbook.operators.orders.gates import is_sale
-from tillbook.operators.orders.selection import current_orders, current_values
+from tillbook.operators.orders.selection import current_values, of_current_copies
 from tillbook.schemas import TAX_RATE
 
 
 def sold_lines(copies: DataFrame) -> DataFrame:
     """One row per active line of a sale, with the line's ``net`` amount."""
-    orders = current_orders(copies).where(is_sale())
-    lines = orders.select("currency", "created_date", F.explode("lines").alias("line"))
-    return lines.where(F.col("line.current_quantity") > 0).select(
-        "currency", "created_date", "line.*", amounts.line_net(F.col("line")).alias("net")
+    lines = copies.where(is_sale()).withColumn("line", F.explode("lines"))
+    active = lines.where(F.col("line.current_quantity") > 0).select(
+        "seq", "currency", "created_date", "line.*", amounts.line_net(F.col("line")).alias("net")
     )
+    return of_current_copies(active, copies)
 
 
 def sales_journal(copies: DataFrame) -> DataFrame:
@@ -66,9 +66,10 @@ def taxes_by_rate(copies: DataFrame) -> DataFrame:
     )
 
 
-def _units_by_barcode(documents: DataFrame, name: str) -> DataFrame:
-    lines = documents.select(F.explode("lines").alias("line"))
-    return lines.select("line.variant.barcode", F.col("line.quantity").alias(name))
+def _units_by_barcode(documents: DataFrame, name: str, *carry: str) -> DataFrame:
+    # Zipping the two fields lets the scan skip the lines' others.
+    pairs = F.arrays_zip("lines.variant.barcode", "lines.quantity")
+    return documents.select(*carry, F.inline(pairs).alias("barcode", name))
 
 
 def refund_rates(copies: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def refund_rates(copies: DataFrame, refunds: DataFrame) -> DataFrame:
     ``refunds`` must be free of repeats. Those under a return are left out, because the order
     lists them again.
     """
-    units = _units_by_barcode(current_orders(copies), "ordered").unionByName(
+    units = of_current_copies(_units_by_barcode(copies, "ordered", "seq"), copies).unionByName(
         _units_by_barcode(refunds.where(F.col("origin") == "order"), "refunded"),
         allowMissingColumns=True,
     )

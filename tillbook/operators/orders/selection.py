@@ -13,15 +13,22 @@ from tillbook.operators.relational import first_per_key, last_per_key, skew_safe
 from tillbook.storage import materialize
 
 
-def current_orders(copies: DataFrame) -> DataFrame:
-    """The last fetched copy of every order, whole.
+def of_current_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows whose ``seq`` is that of some order's last fetched copy.
 
-    Only ids and ``seq`` are aggregated. The wide rows are then picked by their unique ``seq``,
-    so no key is hot, and filters on the result reach the scan before anything wide is shuffled.
+    Only ids and ``seq`` are aggregated, and no ``seq`` is hot however often an order is fetched.
     """
     last = copies.groupBy("order_id").agg(F.max("seq").alias("seq"))
     # One narrow column of a wide table looks small enough to broadcast, but it is as long.
-    return copies.join(last.select("seq").hint("merge"), "seq", "left_semi")
+    return rows.join(last.select("seq").hint("merge"), "seq", "left_semi")
+
+
+def current_orders(copies: DataFrame) -> DataFrame:
+    """The last fetched copy of every order, whole.
+
+    Filters on the result reach the scan, so only the orders that pass them are shuffled.
+    """
+    return of_current_copies(copies, copies)
 
 
 def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFrame:

@@ -127,7 +127,7 @@ def follow_to_cash(
     """
     movements = distinct_txns(
         txns.where(F.col("order_name").isNotNull()),
-        *("order_name", "payout_id", "type", "amount", "fee", "net"),
+        "order_name", "payout_id", "type", "amount", "fee", "net",
     )
     paid = holds(F.col("status") == "PAID")
     amounts = {

@@ -40,7 +40,7 @@ def classify_responses(landed: DataFrame) -> DataFrame:
         .otherwise("applied")
     )
     return decoded.withColumn("payload", payload).select(
-        *("file_id", "kind", "subject_id", "landed_at", "http_status"),
+        "file_id", "kind", "subject_id", "landed_at", "http_status",
         outcome.alias("outcome"),
         errors["message"].alias("messages"),
         F.col("response.errors").alias("api_errors"),

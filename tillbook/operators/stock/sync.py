@@ -80,7 +80,7 @@ def quantity_drift(variants: DataFrame, updates: DataFrame) -> DataFrame:
         skew_safe_join(listed, updates, ["inventory_item_id"])
         .where(~stated.eqNullSafe(wanted))
         .select(
-            *("variant_id", "inventory_item_id", "barcode", "file_name"),
+            "variant_id", "inventory_item_id", "barcode", "file_name",
             stated.alias("storefront_quantity"),
             wanted.alias("erp_quantity"),
             (or_zero(stated) - wanted).alias("excess"),

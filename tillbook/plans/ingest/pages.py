@@ -16,7 +16,6 @@ from tillbook.functions.money import money, total
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
 from tillbook.operators.orders.history import merge_orders
-from tillbook.operators.orders.selection import current_orders
 from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.run import Run
@@ -101,11 +100,11 @@ def order_pages_ingest(
     run = Run.at(spark, out, "order_pages_ingest", run_at)
     pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
     return _control_totals(run.table("shop_orders.parquet", graphql_orders(pages))).select(
-        *("file_id", "record_pos", "order_id", "name", "created_at"),
-        *("financial_status", "fulfillment_status", "currency"),
-        *("subtotal", "total_tax", "total_shipping"),
-        *("tag_count", "line_count", "missing_variants", "current_units"),
-        *("line_tax", "line_discounts", "duties", "shipping_tax", "fees"),
+        "file_id", "record_pos", "order_id", "name", "created_at",
+        "financial_status", "fulfillment_status", "currency",
+        "subtotal", "total_tax", "total_shipping",
+        "tag_count", "line_count", "missing_variants", "current_units",
+        "line_tax", "line_discounts", "duties", "shipping_tax", "fees",
     )
 
 
@@ -122,11 +121,11 @@ def rest_orders_ingest(
     run = Run.at(spark, out, "rest_orders_ingest", run_at)
     pages = _pages(run, data_dir, REST_ORDERS, strict, folder)
     return _control_totals(run.table("shop_orders.parquet", rest_orders(pages))).select(
-        *("file_id", "record_pos", "order_id", "name"),
-        *("created_at", "created_date", "cancelled_at"),
-        *("financial_status", "fulfillment_status", "currency", "tags_raw", "tag_count"),
-        *("subtotal", "line_count", "units", "line_tax", "line_discounts", "duties"),
-        *("total_shipping", "shipping_tax"),
+        "file_id", "record_pos", "order_id", "name",
+        "created_at", "created_date", "cancelled_at",
+        "financial_status", "fulfillment_status", "currency", "tags_raw", "tag_count",
+        "subtotal", "line_count", "units", "line_tax", "line_discounts", "duties",
+        "total_shipping", "shipping_tax",
     )
 
 
@@ -142,9 +141,9 @@ def order_table_upsert(
     """Merge landed order pages into the current orders, without letting stale pages win."""
     run = Run.at(spark, out, "order_table_upsert", run_at)
     incoming = graphql_orders(_pages(run, data_dir, GRAPHQL_ORDERS, strict, folder))
-    merged = merge_orders(current_orders(Tables(spark, data_dir)["shop_orders"]), incoming)
+    merged = merge_orders(Tables(spark, data_dir)["shop_orders"], incoming)
     return run.table("shop_orders.parquet", merged).select(
-        *("order_id", "action", "name", "financial_status", "fulfillment_status", "subtotal"),
+        "order_id", "action", "name", "financial_status", "fulfillment_status", "subtotal",
         *named(tag_count=length_of("tags"), line_count=length_of("lines.quantity")),
         "fetched_at",
     )
@@ -191,8 +190,8 @@ def product_pages_ingest(
     run = Run.at(spark, out, "product_pages_ingest", run_at)
     pages = (_pages(run, data_dir, shape, strict) for shape in (GRAPHQL_PRODUCTS, REST_PRODUCTS))
     return run.table("catalog_variants.parquet", listed_variants(*pages).orderBy("seq")).select(
-        *("variant_id", "product_id", "inventory_item_id", "sku", "barcode"),
-        *("inventory_quantity", "available_for_sale", "file_id", "listings"),
+        "variant_id", "product_id", "inventory_item_id", "sku", "barcode",
+        "inventory_quantity", "available_for_sale", "file_id", "listings",
     )
 
 
@@ -238,7 +237,7 @@ def refund_documents_ingest(
     run = Run.at(spark, out, "refund_documents_ingest", run_at)
     pages = _pages(run, data_dir, REFUND_DOCUMENTS, strict)
     return run.table("order_refunds.parquet", listed_refunds(pages)).select(
-        *("order_id", "origin", "return_pos", "refund_pos", "refund_id", "created_date", "total"),
+        "order_id", "origin", "return_pos", "refund_pos", "refund_id", "created_date", "total",
         length_of("lines").alias("line_count"),
         total("lines.quantity", kind="bigint").alias("units"),
         total("lines.subtotal").alias("subtotal"),

@@ -22,11 +22,11 @@ from tillbook.plans.streams import incremental
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(invoices, catch_up, exports, order_reports),
-    *(monthly, reconciliation),
-    *(sync, audit, stock_reports, barcodes),
-    *(cost_imports, cost_reports),
-    *(legacy, pages, files, incremental),
+    invoices, catch_up, exports, order_reports,
+    monthly, reconciliation,
+    sync, audit, stock_reports, barcodes,
+    cost_imports, cost_reports,
+    legacy, pages, files, incremental,
 )
 
 JOBS: dict[str, Job] = {

@@ -152,7 +152,7 @@ def stock_update_outbox(
     Run.at(spark, out, "stock_update_outbox", run_at).outbox.set_quantities(requests)
     return requests.select(
         F.col("seq").alias("feed_seq"),
-        *("inventory_item_id", "location_id", "quantity", "reason", "reference_uri", "request_key"),
+        "inventory_item_id", "location_id", "quantity", "reason", "reference_uri", "request_key",
     )
 
 

@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Some jobs generate more than the default 100 classes, which streams need for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -71,7 +71,7 @@ def decode_pages(landed: DataFrame, shape: PageShape) -> DataFrame:
     )
     records = found if shape.is_list else F.array_compact(F.array(found))
     return pages.withColumn("verdict", verdict).select(
-        *("file_id", "kind", "file_name", "landed_at", "http_status", "subject_id", "verdict"),
+        "file_id", "kind", "file_name", "landed_at", "http_status", "subject_id", "verdict",
         F.when(status == 200, records).alias("records"),
         F.when(_is_faulty(), F.col("body")).alias("body"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.orders import due, gates
 from tillbook.operators.orders.lines import invoice_lines
+from tillbook.operators.relational import first_per_key
 from tillbook.schemas import SHOP_ORDERS
 from tillbook.sinks.order_export import INVOICES
 from tillbook.storage import empty_table, matching
@@ -34,9 +35,9 @@ class InvoiceOnce(StreamJob):
         return eligible.drop("tags", "tags_raw", "customer_id", "ship_to", "note")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("order_id").agg(F.min("seq").alias("seq"))
-        new = firsts.join(self._recorded().select("order_id").distinct(), "order_id", "left_anti")
-        rows = invoice_lines(batch.join(new.select("seq"), "seq", "left_semi"))
+        exported = self._recorded().select("order_id").distinct()
+        firsts = first_per_key(batch, ["order_id"], ["seq"])
+        rows = invoice_lines(firsts.join(exported, "order_id", "left_anti"))
         INVOICES.deliver(self._run(batch_id), rows, to=self.deliver_to, tag=gates.INVOICE_TAG)
 
     def result(self) -> DataFrame:
