@@ -21,8 +21,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
-            # On a handful of rows the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

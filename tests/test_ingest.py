@@ -102,8 +102,10 @@ def test_both_spellings_of_a_refund_give_the_same_lines(shop):
         "refunds": [{"refundLineItems": edges([wrapped])}],
     }
     body = {"data": {"order": document}}
-    shop.store(landed_files=[landed("refund_document", body, subject_id="o1")])
+    shop.store(landed_files=[landed("refund_document", body, subject_id=s) for s in ("o1", None)])
     shop.run(pages.refund_documents_ingest)
+    orphaned = shop.table(pages.refund_documents_ingest, "quarantine/without_order_id")
+    assert values(orphaned, "file_id") == [2]
     refunds = Tables(shop.spark, str(shop.path(pages.refund_documents_ingest, "")))["order_refunds"]
     lines = values(refunds.selectExpr("inline(lines)"), "variant.barcode", "sku", "subtotal", "tax")
     assert lines == [("007", "27-007-M", "8.00", "0.50")] * 2

@@ -1,6 +1,7 @@
 """The stock sync, the audit and the barcode index, from dropped files to queued requests."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from tillbook.plans.catalog import barcodes
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.stock import audit
 from tillbook.plans.stock.sync import stock_sync, stock_sync_indexed, stock_update_outbox
-from tillbook.sinks.stock_files import read_archive
+from tillbook.sinks import stock_files
 
 FEED = "001,5\n001, 7,x\n002,5.0\n999,1\n,4\n999,2\n888\n"
 
@@ -25,7 +26,8 @@ def stocked(shop):
 
 
 def archived_files(shop):
-    return set(values(read_archive(shop.spark, str(shop.out / "stock_archive")), "dropped_as"))
+    archive = stock_files.read_archive(shop.spark, str(shop.out / "stock_archive"))
+    return set(values(archive, "dropped_as"))
 
 
 def test_sync_applies_reports_and_archives_a_dropped_file(stocked):
@@ -59,6 +61,18 @@ def test_sync_takes_each_drop_once_even_under_a_reused_name(stocked):
     assert set(values(orphans, "barcode")) == {"001", "002", "004"}
 
 
+def test_a_file_dropped_while_a_run_was_stopped_waits_for_the_next_run(stocked):
+    folder = drop_file(stocked.root / "drop/a.csv", "002,1\n", RUN_AT - DAY)
+    failing = mock.patch.object(stock_files, "write_digest", side_effect=OSError("disk full"))
+    with failing, pytest.raises(OSError, match="disk full"):
+        stocked.run(stock_sync, feed_folder=folder)
+    assert not archived_files(stocked)
+    drop_file(stocked.root / "drop/b.csv", "003,1\n")
+    stocked.run(stock_sync, feed_folder=folder)
+    assert archived_files(stocked) == {"a.csv"}
+    assert values(stocked.requests(), "subject_id") == ["i3"]
+
+
 def test_strict_sync_refuses_faulty_files_whole(stocked):
     drop_file(stocked.root / "drop/bad.csv", FEED)
     drop_file(stocked.root / "drop/clean.csv", "002,1\n")

@@ -19,9 +19,13 @@ def money(number: ColumnOrName) -> Column:
     return or_zero(number).cast(MONEY)
 
 
+def _zero(kind: str) -> Column:
+    return F.expr(f"CAST(0 AS {kind})")
+
+
 def no_money() -> Column:
     """The amount 0.00."""
-    return F.lit(0).cast(MONEY)
+    return _zero(MONEY)
 
 
 def parse_money(text: ColumnOrName) -> Column:
@@ -41,7 +45,7 @@ def total(
 
     Null amounts are skipped, and a null or empty list sums to 0.
     """
-    zero = F.lit(0).cast(kind)
+    zero = _zero(kind)
     added = F.aggregate(
         items, zero, lambda so_far, item: (so_far + F.coalesce(amount(item), zero)).cast(kind)
     )

@@ -17,10 +17,10 @@ def record(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
-def literal_column(name: str) -> Column:
-    """The column with exactly this name, even if it contains dots or backticks."""
+def quoted(name: str) -> str:
+    """A column name in the form that selects it even if it contains dots or backticks."""
     escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return f"`{escaped}`"
 
 
 def conform(rows: DataFrame, schema: str, *extra: str) -> DataFrame:
@@ -30,13 +30,12 @@ def conform(rows: DataFrame, schema: str, *extra: str) -> DataFrame:
     matched by position. ``extra`` names columns to keep after those of the layout.
     """
     present = {name.lower() for name in rows.columns}
-    layout = [
-        (F.col(field.name) if field.name in present else F.lit(None))
-        .try_cast(field.dataType)
-        .alias(field.name)
-        for field in StructType.fromDDL(schema)
+    layout = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    casts = [
+        f"try_cast({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
+        for name, kind in layout.items()
     ]
-    return rows.select(*layout, *extra)
+    return rows.selectExpr(*casts, *extra)
 
 
 def _leaves(value: Column, path: str, kind: DataType) -> Iterator[Column]:
@@ -55,6 +54,6 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
         [
             leaf
             for field in rows.schema
-            for leaf in _leaves(literal_column(field.name), field.name, field.dataType)
+            for leaf in _leaves(F.col(quoted(field.name)), field.name, field.dataType)
         ]
     )

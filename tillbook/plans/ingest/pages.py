@@ -23,7 +23,7 @@ from tillbook.sources import landed, raw_records
 from tillbook.sources.order_pages import GRAPHQL_ORDERS, REST_ORDERS, graphql_orders, rest_orders
 from tillbook.sources.payment_pages import BALANCE_PAGES, PAYOUT_PAGES, listed_payouts, listed_txns
 from tillbook.sources.product_pages import GRAPHQL_PRODUCTS, REST_PRODUCTS, listed_variants
-from tillbook.sources.refund_documents import REFUND_DOCUMENTS, listed_refunds
+from tillbook.sources.refund_documents import REFUND_DOCUMENTS, listed_refunds, without_order_id
 from tillbook.sources.tables import Tables
 from tillbook.storage import materialize
 
@@ -236,6 +236,7 @@ def refund_documents_ingest(
     """Load refund documents into the nested refund table, and return control totals."""
     run = Run.at(spark, out, "refund_documents_ingest", run_at)
     pages = _pages(run, data_dir, REFUND_DOCUMENTS, strict)
+    run.table("quarantine/without_order_id", without_order_id(pages))
     return run.table("order_refunds.parquet", listed_refunds(pages)).select(
         "order_id", "origin", "return_pos", "refund_pos", "refund_id", "created_date", "total",
         length_of("lines").alias("line_count"),

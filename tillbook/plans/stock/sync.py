@@ -40,7 +40,7 @@ def _queue_updates(run: Run, rows: DataFrame, items: DataFrame, location: str |
 def _report_unknown(
     run: Run, feed: DataFrame, unknown: DataFrame, *, every_file: bool = False
 ) -> DataFrame:
-    unknown = materialize(unknown)
+    unknown = run.table("unknown_rows", unknown)
     files, _ = run.together(
         lambda: run.table("files", sync.file_digest(feed, unknown)),
         lambda: stock_files.write_unknown_barcodes(run, unknown),
@@ -86,14 +86,15 @@ def stock_sync(
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync", run_at)
-    feed = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
-    rows, items = feed_rules.valid_rows(feed), sync.barcode_items(tables["catalog_variants"])
-    updates, *_ = run.together(
-        lambda: _queue_updates(run, rows, items, location or tables.primary_location()),
-        lambda: _report_unknown(run, feed, sync.unknown_rows(rows, items)),
-        lambda: run.table("quarantine", feed_rules.rejected_rows(feed)),
-    )
-    stock_files.archive_files(run, feed)
+    items = sync.barcode_items(tables["catalog_variants"])
+    new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
+    with stock_files.archiving(run, new_files) as feed:
+        rows = feed_rules.valid_rows(feed)
+        updates, *_ = run.together(
+            lambda: _queue_updates(run, rows, items, location or tables.primary_location()),
+            lambda: _report_unknown(run, feed, sync.unknown_rows(rows, items)),
+            lambda: run.table("quarantine", feed_rules.rejected_rows(feed)),
+        )
     return updates.select("inventory_item_id", "barcode", "quantity", "file_name", "updates")
 
 
@@ -111,21 +112,22 @@ def stock_sync_indexed(
 
     One faulty row refuses its whole file, which stays unarchived until it is corrected.
     Barcodes are not trimmed, and each sets only the one item that the index gives for it.
+    Without a location no file is applied.
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync_indexed", run_at)
     index = refresh_index(run, tables, index_path).select("barcode", "inventory_item_id")
     location = location or tables.primary_location()
-    feed = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
-    refused = run.table("refused_files", feed_rules.refused_files(feed_rules.rejected_rows(feed)))
-    accepted = skew_safe_join(feed, refused, ["file_name"], "left_anti")
-    accepted = accepted.where(F.lit(location is not None))
-    rows = feed_rules.valid_rows(accepted, trim_barcode=False)
-    updates, _ = run.together(
-        lambda: _queue_updates(run, rows, index, location),
-        lambda: _report_unknown(run, accepted, sync.unknown_rows(rows, index), every_file=True),
-    )
-    stock_files.archive_files(run, accepted)
+    new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
+    refused = materialize(feed_rules.refused_files(feed_rules.rejected_rows(new_files)))
+    accepted = skew_safe_join(new_files, refused, ["file_name"], "left_anti")
+    with stock_files.archiving(run, accepted if location else accepted.limit(0)) as feed:
+        rows = feed_rules.valid_rows(feed, trim_barcode=False)
+        updates, *_ = run.together(
+            lambda: _queue_updates(run, rows, index, location),
+            lambda: _report_unknown(run, feed, sync.unknown_rows(rows, index), every_file=True),
+            lambda: run.table("refused_files", refused),
+        )
     return updates.withColumn("location_id", F.lit(location).cast("string")).select(
         "inventory_item_id", "location_id", "barcode", "quantity", "file_name"
     )
@@ -142,11 +144,13 @@ def stock_update_outbox(
 ) -> DataFrame:
     """Queue a set-quantity request for every valid feed row and item, not just the last.
 
-    Replaying them in order gives the storefront the ERP's full stock history.
+    Replaying them in order gives the storefront the ERP's full stock history. Without a
+    location nothing is queued.
     """
     tables = Tables(spark, data_dir)
     location = location or tables.primary_location()
-    rows = feed_rules.valid_rows(_feed(tables, feed_folder)).where(F.lit(location is not None))
+    feed = _feed(tables, feed_folder)
+    rows = feed_rules.valid_rows(feed if location else feed.limit(0))
     updates = sync.item_updates(rows, sync.barcode_items(tables["catalog_variants"]))
     requests = quantity_requests(updates, location, "seq")
     Run.at(spark, out, "stock_update_outbox", run_at).outbox.set_quantities(requests)

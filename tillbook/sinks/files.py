@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.frames import literal_column
+from tillbook.operators.frames import quoted
 from tillbook.storage import write_once
 
 # Plain RFC 4180 text. By default Spark trims values, quotes empty ones and escapes with "\".
@@ -42,10 +42,10 @@ def write_csv(rows: DataFrame, path: str, layout: CsvLayout, per: str | None = N
     folders = [per] if per else []
     if layout.order:
         rows = rows.orderBy(*folders, *layout.order)
-    cells = [literal_column(name).alias(label) for name, label in layout.labels.items()]
+    cells = [f"{quoted(name)} AS {quoted(label)}" for name, label in layout.labels.items()]
     # In a file of one column, an unquoted empty value would be a blank line that readers skip.
     empty = '""' if len(cells) == 1 else ""
-    writer = rows.select(*cells, *folders).write.options(
+    writer = rows.selectExpr(*cells, *folders).write.options(
         header=layout.header, emptyValue=empty, **_CSV_OPTIONS
     )
     write_once(rows.sparkSession, path, writer.partitionBy(*folders).csv)

@@ -2,7 +2,8 @@
 
 A request's key depends only on what caused it, so a job that runs again queues nothing twice
 and a sender can use the key to make its own retries harmless. Requests about one subject are
-to be sent by ``effective_at``, then ``source_seq``.
+ordered by ``effective_at``, then ``source_seq``. A file can arrive late, so the sender should
+pass over a request that comes before one it has already sent.
 """
 
 from dataclasses import dataclass

@@ -1,5 +1,8 @@
 """What is kept of processed stock files: the archive, and each file's unknown barcodes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tillbook.operators.relational import skew_safe_join
 from tillbook.schemas import STOCK_FEED
 from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.run import Run
-from tillbook.storage import exists, load_table, materialize, write_once
+from tillbook.storage import exists, load_table, materialize, move, write_once
 
 _UNKNOWN_BARCODES = "unknown_barcodes.csv"
 
@@ -22,18 +25,38 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, f"{STOCK_FEED}, dropped_as string")
 
 
-def archive_files(run: Run, feed: DataFrame) -> None:
-    """Keep every row of each file, under a name that starts with the run's label.
+def _archive_of(run: Run) -> str:
+    return f"{archive_folder(run)}/{run.job}-{run.label}"
 
-    The label keeps drops apart when the ERP reuses a name. For the batch jobs archiving marks
-    the files as processed, so it is their last step. The dropped files are left where they are.
-    """
+
+def _copy_files(run: Run, feed: DataFrame, path: str) -> None:
+    """Names start with the run's label, which keeps drops apart when the ERP reuses a name."""
     name = F.concat(F.lit(f"{run.label}-"), "file_name")
     stamped = feed.withColumns({"file_name": name, "dropped_as": F.col("file_name"), "file": name})
-    path = f"{archive_folder(run)}/{run.job}-{run.label}"
     write_once(run.spark, path, stamped.write.partitionBy("file").parquet)
 
 
+def archive_files(run: Run, feed: DataFrame) -> None:
+    """Keep every row of each file for the audit. The dropped files are left where they are."""
+    _copy_files(run, feed, _archive_of(run))
+
+
+@contextmanager
+def archiving(run: Run, feed: DataFrame) -> Iterator[DataFrame]:
+    """Work on a copy of the feed, which joins the archive if the work succeeds.
+
+    A resumed run gets the copy of its first attempt, so a file dropped in between is not
+    archived without having been applied.
+    """
+    finished = exists(run.spark, _archive_of(run))
+    path = _archive_of(run) if finished else run.path("in_progress")
+    _copy_files(run, feed, path)
+    copy = read_archive(run.spark, path).withColumn("file_name", F.col("dropped_as"))
+    yield copy.drop("dropped_as")
+    if not finished:
+        move(run.spark, path, _archive_of(run))
+
+
 def not_yet_archived(run: Run, feed: DataFrame) -> DataFrame:
     """The rows of files that no run has finished. A reused name with a new time is a new file."""
     if not exists(run.spark, archive_folder(run)):

@@ -62,6 +62,11 @@ def _as_refunds(
     return conform(rows.withColumns(common | fields), ORDER_REFUNDS)
 
 
+def without_order_id(pages: DataFrame) -> DataFrame:
+    """Readable documents that were landed without saying which order they are about."""
+    return pages.where((F.col("verdict") == "ok") & F.col("subject_id").isNull()).drop("body")
+
+
 def listed_refunds(pages: DataFrame) -> DataFrame:
     """The refunds of each order's latest document, in the ``order_refunds`` layout.
 
