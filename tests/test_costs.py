@@ -10,6 +10,7 @@ from tests.shop import HOUR, cost_row, drop_file, landed, listed, text_of, value
 from tillbook.plans.costs.imports import cost_import, cost_import_resume, cost_sheet_normalization
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.ingest.files import cost_files_ingest
+from tillbook.sources.cost_files import read_cost_sheets
 from tillbook.sources.tables import Tables
 
 SKUS = ("2784-007-34B", "2784-007-34D", "2784-007-34DD", "2784-007")
@@ -106,6 +107,21 @@ def test_import_fails_on_a_missing_column(shop):
     folder = drop_file(shop.root / "drop/short.csv", "STYLE,CLRCDE,COST\n1,2,3\n")
     with pytest.raises(ValueError, match="short.csv is refused: missing_column"):
         shop.run(cost_import, cost_files=folder)
+    with pytest.raises(ValueError, match="short.csv is refused: missing_column"):
+        read_cost_sheets(shop.spark, folder, whole_file_limit=0)
+
+
+def test_split_csv_files_give_the_same_sheet_as_whole_ones(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    rows = "".join(f'{n},"A ""B"", C",D,é,7\r\n,,,\r\n\r\n{n}\r\n' for n in range(60))
+    text = f"\N{BYTE ORDER MARK}COST,CUSTNM,DIM,STYLE,CLRCDE\r\n{rows}"
+    drop_file(tmp_path / "z.CSV", text, RUN_AT - HOUR)
+    drop_file(tmp_path / "a.xlsx", workbook("<row><c><v>99</v></c></row>"))
+    whole, split = (
+        sorted(read_cost_sheets(spark, str(tmp_path), limit).collect()) for limit in (10**6, 0)
+    )
+    assert split == whole
+    assert (len(whole), whole[0].custnm, whole[-1].cost) == (121, 'A "B", C', "99")
 
 
 def test_second_resume_queues_nothing(shop):

@@ -7,21 +7,27 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions import length_of
+from tillbook.functions.text import count_of, csv_fields
 from tillbook.operators.frames import conform
+from tillbook.operators.relational import skew_safe_join
+from tillbook.operators.running import with_row_number
 from tillbook.schemas import COST_COLUMNS, COST_SHEET
 from tillbook.sources import spreadsheets
-from tillbook.sources.landed import listing_seq, read_landed_folder
+from tillbook.sources.landed import listing_seq
+from tillbook.sources.text import file_name, number_lines, with_origin
 from tillbook.storage import materialize
 
 cloudpickle.register_pickle_by_value(spreadsheets)
 
 COST_FILE = "cost_file"
-REQUIRED_LABELS = ("STYLE", "CLRCDE", "COST", "DIM")
+REQUIRED_LABELS = ["STYLE", "CLRCDE", "COST", "DIM"]
 
+_WHOLE_FILE_LIMIT = 16 * 1024 * 1024
 _SHEETS = "file_id bigint, file_name string, status string, rows array<array<string>>"
 
 
-def decode_cost_files(landed: DataFrame) -> DataFrame:
+def decode_cost_files(files: DataFrame) -> DataFrame:
     """One row per data row of each cost file, or one with ``row_no`` 0 for a refused file.
 
     Files are decoded in parallel, each by the task that reads its bytes.
@@ -39,11 +45,7 @@ def decode_cost_files(landed: DataFrame) -> DataFrame:
             files = batch.drop_columns("content")
             yield files.append_column("status", statuses).append_column("rows", rows)
 
-    sheets = (
-        landed.where(F.col("kind") == COST_FILE)
-        .select("file_id", "file_name", "content")
-        .mapInArrow(decode, _SHEETS)
-    )
+    sheets = files.select("file_id", "file_name", "content").mapInArrow(decode, _SHEETS)
     rows = sheets.select("*", F.posexplode_outer("rows").alias("pos", "cells"))
     return rows.where(F.col("pos").isNotNull() | (F.col("status") != "ok")).select(
         "file_id",
@@ -65,9 +67,49 @@ def refused_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != "ok").select("file_id", "file_name", "status")
 
 
-def read_cost_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """A cost file, or a folder or glob of them, as one sheet. Fails if any file is refused."""
-    decoded = materialize(decode_cost_files(read_landed_folder(spark, path, COST_FILE)))
+def _decode_by_line(text: DataFrame) -> DataFrame:
+    """Like `decode_cost_files` for a text scan, in which no cell may span lines."""
+    lines = number_lines(with_origin(text))
+    headers = lines.groupBy("file_path").agg(
+        F.min("seq").alias("header_seq"), csv_fields(F.min_by("line", "seq")).alias("labels")
+    )
+    status = (
+        F.when(length_of(F.array_except(F.lit(REQUIRED_LABELS), "labels")) > 0, "missing_column")
+        .when(count_of("line", '"') % 2 == 1, "unreadable")
+        .otherwise("ok")
+    )
+    rows = skew_safe_join(lines, materialize(headers), ["file_path"]).withColumns(
+        {
+            "file_id": F.unix_millis("modified_at"),
+            "row_no": F.col("seq") - F.col("header_seq"),
+            "status": status,
+            "cells": csv_fields("line"),
+        }
+    )
+    has_data = (F.col("row_no") > 0) & (F.array_max("cells") != "")
+    places = {name: F.array_position("labels", name.upper()) - 1 for name in COST_COLUMNS}
+    return rows.where(has_data | (F.col("status") != "ok")).withColumns(
+        {name: F.nullif(F.get("cells", at), F.lit("")) for name, at in places.items()}
+    )
+
+
+def read_cost_sheets(
+    spark: SparkSession, path: str, whole_file_limit: int = _WHOLE_FILE_LIMIT
+) -> DataFrame:
+    """A cost file, or a folder or glob of them, as one sheet in order of the files' times.
+
+    CSV files of more than ``whole_file_limit`` bytes are split among tasks. Fails if any file
+    is refused.
+    """
+    is_csv = F.lower("_metadata.file_name").endswith(".csv")
+    to_split = is_csv & (F.col("_metadata.file_size") > whole_file_limit)
+    files = spark.read.format("binaryFile").load(path).where(~to_split)
+    whole = decode_cost_files(
+        files.withColumns({"file_id": F.unix_millis("modificationTime"), "file_name": file_name()})
+    )
+    split = _decode_by_line(spark.read.text(path).where(to_split))
+    decoded = materialize(whole.unionByName(split.select(whole.columns)))
     if refused := refused_files(decoded).first():
         raise ValueError(f"cost file {refused.file_name} is refused: {refused.status}")
-    return accepted_rows(decoded)
+    numbered = with_row_number(decoded, "seq", order=["file_id", "file_name", "row_no"])
+    return conform(numbered, COST_SHEET)
