@@ -1,6 +1,6 @@
 """Making sense of feed barcodes that the storefront does not know."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip
@@ -25,6 +25,10 @@ def frequent_unknown(unknown: DataFrame, min_share: float) -> DataFrame:
     ).where(F.col("estimated_rows") / F.col("unknown_rows") >= min_share)
 
 
+def _longest_barcode(rows: DataFrame) -> Column:
+    return rows.agg(F.max(F.length("barcode"))).scalar()
+
+
 def _with_deletions(rows: DataFrame, text: str, cut: str) -> DataFrame:
     """A row for the text itself, with ``cut`` 0, and one for each character taken out of it."""
     position = F.col(cut)
@@ -47,8 +51,9 @@ def suggest_barcodes(unknown: DataFrame, variants: DataFrame) -> DataFrame:
         .groupBy(strip("barcode").alias("candidate"))
         .agg(F.min_by("variant_id", "seq").alias("variant_id"))
     )
-    longest = variants.agg(F.max(F.length("barcode"))).scalar()
-    typed = unknown.where(F.length("barcode").between(1, longest + 1))
+    # A text that is far longer than all of the other side cannot match, and is costly to expand.
+    typed = unknown.where(F.length("barcode").between(1, _longest_barcode(variants) + 1))
+    catalog = catalog.where(F.length("candidate") <= _longest_barcode(unknown) + 1)
     here, there = F.col("cut_here"), F.col("cut_there")
     distance = F.levenshtein("barcode", "candidate", 1)
     return (
