@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,11 @@ def test_every_job_explains_itself(name, capsys):
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_flags_become_the_options_of_the_job(shop, tillbook):
     shop.store(shop_orders=[order(1, tags=["reship-9"]), order(2, tags=["test-order"])])
     flags = ("--run-at", "2025-02-05T01:00+01:00", "--excluded-prefixes", "test", "--tag", "Sent")

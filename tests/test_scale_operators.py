@@ -46,11 +46,11 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, how):
         }
     )
     rows = with_hot_key(spark, 30_000)
-    sizes = rows.groupBy("key").count()
+    sizes = rows.groupBy("key").count().where("key % 2 = 0")
     plain, safe = rows.join(sizes, "key", how), skew_safe_join(rows, sizes, ["key"], how)
     plain, safe = (j.groupBy("key").agg(*map(F.sum, j.columns)) for j in (plain, safe))
     assert "skew=true" not in executed_plan(plain)
-    assert "skew=true" in executed_plan(safe) or safe.isEmpty()
+    assert "skew=true" in executed_plan(safe)
     assert sorted(safe.collect()) == sorted(plain.collect())
 
 

@@ -23,8 +23,8 @@ from tillbook.functions.identifiers import (
     short_payout_id,
     short_txn_id,
 )
-from tillbook.functions.money import money, or_zero, outflow, total
-from tillbook.operators.frames import named
+from tillbook.functions.money import money, no_money, or_zero, outflow, total
+from tillbook.operators.frames import named, record
 from tillbook.operators.orders.amounts import uncaptured_amount
 from tillbook.operators.orders.selection import orders_by_number
 from tillbook.operators.payments.payouts import REFUND, distinct_txns, is_type
@@ -100,69 +100,65 @@ def auth_releases(claims: DataFrame, refunds: DataFrame) -> DataFrame:
     return skew_safe_join(releasable, granted, _MATCH, "left_anti")
 
 
-def _whole_amount_row(label: str) -> dict[str, Column]:
-    return {
-        "refund_amount": F.col("target"),
-        "upc": F.lit(label),
-        "sku": F.lit(NOT_APPLICABLE),
-        "subtotal": F.col("target"),
-    }
+def _whole_amount_line(label: str) -> Column:
+    """A stand-in line for money that was given back without any goods."""
+    return record(
+        variant=record(barcode=F.lit(label)),
+        sku=F.lit(NOT_APPLICABLE),
+        quantity=F.lit(0).cast("bigint"),
+        subtotal=F.col("target"),
+        tax=no_money(),
+    )
 
 
-def _refund_rows(matches: DataFrame) -> DataFrame:
-    """The detail rows that each order and amount stands for, with amounts still unsigned."""
-    # All refunds before the last one taken are manual and give one row each.
+def _refunded_lines(matches: DataFrame) -> DataFrame:
+    """The lines that each order and amount stands for, each with its refund's totals."""
+    # All refunds before the last one taken are manual and give one line each.
     ranked = with_row_number(
         matches, "earlier", groups=_MATCH, order=["return_pos", "refund_pos"], start=0
     )
-    from_return = F.col("origin") == "return"
-    exploded = ranked.select(
+    manual = F.array(_whole_amount_line("Manual Refund"))
+    lines = F.when(_is_manual(), manual).otherwise(F.col("lines"))
+    return ranked.select(
         *_MATCH,
         "earlier",
-        _is_manual().alias("manual"),
-        F.when(~from_return, F.struct("created_date")).alias("own_date"),
+        "origin",
+        "created_date",
         total("shipping_lines.subtotal").alias("shipping"),
         total("shipping_lines.tax").alias("shipping_tax"),
-        F.when(from_return, F.get("return_fees", 0)).alias("return_fee"),
-        F.posexplode_outer("lines").alias("line_pos", "line"),
-    ).where(F.col("manual") | F.col("line_pos").isNotNull())
-    line, first_line = F.col("line"), F.col("line_pos") == 0
-    values = {
-        "refund_amount": F.when(first_line, F.col("target")),
-        "upc": barcode_or(line["variant"], NOT_APPLICABLE),
-        **{name: line[name] for name in ("sku", "quantity", "subtotal", "tax")},
-        **{
-            name: F.when(first_line, F.col(name))
-            for name in ("shipping", "shipping_tax", "return_fee")
-        },
-    }
-    for name, value in _whole_amount_row("Manual Refund").items():
-        values[name] = F.when(F.col("manual"), value).otherwise(values[name])
-    row_pos = F.col("earlier") + or_zero("line_pos")
-    return exploded.select(*_MATCH, "own_date", *named(row_pos=row_pos, **values))
+        F.when(F.col("origin") == "return", F.get("return_fees", 0)).alias("return_fee"),
+        F.posexplode(lines).alias("line_pos", "line"),
+    )
+
+
+def _on_first_line(amount: str) -> Column:
+    return F.when(or_zero("line_pos") == 0, F.col(amount))
 
 
 def detail_rows(claims: DataFrame, refunds: DataFrame, *extra: str) -> DataFrame:
     """One row per refunded line, manual refund and released authorisation of each claim.
 
-    ``extra`` names claim columns to add. ``claims`` is read more than once.
+    A refund's totals stand on its first line only. ``extra`` names claim columns to add.
+    ``claims`` is read more than once.
     """
-    refunded = skew_safe_join(claims, _refund_rows(matching_refunds(refunds, claims)), _MATCH)
-    released = auth_releases(claims, refunds).withColumns(_whole_amount_row("Auth Release"))
-    own_date = F.col("own_date")
-    date = F.when(own_date.isNull(), F.col("txn_date")).otherwise(own_date["created_date"])
+    refunded = skew_safe_join(claims, _refunded_lines(matching_refunds(refunds, claims)), _MATCH)
+    released = auth_releases(claims, refunds).withColumn("line", _whole_amount_line("Auth Release"))
+    date = F.when(F.col("origin") == "order", F.col("created_date")).otherwise(F.col("txn_date"))
     return refunded.unionByName(released, allowMissingColumns=True).select(
         "txn_id",
-        or_zero("row_pos").cast("int").alias("row_pos"),
+        or_zero(F.col("earlier") + F.col("line_pos")).cast("int").alias("row_pos"),
         "order_number",
         short_payout_id("payout_id").alias("payout_short_id"),
         report_date(date).alias("refund_date"),
-        outflow("refund_amount").alias("refund_amount"),
-        "upc",
-        "sku",
-        or_zero("quantity").alias("quantity"),
-        *(outflow(name).alias(name) for name in ("subtotal", "tax", "shipping", "shipping_tax")),
-        or_zero("return_fee").alias("return_fee"),
+        outflow(_on_first_line("target")).alias("refund_amount"),
+        barcode_or(F.col("line.variant"), NOT_APPLICABLE).alias("upc"),
+        "line.sku",
+        or_zero("line.quantity").alias("quantity"),
+        outflow("line.subtotal").alias("subtotal"),
+        outflow("line.tax").alias("tax"),
+        outflow(_on_first_line("shipping")).alias("shipping"),
+        outflow(_on_first_line("shipping_tax")).alias("shipping_tax"),
+        or_zero(_on_first_line("return_fee")).alias("return_fee"),
         short_txn_id("txn_id").alias("txn_short_id"),
         *extra,
     )
