@@ -101,3 +101,12 @@ def test_index_ignores_arrival_order_and_saves_only_changes(shop):
         index = shop.run(incremental.stream_barcode_index, inbox=inbox)
     assert values(index, *index.columns) == [("001", "i2", 2, 2), ("old", "i0", None, 0)]
     assert BarcodeIndex(shop.spark, str(shop.out)).table.next_version() == 3
+
+
+def test_state_on_one_machine_has_a_partition_per_core(shop, configure):
+    configure({"spark.sql.shuffle.partitions": "999"})
+    inbox = arrive(shop, "catalog_variants", "a", [variant(1, "001")])
+    shop.run(incremental.stream_barcode_index, inbox=inbox)
+    partitions = list((shop.out / "stream_barcode_index/checkpoint/state/0").glob("[0-9]*"))
+    assert len(partitions) == shop.spark.sparkContext.defaultParallelism
+    assert shop.spark.conf.get("spark.sql.shuffle.partitions") == "999"

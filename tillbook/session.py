@@ -33,3 +33,8 @@ def build_session(
         .config(map={**SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import is_local
+
 
 class Entry(NamedTuple):
     """A file or folder inside a listed folder."""
@@ -134,7 +136,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
