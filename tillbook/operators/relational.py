@@ -43,7 +43,7 @@ def last_per_key(
 def skew_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always able to split across tasks.
+    """An equi-join whose hot keys adaptive execution is able to split across tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     after it relies on the join's partitioning. Neither holds next to an aggregate on the same
