@@ -52,19 +52,26 @@ def test_csv_fields_undo_a_csv_writer(spark):
     assert [fields for (fields,) in frame.select(csv_fields("line")).collect()] == rows
 
 
-@pytest.mark.parametrize("limit", [0, 10**6], ids=["in parts", "as one file"])
-def test_published_parts_read_back_in_order(spark, tmp_path, many_partitions, limit):
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_published_parts_read_back_in_order(spark, tmp_path, many_partitions, in_parts):
     texts = odd_texts(300, 'a ,"\n\r\\é')
     rows = spark.createDataFrame(list(enumerate(texts)), "seq int, text string").repartition(5)
     current, archive = tmp_path / "current.csv", tmp_path / "archive.csv"
-    publish(rows, LAYOUT, current=str(current), archive=str(archive), single_file_limit=limit)
+    publish(rows, LAYOUT, current=str(current), archive=str(archive), in_parts=in_parts)
     expected = [as_csv("Text, quoted", "No"), *(as_csv(text, at) for at, text in enumerate(texts))]
     assert len(list(archive.glob("part-*"))) > 1
-    assert current.is_dir() == (limit == 0)
+    assert current.is_dir() == in_parts
     read_back = values(read_export_records(spark, str(current)), "line_no", "line")
     assert read_back == list(enumerate(expected))
 
 
+def test_a_delivery_of_many_megabytes_is_still_one_file(spark, tmp_path):
+    rows = spark.range(0, 140, numPartitions=4).selectExpr("repeat('x', 999999) AS text")
+    current = tmp_path / "current.csv"
+    publish(rows, CsvLayout({"text": "T"}), current=str(current), archive=str(tmp_path / "archive"))
+    assert current.is_file() and current.stat().st_size == len("T\n") + 140_000_000
+
+
 def test_lines_keep_their_order_across_blocks_and_files(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     drop_file(tmp_path / "z old+1%.txt", "".join(f"{n}\n" for n in range(900)), RUN_AT - HOUR)

@@ -113,6 +113,64 @@ def test_next_run_replaces_the_current_copy_and_keeps_the_archive(shop):
     assert text_of(shop.path(invoice_export, "invoices.csv")).startswith(f"{HEADER}1,")
 
 
+def test_padding_can_be_switched_off(shop):
+    shop.store(shop_orders=[order(1)])
+    shop.run(invoice_export, padding=False)
+    archived = text_of(shop.path(invoice_export, "invoices.csv"))
+    assert (shop.out / "delivery/invoices.csv").read_text() == archived
+
+
+HEADER_TOTALS = {"subtotal": 116.5, "total_discounts": 10.5, "total_tax": None}
+
+
+def test_header_totals_export_shows_the_order_as_first_placed(shop):
+    replacement = EDITED_ORDER | HEADER_TOTALS | {"tags": ["reship-1"]}
+    shop.store(
+        shop_orders=[replacement, order(2, tags=["Invoicing"]), order(3, financial_status="paid")],
+        control_lines=listed("holidays", "2025-02-04"),
+    )
+    shop.run(invoices.invoice_export_header_totals)
+    start, zeros = "1001,2025-02-04,PAID,UNFULFILLED", ",0.00" * 8
+    expected = HEADER.replace(",Transaction Fee", "") + (
+        f"{start},USD,116.50,10.50,0.00,7.95,2.00,0.64,0.00,0.00,001,1,50.00,4.00,5.00,0.00\n"
+        f"{start},{zeros},002,3,20.00,3.20,3.00,1.25\n"
+        f"{start},{zeros},Unavailable,1,10.00,0.00,0.00,0.00\n"
+        f"{start},{zeros},,1,5.00,0.40,0.50,0.00\n"
+    )
+    assert (shop.out / "delivery/invoices.csv").read_text() == expected.ljust(25_600)
+    assert values(shop.requests(), "request_key") == ["add_tag|Invoicing|o1001"]
+
+
+def test_backfill_ignores_gates_and_leaves_the_daily_file_alone(shop):
+    gated = order(2, created_at=RUN_AT - 13 * DAY, financial_status=None, tags=["Invoicing"])
+    shop.store(shop_orders=[order(1), gated, order(3, created_at=RUN_AT - 14 * DAY)])
+    shop.run(invoice_export)
+    daily = (shop.out / "delivery/invoices.csv").read_text()
+    shop.run(invoices.invoice_backfill)
+    rest = "UNFULFILLED,USD" + ",0.00" * 8 + ",001,1,10.00,0.00,0.00,0.00"
+    delivered = (shop.out / "delivery/invoice-backfill.csv").read_text()
+    assert delivered.splitlines()[1:-1] == [f"1,2025-02-04,PAID,{rest}", f"2,2025-02-04,,{rest}"]
+    assert (shop.out / "delivery/invoices.csv").read_text() == daily
+    assert values(shop.requests(), "subject_id") == ["o1"]
+
+
+def test_accounting_starts_after_local_midnight_and_leaves_nulls_empty(shop):
+    midnight = RUN_AT - 35 * HOUR
+    booked = EDITED_ORDER | HEADER_TOTALS | {"created_at": midnight + HOUR}
+    shop.store(shop_orders=[booked, order(2, created_at=midnight)])
+    shop.run(exports.accounting_export, tagging=True)
+    header, *rows, padding = (shop.out / "delivery/accounting.csv").read_text().splitlines()
+    start = "1001,2025-02-04,PAID,UNFULFILLED"
+    assert (header.count(",") + 1, padding.strip()) == (18, "")
+    assert rows == [
+        f"{start},USD,116.50,10.50,,7.95,0.64,,,001,1,50.00,4.00,5.00,0.00",
+        f"{start},,,,,,,,,002,3,20.00,3.20,3.00,1.25",
+        f"{start},,,,,,,,,Unavailable,1,10.00,0.00,0.00,0.00",
+        f"{start},,,,,,,,,,1,5.00,0.40,0.50,0.00",
+    ]
+    assert values(shop.requests(), "request_key") == ["add_tag|Accounting|o1001"]
+
+
 def test_line_tax_export_gains_the_gates_with_tagging(shop):
     shop.store(shop_orders=[EDITED_ORDER, order(2, financial_status=None)])
     job = invoices.invoice_export_line_tax

@@ -49,6 +49,14 @@ def test_each_order_is_invoiced_and_tagged_once(shop):
     assert len(list((shop.out / "delivery/_replaced").glob("[!.]*"))) == 1
 
 
+def test_a_batch_without_new_orders_leaves_the_invoice_file_alone(shop):
+    job, delivered = incremental.stream_invoice_once, shop.out / "delivery/invoices.csv"
+    shop.run(job, inbox=arrive(shop, "shop_orders", "a", [order(1)]))
+    before = delivered.read_text()
+    shop.run(job, inbox=arrive(shop, "shop_orders", "b", [order(1, seq=2)]))
+    assert "\n1,2025-02-04" in before and delivered.read_text() == before
+
+
 def test_a_late_stock_file_does_not_overwrite_newer_stock(shop):
     shop.store(catalog_variants=[variant(1, "001"), variant(2, "002")])
     job = incremental.stream_stock_files

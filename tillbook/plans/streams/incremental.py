@@ -12,6 +12,7 @@ from tillbook import schemas
 from tillbook.operators.lists import list_entries
 from tillbook.operators.orders import due
 from tillbook.plans.defaults import WEB_SHOP_ACCOUNT
+from tillbook.sinks.delivery import Delivery
 from tillbook.sources.tables import Tables
 from tillbook.storage import scratch_path
 from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
@@ -48,9 +49,12 @@ def stream_invoice_once(
     batches: int = _BATCHES,
     lookback_days: int = due.INVOICE_LOOKBACK_DAYS,
     deliver_to: str | None = None,
+    padding: bool = True,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Export each order exactly once, as soon as a fetched copy of it becomes invoiceable."""
-    job = InvoiceOnce(spark, out or scratch_path(spark), lookback_days, deliver_to)
+    delivery = Delivery(deliver_to, padding, in_parts)
+    job = InvoiceOnce(spark, out or scratch_path(spark), lookback_days, delivery)
     return _catch_up(job, Tables(spark, data_dir), inbox, batches, shop_orders=F.col("seq"))
 
 

@@ -10,7 +10,8 @@ from tillbook.operators.orders import due, gates
 from tillbook.operators.orders.lines import invoice_lines
 from tillbook.operators.relational import first_per_key
 from tillbook.schemas import SHOP_ORDERS
-from tillbook.sinks.order_export import INVOICES
+from tillbook.sinks.delivery import Delivery
+from tillbook.sinks.order_export import STREAMED_INVOICES
 from tillbook.storage import empty_table, matching
 from tillbook.streaming.job import StreamJob
 
@@ -26,7 +27,7 @@ class InvoiceOnce(StreamJob):
     name = "stream_invoice_once"
 
     lookback_days: int = due.INVOICE_LOOKBACK_DAYS
-    deliver_to: str | None = None
+    delivery: Delivery = Delivery()
 
     def transform(self, copies: DataFrame) -> DataFrame:
         age = F.unix_micros("fetched_at") - F.unix_micros("created_at")
@@ -38,10 +39,11 @@ class InvoiceOnce(StreamJob):
         exported = self._recorded().select("order_id").distinct()
         firsts = first_per_key(batch, ["order_id"], ["seq"])
         rows = invoice_lines(firsts.join(exported, "order_id", "left_anti"))
-        INVOICES.deliver(self._run(batch_id), rows, to=self.deliver_to, tag=gates.INVOICE_TAG)
+        STREAMED_INVOICES.deliver(self._run(batch_id), rows, self.delivery, gates.INVOICE_TAG)
 
     def result(self) -> DataFrame:
-        return INVOICES.result(self._recorded().withColumnRenamed("seq", "copy_seq"), "copy_seq")
+        rows = self._recorded().withColumnRenamed("seq", "copy_seq")
+        return STREAMED_INVOICES.result(rows, "copy_seq")
 
     def _recorded(self) -> DataFrame:
         if folders := matching(self.spark, self.path("batch-*", "rows")):
