@@ -190,6 +190,16 @@ def test_reissue_takes_named_orders_and_reports_bad_requests(shop):
     assert target.stat().st_size == 25_600
 
 
+def test_a_run_is_not_resumed_with_other_arguments(shop):
+    shop.store(shop_orders=[order(1), order(2)])
+    job = invoices.invoice_reissue
+    assert values(shop.run(job, requests=["#1"]), "order_id") == ["o1"]
+    with pytest.raises(ValueError, match="other arguments"):
+        shop.run(job, requests=["#2"])
+    assert values(shop.run(job, requests=("#1",)), "order_id") == ["o1"]
+    assert values(shop.run(job, requests=["#2"], run_at=RUN_AT + HOUR), "order_id") == ["o2"]
+
+
 def test_vat_describes_the_row_that_shows_it(shop):
     first = [{"title": "VAT", "rate": 0.2, "price": 2}, {"title": "vat", "price": 1}, {"price": 9}]
     lines = [line("1", taxes=first), line("2", taxes=[{"title": "Vat", "rate": 0.1, "price": 5}])]

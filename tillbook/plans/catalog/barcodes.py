@@ -29,6 +29,7 @@ def barcode_index_refresh(
 ) -> DataFrame:
     """Merge the catalog into the barcode index: add and overwrite entries, never delete any."""
     run = Run.at(spark, out, "barcode_index_refresh", run_at)
+    run.claim(data_dir, index_path)
     return refresh_index(run, Tables(spark, data_dir), index_path)
 
 
@@ -38,6 +39,7 @@ def barcode_census(
     """List and count the catalog's distinct barcodes."""
     barcodes = materialize(catalog.count_barcodes(Tables(spark, data_dir)["catalog_variants"]))
     run = Run.at(spark, out, "barcode_census", run_at)
+    run.claim(data_dir)
     run.csv("barcodes.csv", barcodes, CsvLayout({"barcode": "Barcode"}))
     total = barcodes.count()
     log.info("the catalog has %d distinct barcodes", total)
@@ -68,6 +70,7 @@ def product_variant_list(
     tables = Tables(spark, data_dir)
     wanted = list_entries(tables.control_list("product_ids", given=product_ids), "product_id")
     run = Run.at(spark, out, "product_variant_list", run_at)
+    run.claim(data_dir, product_ids)
     variants = run.table("variants", catalog.variants_of(tables["catalog_variants"], wanted))
     layout = CsvLayout({"variant_id": "Variant ID", "barcode": "Barcode"}, ["seq"])
     run.csv("variants.csv", variants, layout)

@@ -69,6 +69,7 @@ def cost_import(
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "cost_import", run_at)
+    run.claim(data_dir, cost_files)
     sheet, variants = _sheet(tables, cost_files), tables["catalog_variants"]
     imported = _import(run, run_at, sheet, variants, read_progress(run))
     return imported.item_costs.select("inventory_item_id", "cost", *costs.SKU_KEY, "sheet_seq")
@@ -86,6 +87,7 @@ def cost_import_resume(
     """Resume a stopped cost import from its progress log, and say what became of each key."""
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "cost_import_resume", run_at)
+    run.claim(data_dir, cost_files, progress_file)
     logged = list_entries(tables.control_list("cost_progress", progress_file), "entry")
     sheet, variants = _sheet(tables, cost_files), tables["catalog_variants"]
     return _import(run, run_at, sheet, variants, logged.union(read_progress(run))).key_outcomes
@@ -102,6 +104,7 @@ def cost_sheet_normalization(
     """Validate every cost row and show the style and colour that its ERP codes stand for."""
     sheet = _sheet(Tables(spark, data_dir), cost_files)
     run = Run.at(spark, out, "cost_sheet_normalization", run_at)
+    run.claim(data_dir, cost_files)
     run.table("quarantine", costs.invalid_costs(sheet))
     return costs.normalize(sheet).drop("file_name", "written_cost")
 
@@ -119,6 +122,7 @@ def cost_not_found(
     valid = costs.valid_costs(_sheet(tables, cost_files))
     unmatched = costs.as_sheet_rows(costs.unmatched_rows(valid, tables["catalog_variants"]))
     run = Run.at(spark, out, "cost_not_found", run_at)
+    run.claim(data_dir, cost_files)
     rows = run.table("rows", unmatched)
     write_not_found(run, rows)
     return rows.drop("file_name")

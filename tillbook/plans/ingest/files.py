@@ -26,6 +26,7 @@ def cost_files_ingest(
     files = Tables(spark, data_dir).landed(cost_files.COST_FILE, folder)
     decoded = materialize(cost_files.decode_cost_files(files))
     run = Run.at(spark, out, "cost_files_ingest", run_at)
+    run.claim(data_dir, folder)
     run.table("quarantine", cost_files.refused_files(decoded))
     run.table("cost_sheet.parquet", cost_files.accepted_rows(decoded))
     return decoded.select("file_id", "row_no", "status", "style", "clrcde", "dim", "cost")
@@ -42,6 +43,7 @@ def barcode_cache_import(
     """Turn old JSON barcode caches into the barcode index table."""
     caches = materialize(decode_caches(Tables(spark, data_dir).landed(BARCODE_CACHE, folder)))
     run = Run.at(spark, out, "barcode_cache_import", run_at)
+    run.claim(data_dir, folder)
     run.table("quarantine", caches.where(F.col("entries").isNull()).drop("entries"))
     return run.table("barcode_index.parquet", cached_index(caches))
 
@@ -59,6 +61,7 @@ def update_response_outcomes(
     """
     classified = materialize(_responses(spark, data_dir))
     run = Run.at(spark, out, "update_response_outcomes", run_at)
+    run.claim(data_dir)
     run.table("failures", classified.where(responses.failed()).drop("changes"))
     return responses.list_changes(classified)
 

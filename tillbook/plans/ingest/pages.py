@@ -65,7 +65,9 @@ def landed_page_check(
     files = Tables(spark, data_dir)["landed_files"]
     kinds = (landed.count_records(landed.decode_pages(files, shape.untyped())) for shape in _SHAPES)
     pages = materialize(reduce(DataFrame.unionByName, kinds))
-    _quarantine(Run.at(spark, out, "landed_page_check", run_at), "quarantine", pages, strict)
+    run = Run.at(spark, out, "landed_page_check", run_at)
+    run.claim(data_dir)
+    _quarantine(run, "quarantine", pages, strict)
     return pages.select("file_id", "kind", "verdict", "records")
 
 
@@ -98,6 +100,7 @@ def order_pages_ingest(
 ) -> DataFrame:
     """Load GraphQL order pages into the nested order table, and return control totals."""
     run = Run.at(spark, out, "order_pages_ingest", run_at)
+    run.claim(data_dir, folder)
     pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
     return _control_totals(run.table("shop_orders.parquet", graphql_orders(pages))).select(
         "file_id", "record_pos", "order_id", "name", "created_at",
@@ -119,6 +122,7 @@ def rest_orders_ingest(
 ) -> DataFrame:
     """Load REST order pages into the same nested order table, and return control totals."""
     run = Run.at(spark, out, "rest_orders_ingest", run_at)
+    run.claim(data_dir, folder)
     pages = _pages(run, data_dir, REST_ORDERS, strict, folder)
     return _control_totals(run.table("shop_orders.parquet", rest_orders(pages))).select(
         "file_id", "record_pos", "order_id", "name",
@@ -140,6 +144,7 @@ def order_table_upsert(
 ) -> DataFrame:
     """Merge landed order pages into the current orders, without letting stale pages win."""
     run = Run.at(spark, out, "order_table_upsert", run_at)
+    run.claim(data_dir, folder)
     incoming = graphql_orders(_pages(run, data_dir, GRAPHQL_ORDERS, strict, folder))
     merged = merge_orders(Tables(spark, data_dir)["shop_orders"], incoming)
     return run.table("shop_orders.parquet", merged).select(
@@ -164,6 +169,7 @@ def raw_order_flatten(
     Should there be more than ``max_columns`` paths, the rarest share one last JSON column.
     """
     run = Run.at(spark, out, "raw_order_flatten", run_at)
+    run.claim(data_dir, folder, max_columns)
     pages = _pages(run, data_dir, REST_ORDERS.untyped(), strict, folder)
     records = materialize(raw_records.flatten_records(landed.page_records(pages)))
     found = run.table("columns", raw_records.count_paths(records))
@@ -188,6 +194,7 @@ def product_pages_ingest(
 ) -> DataFrame:
     """Load product pages of both APIs into one flat variant table."""
     run = Run.at(spark, out, "product_pages_ingest", run_at)
+    run.claim(data_dir)
     pages = (_pages(run, data_dir, shape, strict) for shape in (GRAPHQL_PRODUCTS, REST_PRODUCTS))
     return run.table("catalog_variants.parquet", listed_variants(*pages).orderBy("seq")).select(
         "variant_id", "product_id", "inventory_item_id", "sku", "barcode",
@@ -206,6 +213,7 @@ def payout_pages_ingest(
 ) -> DataFrame:
     """Load payout pages into the payout table."""
     run = Run.at(spark, out, "payout_pages_ingest", run_at)
+    run.claim(data_dir, folder)
     pages = _pages(run, data_dir, PAYOUT_PAGES, strict, folder)
     return run.table("payouts.parquet", listed_payouts(pages)).drop("seq")
 
@@ -221,6 +229,7 @@ def balance_pages_ingest(
 ) -> DataFrame:
     """Load balance transaction pages, for all payouts at once, into the transaction table."""
     run = Run.at(spark, out, "balance_pages_ingest", run_at)
+    run.claim(data_dir, folder)
     pages = _pages(run, data_dir, BALANCE_PAGES, strict, folder)
     return run.table("balance_txns.parquet", listed_txns(pages)).drop("seq")
 
@@ -235,6 +244,7 @@ def refund_documents_ingest(
 ) -> DataFrame:
     """Load refund documents into the nested refund table, and return control totals."""
     run = Run.at(spark, out, "refund_documents_ingest", run_at)
+    run.claim(data_dir)
     pages = _pages(run, data_dir, REFUND_DOCUMENTS, strict)
     run.table("quarantine/without_order_id", without_order_id(pages))
     return run.table("order_refunds.parquet", listed_refunds(pages)).select(

@@ -56,6 +56,7 @@ def payout_report(
     """
     period = _Period(Tables(spark, data_dir), start, end)
     run = Run.at(spark, out, f"payout_report/{start}_to_{end}", run_at)
+    run.claim(data_dir, account)
     claims = materialize(period.claims())
     place = ("issued_date", "payout_seq", "seq")
     transactions = payouts.list_transactions(period.txns(), *place)
@@ -130,6 +131,7 @@ def refund_details_by_order(
     sheet = payout_sheets.LAYOUTS["refund_details"]
     numbered = with_row_number(details, "sort_no", order=["order_number", *sheet.order])
     run = Run.at(spark, out, f"refund_details_by_order/{start}_to_{end}", run_at)
+    run.claim(data_dir)
     rows = run.table("rows", numbered.select("sort_no", *details.columns).drop("payout_seq", "seq"))
     run.csv("refund_details.csv", rows, CsvLayout(sheet.labels, ["sort_no"]))
     return rows

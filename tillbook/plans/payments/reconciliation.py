@@ -33,6 +33,7 @@ def ledger_account_extract(
     else:
         entries = Tables(spark, data_dir)["ledger_entries"]
     run = Run.at(spark, out, "ledger_account_extract", run_at)
+    run.claim(data_dir, account, source, source_options)
     return run.table(f"account-{account}", ledger.first_invoices(entries, account))
 
 

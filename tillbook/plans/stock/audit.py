@@ -94,6 +94,7 @@ def stock_audit(
     findings = _compare(tables, tables["catalog_variants"], feed, whitelist_file)
     if findings.snapshot:
         run = Run.at(spark, out, "stock_audit", run_at)
+        run.claim(data_dir, archive, feed_folder, whitelist_file, location)
         _zero_out(run, findings, location or tables.primary_location())
     return findings.orphans.drop("seq")
 
@@ -114,7 +115,9 @@ def stock_audit_digest(
     findings = _compare(tables, tables["catalog_variants"], feed, whitelist_file)
     if not findings.snapshot:
         return empty_table(spark, audit.DIGEST)
-    return _write_digest(Run.at(spark, out, "stock_audit_digest", run_at), findings)
+    run = Run.at(spark, out, "stock_audit_digest", run_at)
+    run.claim(data_dir, archive, feed_folder, whitelist_file)
+    return _write_digest(run, findings)
 
 
 def stock_sync_then_audit(
@@ -134,6 +137,7 @@ def stock_sync_then_audit(
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync_then_audit", run_at)
+    run.claim(data_dir, feed_folder, whitelist_file, location)
     location = location or tables.primary_location()
     updates = stock_sync(
         spark, data_dir, out=run.out, run_at=run_at, feed_folder=feed_folder, location=location

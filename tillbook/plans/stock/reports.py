@@ -27,7 +27,9 @@ def stock_level_history(
 ) -> DataFrame:
     """Turn the stock files into a table of each barcode's quantities with validity periods."""
     periods = history.level_periods(Tables(spark, data_dir)["stock_feed"])
-    return Run.at(spark, out, "stock_level_history", run_at).table("periods", periods)
+    run = Run.at(spark, out, "stock_level_history", run_at)
+    run.claim(data_dir)
+    return run.table("periods", periods)
 
 
 def stock_depletion_forecast(

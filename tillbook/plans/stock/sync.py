@@ -63,6 +63,7 @@ def stock_feed_validation(
     """
     feed = _feed(Tables(spark, data_dir), feed_folder)
     run = Run.at(spark, out, "stock_feed_validation", run_at)
+    run.claim(data_dir, feed_folder)
     saved = run.tables(
         {"valid_rows": feed_rules.valid_rows(feed), "quarantine": feed_rules.rejected_rows(feed)}
     )
@@ -86,6 +87,7 @@ def stock_sync(
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync", run_at)
+    run.claim(data_dir, feed_folder, location)
     items = sync.barcode_items(tables["catalog_variants"])
     new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
     with stock_files.archiving(run, new_files) as feed:
@@ -116,6 +118,7 @@ def stock_sync_indexed(
     """
     tables = Tables(spark, data_dir)
     run = Run.at(spark, out, "stock_sync_indexed", run_at)
+    run.claim(data_dir, feed_folder, index_path, location)
     index = refresh_index(run, tables, index_path).select("barcode", "inventory_item_id")
     location = location or tables.primary_location()
     new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
@@ -153,7 +156,9 @@ def stock_update_outbox(
     rows = feed_rules.valid_rows(feed if location else feed.limit(0))
     updates = sync.item_updates(rows, sync.barcode_items(tables["catalog_variants"]))
     requests = quantity_requests(updates, location, "seq")
-    Run.at(spark, out, "stock_update_outbox", run_at).outbox.set_quantities(requests)
+    run = Run.at(spark, out, "stock_update_outbox", run_at)
+    run.claim(data_dir, feed_folder, location)
+    run.outbox.set_quantities(requests)
     return requests.select(
         F.col("seq").alias("feed_seq"),
         "inventory_item_id", "location_id", "quantity", "reason", "reference_uri", "request_key",
@@ -172,6 +177,7 @@ def stock_unknown_barcodes(
     tables = Tables(spark, data_dir)
     unknown = materialize(_unknown_rows(tables, _feed(tables, feed_folder)))
     run = Run.at(spark, out, "stock_unknown_barcodes", run_at)
+    run.claim(data_dir, feed_folder)
     stock_files.write_unknown_barcodes(run, unknown)
     numbered = with_row_number(unknown, "report_pos", groups=["file_name"], order=["seq"], start=0)
     return numbered.select(
@@ -191,4 +197,5 @@ def stock_sync_digest(
     tables = Tables(spark, data_dir)
     feed = _feed(tables, feed_folder)
     run = Run.at(spark, out, "stock_sync_digest", run_at)
+    run.claim(data_dir, feed_folder)
     return _report_unknown(run, feed, _unknown_rows(tables, feed))

@@ -1,5 +1,7 @@
 """Where one run of a job keeps what it writes."""
 
+import hashlib
+import json
 import posixpath
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +42,21 @@ class Run:
         """One micro-batch of a stream, labelled by its number."""
         return cls(spark, out, job, f"batch-{batch_id:012d}")
 
+    def claim(self, *arguments: Any) -> None:
+        """Tie the run to the arguments that shape its outputs, or refuse to resume it with others.
+
+        Only a digest of them is stored, since they may include a password.
+        """
+        digest = hashlib.sha256(json.dumps(arguments, default=str, sort_keys=True).encode())
+        marker = self.path(f"_arguments/{digest.hexdigest()}")
+        claimed = storage.list_folder(self.spark, posixpath.dirname(marker))
+        if any(entry.path != marker for entry in claimed):
+            raise ValueError(
+                f"the run {self.job}/{self.label} was started with other arguments;"
+                " repeat those to resume it, or give a new run time"
+            )
+        storage.touch(self.spark, marker)
+
     @property
     def outbox(self) -> Outbox:
         """The change requests of all jobs that write to the same output folder."""
