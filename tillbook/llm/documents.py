@@ -12,7 +12,9 @@ def document_key() -> Column:
     It is never null, and it tells apart texts whose ids are null or the same. Rows with equal
     keys are repeats of one document.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # A nullable field, as in a stored key. Otherwise a join of the two casts, and shuffles again.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    return F.struct("doc_id", text_hash).alias("document")
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
