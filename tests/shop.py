@@ -5,7 +5,7 @@ All orders, people and payments in the tests are made up.
 
 import json
 import os
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -84,13 +84,24 @@ def text_of(folder: Path) -> str:
     return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
 
 
+def _plain(value):
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
+    return str(value) if isinstance(value, Decimal) else value
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns in ascending order, with amounts as text; bare values for one column."""
     picked = rows.select(*columns).orderBy(*columns).collect()
-    plain = [tuple(str(v) if isinstance(v, Decimal) else v for v in row) for row in picked]
+    plain = [tuple(map(_plain, row)) for row in picked]
     return plain if len(columns) > 1 else [value for (value,) in plain]
 
 
+def all_values(rows: DataFrame) -> list:
+    """Like `values`, for every column."""
+    return values(rows, *rows.columns)
+
+
 def line(barcode="001", quantity=1, unit_price=10, **fields) -> dict:
     return {
         "variant_id": f"v{barcode}",

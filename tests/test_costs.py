@@ -6,11 +6,24 @@ import zipfile
 
 import pytest
 
-from tests.shop import HOUR, cost_row, drop_file, landed, listed, text_of, values, variant
+from tests.shop import (
+    HOUR,
+    all_values,
+    cost_row,
+    drop_file,
+    feed_row,
+    landed,
+    line,
+    listed,
+    order,
+    text_of,
+    values,
+    variant,
+)
+from tillbook.plans.costs import imports, reports
 from tillbook.plans.costs.imports import cost_import, cost_import_resume, cost_sheet_normalization
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.ingest.files import cost_files_ingest
-from tillbook.sources.cost_files import read_cost_sheets
 from tillbook.sources.tables import Tables
 
 SKUS = ("2784-007-34B", "2784-007-34D", "2784-007-34DD", "2784-007")
@@ -107,21 +120,30 @@ def test_import_fails_on_a_missing_column(shop):
     folder = drop_file(shop.root / "drop/short.csv", "STYLE,CLRCDE,COST\n1,2,3\n")
     with pytest.raises(ValueError, match="short.csv is refused: missing_column"):
         shop.run(cost_import, cost_files=folder)
-    with pytest.raises(ValueError, match="short.csv is refused: missing_column"):
-        read_cost_sheets(shop.spark, folder, whole_file_limit=0)
 
 
-def test_split_csv_files_give_the_same_sheet_as_whole_ones(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "900"})
-    rows = "".join(f'{n},"A ""B"", C",D,é,7\r\n,,,\r\n\r\n{n}\r\n' for n in range(60))
-    text = f"\N{BYTE ORDER MARK}COST,CUSTNM,DIM,STYLE,CLRCDE\r\n{rows}"
-    drop_file(tmp_path / "z.CSV", text, RUN_AT - HOUR)
-    drop_file(tmp_path / "a.xlsx", workbook("<row><c><v>99</v></c></row>"))
-    whole, split = (
-        sorted(read_cost_sheets(spark, str(tmp_path), limit).collect()) for limit in (10**6, 0)
-    )
-    assert split == whole
-    assert (len(whole), whole[0].custnm, whole[-1].cost) == (121, 'A "B", C', "99")
+def cost_file(filler_rows: int, last_row: bytes = b"") -> bytes:
+    """A file with an inch mark, a quoted line break and empty rows, and then 20 bytes a row."""
+    header = "\N{BYTE ORDER MARK}COST,CUSTNM,DIM,STYLE,CLRCDE\r\n".encode()
+    odd_rows = b'1,5" wide\r\n,,\r\n\r\n2,"a\n""b"""\n'
+    return header + odd_rows + b"3.25,,D,2784-1F,007\n" * filler_rows + last_row
+
+
+@pytest.mark.parametrize("filler_rows", [3, 2**20])
+def test_a_csv_file_gets_the_same_verdict_at_any_size(shop, filler_rows):
+    drop_file(shop.root / "drop/z.CSV", cost_file(filler_rows), RUN_AT - 2 * HOUR)
+    drop_file(shop.root / "drop/a.xlsx", workbook("<row><c><v>99</v></c></row>"), RUN_AT - HOUR)
+    # Deliberately not UTF-8, in its very last row.
+    folder = drop_file(shop.root / "drop/bad.csv", cost_file(filler_rows, b"4,,,\xe9"))
+    shop.run(cost_files_ingest, folder=folder)
+    refused = values(shop.table(cost_files_ingest, "quarantine"), "file_name", "status")
+    assert refused == [("bad.csv", "unreadable")]
+    sheet = shop.table(cost_files_ingest, "cost_sheet.parquet")
+    assert values(sheet.where("style IS NULL"), "seq", "cost", "custnm") == [
+        (1, "1", '5" wide'),
+        (2, "2", 'a\n"b"'),
+        (filler_rows + 3, "99", None),
+    ]
 
 
 def test_second_resume_queues_nothing(shop):
@@ -135,3 +157,67 @@ def test_second_resume_queues_nothing(shop):
     second = shop.run(cost_import_resume, run_at=RUN_AT + HOUR)
     assert values(second, "status") == ["not_found", "skipped", "skipped"]
     assert values(shop.requests(), "subject_id") == ["i1", "i2"]
+
+
+def test_rows_not_found_come_back_normalised_with_their_cost_as_written(shop):
+    rows = [("W9-1F", "1", None, " 4.105"), ("9", "A-B", " D", "1"), ("9", "1", "", "TBD")]
+    shop.store(
+        catalog_variants=VARIANTS,
+        cost_sheet=[cost_row(*row) for row in [*rows, ("2784", "7", "B", "1")]],
+    )
+    assert values(shop.run(imports.cost_not_found), "sheet_seq", "size") == [(1, ""), (2, "")]
+    written = text_of(shop.path(imports.cost_not_found, "not_found.csv/file_name=costs.csv"))
+    assert written.splitlines()[1:] == [",,9-5,001,,,4.105,,", ",,9-A,B,,D,1,,"]
+
+
+def test_dim_d_conflicts_with_dd_within_one_file_only(shop):
+    rows = [("DD", "5"), ("D", "4.1"), ("D", "4.10"), ("B", "1"), ("B", "2", "other.csv")]
+    shop.store(catalog_variants=VARIANTS, cost_sheet=[cost_row("2784", "7", *row) for row in rows])
+    assert all_values(shop.report(imports.cost_conflicts)) == [
+        ("costs.csv", "i2", 3, 2, "4.1000", "5.0000", "4.1000")
+    ]
+
+
+def test_stock_is_valued_at_the_erps_quantities(shop):
+    shop.store(
+        catalog_variants=[
+            variant(1, "001", sku="27-007-M"),
+            variant(2, "002", sku="27-007-L", product_id="p1"),
+            variant(3, "003", sku="27-007-M"),
+        ],
+        stock_feed=[feed_row("001", "10"), feed_row("003", "-4")],
+        cost_sheet=[cost_row("27", "7", "M", "2.505")],
+    )
+    assert all_values(shop.report(reports.inventory_valuation)) == [
+        ("p1", 2, 13, 3, "25.0500"),
+        ("p3", 1, 0, 0, "0.0000"),
+    ]
+
+
+def test_margins_share_ranks_and_exist_only_in_the_currency_of_the_costs(shop):
+    lines = [line("1", 2, discounts=[6]), line("2"), line("3"), line("4"), line("3", 0)]
+    shop.store(
+        shop_orders=[order(1), order(1, lines=lines), order(2, currency="EUR", lines=lines[1:2])],
+        catalog_variants=[variant(n, sku=f"{n}-007-M") for n in (1, 2, 3, 4)],
+        cost_sheet=[cost_row(style, "7", "M", cost) for style, cost in ("14", "24", "39")],
+    )
+    assert all_values(shop.report(reports.gross_margin_by_style)) == [
+        ("EUR", "2-007", 1, "10.00", "4.0000", None, None),
+        ("USD", "1-007", 2, "14.00", "8.0000", "6.0000", 1),
+        ("USD", "2-007", 1, "10.00", "4.0000", "6.0000", 1),
+        ("USD", "3-007", 1, "10.00", "9.0000", "1.0000", 3),
+    ]
+
+
+def test_uncosted_variants_say_whose_fault_it_is(shop):
+    skus = [" ", "27-007", "27-007-L", "28-007-M", "27-007-M"]
+    shop.store(
+        catalog_variants=[variant(number, sku=sku) for number, sku in enumerate(skus)],
+        cost_sheet=[cost_row("27", "7", "M", "2"), cost_row("28", "7", "M", "TBD")],
+    )
+    assert values(shop.report(reports.uncosted_variants), "variant_id", "reason") == [
+        ("v0", "no_sku"),
+        ("v1", "malformed_sku"),
+        ("v2", "size_not_listed"),
+        ("v3", "style_not_listed"),
+    ]

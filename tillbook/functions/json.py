@@ -8,18 +8,21 @@ from tillbook.functions import ColumnOrName
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether text is exactly one complete JSON object.
+def parse_object(text: ColumnOrName, schema: str = "") -> Column:
+    """Text decoded with a declared schema; null unless it is exactly one complete JSON object.
 
     Spark's decoder stops after the first value and ignores whatever follows. Reading the text
     as the first entry of a list, with an end mark as the second, makes it go through all of it.
     """
+    fields = ", ".join(filter(None, [schema, "end_of_text boolean"]))
     listed = F.concat(F.lit("["), text, F.lit(',{"end_of_text":true}]'))
-    entries = F.from_json(listed, "array<struct<end_of_text boolean>>", _STRICT)
-    marks = (F.lit(None).cast("boolean"), F.lit(True))
-    return entries.eqNullSafe(F.array(*(F.struct(mark.alias("end_of_text")) for mark in marks)))
+    marks = F.array(F.lit(None), F.lit(True))
+    return F.transform(
+        F.array(F.from_json(listed, f"array<struct<{fields}>>", _STRICT)),
+        lambda entries: F.when(entries["end_of_text"] == marks, F.get(entries, 0)),
+    )[0]
 
 
-def parse_object(text: ColumnOrName, schema: str) -> Column:
-    """Text decoded with a declared schema; null unless it is one complete JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether text is exactly one complete JSON object."""
+    return parse_object(text).isNotNull()

@@ -28,7 +28,8 @@ def cost_files_ingest(
     run = Run.at(spark, out, "cost_files_ingest", run_at)
     run.claim(data_dir, folder)
     run.table("quarantine", cost_files.refused_files(decoded))
-    run.table("cost_sheet.parquet", cost_files.accepted_rows(decoded))
+    first_seq = run.reserve(decoded.where(F.col("status") == "ok").count())
+    run.table("cost_sheet.parquet", cost_files.accepted_rows(decoded, first_seq))
     return decoded.select("file_id", "row_no", "status", "style", "clrcde", "dim", "cost")
 
 
@@ -44,7 +45,7 @@ def barcode_cache_import(
     caches = materialize(decode_caches(Tables(spark, data_dir).landed(BARCODE_CACHE, folder)))
     run = Run.at(spark, out, "barcode_cache_import", run_at)
     run.claim(data_dir, folder)
-    run.table("quarantine", caches.where(F.col("entries").isNull()).drop("entries"))
+    run.table("quarantine", caches.where("NOT decoded").drop("decoded", "pos", "entry"))
     return run.table("barcode_index.parquet", cached_index(caches))
 
 

@@ -2,7 +2,8 @@
 
 Throttled pages are skipped and faulty ones are saved as ``quarantine``. With ``strict``, a
 faulty page also fails the run. Where a job takes a ``folder`` of saved pages, it reads that
-instead of the ``landed_files`` table.
+instead of the ``landed_files`` table. Loads into one output folder continue each other's ``seq``,
+so their tables can be read together.
 """
 
 from datetime import datetime
@@ -18,11 +19,18 @@ from tillbook.operators.orders import amounts
 from tillbook.operators.orders.history import merge_orders
 from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.files import CsvLayout
+from tillbook.sinks.page_intake import quarantine_pages, take_pages
 from tillbook.sinks.run import Run
 from tillbook.sources import landed, raw_records
 from tillbook.sources.order_pages import GRAPHQL_ORDERS, REST_ORDERS, graphql_orders, rest_orders
 from tillbook.sources.payment_pages import BALANCE_PAGES, PAYOUT_PAGES, listed_payouts, listed_txns
-from tillbook.sources.product_pages import GRAPHQL_PRODUCTS, REST_PRODUCTS, listed_variants
+from tillbook.sources.product_pages import (
+    GRAPHQL_PRODUCTS,
+    REST_PRODUCTS,
+    listed_variants,
+    variant_listings,
+    variant_pages,
+)
 from tillbook.sources.refund_documents import REFUND_DOCUMENTS, listed_refunds, without_order_id
 from tillbook.sources.tables import Tables
 from tillbook.storage import materialize
@@ -38,19 +46,10 @@ _SHAPES = (
 )
 
 
-def _quarantine(run: Run, name: str, pages: DataFrame, strict: bool) -> None:
-    faulty = run.table(name, landed.faulty_pages(pages))
-    if strict and (page := faulty.select("file_name", "verdict").first()):
-        raise ValueError(f"page {page.file_name} is faulty: {page.verdict}")
-
-
 def _pages(
     run: Run, data_dir: str, shape: landed.PageShape, strict: bool, folder: str | None = None
 ) -> DataFrame:
-    files = Tables(run.spark, data_dir).landed(shape.kind, folder)
-    pages = materialize(landed.decode_pages(files, shape))
-    _quarantine(run, f"quarantine/{shape.kind}", pages, strict)
-    return pages
+    return take_pages(run, Tables(run.spark, data_dir).landed(shape.kind, folder), shape, strict)
 
 
 def landed_page_check(
@@ -67,7 +66,7 @@ def landed_page_check(
     pages = materialize(reduce(DataFrame.unionByName, kinds))
     run = Run.at(spark, out, "landed_page_check", run_at)
     run.claim(data_dir)
-    _quarantine(run, "quarantine", pages, strict)
+    quarantine_pages(run, "quarantine", pages, strict)
     return pages.select("file_id", "kind", "verdict", "records")
 
 
@@ -102,7 +101,8 @@ def order_pages_ingest(
     run = Run.at(spark, out, "order_pages_ingest", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
-    return _control_totals(run.table("shop_orders.parquet", graphql_orders(pages))).select(
+    records = landed.page_records(pages, run.reserve)
+    return _control_totals(run.table("shop_orders.parquet", graphql_orders(records))).select(
         "file_id", "record_pos", "order_id", "name", "created_at",
         "financial_status", "fulfillment_status", "currency",
         "subtotal", "total_tax", "total_shipping",
@@ -124,7 +124,8 @@ def rest_orders_ingest(
     run = Run.at(spark, out, "rest_orders_ingest", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, REST_ORDERS, strict, folder)
-    return _control_totals(run.table("shop_orders.parquet", rest_orders(pages))).select(
+    records = landed.page_records(pages, run.reserve)
+    return _control_totals(run.table("shop_orders.parquet", rest_orders(records))).select(
         "file_id", "record_pos", "order_id", "name",
         "created_at", "created_date", "cancelled_at",
         "financial_status", "fulfillment_status", "currency", "tags_raw", "tag_count",
@@ -145,7 +146,8 @@ def order_table_upsert(
     """Merge landed order pages into the current orders, without letting stale pages win."""
     run = Run.at(spark, out, "order_table_upsert", run_at)
     run.claim(data_dir, folder)
-    incoming = graphql_orders(_pages(run, data_dir, GRAPHQL_ORDERS, strict, folder))
+    pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
+    incoming = graphql_orders(landed.page_records(pages))
     merged = merge_orders(Tables(spark, data_dir)["shop_orders"], incoming)
     return run.table("shop_orders.parquet", merged).select(
         "order_id", "action", "name", "financial_status", "fulfillment_status", "subtotal",
@@ -162,25 +164,21 @@ def raw_order_flatten(
     run_at: datetime = RUN_AT,
     folder: str | None = None,
     strict: bool = False,
-    max_columns: int = 2_000,
 ) -> DataFrame:
     """Write raw REST orders as CSV with a dotted column per field, and report those columns.
 
-    Should there be more than ``max_columns`` paths, the rarest share one last JSON column.
+    The table ``leaves`` holds the same as ``(seq, column_path, value)``, which suits records with
+    very many different fields better.
     """
     run = Run.at(spark, out, "raw_order_flatten", run_at)
-    run.claim(data_dir, folder, max_columns)
+    run.claim(data_dir, folder)
     pages = _pages(run, data_dir, REST_ORDERS.untyped(), strict, folder)
     records = materialize(raw_records.flatten_records(landed.page_records(pages)))
-    found = run.table("columns", raw_records.count_paths(records))
-    commonest = found.orderBy(F.desc("records_with"), "column_path").take(max_columns + 1)
-    paths = sorted(row.column_path for row in commonest[:max_columns])
-    labels = {f"leaf_{index}": path for index, path in enumerate(paths)}
-    if len(commonest) > max_columns:
-        labels["rest"] = "(other fields)"
-    if labels:
+    leaves = run.table("leaves", raw_records.list_leaves(records))
+    found = run.table("columns", raw_records.count_paths(leaves))
+    if paths := sorted(path for (path,) in found.select("column_path").collect()):
         cells = raw_records.spread_leaves(records.orderBy("seq"), paths)
-        run.csv("orders.csv", cells, CsvLayout(labels))
+        run.csv("orders.csv", cells, CsvLayout(dict(zip(cells.columns, paths, strict=True))))
     return found
 
 
@@ -196,7 +194,8 @@ def product_pages_ingest(
     run = Run.at(spark, out, "product_pages_ingest", run_at)
     run.claim(data_dir)
     pages = (_pages(run, data_dir, shape, strict) for shape in (GRAPHQL_PRODUCTS, REST_PRODUCTS))
-    return run.table("catalog_variants.parquet", listed_variants(*pages).orderBy("seq")).select(
+    listings = variant_listings(landed.page_records(variant_pages(*pages), run.reserve))
+    return run.table("catalog_variants.parquet", listed_variants(listings).orderBy("seq")).select(
         "variant_id", "product_id", "inventory_item_id", "sku", "barcode",
         "inventory_quantity", "available_for_sale", "file_id", "listings",
     )
@@ -215,7 +214,8 @@ def payout_pages_ingest(
     run = Run.at(spark, out, "payout_pages_ingest", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, PAYOUT_PAGES, strict, folder)
-    return run.table("payouts.parquet", listed_payouts(pages)).drop("seq")
+    records = landed.page_records(pages, run.reserve)
+    return run.table("payouts.parquet", listed_payouts(records)).drop("seq")
 
 
 def balance_pages_ingest(
@@ -231,7 +231,8 @@ def balance_pages_ingest(
     run = Run.at(spark, out, "balance_pages_ingest", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, BALANCE_PAGES, strict, folder)
-    return run.table("balance_txns.parquet", listed_txns(pages)).drop("seq")
+    records = landed.page_records(pages, run.reserve)
+    return run.table("balance_txns.parquet", listed_txns(records)).drop("seq")
 
 
 def refund_documents_ingest(

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.frames import quoted
 from tillbook.storage import write_once
@@ -18,6 +19,9 @@ _CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\\[\]^{]"""
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -46,11 +50,23 @@ def write_csv(rows: DataFrame, path: str, layout: CsvLayout, per: str | None = N
     # In a file of one column, an unquoted empty value would be a blank line that readers skip.
     empty = '""' if len(cells) == 1 else ""
     writer = rows.selectExpr(*cells, *folders).write.options(
-        header=layout.header, emptyValue=empty, **_CSV_OPTIONS
+        header=layout.header, emptyValue=empty, maxColumns=len(cells), **_CSV_OPTIONS
     )
     write_once(rows.sparkSession, path, writer.partitionBy(*folders).csv)
 
 
+def subfolder_of(per: str) -> Column:
+    """The name of the subfolder that `write_csv` gives to a value of the column ``per``."""
+
+    def escape(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED), code).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.split(per, ""), escape), "")
+    name = F.when(F.col(per) != "", escaped).otherwise("__HIVE_DEFAULT_PARTITION__")
+    return F.concat(F.lit(f"{per}="), name)
+
+
 def write_json(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write nested records as ordered parts of JSON Lines."""
     writer = rows.orderBy(*order).write.option("timeZone", "UTC")

@@ -5,6 +5,7 @@ import json
 import posixpath
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -57,6 +58,18 @@ class Run:
             )
         storage.touch(self.spark, marker)
 
+    def reserve(self, count: int) -> int:
+        """The first of so many ``seq`` numbers, which follow those of all earlier loads.
+
+        A run reserves once; when resumed, it gets the same numbers if it needs as many.
+        """
+        holder = f"{count}-{self.job}-{self.label}"
+        taken = [e.name.split("-", 1) for e in storage.list_folder(self.spark, self.shared("seq"))]
+        ends = {name: int(end) for end, name in taken}
+        end = ends.get(holder, max(ends.values(), default=1) + count)
+        storage.touch(self.spark, self.shared("seq", f"{end}-{holder}"))
+        return end - count
+
     @property
     def outbox(self) -> Outbox:
         """The change requests of all jobs that write to the same output folder."""
@@ -70,6 +83,12 @@ class Run:
         """A path for one of this run's own outputs."""
         return self.shared(self.job, self.label, name)
 
+    def earlier(self, name: str) -> str | None:
+        """The path of an output as the job's latest earlier run that got so far saved it."""
+        runs = storage.list_folder(self.spark, self.shared(self.job))
+        paths = (f"{run.path}/{name}" for run in reversed(runs) if run.name < self.label)
+        return next((path for path in paths if storage.exists(self.spark, path)), None)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a Parquet table and return it as stored."""
         return storage.save_table(rows, self.path(name))
@@ -86,7 +105,7 @@ class Run:
         """
         inherit = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(steps)) as pool:
-            futures = [pool.submit(inherit(step)) for step in steps]
+            futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in futures]
 
     def csv(self, name: str, rows: DataFrame, layout: CsvLayout, per: str | None = None) -> None:

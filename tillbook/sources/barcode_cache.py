@@ -11,7 +11,10 @@ BARCODE_CACHE = "barcode_cache"
 
 
 def decode_caches(landed: DataFrame) -> DataFrame:
-    """Each cache file with its usable ``entries`` in file order; null if it is undecodable."""
+    """Each usable ``entry`` of each cache file with its ``pos``; at least one row per file.
+
+    The row of a file that is not ``decoded`` keeps its ``body``.
+    """
     written = F.map_entries(F.from_json("body", "map<string, string>"))
     # Read as text, 7 and "7" look alike; read as variants, 7 and 7.0 do.
     typed = F.map_values(F.from_json("body", "map<string, variant>"))
@@ -26,14 +29,17 @@ def decode_caches(landed: DataFrame) -> DataFrame:
         ),
     )
     caches = landed.where(F.col("kind") == BARCODE_CACHE)
-    caches = caches.withColumn("entries", F.when(is_json_object("body"), F.array_compact(integers)))
-    faulty_body = F.when(F.col("entries").isNull(), F.col("body")).alias("body")
-    return caches.select("file_id", "file_name", "landed_at", "entries", faulty_body)
+    decoded = F.col("decoded")
+    return caches.withColumn("decoded", is_json_object("body")).select(
+        "file_id", "file_name", "landed_at", decoded,
+        F.when(~decoded, F.col("body")).alias("body"),
+        F.posexplode_outer(F.when(decoded, F.array_compact(integers))).alias("pos", "entry"),
+    )
 
 
 def cached_index(caches: DataFrame) -> DataFrame:
     """Each barcode's item by the last file that has it, and whether other files disagree."""
-    entries = caches.select("file_id", F.posexplode("entries").alias("pos", "entry"))
+    entries = caches.where(F.col("entry").isNotNull())
     per_file = entries.groupBy(F.col("entry.key").alias("barcode"), "file_id").agg(
         F.max_by("entry.value", "pos").alias("number")
     )

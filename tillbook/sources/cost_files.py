@@ -1,21 +1,20 @@
 """The ERP's cost files, CSV or workbook, read with every cell as text."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillbook.functions import length_of
-from tillbook.functions.text import count_of, csv_fields
 from tillbook.operators.frames import conform
-from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_row_number
 from tillbook.schemas import COST_COLUMNS, COST_SHEET
 from tillbook.sources import spreadsheets
-from tillbook.sources.landed import listing_seq
-from tillbook.sources.text import file_name, number_lines, with_origin
+from tillbook.sources.text import file_name
 from tillbook.storage import materialize
 
 cloudpickle.register_pickle_by_value(spreadsheets)
@@ -23,43 +22,43 @@ cloudpickle.register_pickle_by_value(spreadsheets)
 COST_FILE = "cost_file"
 REQUIRED_LABELS = ["STYLE", "CLRCDE", "COST", "DIM"]
 
-_WHOLE_FILE_LIMIT = 16 * 1024 * 1024
-_SHEETS = "file_id bigint, file_name string, status string, rows array<array<string>>"
+_BATCH_ROWS = 10_000
+_DECODED = "file_id bigint, file_name string, row_no int, status string, " + ", ".join(
+    f"{name} string" for name in COST_COLUMNS
+)
 
 
 def decode_cost_files(files: DataFrame) -> DataFrame:
     """One row per data row of each cost file, or one with ``row_no`` 0 for a refused file.
 
-    Files are decoded in parallel, each by the task that reads its bytes.
+    Files are decoded in parallel, each by the task that reads its bytes, because neither a
+    workbook nor a CSV file with quoted line breaks can be entered in the middle.
     """
     labels = [name.upper() for name in COST_COLUMNS]
+    layout = pa.struct(to_arrow_schema(StructType.fromDDL(_DECODED)))
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for file in zip(*batch.columns, strict=True):
+            file_id, name, content = (value.as_py() for value in file)
+            status, rows = spreadsheets.read_sheet(name, content, labels, REQUIRED_LABELS)
+            if status != "ok":
+                yield file_id, name, 0, status, *[None] * len(labels)
+            for row_no, cells in enumerate(rows, start=1):
+                yield file_id, name, row_no, status, *cells
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sheets = [
-                spreadsheets.read_sheet(name.as_py(), content.as_py(), labels, REQUIRED_LABELS)
-                for name, content in zip(batch["file_name"], batch["content"], strict=True)
-            ]
-            statuses = pa.array([status for status, _ in sheets], pa.string())
-            rows = pa.array([rows for _, rows in sheets], pa.list_(pa.list_(pa.string())))
-            files = batch.drop_columns("content")
-            yield files.append_column("status", statuses).append_column("rows", rows)
-
-    sheets = files.select("file_id", "file_name", "content").mapInArrow(decode, _SHEETS)
-    rows = sheets.select("*", F.posexplode_outer("rows").alias("pos", "cells"))
-    return rows.where(F.col("pos").isNotNull() | (F.col("status") != "ok")).select(
-        "file_id",
-        "file_name",
-        F.coalesce(F.col("pos") + 1, F.lit(0)).alias("row_no"),
-        "status",
-        *(F.get("cells", index).alias(name) for index, name in enumerate(COST_COLUMNS)),
-    )
-
-
-def accepted_rows(decoded: DataFrame) -> DataFrame:
-    """The rows of accepted files in the ``cost_sheet`` layout."""
-    rows = decoded.where(F.col("status") == "ok").withColumn("seq", listing_seq("row_no"))
-    return conform(rows, COST_SHEET)
+        for rows in map(rows_of, batches):
+            while some := list(islice(rows, _BATCH_ROWS)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
+
+    return files.select("file_id", "file_name", "content").mapInArrow(decode, _DECODED)
+
+
+def accepted_rows(decoded: DataFrame, first_seq: int = 1) -> DataFrame:
+    """The rows of accepted files in the ``cost_sheet`` layout, numbered by file and row."""
+    rows = decoded.where(F.col("status") == "ok")
+    order = ["file_id", "file_name", "row_no"]
+    return conform(with_row_number(rows, "seq", order=order, start=first_seq), COST_SHEET)
 
 
 def refused_files(decoded: DataFrame) -> DataFrame:
@@ -67,49 +66,14 @@ def refused_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != "ok").select("file_id", "file_name", "status")
 
 
-def _decode_by_line(text: DataFrame) -> DataFrame:
-    """Like `decode_cost_files` for a text scan, in which no cell may span lines."""
-    lines = number_lines(with_origin(text))
-    headers = lines.groupBy("file_path").agg(
-        F.min("seq").alias("header_seq"), csv_fields(F.min_by("line", "seq")).alias("labels")
-    )
-    status = (
-        F.when(length_of(F.array_except(F.lit(REQUIRED_LABELS), "labels")) > 0, "missing_column")
-        .when(count_of("line", '"') % 2 == 1, "unreadable")
-        .otherwise("ok")
-    )
-    rows = skew_safe_join(lines, materialize(headers), ["file_path"]).withColumns(
-        {
-            "file_id": F.unix_millis("modified_at"),
-            "row_no": F.col("seq") - F.col("header_seq"),
-            "status": status,
-            "cells": csv_fields("line"),
-        }
-    )
-    has_data = (F.col("row_no") > 0) & (F.array_max("cells") != "")
-    places = {name: F.array_position("labels", name.upper()) - 1 for name in COST_COLUMNS}
-    return rows.where(has_data | (F.col("status") != "ok")).withColumns(
-        {name: F.nullif(F.get("cells", at), F.lit("")) for name, at in places.items()}
-    )
-
-
-def read_cost_sheets(
-    spark: SparkSession, path: str, whole_file_limit: int = _WHOLE_FILE_LIMIT
-) -> DataFrame:
+def read_cost_sheets(spark: SparkSession, path: str) -> DataFrame:
     """A cost file, or a folder or glob of them, as one sheet in order of the files' times.
 
-    CSV files of more than ``whole_file_limit`` bytes are split among tasks. Fails if any file
-    is refused.
+    Fails if any file is refused.
     """
-    is_csv = F.lower("_metadata.file_name").endswith(".csv")
-    to_split = is_csv & (F.col("_metadata.file_size") > whole_file_limit)
-    files = spark.read.format("binaryFile").load(path).where(~to_split)
-    whole = decode_cost_files(
-        files.withColumns({"file_id": F.unix_millis("modificationTime"), "file_name": file_name()})
-    )
-    split = _decode_by_line(spark.read.text(path).where(to_split))
-    decoded = materialize(whole.unionByName(split.select(whole.columns)))
+    origin = {"file_id": F.unix_millis("modificationTime"), "file_name": file_name()}
+    files = spark.read.format("binaryFile").load(path).withColumns(origin)
+    decoded = materialize(decode_cost_files(files))
     if refused := refused_files(decoded).first():
         raise ValueError(f"cost file {refused.file_name} is refused: {refused.status}")
-    numbered = with_row_number(decoded, "seq", order=["file_id", "file_name", "row_no"])
-    return conform(numbered, COST_SHEET)
+    return accepted_rows(decoded)

@@ -1,5 +1,6 @@
 """API responses and files that a fetcher has landed, before they are loaded into tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds, length_of
 from tillbook.functions.json import parse_object
+from tillbook.functions.money import or_zero
 from tillbook.operators.frames import conform
-from tillbook.operators.running import with_row_number
+from tillbook.operators.running import with_preceding, with_row_number
 from tillbook.schemas import LANDED_FILES
 from tillbook.sources.text import file_name
 
@@ -17,9 +19,6 @@ from tillbook.sources.text import file_name
 AMOUNT = "struct<amount string>"
 SHOP_MONEY = f"struct<shopMoney {AMOUNT}>"
 
-# Room for the records of one file within seq. That is more than a page or a worksheet can hold.
-_RECORDS_PER_FILE = 2**20
-
 
 @dataclass(frozen=True)
 class PageShape:
@@ -55,7 +54,7 @@ def decode_pages(landed: DataFrame, shape: PageShape) -> DataFrame:
     """Each page of a kind with its ``verdict`` and, if it answered with any, its ``records``.
 
     The ``body`` is kept only for faulty pages. A throttled page is not faulty, since the
-    fetcher asks for it again.
+    fetcher asks for it again, and any records that it did bring are kept.
     """
     pages = landed.where(F.col("kind") == shape.kind)
     pages = pages.withColumn("page", parse_object("body", shape.schema()))
@@ -70,11 +69,12 @@ def decode_pages(landed: DataFrame, shape: PageShape) -> DataFrame:
         .otherwise("ok")
     )
     records = found if shape.is_list else F.array_compact(F.array(found))
-    return pages.withColumn("verdict", verdict).select(
+    decoded = pages.withColumn("verdict", verdict).select(
         "file_id", "kind", "file_name", "landed_at", "http_status", "subject_id", "verdict",
         F.when(status == 200, records).alias("records"),
         F.when(_is_faulty(), F.col("body")).alias("body"),
     )
+    return decoded.withColumn("record_count", length_of("records"))
 
 
 def _is_faulty() -> Column:
@@ -83,28 +83,35 @@ def _is_faulty() -> Column:
 
 def faulty_pages(pages: DataFrame) -> DataFrame:
     """The decoded pages that failed, could not be read or had no data, with their bodies."""
-    return pages.where(_is_faulty()).drop("records")
+    return pages.where(_is_faulty()).drop("records", "record_count")
 
 
 def count_records(pages: DataFrame) -> DataFrame:
     """Decoded pages with the number of their usable records in place of the records."""
-    usable = F.when(F.col("verdict") == "ok", length_of("records")).otherwise(0)
+    usable = F.when(F.col("verdict") == "ok", F.col("record_count")).otherwise(0)
     return pages.withColumn("records", usable)
 
 
-def listing_seq(position: str) -> Column:
-    """A ``seq`` that orders records by file, then position, and is the same in every run."""
-    too_many = F.raise_error(F.lit(f"a landed file has over {_RECORDS_PER_FILE} records"))
-    checked = F.when(F.col(position) < _RECORDS_PER_FILE, F.col(position)).otherwise(too_many)
-    return F.col("file_id") * _RECORDS_PER_FILE + checked
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """The decoded pages that are neither faulty nor throttled, even in part."""
+    return pages.where(F.col("verdict") == "ok")
+
 
+def page_records(pages: DataFrame, reserve: Callable[[int], int] | None = None) -> DataFrame:
+    """One row per ``record`` of stored, decoded pages, with its ``record_pos`` and ``seq``.
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per ``record`` of decoded pages, with its ``record_pos`` and ``seq``."""
-    exploded = pages.select(
-        "file_id", "landed_at", "subject_id", F.posexplode("records").alias("record_pos", "record")
+    ``seq`` counts by file, then position. It starts at 1, or at what ``reserve`` answers to the
+    number of records. Only the pages' sizes are added up; the records are not sorted.
+    """
+    sizes = pages.select("file_id", "record_count")
+    first = reserve(sizes.agg(or_zero(F.sum("record_count"))).first()[0]) if reserve else 1
+    starts = with_preceding(sizes, "before", F.col("record_count"), order=["file_id"])
+    exploded = pages.join(starts.select("file_id", "before"), "file_id").select(
+        "file_id", "landed_at", "subject_id", "before",
+        F.posexplode("records").alias("record_pos", "record"),
     )
-    return exploded.withColumn("seq", listing_seq("record_pos"))
+    seq = or_zero("before") + F.col("record_pos") + first
+    return exploded.withColumn("seq", seq).drop("before")
 
 
 def read_landed_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillbook.functions.money import parse_money, total
 from tillbook.functions.text import comma_pieces
 from tillbook.operators.frames import conform, record
 from tillbook.schemas import SHOP_ORDERS
-from tillbook.sources.landed import AMOUNT, SHOP_MONEY, PageShape, edges, page_records
+from tillbook.sources.landed import AMOUNT, SHOP_MONEY, PageShape, edges
 
 _PRICES = "array<struct<price string>>"
 _TAXES = "array<struct<title string, rate string, price string>>"
@@ -87,11 +87,11 @@ def _graphql_transaction(txn: Column) -> Column:
     )
 
 
-def graphql_orders(pages: DataFrame) -> DataFrame:
-    """Every listed order in the ``shop_orders`` layout, plus its file and position."""
+def graphql_orders(records: DataFrame) -> DataFrame:
+    """Every page record in the ``shop_orders`` layout, plus its file and position."""
     node = F.col("record.node")
     return _as_orders(
-        page_records(pages),
+        records,
         order_id=node["id"],
         name=node["name"],
         created_at=instant(node["createdAt"]),
@@ -132,12 +132,12 @@ def _rest_shipping_line(line: Column) -> Column:
     )
 
 
-def rest_orders(pages: DataFrame) -> DataFrame:
+def rest_orders(records: DataFrame) -> DataFrame:
     """Like `graphql_orders`. REST lines name their variant by id and carry no barcode."""
     order, address = F.col("record"), F.col("record.shipping_address")
     place = record(city=address["city"], zip=address["zip"])
     return _as_orders(
-        page_records(pages),
+        records,
         order_id=resource_id("Order", order["id"]),
         name=F.concat(F.lit("#"), order["order_number"]),
         created_at=instant(order["created_at"]),

@@ -7,7 +7,7 @@ from tillbook.functions.dates import instant, written_date
 from tillbook.operators.frames import conform
 from tillbook.operators.relational import last_per_key
 from tillbook.schemas import BALANCE_TXNS, PAYOUTS
-from tillbook.sources.landed import AMOUNT, PageShape, page_records
+from tillbook.sources.landed import AMOUNT, PageShape
 
 # The provider's names for a payout's summary amounts.
 _SUMMARY = {
@@ -37,17 +37,17 @@ BALANCE_PAGES = PageShape(
 )
 
 
-def _last_listings(pages: DataFrame, schema: str, key: str, **fields: Column) -> DataFrame:
-    records = page_records(pages).withColumns({key: F.col("record.node.id"), **fields})
+def _last_listings(records: DataFrame, schema: str, key: str, **fields: Column) -> DataFrame:
+    records = records.withColumns({key: F.col("record.node.id"), **fields})
     listings = conform(records.where(F.col(key).isNotNull()), schema)
     return last_per_key(listings, [key], ["seq"]).select(listings.columns)
 
 
-def listed_payouts(pages: DataFrame) -> DataFrame:
+def listed_payouts(records: DataFrame) -> DataFrame:
     """Each payout as last listed, in the ``payouts`` layout."""
     node = F.col("record.node")
     return _last_listings(
-        pages,
+        records,
         PAYOUTS,
         "payout_id",
         issued_at=instant(node["issuedAt"]),
@@ -59,11 +59,11 @@ def listed_payouts(pages: DataFrame) -> DataFrame:
     )
 
 
-def listed_txns(pages: DataFrame) -> DataFrame:
+def listed_txns(records: DataFrame) -> DataFrame:
     """Each balance transaction as last listed, in the ``balance_txns`` layout."""
     node = F.col("record.node")
     return _last_listings(
-        pages,
+        records,
         BALANCE_TXNS,
         "txn_id",
         txn_date=written_date(node["transactionDate"]),

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import length_of
 from tillbook.functions.identifiers import resource_id
 from tillbook.operators.frames import conform, record
 from tillbook.operators.relational import last_per_key
 from tillbook.schemas import CATALOG_VARIANTS
-from tillbook.sources.landed import PageShape, edges, page_records
+from tillbook.sources.landed import PageShape, edges
 
 _VARIANT = """
     id string, inventoryItem struct<id string>, sku string, barcode string,
@@ -57,17 +58,23 @@ def _rest_variants(product: Column) -> Column:
     )
 
 
-def _listings(pages: DataFrame, per_product: Column) -> DataFrame:
-    flat = pages.withColumn("records", F.flatten(F.array_compact(per_product)))
-    variants = page_records(flat).select("seq", "file_id", "record.*")
-    return conform(variants, CATALOG_VARIANTS, "file_id")
+def variant_pages(graphql_pages: DataFrame, rest_pages: DataFrame) -> DataFrame:
+    """Decoded pages of both APIs, with their products' variants as their records."""
+    graphql, rest = (
+        pages.withColumn("records", F.flatten(F.array_compact(F.transform("records", variants))))
+        for pages, variants in ((graphql_pages, _graphql_variants), (rest_pages, _rest_variants))
+    )
+    both = graphql.unionByName(rest, allowMissingColumns=True)
+    return both.withColumn("record_count", length_of("records"))
 
 
-def listed_variants(graphql_pages: DataFrame, rest_pages: DataFrame) -> DataFrame:
-    """Each variant as last listed, in the catalog's layout plus ``file_id`` and ``listings``."""
-    listings = _listings(graphql_pages, F.transform("records", _graphql_variants)).unionByName(
-        _listings(rest_pages, F.transform("records", _rest_variants))
-    )
+def variant_listings(records: DataFrame) -> DataFrame:
+    """Every record of `variant_pages` in the catalog's layout, plus its ``file_id``."""
+    return conform(records.select("seq", "file_id", "record.*"), CATALOG_VARIANTS, "file_id")
+
+
+def listed_variants(listings: DataFrame) -> DataFrame:
+    """Each variant that has an id as last listed, plus the number of its ``listings``."""
     identified = listings.where(F.col("variant_id").isNotNull())
     latest = last_per_key(identified, ["variant_id"], ["seq"], listings=F.count("*"))
     return latest.select(*listings.columns, "listings")

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,23 +38,20 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return records.select("seq", "record").mapInArrow(flatten, "seq bigint, leaves string")
 
 
-def _leaf_map() -> Column:
-    return F.from_json("leaves", "map<string, string>")
+def list_leaves(records: DataFrame) -> DataFrame:
+    """One ``(seq, column_path, value)`` for each leaf of each flattened record."""
+    leaves = F.from_json("leaves", "map<string, string>")
+    return records.select("seq", F.explode(leaves).alias("column_path", "value"))
 
 
-def count_paths(records: DataFrame) -> DataFrame:
+def count_paths(leaves: DataFrame) -> DataFrame:
     """For every path, how many records have it and in how many of them it is not null."""
-    return (
-        records.select(F.explode(_leaf_map()).alias("column_path", "value"))
-        .groupBy("column_path")
-        .agg(F.count("*").alias("records_with"), F.count("value").alias("records_filled"))
+    return leaves.groupBy("column_path").agg(
+        F.count("*").alias("records_with"), F.count("value").alias("records_filled")
     )
 
 
 def spread_leaves(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """A column ``leaf_<n>`` for each path, and all other leaves as JSON in ``rest``."""
-    others = F.map_filter(_leaf_map(), lambda path, _: ~path.isin(list(paths)))
-    return records.select(
-        F.json_tuple("leaves", *paths).alias(*(f"leaf_{index}" for index in range(len(paths)))),
-        F.nullif(F.to_json(others), F.lit("{}")).alias("rest"),
-    )
+    """A column ``leaf_<n>`` for each path."""
+    names = (f"leaf_{index}" for index in range(len(paths)))
+    return records.select(F.json_tuple("leaves", *paths).alias(*names))

@@ -9,7 +9,9 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from typing import IO
 from xml.etree import ElementTree
 
 Cells = dict[int, str]
@@ -30,7 +32,7 @@ _UNREADABLE = (
 
 def _csv_rows(content: bytes) -> Iterator[Cells]:
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")):
+    for row in csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")):
         yield dict(enumerate(row))
 
 
@@ -60,24 +62,34 @@ def _cells(row: ElementTree.Element, strings: Sequence[str]) -> Cells:
     return cells
 
 
+def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """Each element of that name, whole. It is forgotten as soon as the next one is asked for."""
+    parents = []
+    for event, element in ElementTree.iterparse(xml, ("start", "end")):
+        if event == "start":
+            parents.append(element)
+        elif parents.pop().tag.rpartition("}")[2] == name:
+            yield element
+            parents[-1].remove(element)
+
+
 def _workbook_rows(content: bytes) -> Iterator[Cells]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
 
-        def part(target: str) -> ElementTree.Element:
-            name = posixpath.normpath(posixpath.join("/xl", target))
-            return ElementTree.fromstring(book.read(name.lstrip("/")))
+        def part(target: str) -> IO[bytes]:
+            return book.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
-        links = part("_rels/workbook.xml.rels")
+        links = ElementTree.parse(part("_rels/workbook.xml.rels")).getroot()
         strings = [
             _text(item)
             for link in links
             if link.get("Type", "").endswith("/sharedStrings")
-            for item in part(link.attrib["Target"])
+            for item in _elements(part(link.attrib["Target"]), "si")
         ]
-        first_sheet = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+        first_sheet = ElementTree.parse(part("workbook.xml")).findall("{*}sheets/{*}sheet")[0]
         link_id = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
         target = {link.get("Id"): link.attrib["Target"] for link in links}[link_id]
-        for row in part(target).iterfind("{*}sheetData/{*}row"):
+        for row in _elements(part(target), "row"):
             yield _cells(row, strings)
 
 
@@ -86,19 +98,24 @@ _READERS = {"csv": _csv_rows, "xlsx": _workbook_rows}
 
 def read_sheet(
     file_name: str, content: bytes | None, wanted: Sequence[str], required: Sequence[str]
-) -> tuple[str, list[list[str | None]]]:
-    """A file's status and, if that is ``ok``, the wanted columns of its non-empty rows."""
+) -> tuple[str, Iterable[list[str | None]]]:
+    """A file's status and, if that is ``ok``, the wanted columns of its non-empty rows.
+
+    Damage anywhere refuses the whole file. It is therefore read twice, once to check it and once
+    row by row, so that its rows never have to be in memory together.
+    """
     _, dot, extension = file_name.lower().rpartition(".")
     if not dot or extension not in _READERS:
-        return "unsupported_format", []
+        return "unsupported_format", ()
     if content is None:
-        return "unreadable", []
+        return "unreadable", ()
     try:
-        labels, *rows = list(_READERS[extension](content)) or [{}]
+        deque(_READERS[extension](content), maxlen=0)
     except _UNREADABLE:
-        return "unreadable", []
-    columns = {label: index for index, label in reversed(labels.items())}
+        return "unreadable", ()
+    rows = _READERS[extension](content)
+    columns = {label: index for index, label in reversed(next(rows, {}).items())}
     if not columns.keys() >= set(required):
-        return "missing_column", []
+        return "missing_column", ()
     picked = [columns.get(label) for label in wanted]
-    return "ok", [[row.get(at) or None for at in picked] for row in rows if any(row.values())]
+    return "ok", ([row.get(at) or None for at in picked] for row in rows if any(row.values()))
