@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import holds, length_of
 from tillbook.functions.identifiers import order_number
 from tillbook.functions.money import money, or_zero, total
+from tillbook.functions.text import or_empty
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
 from tillbook.operators.orders.gates import READY, first_obstacle, invoice_gate, is_sale
@@ -27,7 +28,7 @@ def losses_under_caps(copies: DataFrame, line_cap: int, transaction_cap: int) ->
     cut_lines = _beyond("lines", line_cap)
     cut_transactions = _beyond("transactions", transaction_cap)
     exceeds = (length_of("lines") > line_cap) | (length_of("transactions") > transaction_cap)
-    affected = current_orders(copies).where(exceeds)
+    affected = current_orders(copies, exceeds)
     return affected.select(
         "order_id",
         length_of(cut_lines).alias("lines_cut"),
@@ -63,17 +64,28 @@ def header_gaps(copies: DataFrame) -> DataFrame:
 
 
 def never_invoiced(copies: DataFrame, invoices: DataFrame, within_lookback: Column) -> DataFrame:
-    """Sales without tag or ledger invoice that no invoice run will pick up, and why not."""
-    gate = invoice_gate()
+    """Sales without tag or ledger invoice that the invoice export passes over, and why.
+
+    The ``obstacle`` is ``fulfillment``, ``too_old``, or ``status_spelling`` for a copy from the
+    REST API. An order ``may_still_export`` if it is recent and unshipped, because a later copy
+    can then pass; reissuing it now could invoice it twice.
+    """
+    gate, fulfillment = invoice_gate(), F.lower(or_empty("fulfillment_status"))
+    obstacles = {
+        "fulfillment": fulfillment.isin("", "unfulfilled"),
+        "too_old": within_lookback,
+        "status_spelling": gate["unpaid"] & gate["fulfillment"],
+    }
     orders = current_values(
         copies,
         "name",
         "created_date",
         order_number=order_number("name"),
         owed=is_sale() & gate["reship"] & gate["tagged"],
-        obstacle=first_obstacle(gate | {"too_old": within_lookback}),
+        obstacle=first_obstacle(obstacles),
+        may_still_export=within_lookback & (fulfillment != "fulfilled"),
     )
     stuck = orders.where(F.col("owed") & (F.col("obstacle") != READY))
     return skew_safe_join(stuck, invoices, ["order_number"], "left_anti").select(
-        "order_id", "name", "created_date", "obstacle"
+        "order_id", "name", "created_date", "obstacle", "may_still_export"
     )

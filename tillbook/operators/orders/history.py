@@ -48,9 +48,9 @@ def first_exports(
         .where(F.col("seen") & F.col("eligible"))
         .groupBy("order_id")
         .agg(F.min("seq").alias("seq"), F.min("day").alias("day"))
-        .select("seq", F.date_add(F.lit(run_times[0].date()), "day").alias("run_date"))
+        .select("order_id", "seq", F.date_add(F.lit(run_times[0].date()), "day").alias("run_date"))
     )
-    return copies.where(ready).join(exported, "seq")
+    return copies.where(ready).join(exported, ["order_id", "seq"])
 
 
 def merge_orders(copies: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def merge_orders(copies: DataFrame, incoming: DataFrame) -> DataFrame:
         .select("order_id", "seq", action.alias("action"))
     )
     new_wins = F.col("action").isin("inserted", "updated")
-    stored_winners = copies.join(decisions.where(~new_wins).drop("order_id").hint("merge"), "seq")
+    stored_winners = copies.join(decisions.where(~new_wins).hint("merge"), ["seq", "order_id"])
     new_winners = newest.join(decisions.where(new_wins).drop("seq"), "order_id")
     shift = or_zero(decisions.agg(F.max("seq")).scalar()) + 1 - newest.agg(F.min("seq")).scalar()
     return stored_winners.unionByName(new_winners.withColumn("seq", F.col("seq") + shift))

@@ -16,7 +16,8 @@ def sold_lines(copies: DataFrame) -> DataFrame:
     """One row per active line of a sale, with the line's ``net`` amount."""
     lines = copies.where(is_sale()).withColumn("line", F.explode("lines"))
     active = lines.where(F.col("line.current_quantity") > 0).select(
-        "seq", "currency", "created_date", "line.*", amounts.line_net(F.col("line")).alias("net")
+        "order_id", "seq", "currency", "created_date", "line.*",
+        amounts.line_net(F.col("line")).alias("net"),
     )
     return of_current_copies(active, copies)
 
@@ -78,7 +79,8 @@ def refund_rates(copies: DataFrame, refunds: DataFrame) -> DataFrame:
     ``refunds`` must be free of repeats. Those under a return are left out, because the order
     lists them again.
     """
-    units = of_current_copies(_units_by_barcode(copies, "ordered", "seq"), copies).unionByName(
+    ordered = _units_by_barcode(copies, "ordered", "order_id", "seq")
+    units = of_current_copies(ordered, copies).unionByName(
         _units_by_barcode(refunds.where(F.col("origin") == "order"), "refunded"),
         allowMissingColumns=True,
     )

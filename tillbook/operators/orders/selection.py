@@ -12,23 +12,41 @@ from tillbook.operators.frames import named
 from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
 from tillbook.storage import materialize
 
+_COPY = ["order_id", "seq"]
+
+
+def _last_copies(copies: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The last ``(order_id, seq)`` of every order, or only of those with the given distinct ids.
+
+    The ids are stored first. Spark then knows whether they are few enough to broadcast, in which
+    case the other orders never reach a shuffle.
+    """
+    narrow = copies.select(_COPY)
+    if ids is not None:
+        narrow = skew_safe_join(narrow, materialize(ids), ["order_id"], "left_semi")
+    return narrow.groupBy("order_id").agg(F.max("seq").alias("seq"))
+
 
 def of_current_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows whose ``seq`` is that of some order's last fetched copy.
+    """The rows whose ``order_id`` and ``seq`` are those of an order's last fetched copy.
 
-    Only ids and ``seq`` are aggregated, and no ``seq`` is hot however often an order is fetched.
+    Only these two are aggregated, and no such pair is hot however often an order is fetched.
     """
-    last = copies.groupBy("order_id").agg(F.max("seq").alias("seq"))
-    # One narrow column of a wide table looks small enough to broadcast, but it is as long.
-    return rows.join(last.select("seq").hint("merge"), "seq", "left_semi")
+    # Two narrow columns of a wide table look small enough to broadcast, but they are as long.
+    return rows.join(_last_copies(copies).hint("merge"), _COPY, "left_semi").select(rows.columns)
 
 
-def current_orders(copies: DataFrame) -> DataFrame:
-    """The last fetched copy of every order, whole.
+def current_orders(copies: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The last fetched copy of every order, whole, or only of those where it is ``wanted``.
 
-    Filters on the result reach the scan, so only the orders that pass them are shuffled.
+    The condition reaches the scan, and only orders with a copy that meets it are looked up. All
+    their copies count in that, since a later one may no longer meet it.
     """
-    return of_current_copies(copies, copies)
+    if wanted is None:
+        return of_current_copies(copies, copies)
+    candidates = copies.where(wanted)
+    last = _last_copies(copies, candidates.select("order_id").distinct())
+    return candidates.join(last.hint("merge"), _COPY, "left_semi").select(copies.columns)
 
 
 def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFrame:
@@ -81,11 +99,10 @@ def requested_orders(copies: DataFrame, requests: DataFrame) -> DataFrame:
     name = F.explode(F.array_distinct(F.split("order_names", ", "))).alias("name")
     names = requests.select("request_seq", name)
     picked = skew_safe_join(current_values(copies, "name"), names, ["name"])
-    return skew_safe_join(copies, materialize(picked.select("request_seq", "seq")), ["seq"])
+    return skew_safe_join(copies, materialize(picked.select("request_seq", *_COPY)), _COPY)
 
 
 def orders_with_ids(copies: DataFrame, ids: DataFrame) -> DataFrame:
     """The current orders that have one of the given distinct ids."""
-    last = copies.groupBy("order_id").agg(F.max("seq").alias("seq"))
-    picked = last.join(ids, "order_id", "left_semi")
-    return copies.join(materialize(picked.select("seq")), "seq", "left_semi")
+    last = materialize(_last_copies(copies).join(ids, "order_id", "left_semi"))
+    return copies.join(last, _COPY, "left_semi").select(copies.columns)

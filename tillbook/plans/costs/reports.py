@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.catalog import current_variants
 from tillbook.operators.costs import find_uncosted, item_costs, sheet_keys, valid_costs
 from tillbook.operators.orders.sales import sold_lines
-from tillbook.operators.orders.selection import current_orders
 from tillbook.operators.stock.feed import latest_levels, valid_rows
 from tillbook.operators.stock.sync import apply_quantities, barcode_items, final_quantities
 from tillbook.operators.valuation import style_margins, value_stock
@@ -29,7 +28,7 @@ def gross_margin_by_style(
     """Show sales, cost and margin for each style and colour, ranked by margin."""
     tables = Tables(spark, data_dir)
     variants = tables["catalog_variants"]
-    sold = sold_lines(current_orders(tables["shop_orders"]))
+    sold = sold_lines(tables["shop_orders"])
     return style_margins(sold, variants, item_costs(tables["cost_sheet"], variants), cost_currency)
 
 

@@ -32,7 +32,8 @@ def missed_invoices(
 ) -> DataFrame:
     """Find paid orders that slipped past the invoice export, so that staff can reissue them.
 
-    That happens when an order ships before a run sees it, or is paid after the lookback.
+    That happens when an order ships before a run sees it, or is paid after the lookback. Orders
+    that ``may_still_export`` should be watched rather than reissued.
     """
     tables = Tables(spark, data_dir)
     invoices = first_invoices(tables["ledger_entries"], account)

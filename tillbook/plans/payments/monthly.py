@@ -28,13 +28,13 @@ class _Period:
     def txns(self) -> DataFrame:
         return payouts.txns_of_payouts(self.tables["balance_txns"], self.payouts())
 
-    def claims(self) -> DataFrame:
-        return refunds.refund_claims(self.txns(), self.tables["shop_orders"])
+    def claims(self, txns: DataFrame) -> DataFrame:
+        return refunds.refund_claims(txns, self.tables["shop_orders"])
 
-    def comparison(self, claims: DataFrame, account: int) -> DataFrame:
+    def comparison(self, txns: DataFrame, claims: DataFrame, account: int) -> DataFrame:
         releases = refunds.auth_releases(claims, self.tables["order_refunds"])
         invoices = ledger.first_invoices(self.tables["ledger_entries"], account)
-        return ledger.compare_invoices(self.txns(), releases, invoices)
+        return ledger.compare_invoices(txns, releases, invoices)
 
 
 def payout_report(
@@ -57,16 +57,17 @@ def payout_report(
     period = _Period(Tables(spark, data_dir), start, end)
     run = Run.at(spark, out, f"payout_report/{start}_to_{end}", run_at)
     run.claim(data_dir, account)
-    claims = materialize(period.claims())
+    txns = materialize(period.txns())
+    claims = materialize(period.claims(txns))
     place = ("issued_date", "payout_seq", "seq")
-    transactions = payouts.list_transactions(period.txns(), *place)
+    transactions = payouts.list_transactions(txns, *place)
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_id", *place)
     report = run.tables(
         {
             "payout_summary": payouts.summarize(period.payouts(), "issued_date", "seq"),
             "payout_transactions": transactions.sortWithinPartitions(*place),
             "refund_details": details.sortWithinPartitions(*place, "row_pos"),
-            "invoice_comparison": period.comparison(claims, account),
+            "invoice_comparison": period.comparison(txns, claims, account),
         }
     )
     overview = payouts.overview(period.payouts(), "seq")
@@ -99,7 +100,7 @@ def refund_attribution(
 ) -> DataFrame:
     """Explain each refund transaction by a return, an order refund or a release, or flag it."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims())
+    claims = materialize(period.claims(period.txns()))
     matches = refunds.matching_refunds(period.tables["order_refunds"], claims)
     return refunds.attribute(claims, matches).select(
         "txn_id", "target", "order_id", "status", "refund_count", "refund_id"
@@ -111,7 +112,7 @@ def refund_details(
 ) -> DataFrame:
     """Break refund transactions into refunded lines, manual refunds and released amounts."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims())
+    claims = materialize(period.claims(period.txns()))
     return refunds.detail_rows(claims, period.tables["order_refunds"])
 
 
@@ -126,7 +127,7 @@ def refund_details_by_order(
 ) -> DataFrame:
     """Number and write the refund details by order number, in report order within an order."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims())
+    claims = materialize(period.claims(period.txns()))
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_seq", "seq")
     sheet = payout_sheets.LAYOUTS["refund_details"]
     numbered = with_row_number(details, "sort_no", order=["order_number", *sheet.order])
@@ -147,4 +148,5 @@ def invoice_comparison(
 ) -> DataFrame:
     """Reconcile each order charged in the period, less releases, against its ERP invoice."""
     period = _Period(Tables(spark, data_dir), start, end)
-    return period.comparison(period.claims(), account)
+    txns = materialize(period.txns())
+    return period.comparison(txns, period.claims(txns), account)

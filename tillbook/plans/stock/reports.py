@@ -69,7 +69,7 @@ def picking_shortages(
 ) -> DataFrame:
     """Share the ERP's latest stock among the picking list's lines, and show what is short."""
     tables = Tables(spark, data_dir)
-    orders = current_orders(tables["shop_orders"]).where(due.for_picking(run_at, lookback_days))
+    orders = current_orders(tables["shop_orders"], due.for_picking(run_at, lookback_days))
     picks = picking_lines(orders, tables["catalog_variants"])
     return allocate(picks, latest_levels(valid_rows(tables["stock_feed"])))
 
