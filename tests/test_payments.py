@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tests.shop import HOUR, RUN_LABEL, order, payout, text_of, txn, values
+from tests.shop import HOUR, RUN_LABEL, all_values, order, payout, text_of, txn, values
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.payments import monthly, reconciliation
 
@@ -125,3 +125,100 @@ def test_ledger_extract_takes_its_source_and_account_as_arguments(shop):
     job(shop.spark, "nowhere", out=str(shop.out), account=7, source=source)
     columns = ("invoice_number", "invoice_amount", "entries")
     assert values(shop.table(job, "account-7"), *columns) == [("B", "0.00", 2)]
+
+
+def invoice(number, amount, account=120):
+    return {"order_number": number, "customer_no": account, "invoice_amount": amount}
+
+
+def test_details_are_sorted_by_order_number_as_text(shop):
+    shop.store(
+        payouts=[payout()],
+        shop_orders=[order(2001), order(10001)],
+        balance_txns=[txn(1, "REFUND", 2001, -25), txn(2, "REFUND", 10001, -25)],
+        order_refunds=[refund(2001, barcodes="7"), refund(10001, barcodes="98")],
+    )
+    rows = shop.run(monthly.refund_details_by_order)
+    assert values(rows, "sort_no", "upc") == [(1, "9"), (2, "8"), (3, "7")]
+    (written,) = shop.out.glob("refund_details_by_order/*/*/refund_details.csv")
+    numbers = [row.split(",")[0] for row in text_of(written).splitlines()]
+    assert numbers == ["Order Number", "10001", "10001", "2001"]
+
+
+def test_ledger_exceptions_of_all_three_kinds(shop):
+    shop.store(
+        balance_txns=[txn(name, "CHARGE", name, 10) for name in "aacd"],
+        ledger_entries=[invoice("a", 10, None), *(invoice(name, 4) for name in "bccd")],
+    )
+    assert all_values(shop.report(reconciliation.ledger_exceptions)) == [
+        ("a", "not_invoiced", 1, "10.00", 0, "0.00", True),
+        ("b", "not_charged", 0, "0.00", 1, "4.00", False),
+        ("c", "several_invoices", 1, "10.00", 2, "8.00", False),
+    ]
+
+
+def test_cash_goes_to_the_first_order_with_a_number(shop):
+    shop.store(
+        shop_orders=[order(1, created_date=date(2025, 1, 12)), order(2, name="1")],
+        payouts=[payout(1), payout(2, status="SCHEDULED")],
+        balance_txns=[
+            txn(1, "CHARGE", 1, 100, fee=3, net=97),
+            txn(2, "REFUND", 1, -20, fee=1, net=-21, payout_id="pay2"),
+        ],
+        ledger_entries=[invoice("1", None), invoice("1", 100)],
+    )
+    assert all_values(shop.report(reconciliation.order_to_cash)) == [
+        ("o1", "1", "USD", "100.00", "-20.00", "4.00", "97.00", "-21.00", 3, "0.00"),
+        ("o2", "1", "USD", "0.00", "0.00", "0.00", "0.00", "0.00", None, None),
+    ]
+
+
+def test_payouts_balance_without_their_transfer_and_retried_amount(shop):
+    charge = txn(1, "CHARGE", 1, 100, fee=3, net=97)
+    others = [txn(2, "REFUND", 1, -20, net=-20), txn(3, "TRANSFER", 1, -82, net=-82)]
+    shop.store(
+        payouts=[payout(1, charges=100, fees=3, refunds=-20, retried=5, net=82), payout(2, net=7)],
+        balance_txns=[charge, charge, *others],
+    )
+    assert all_values(shop.report(reconciliation.payout_balance_check)) == [
+        ("pay1", 2, "0.00", "0.00", "0.00", "0.00", True),
+        ("pay2", 0, "0.00", "0.00", "0.00", "7.00", False),
+    ]
+
+
+def test_a_refund_listed_under_both_origins_is_granted_once(shop):
+    shop.store(
+        shop_orders=[order(name) for name in "abc"],
+        balance_txns=[txn(at, "REFUND", name, -25) for at, name in enumerate("aaabbcc")],
+        order_refunds=[refund("a"), refund("a", origin="return"), refund("b", 0), refund("b", 1)],
+    )
+    claimed_twice = shop.report(reconciliation.refund_double_claims)
+    assert all_values(claimed_twice) == [("oa", "25.00", 3, 1, "50.00")]
+
+
+def test_a_refund_paid_a_cent_off_is_not_owed_in_full(shop):
+    payments = {"a": -25.01, "b": -24.99, "c": -25, "d": -25, "e": -50, "f": -25, "g": -40}
+    grants = [*map(refund, "abcefgz"), refund("c", 1), refund("e", 1), refund("d", total=30)]
+    shop.store(
+        shop_orders=[order(name, transactions=RELEASING * (name in "df")) for name in payments],
+        balance_txns=[txn(name, "REFUND", name, amount) for name, amount in payments.items()] * 2,
+        order_refunds=[*grants, refund("a", origin="return")],
+    )
+    assert all_values(shop.report(reconciliation.unpaid_refunds)) == [
+        ("oa", 1, "25.00", 1, "25.01", "-0.01", "near_miss"),
+        ("ob", 1, "25.00", 1, "24.99", "0.01", "near_miss"),
+        ("oc", 2, "50.00", 1, "25.00", "25.00", "partly_paid"),
+        ("od", 1, "30.00", 0, "0.00", "30.00", "unpaid"),
+        ("oz", 1, "25.00", 0, "0.00", "25.00", "unknown_order"),
+    ]
+
+
+def test_only_fees_that_differ_on_a_charged_order_are_listed(shop):
+    paid = [{"status": "SUCCESS", "fees": [1, 0.3]}, {"status": "FAILURE", "fees": [9]}]
+    fees = [("a", 1), ("a", 0.5), ("b", 1.3), ("z", 2)]
+    shop.store(
+        shop_orders=[order(name, transactions=paid) for name in "abc"],
+        balance_txns=[txn(at, "CHARGE", name, 9, fee=fee) for at, (name, fee) in enumerate(fees)],
+    )
+    differences = shop.report(reconciliation.fee_reconciliation)
+    assert all_values(differences) == [("a", "1.30", "1.50", 2, "0.20")]

@@ -11,6 +11,8 @@ Refunds are never used up, so the outcome depends only on order and amount. It i
 worked out once per such pair, instead of comparing every transaction with every refund.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,16 @@ from tillbook.functions.identifiers import (
 from tillbook.functions.money import money, no_money, or_zero, outflow, total
 from tillbook.operators.frames import named, record
 from tillbook.operators.orders.amounts import uncaptured_amount
-from tillbook.operators.orders.selection import orders_by_number
+from tillbook.operators.orders.selection import current_values, orders_by_number
 from tillbook.operators.payments.payouts import REFUND, distinct_txns, is_type
 from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_row_number
+from tillbook.schemas import MONEY
+from tillbook.storage import materialize
 
 _MATCH = ["order_id", "target"]
+# How far a payment may be off its refund through rounding.
+_CENT = Decimal("0.01")
 
 
 def distinct_refunds(refunds: DataFrame) -> DataFrame:
@@ -164,13 +170,13 @@ def detail_rows(claims: DataFrame, refunds: DataFrame, *extra: str) -> DataFrame
     )
 
 
-def _paid_counts(txns: DataFrame, copies: DataFrame, at_least: int = 1) -> DataFrame:
+def _repeated_payments(txns: DataFrame, copies: DataFrame) -> DataFrame:
     payments = txns.where(is_type(REFUND) & F.col("amount").isNotNull())
     paid = (
         distinct_txns(payments, "order_name", "amount")
         .groupBy(*named(order_number=order_number("order_name"), amount=F.abs("amount")))
         .agg(F.count("*").alias("paid_count"))
-        .where(F.col("paid_count") >= at_least)
+        .where(F.col("paid_count") > 1)
     )
     return skew_safe_join(paid, orders_by_number(copies), ["order_number"]).drop("order_number")
 
@@ -185,20 +191,60 @@ def double_claims(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> Dat
     """Amounts that were paid back on an order more often than the order granted them."""
     excess = F.col("paid_count") - F.col("granted_count")
     return (
-        _paid_counts(txns, copies, at_least=2)
+        _repeated_payments(txns, copies)
         .join(_granted_counts(refunds), ["order_id", "amount"])
         .where(excess > 0)
         .withColumn("overpaid", money(F.col("amount") * excess))
     )
 
 
+def _paid_back(txns: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
+    """The refund payments of each order number, without those that release an authorisation."""
+    key = ["order_number", "amount"]
+    payments = distinct_txns(txns.where(is_type(REFUND)), "order_name", "amount").select(
+        *named(order_number=order_number("order_name"), amount=F.abs("amount"))
+    )
+    uncaptured = orders.select("order_number", F.col("uncaptured").alias("amount")).dropna()
+    releases = uncaptured.subtract(grants.select(key))
+    return (
+        skew_safe_join(payments.dropna(), releases, key, "left_anti")
+        .groupBy("order_number")
+        .agg(F.count("*").alias("paid_count"), F.sum("amount").alias("paid"))
+    )
+
+
 def unpaid(txns: DataFrame, copies: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Amounts that an order granted more often than they were paid back."""
-    missing = F.col("granted_count") - F.col("paid_count")
+    """Orders that have ``granted`` more in refunds than was ``paid`` back, and what is ``owed``.
+
+    A difference of up to a cent per payment, either way, is a ``near_miss`` and not worth paying.
+    The others are ``unpaid``, ``partly_paid``, or of an ``unknown_order`` whose payments cannot be
+    traced. Payments name only an order's number, so orders that share one count together, under
+    the least of their ids.
+    """
+    uncaptured = uncaptured_amount().cast(MONEY)
+    orders = materialize(
+        current_values(copies, order_number=order_number("name"), uncaptured=uncaptured)
+    )
+    listed = refunds.where(F.col("total") > 0).groupBy("order_id", "refund_id")
+    grants = listed.agg(F.max("total").alias("amount"))
+    grants = materialize(skew_safe_join(grants, orders, ["order_id"], "left"))
+    is_unknown, owed = F.col("order_number").isNull(), F.col("owed")
+    granted = grants.groupBy("order_number", F.when(is_unknown, F.col("order_id"))).agg(
+        F.min("order_id").alias("order_id"),
+        F.count("*").alias("granted_count"),
+        money(F.sum("amount")).alias("granted"),
+    )
+    status = (
+        F.when(is_unknown, "unknown_order")
+        .when(F.col("paid_count") == 0, "unpaid")
+        .when(F.abs(owed).between(_CENT, F.col("paid_count") * _CENT), "near_miss")
+        .when(owed > 0, "partly_paid")
+    )
     return (
-        _granted_counts(refunds.where(F.col("total") > 0))
-        .join(_paid_counts(txns, copies), ["order_id", "amount"], "left")
-        .withColumn("paid_count", or_zero("paid_count"))
-        .where(missing > 0)
-        .withColumn("owed", money(F.col("amount") * missing))
+        skew_safe_join(granted, _paid_back(txns, orders, grants), ["order_number"], "left")
+        .withColumns({"paid_count": or_zero("paid_count"), "paid": money("paid")})
+        .withColumn("owed", money(F.col("granted") - F.col("paid")))
+        .withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select("order_id", "granted_count", "granted", "paid_count", "paid", "owed", "status")
     )

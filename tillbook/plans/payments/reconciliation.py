@@ -69,7 +69,7 @@ def refund_double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpaid_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find refunds that were granted but for which no money has left the payments account."""
+    """Find orders that granted more in refunds than has left the payments account."""
     tables = Tables(spark, data_dir)
     return unpaid(tables["balance_txns"], tables["shop_orders"], tables["order_refunds"])
 
