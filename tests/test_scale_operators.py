@@ -2,18 +2,23 @@
 
 import random
 from itertools import pairwise
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.shop import values
+from tests.shop import DAY, order, values
 from tillbook.operators.graphs import connected_components, trace_roots
+from tillbook.operators.migration import join_addresses
 from tillbook.operators.orders import due
 from tillbook.operators.orders.lines import invoice_lines
 from tillbook.operators.orders.selection import current_orders
 from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
 from tillbook.operators.running import with_preceding, with_row_number
+from tillbook.plans.costs.reports import gross_margin_by_style
 from tillbook.plans.defaults import RUN_AT
+from tillbook.plans.payments.monthly import invoice_comparison
 from tillbook.sources.tables import Tables
 
 
@@ -22,6 +27,20 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def rows_shuffled(rows) -> int:
+    """The rows that all shuffles of a query write, by Spark's own metrics."""
+    rows.collect()
+    waiting, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting.extend(node.children().apply(at) for at in range(node.children().size()))
+    return total
+
+
 def with_hot_key(spark, count):
     """Rows of which two thirds have key 0."""
     rows = spark.range(0, count, numPartitions=8)
@@ -98,9 +117,46 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 def test_invoice_filters_and_columns_reach_the_scan(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    orders = current_orders(Tables(spark, str(data_root / "sf0.001"))["shop_orders"])
-    plan = executed_plan(invoice_lines(orders.where(due.for_invoicing(RUN_AT))))
+    copies = Tables(spark, str(data_root / "sf0.001"))["shop_orders"]
+    plan = executed_plan(invoice_lines(current_orders(copies, due.for_invoicing(RUN_AT))))
     assert "GreaterThan(created_at," in plan
     assert "EqualTo(financial_status,PAID)" in plan
     assert "ReadSchema: struct<seq:bigint,order_id:string>" in plan
     assert "note" not in plan
+
+
+def test_old_orders_add_nothing_to_the_shuffle_of_a_lookback(shop):
+    recent = [order(1), order(2), order(2, created_at=RUN_AT - 90 * DAY)]
+    shuffled = []
+    for count in (100, 1_000):
+        old = [order(f"old{n}", created_at=RUN_AT - 30 * DAY) for n in range(count)]
+        shop.store(shop_orders=old + recent)
+        copies = Tables(shop.spark, str(shop.data))["shop_orders"]
+        orders = current_orders(copies, due.for_invoicing(RUN_AT))
+        assert values(orders, "order_id") == ["o1"]
+        shuffled.append(rows_shuffled(orders))
+    assert 0 < shuffled[0] == shuffled[1] < 10
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [(gross_margin_by_style, "shop_orders", 2), (invoice_comparison, "balance_txns", 1)],
+)
+def test_large_tables_are_not_scanned_over_and_over(spark, data_root, configure, job, table, scans):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    watch = {"autospec": True, "side_effect": DataFrameWriter.parquet}
+    with mock.patch.object(DataFrameWriter, "parquet", **watch) as writes:
+        result = job(spark, str(data_root / "sf0.001"))
+    steps = [result, *(write.args[0]._df for write in writes.call_args_list)]
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
+    assert plans.count(f"{table}.parquet") == scans
+
+
+def test_the_pairs_of_lines_without_an_id_come_from_several_tasks(spark):
+    lines = spark.createDataFrame([(seq, None) for seq in range(100)], "seq long, entity_id string")
+    lines = lines.coalesce(1)
+    pairs = join_addresses(lines, lines.withColumn("city", F.col("seq") + 1))
+    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(seq, number, number) for seq in range(100) for number in range(1, 101)]
+    assert sorted((row.order_seq, row.address_no, row.city) for row in rows) == expected
+    assert len({row.task for row in rows if row.address_no > 1}) > 2

@@ -1,11 +1,14 @@
 """Reshaping the old shop's orders for the storefront's import."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import holds
 from tillbook.functions.dates import import_time
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import matches_whole, or_empty
@@ -13,6 +16,7 @@ from tillbook.operators.frames import named
 from tillbook.operators.relational import first_per_key, skew_safe_join
 from tillbook.operators.running import with_row_number
 from tillbook.schemas import EXACT_TOTAL
+from tillbook.storage import materialize
 
 # The import file's labels for the old shop's columns.
 IMPORT_LABELS = {
@@ -39,6 +43,15 @@ FULFILLMENT_STATUSES = {
 }
 
 _NUMBER = r"[+-]?[0-9]{1,9}(\.[0-9]{1,4})?"
+_ADDRESSES_PER_SALT = 4
+
+# The numbers that each kind of line must have, and those that it may leave out.
+_AMOUNTS = {
+    "orders": (("base_grand_total",), ("base_total_tax", "base_shipping_amount")),
+    "order_items": (("qty_ordered", "base_price"), ()),
+    "payments": (("base_amount_paid",), ()),
+    "addresses": ((), ()),
+}
 
 
 def _number(name: str) -> Column:
@@ -57,6 +70,25 @@ def _with_join_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_id", or_empty("entity_id"))
 
 
+def _with_later_addresses(orders: DataFrame, addresses: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pair orders with the second and later addresses of the ids in ``firsts``.
+
+    A few megabytes of lines under one id can give billions of pairs, which Spark cannot foresee
+    from their size. So such an id's orders are salted, and its addresses go to every salt in use.
+    """
+    later = skew_safe_join(addresses, firsts.select("_id", F.col("seq").alias("_first")), ["_id"])
+    later = later.where("seq > _first").drop("_first")
+    numbered = with_row_number(later, "address_no", groups=["_id"], order=["seq"], start=2)
+    salt = F.pmod(F.xxhash64("order_seq"), F.ceil(F.col("_addresses") / _ADDRESSES_PER_SALT))
+    salted = skew_safe_join(orders, firsts.select("_id", "_addresses"), ["_id"])
+    salted = salted.withColumn("_salt", salt)
+    copied = skew_safe_join(numbered, salted.select("_id", "_salt").distinct(), ["_id"])
+    # With a stated number of partitions, Spark does not merge the small ones again.
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salted.repartition(partitions, "_id", "_salt").hint("merge")
+    return spread.join(copied, ["_id", "_salt"]).drop("_salt")
+
+
 def join_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each order with each of its addresses, numbered from 1, or once with ``address_no`` 0.
 
@@ -69,15 +101,14 @@ def join_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     addresses = _with_join_key(addresses).withColumnsRenamed(
         {name: f"{name}_y" for name in clashing}
     )
-    numbered = with_row_number(
-        addresses.drop("entity_id"), "address_no", groups=["_id"], order=["seq"]
-    ).drop("seq")
-    # Not one left join, because only an inner join can be split on an id with many addresses.
-    first = F.col("address_no") == 1
-    paired = skew_safe_join(orders, numbered.where(first), ["_id"], "left").unionByName(
-        skew_safe_join(orders, numbered.where(~first), ["_id"])
+    addresses = addresses.drop("entity_id")
+    firsts = materialize(first_per_key(addresses, ["_id"], ["seq"], _addresses=F.count("*")))
+    with_first = skew_safe_join(orders, firsts, ["_id"], "left").withColumn(
+        "address_no", F.col("seq").isNotNull().cast("bigint")
     )
-    return paired.withColumn("address_no", or_zero("address_no").cast("int")).drop("_id")
+    with_later = _with_later_addresses(orders, addresses, firsts.where(F.col("_addresses") > 1))
+    paired = with_first.unionByName(with_later).drop("_id", "_addresses", "seq")
+    return paired.withColumn("address_no", F.col("address_no").cast("int"))
 
 
 def import_rows(
@@ -137,6 +168,43 @@ def check_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     )
 
 
+def _faults(kind: str, rows: DataFrame) -> DataFrame:
+    required, optional = _AMOUNTS[kind]
+    unreadable = [~holds(matches_whole(name, _NUMBER)) for name in required]
+    unreadable += [~matches_whole(name, _NUMBER) for name in optional]
+    fault = F.when(F.col("entity_id").isNull(), "no_order_id").when(
+        reduce(operator.or_, unreadable, F.lit(False)), "unreadable_amount"
+    )
+    return rows.select("seq", F.lit(kind).alias("file_kind"), "entity_id", fault.alias("fault"))
+
+
+def unusable_lines(tables: Mapping[str, DataFrame], overlong: DataFrame) -> DataFrame:
+    """The ``seq`` and ``reason`` of every line that cannot go into a whole, correct order.
+
+    ``tables`` holds the lines of each kind, and ``overlong`` those that fit none. A faulty item
+    or payment line holds back its whole order, whose sums and status would otherwise be wrong.
+    """
+    faults = [_faults(kind, rows) for kind, rows in tables.items()]
+    unsplit = overlong.withColumn("fault", F.lit("too_many_fields")).select(faults[0].columns)
+    lines = materialize(reduce(DataFrame.unionByName, faults, unsplit))
+    kind, seq, is_sound = F.col("file_kind"), F.col("seq"), F.col("fault").isNull()
+    orders = lines.groupBy("entity_id").agg(
+        F.bool_or(kind == "orders").alias("is_listed"),
+        F.bool_or(~is_sound & kind.isin("order_items", "payments")).alias("is_incomplete"),
+        F.min(F.when(is_sound & (kind == "orders"), seq)).alias("first_order"),
+        F.min(F.when(is_sound & (kind == "addresses"), seq)).alias("first_address"),
+    )
+    reason = (
+        F.when(~is_sound, F.col("fault"))
+        .when(~F.col("is_listed"), "no_such_order")
+        .when(F.col("is_incomplete") | F.col("first_order").isNull(), "order_held_back")
+        .when((kind == "orders") & (seq > F.col("first_order")), "repeated_order")
+        .when((kind == "addresses") & (seq > F.col("first_address")), "further_address")
+    )
+    judged = skew_safe_join(lines, orders, ["entity_id"], "left")
+    return judged.select("seq", reason.alias("reason")).dropna()
+
+
 def _financial_status() -> Column:
     status, paid = F.lower("status"), or_zero("paid_total")
     return (
