@@ -18,6 +18,7 @@ from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.delivery import publish
 from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.keyed_table import KeyedTable
+from tillbook.sinks.logs import append_new, not_yet_logged
 from tillbook.sources.ledger import read_ledger
 from tillbook.sources.stock_feed import read_stock_feed
 from tillbook.sources.text import read_export_records, read_lines
@@ -137,3 +138,13 @@ def test_keyed_table_overlays_changes_and_compacts_them(spark, tmp_path):
     assert values(table.read(), "id", "version") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert values(table.read(before=2), "id", "version") == [(0, 0), (1, 1), (2, 1)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_log_is_read_only_in_the_range_of_the_new_keys(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    log = str(tmp_path / "log")
+    for keys in (spark.range(10), spark.range(8, 12), spark.range(0)):
+        append_new(keys, log, "id")
+    assert values(spark.read.parquet(log), "id") == list(range(12))
+    not_yet_logged(spark.range(11, 15), log, "id").explain()
+    assert "GreaterThanOrEqual(id,11), LessThanOrEqual(id,14)" in capsys.readouterr().out

@@ -1,41 +1,18 @@
 """Landed pages become tables that the other jobs can run on."""
 
-import json
+from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.shop import HOUR, drop_file, edges, landed, order, text_of, values
+from tests.pages import order_page, product_page, shop_money, throttled
+from tests.shop import HOUR, all_values, drop_file, edges, landed, order, text_of, values, variant
+from tillbook.operators.orders.selection import current_orders
+from tillbook.plans.catalog.barcodes import barcode_index_refresh
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.ingest import files, pages
 from tillbook.plans.orders.invoices import invoice_export
 from tillbook.sources.tables import Tables
 
-
-def shop_money(amount):
-    return {"shopMoney": {"amount": amount}}
-
-
-def order_page(*numbers, **fields):
-    item = {
-        "variant": {"barcode": "007"},
-        "currentQuantity": 2,
-        "originalUnitPrice": "20.00",
-        "taxLines": [{"price": "3.20"}, {"price": "not a number"}],
-        "discountAllocations": [{"allocatedAmount": {"amount": "3.00"}}],
-        "duties": [{"price": shop_money("1.25")}],
-    }
-    node = {
-        "createdAt": "2025-02-03T23:30:00-07:00",
-        "displayFinancialStatus": "PAID",
-        "displayFulfillmentStatus": "UNFULFILLED",
-        "lineItems": edges([item]),
-        "shippingLines": {"nodes": [{"discountAllocations": item["discountAllocations"]}]},
-        "transactions": [{"status": "SUCCESS", "fees": [{"amount": {"amount": "0.30"}}]}],
-    }
-    nodes = [node | {"id": f"o{number}", "name": f"#{number}"} for number in numbers]
-    return landed("orders_graphql", {"data": {"orders": edges(nodes)}}, **fields)
-
-
 # Deliberately unusable pages: throttled, failed, cut off, and without data.
 UNUSABLE = [
     landed("orders_graphql", {"errors": [{"message": "THROTTLED"}]}),
@@ -124,11 +101,16 @@ def test_raw_orders_get_a_column_per_path_and_lose_no_leaf(shop):
         'x,,7,1,,"[""a"",{""b"":1}]"',
         ",,,2,,",
     ]
-    assert shop.run(job, max_columns=1, run_at=RUN_AT + HOUR).count() == 6
-    narrow = shop.spark.read.options(header=True, escape='"').csv(
-        str(shop.path(job, "orders.csv", "20250204-190000"))
-    )
-    assert json.loads(narrow.collect()[1]["(other fields)"]) == {"customer": None, "note": ""}
+    leaves = values(shop.table(job, "leaves").where("seq = 2"), "column_path", "value")
+    assert leaves == [("customer", None), ("id", "2"), ("note", "")]
+
+
+def test_thousands_of_rare_paths_get_a_column_each(shop):
+    records = [{f"k{number:04d}": number for number in range(2_000)}, {"last": "x"}]
+    shop.store(landed_files=[landed("orders_rest", {"orders": records})])
+    assert shop.run(pages.raw_order_flatten).count() == 2_001
+    header, _, last = text_of(shop.path(pages.raw_order_flatten, "orders.csv")).splitlines()
+    assert (header.split(","), last) == ([*records[0], "last"], "," * 2_000 + "x")
 
 
 def test_the_last_cache_entry_wins_and_cut_off_files_add_nothing(shop):
@@ -150,3 +132,108 @@ def test_failed_updates_are_logged_with_all_their_messages(shop):
     job = files.update_response_outcomes
     assert values(shop.run(job), "error_message") == [None, "too low"]
     assert values(shop.table(job, "failures"), "messages") == [["too low", "locked"]]
+
+
+def test_two_loads_read_together_give_one_current_row_per_order(shop):
+    job, paid = pages.order_pages_ingest, order_page(1, 2)["body"]
+    shop.run(job, folder=drop_file(shop.root / "monday/a.json", paid))
+    refunded = order_page(2)["body"].replace('"PAID"', '"REFUNDED"')
+    for _ in range(2):
+        shop.run(job, folder=drop_file(shop.root / "friday/a.json", refunded), run_at=RUN_AT + HOUR)
+    copies = shop.table(job, "shop_orders.parquet", label="*")
+    assert values(current_orders(copies), "seq", "order_id", "financial_status") == [
+        (1, "o1", "PAID"),
+        (3, "o2", "REFUNDED"),
+    ]
+
+
+def test_records_beside_a_throttling_error_are_loaded_but_not_counted_as_usable(shop):
+    shop.store(landed_files=[throttled(order_page(1))])
+    assert values(shop.report(pages.order_pages_ingest, strict=True), "order_id") == ["o1"]
+    assert values(shop.report(pages.landed_page_check), "verdict", "records") == [("throttled", 0)]
+
+
+def test_an_imported_cache_serves_as_the_index_to_refresh(shop):
+    cache = landed("barcode_cache", {"01": 1})
+    shop.store(landed_files=[cache], catalog_variants=[variant(2, "02")])
+    shop.run(files.barcode_cache_import)
+    path = str(shop.path(files.barcode_cache_import, "barcode_index.parquet"))
+    for change in ("inserted", "unchanged"):
+        merged = shop.report(barcode_index_refresh, index_path=path)
+        assert values(merged, "barcode", "change") == [("01", "kept"), ("02", change)]
+    assert values(shop.spark.read.parquet(path), "barcode") == ["01"]
+
+
+LATE_EVENING = "2025-01-31T23:30:00-07:00"
+ITS_INSTANT, ITS_DATE = datetime(2025, 2, 1, 6, 30, tzinfo=UTC), date(2025, 1, 31)
+
+
+def loaded(shop, job, table, *pages_of_a_kind):
+    """The job's rows for the pages, after checking its table and a failed page's quarantine."""
+    kind = pages_of_a_kind[0]["kind"]
+    shop.store(landed_files=[*pages_of_a_kind, landed(kind, "down", http_status=503)])
+    rows = all_values(shop.run(job))
+    assert values(shop.table(job, f"quarantine/{kind}"), "body") == ["down"]
+    assert len(set(values(Tables(shop.spark, str(shop.path(job, "")))[table], "seq"))) == len(rows)
+    return rows
+
+
+def test_rest_orders_keep_the_date_as_written(shop):
+    item = {"quantity": 2, "tax_lines": [{"price": "1.10"}], "duties": [{"price": "0.40"}]}
+    record = {
+        "id": 5,
+        "order_number": 1005,
+        "created_at": LATE_EVENING,
+        "financial_status": "paid",
+        "fulfillment_status": "",
+        "tags": "vip, ,gift",
+        "subtotal_price": "19.00",
+        "line_items": [item, item | {"discount_allocations": [{"amount": "1.00"}]}],
+        "shipping_lines": [{"price": "4.95", "tax_lines": [{"price": "0.25"}]}],
+    }
+    page = landed("orders_rest", {"orders": [record]})
+    (row,) = loaded(shop, pages.rest_orders_ingest, "shop_orders", page)
+    assert row[:7] == (1, 0, "gid://shop/Order/5", "#1005", ITS_INSTANT, ITS_DATE, None)
+    assert row[7:13] == ("paid", "", None, "vip, ,gift", 2, "19.00")
+    assert row[13:] == (2, 4, "2.20", "1.00", "0.80", "4.95", "0.25")
+
+
+def test_both_apis_name_a_variant_alike(shop):
+    listing = {"id": 1, "inventory_item_id": 8, "barcode": " 007"}
+    rest = landed("products_rest", {"products": [{"id": 4, "variants": [listing]}]})
+    graphql = product_page("p", (1, "001"), (2, "002"), (None, "003"))
+    first, second = loaded(shop, pages.product_pages_ingest, "catalog_variants", graphql, rest)
+    ids = [f"gid://shop/{name}" for name in ("ProductVariant/1", "Product/4", "InventoryItem/8")]
+    assert first == (*ids, None, " 007", None, None, 2, 2)
+    assert second == ("gid://shop/ProductVariant/2", "p", "i2", None, "002", 3, True, 1, 1)
+
+
+def test_a_payouts_last_listing_counts_and_absent_amounts_stay_null(shop):
+    node = {
+        "id": "pay1",
+        "issuedAt": LATE_EVENING,
+        "net": {"amount": "8.00", "currencyCode": "EUR"},
+        "summary": {"chargesFee": {"amount": "0.30"}, "refundsFeeGross": {"amount": "-2.00"}},
+    }
+    nodes = [node | {"status": "SCHEDULED"}, node | {"status": "PAID"}, node | {"id": None}]
+    page = landed("payouts", {"data": {"paymentsAccount": {"payouts": edges(nodes)}}})
+    (row,) = loaded(shop, pages.payout_pages_ingest, "payouts", page, page)
+    assert row[:6] == ("pay1", ITS_INSTANT, ITS_DATE, "PAID", "8.00", "EUR")
+    assert row[6:] == (None, "-2.00", None, None, "0.30", None)
+
+
+def test_transactions_without_order_or_payout_are_kept(shop):
+    charge = {
+        "id": "t1",
+        "transactionDate": LATE_EVENING,
+        "type": "CHARGE",
+        "associatedOrder": {"name": "#1"},
+        "associatedPayout": {"id": "pay1"},
+        "amount": {"amount": "10.00"},
+    }
+    listed = edges([charge, {"id": "t2", "type": "TRANSFER", "net": {"amount": "-9.70"}}])
+    page = landed("balance_txns", {"data": {"paymentsAccount": {"balanceTransactions": listed}}})
+    assert loaded(shop, pages.balance_pages_ingest, "balance_txns", page, page) == [
+        ("t1", ITS_DATE, "CHARGE", "#1", "pay1", "10.00", None, None),
+        ("t2", None, "TRANSFER", None, None, None, None, "-9.70"),
+    ]

@@ -1,5 +1,6 @@
 """The stock sync, the audit and the barcode index, from dropped files to queued requests."""
 
+import gzip
 import json
 from unittest import mock
 
@@ -61,6 +62,16 @@ def test_sync_takes_each_drop_once_even_under_a_reused_name(stocked):
     assert set(values(orphans, "barcode")) == {"001", "002", "004"}
 
 
+def test_a_later_sync_opens_no_archived_drop(stocked):
+    folder = drop_file(stocked.root / "drop/a.csv.gz", gzip.compress(b"002,1\n"), RUN_AT - DAY)
+    stocked.run(stock_sync, feed_folder=folder)
+    # Deliberately damaged under its old name and time, so that opening it would fail.
+    drop_file(stocked.root / "drop/a.csv.gz", b"not gzip", RUN_AT - DAY)
+    drop_file(stocked.root / "drop/b [1]%.csv", "003,1\n")
+    later = stocked.run(stock_sync, feed_folder=folder, run_at=RUN_AT + HOUR)
+    assert values(later, "barcode", "file_name") == [("003", "b [1]%.csv")]
+
+
 def test_a_file_dropped_while_a_run_was_stopped_waits_for_the_next_run(stocked):
     folder = drop_file(stocked.root / "drop/a.csv", "002,1\n", RUN_AT - DAY)
     failing = mock.patch.object(stock_files, "write_digest", side_effect=OSError("disk full"))

@@ -17,7 +17,7 @@ from tillbook.sinks import stock_files
 from tillbook.sinks.barcode_index import refresh_index
 from tillbook.sinks.outbox import quantity_requests
 from tillbook.sinks.run import Run
-from tillbook.sources.stock_feed import read_stock_feed
+from tillbook.sources.stock_feed import read_new_stock_files, read_stock_feed
 from tillbook.sources.tables import Tables
 from tillbook.storage import materialize
 
@@ -26,6 +26,13 @@ def _feed(tables: Tables, folder: str | None) -> DataFrame:
     return read_stock_feed(tables.spark, folder) if folder else tables["stock_feed"]
 
 
+def _not_yet_archived(run: Run, tables: Tables, folder: str | None) -> DataFrame:
+    done = stock_files.drops_in(run.spark, stock_files.archive_folder(run))
+    if folder:
+        return read_new_stock_files(run.spark, folder, done)
+    return skew_safe_join(tables["stock_feed"], done, done.columns, "left_anti")
+
+
 def _unknown_rows(tables: Tables, feed: DataFrame) -> DataFrame:
     items = sync.barcode_items(tables["catalog_variants"])
     return sync.unknown_rows(feed_rules.valid_rows(feed), items)
@@ -89,7 +96,7 @@ def stock_sync(
     run = Run.at(spark, out, "stock_sync", run_at)
     run.claim(data_dir, feed_folder, location)
     items = sync.barcode_items(tables["catalog_variants"])
-    new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
+    new_files = _not_yet_archived(run, tables, feed_folder)
     with stock_files.archiving(run, new_files) as feed:
         rows = feed_rules.valid_rows(feed)
         updates, *_ = run.together(
@@ -121,7 +128,7 @@ def stock_sync_indexed(
     run.claim(data_dir, feed_folder, index_path, location)
     index = refresh_index(run, tables, index_path).select("barcode", "inventory_item_id")
     location = location or tables.primary_location()
-    new_files = stock_files.not_yet_archived(run, _feed(tables, feed_folder))
+    new_files = _not_yet_archived(run, tables, feed_folder)
     refused = materialize(feed_rules.refused_files(feed_rules.rejected_rows(new_files)))
     accepted = skew_safe_join(new_files, refused, ["file_name"], "left_anti")
     with stock_files.archiving(run, accepted if location else accepted.limit(0)) as feed:

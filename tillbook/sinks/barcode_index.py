@@ -5,27 +5,41 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.catalog import merge_index
 from tillbook.schemas import BARCODE_INDEX
-from tillbook.sinks.keyed_table import KeyedTable
+from tillbook.sinks.keyed_table import KeyedTable, holds_plain_table
 from tillbook.sinks.run import Run
 from tillbook.sources.tables import Tables
+from tillbook.storage import load_table
 
 
-def refresh_index(run: Run, tables: Tables, index_path: str | None) -> DataFrame:
+def refresh_index(
+    run: Run, tables: Tables, index_path: str | None, variants: DataFrame | None = None
+) -> DataFrame:
     """Merge the catalog into the index, save it if anything changed, and return the merge.
 
-    A missing index at ``index_path`` is empty. Without a path the index lives in the output
-    folder, and starts from the ``barcode_index`` table.
+    A missing index at ``index_path`` is empty. A plain Parquet table there is the starting point
+    and stays untouched; its later versions go to ``<index_path>.versions``. Without a path the
+    index lives in the output folder, and starts from the ``barcode_index`` table.
     """
     path = index_path or run.shared("barcode_index")
+    if holds_plain_table(run.spark, path):
+        path = f"{path.rstrip('/')}.versions"
     index = KeyedTable(run.spark, path, BARCODE_INDEX, ["barcode"])
-    version = index.next_version()
-    stored = index.read() if index_path or version else tables.optional("barcode_index")
-    merged = run.table("index_changes", merge_index(stored, tables["catalog_variants"]))
-    changes = merged.where(F.col("change").isin("inserted", "updated"))
-    if changes.isEmpty():
-        return merged
-    if version:
-        index.upsert(changes, version)
+    if version := index.next_version():
+        stored = index.read()
+    elif index_path:
+        stored = load_table(run.spark, index_path, BARCODE_INDEX)
     else:
-        index.replace(merged, version)
+        stored = tables.optional("barcode_index")
+    catalog = tables["catalog_variants"] if variants is None else variants
+    merged = run.table("index_changes", merge_index(stored, catalog))
+    changes = merged.where(F.col("change").isin("inserted", "updated"))
+
+    def save() -> None:
+        if version:
+            index.upsert(changes, version)
+        else:
+            index.replace(merged, version)
+
+    if not changes.isEmpty():
+        run.once("index_saved", save)
     return merged

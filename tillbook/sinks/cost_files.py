@@ -25,4 +25,4 @@ def read_progress(run: Run) -> DataFrame:
 
 def log_progress(run: Run, keys: DataFrame) -> None:
     """Record sheet keys as finished, each once."""
-    append_new(keys.select(progress_entry()).distinct(), run.shared(_PROGRESS), ["entry"])
+    append_new(keys.select(progress_entry()).distinct(), run.shared(_PROGRESS), "entry")

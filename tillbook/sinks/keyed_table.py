@@ -18,6 +18,12 @@ def _number(version: Entry) -> int:
     return int(version.name.partition("-")[0])
 
 
+def holds_plain_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder of anything else than a `KeyedTable`'s versions."""
+    extents = (f"-{_FULL}", f"-{_CHANGES}")
+    return any(not entry.name.endswith(extents) for entry in list_folder(spark, path))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Numbered versions under ``path``, each holding changed rows or the full table.

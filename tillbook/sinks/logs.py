@@ -1,16 +1,25 @@
 """Append-only tables that hold each key once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.storage import exists
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append those rows, one per key, whose keys the table at ``path`` does not have yet."""
+def not_yet_logged(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """The rows whose key the table at ``path`` does not have.
+
+    Only the range of the new keys is read. Keys that start with a time or a growing id thus let
+    the scan skip the table's older files by their statistics.
+    """
     spark = rows.sparkSession
-    if exists(spark, path):
-        logged = spark.read.schema(rows.select(*keys).schema).parquet(path)
-        rows = rows.join(logged, list(keys), "left_anti")
-    rows.write.mode("append").parquet(path)
+    if not exists(spark, path):
+        return rows
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    logged = spark.read.schema(rows.select(key).schema).parquet(path)
+    return rows.join(logged.where(F.col(key).between(least, greatest)), key, "left_anti")
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append those rows, one per key, whose keys the table at ``path`` does not have yet."""
+    not_yet_logged(rows, path, key).write.mode("append").parquet(path)

@@ -102,7 +102,7 @@ class Outbox:
     def set_costs(self, costs: DataFrame, effective_at: datetime | None = None) -> None:
         """Queue one request per item, from its ``cost``, ``file_name`` and ``sheet_seq``."""
         change = named(id=F.col("inventory_item_id"), input=F.struct("cost"))
-        causes = ("sheet_seq", "cost", "file_name", "inventory_item_id")
+        causes = ("file_name", "sheet_seq", "cost", "inventory_item_id")
         self._queue(
             "set_cost",
             costs,
@@ -115,4 +115,4 @@ class Outbox:
 
     def _queue(self, kind: str, rows: DataFrame, payload: Column, **fields: Column) -> None:
         requests = conform(rows.select(*named(payload=F.to_json(payload), **fields)), REQUEST)
-        append_new(requests, f"{self.path}/kind={kind}", ["request_key"])
+        append_new(requests, f"{self.path}/kind={kind}", "request_key")

@@ -3,15 +3,15 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import skew_safe_join
 from tillbook.schemas import STOCK_FEED
-from tillbook.sinks.files import CsvLayout
+from tillbook.sinks.files import CsvLayout, subfolder_of
 from tillbook.sinks.run import Run
-from tillbook.storage import exists, load_table, materialize, move, write_once
+from tillbook.storage import exists, list_folder, load_table, move, save_table, write_once
 
+ARCHIVED_FEED = f"{STOCK_FEED}, dropped_as string"
 _UNKNOWN_BARCODES = "unknown_barcodes.csv"
 
 
@@ -22,23 +22,27 @@ def archive_folder(run: Run) -> str:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All archived rows in the ``stock_feed`` layout, plus the name they were ``dropped_as``."""
-    return load_table(spark, folder, f"{STOCK_FEED}, dropped_as string")
+    return load_table(spark, folder, ARCHIVED_FEED)
 
 
 def _archive_of(run: Run) -> str:
     return f"{archive_folder(run)}/{run.job}-{run.label}"
 
 
-def _copy_files(run: Run, feed: DataFrame, path: str) -> None:
-    """Names start with the run's label, which keeps drops apart when the ERP reuses a name."""
-    name = F.concat(F.lit(f"{run.label}-"), "file_name")
-    stamped = feed.withColumns({"file_name": name, "dropped_as": F.col("file_name"), "file": name})
-    write_once(run.spark, path, stamped.write.partitionBy("file").parquet)
+def stamped(feed: DataFrame, stamp: Column) -> DataFrame:
+    """The feed in the archive's layout. The stamp keeps drops apart when the ERP reuses a name."""
+    name = F.concat_ws("-", stamp, "file_name")
+    return feed.withColumns({"file_name": name, "dropped_as": F.col("file_name")})
 
 
-def archive_files(run: Run, feed: DataFrame) -> None:
-    """Keep every row of each file for the audit. The dropped files are left where they are."""
-    _copy_files(run, feed, _archive_of(run))
+def _copy_files(files: DataFrame, path: str) -> None:
+    writer = files.withColumn("file", F.col("file_name")).write.partitionBy("file")
+    write_once(files.sparkSession, path, writer.parquet)
+
+
+def archive_files(run: Run, files: DataFrame) -> None:
+    """Keep every `stamped` row for the audit. The dropped files are left where they are."""
+    _copy_files(files, _archive_of(run))
 
 
 @contextmanager
@@ -50,20 +54,25 @@ def archiving(run: Run, feed: DataFrame) -> Iterator[DataFrame]:
     """
     finished = exists(run.spark, _archive_of(run))
     path = _archive_of(run) if finished else run.path("in_progress")
-    _copy_files(run, feed, path)
+    _copy_files(stamped(feed, F.lit(run.label)), path)
     copy = read_archive(run.spark, path).withColumn("file_name", F.col("dropped_as"))
     yield copy.drop("dropped_as")
     if not finished:
         move(run.spark, path, _archive_of(run))
 
 
-def not_yet_archived(run: Run, feed: DataFrame) -> DataFrame:
-    """The rows of files that no run has finished. A reused name with a new time is a new file."""
-    if not exists(run.spark, archive_folder(run)):
-        return feed
-    archived = read_archive(run.spark, archive_folder(run))
-    drops = archived.select(F.col("dropped_as").alias("file_name"), "dropped_at").distinct()
-    return skew_safe_join(feed, materialize(drops), drops.columns, "left_anti")
+def drops_in(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``(file_name, dropped_at)`` under which the files of an archive were dropped.
+
+    They come from a manifest beside it, to which each of the archive's folders is added once.
+    """
+    manifest = f"{archive}_manifest"
+    listed = {entry.name for entry in list_folder(spark, manifest)}
+    for entry in list_folder(spark, archive):
+        if entry.name not in listed:
+            drops = read_archive(spark, entry.path).select("dropped_as", "dropped_at").distinct()
+            save_table(drops.toDF("file_name", "dropped_at"), f"{manifest}/{entry.name}")
+    return load_table(spark, manifest, "file_name string, dropped_at timestamp")
 
 
 def write_unknown_barcodes(run: Run, unknown: DataFrame) -> None:
@@ -74,5 +83,5 @@ def write_unknown_barcodes(run: Run, unknown: DataFrame) -> None:
 
 def write_digest(run: Run, digest: DataFrame) -> None:
     """Save the records to tell staff about, each pointing to the lists of unknown barcodes."""
-    path = F.concat(F.lit(f"{run.path(_UNKNOWN_BARCODES)}/file_name="), "file_name")
+    path = F.concat(F.lit(f"{run.path(_UNKNOWN_BARCODES)}/"), subfolder_of("file_name"))
     run.table("digest", digest.withColumn("unknown_barcodes_path", F.when(F.col("notify"), path)))

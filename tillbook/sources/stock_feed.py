@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import csv_fields
 from tillbook.schemas import STOCK_FEED
-from tillbook.sources.text import number_lines, with_origin
+from tillbook.sources.text import file_name, number_lines, with_origin
 from tillbook.storage import empty_table, list_folder
 
 
@@ -32,6 +32,23 @@ def read_stock_feed(spark: SparkSession, path: str) -> DataFrame:
     return parse_stock_lines(with_origin(spark.read.text(path)))
 
 
+def read_new_stock_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """The files of a folder or glob but those ``known`` by their ``file_name`` and ``dropped_at``.
+
+    A reused name with a new time is a new file. Known files are listed, but never opened.
+    """
+    listing = spark.read.format("binaryFile").load(path).select(
+        "_metadata.file_path",
+        file_name().alias("file_name"),
+        F.col("modificationTime").alias("dropped_at"),
+    )
+    new = [row.file_path for row in listing.join(known, known.columns, "left_anti").collect()]
+    if not new:
+        return empty_table(spark, STOCK_FEED)
+    text = spark.read.text(path).where(F.col("_metadata.file_path").isin(new))
+    return parse_stock_lines(with_origin(text))
+
+
 def read_newest_stock_file(spark: SparkSession, folder: str) -> DataFrame:
     """Only the newest file of a folder; no rows if there is none."""
     newest = max(list_folder(spark, folder), key=attrgetter("modified", "name"), default=None)

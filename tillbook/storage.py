@@ -8,7 +8,9 @@ import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark import SparkContext
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import is_local
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 class Entry(NamedTuple):
     """A file or folder inside a listed folder."""
@@ -154,7 +158,20 @@ def _application_scratch(context: SparkContext, shared: str) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path in the cluster's checkpoint folder, removed when the application ends."""
     folder = _application_scratch(spark.sparkContext, _checkpoint_folder(spark))
-    return posixpath.join(folder, uuid.uuid4().hex)
+    return posixpath.join(_scratch_folder.get() or folder, uuid.uuid4().hex)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables made inside the block in a new folder, and remove that afterwards."""
+    folder = scratch_path(spark)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        files, location = _locate(spark.sparkContext, folder)
+        files.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

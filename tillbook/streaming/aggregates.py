@@ -1,7 +1,8 @@
 """Tables kept current by a streaming aggregate, whose state Spark holds and checkpoints.
 
 None has a watermark: late rows count in full, so the order of arrival does not matter. Each
-batch stores only the rows that it changed.
+batch stores only the rows that it changed. The state has ``spark.sql.shuffle.partitions`` parts,
+all of which checkpoint in every batch, so set that to suit the cluster before the first start.
 """
 
 from dataclasses import dataclass
@@ -9,19 +10,15 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.catalog import build_index
 from tillbook.operators.payments.ledger import match_status
 from tillbook.operators.responses import classify_responses, hourly_failures
 from tillbook.schemas import BARCODE_INDEX, MONEY
-from tillbook.session import is_local
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.storage import materialize
 from tillbook.streaming.job import StreamJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class _Aggregate(StreamJob):
@@ -34,21 +31,6 @@ class _Aggregate(StreamJob):
         """The stored table. Version 0 is left for its starting rows."""
         return self._state(self.schema, self.keys)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Like `StreamJob.start`, but on one machine with no more state partitions than cores.
-
-        Every partition checkpoints in every batch, and adaptive execution cannot merge them.
-        """
-        configured = int(self.spark.conf.get(_PARTITIONS))
-        cores = self.spark.sparkContext.defaultParallelism
-        if configured <= cores or not is_local(self.spark):
-            return super().start(*streams, every=every)
-        self.spark.conf.set(_PARTITIONS, cores)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            self.spark.conf.set(_PARTITIONS, configured)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark advances its state only if the batch is computed, even when it is stored already.
         changes = materialize(batch)

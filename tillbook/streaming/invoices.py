@@ -11,8 +11,9 @@ from tillbook.operators.orders.lines import invoice_lines
 from tillbook.operators.relational import first_per_key
 from tillbook.schemas import SHOP_ORDERS
 from tillbook.sinks.delivery import Delivery
+from tillbook.sinks.logs import append_new, not_yet_logged
 from tillbook.sinks.order_export import STREAMED_INVOICES
-from tillbook.storage import empty_table, matching
+from tillbook.storage import empty_table, matching, materialize
 from tillbook.streaming.job import StreamJob
 
 
@@ -20,8 +21,9 @@ from tillbook.streaming.job import StreamJob
 class InvoiceOnce(StreamJob):
     """Exports each order from its first invoiceable copy. Copies must arrive in seq order.
 
-    The exported orders are known from the rows that earlier batches recorded. Unlike state
-    that expires with a watermark, they hold however late another copy turns up.
+    The ids of exported orders are kept in a table of their own. Unlike state that expires with a
+    watermark, it holds however late another copy turns up. A batch without any new invoice line
+    leaves the delivered file as it is.
     """
 
     name = "stream_invoice_once"
@@ -36,10 +38,12 @@ class InvoiceOnce(StreamJob):
         return eligible.drop("tags", "tags_raw", "customer_id", "ship_to", "note")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        exported = self._recorded().select("order_id").distinct()
-        firsts = first_per_key(batch, ["order_id"], ["seq"])
-        rows = invoice_lines(firsts.join(exported, "order_id", "left_anti"))
-        STREAMED_INVOICES.deliver(self._run(batch_id), rows, self.delivery, gates.INVOICE_TAG)
+        exported = self.path("exported")
+        firsts = materialize(first_per_key(batch, ["order_id"], ["seq"]))
+        rows = invoice_lines(not_yet_logged(firsts, exported, "order_id"))
+        run = self._run(batch_id)
+        delivered = STREAMED_INVOICES.deliver(run, rows, self.delivery, gates.INVOICE_TAG)
+        append_new(delivered.select("order_id").distinct(), exported, "order_id")
 
     def result(self) -> DataFrame:
         rows = self._recorded().withColumnRenamed("seq", "copy_seq")

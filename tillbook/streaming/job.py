@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.run import Run
+from tillbook.storage import short_lived_scratch
 
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
@@ -47,7 +48,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_release)
             .trigger(**trigger)
             .start()
         )
@@ -61,6 +62,10 @@ class StreamJob(ABC):
         """A path inside the job's folder."""
         return posixpath.join(self.out, self.name, *names)
 
+    def _write_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.write_batch(batch, batch_id)
+
     def _run(self, batch_id: int) -> Run:
         return Run.of_batch(self.spark, self.out, self.name, batch_id)
 

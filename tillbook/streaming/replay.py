@@ -19,7 +19,8 @@ class History(NamedTuple):
 def _split(history: History, batches: int, folder: str) -> None:
     arrival = history.arrival.cast("double")
     shares = [batch / batches for batch in range(1, batches)]
-    cuts = history.rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    arrivals = history.rows.select(arrival.alias("arrival"))
+    cuts = arrivals.approxQuantile("arrival", shares, 0.01) if shares else []
     batch = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     writer = history.rows.withColumn("batch", batch).write.partitionBy("batch")
     storage.write_once(history.rows.sparkSession, folder, writer.parquet)

@@ -11,10 +11,16 @@ from tillbook.operators.stock.feed import FEED_ORDER, latest_levels, rejected_ro
 from tillbook.operators.stock.sync import barcode_items, item_updates
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.outbox import quantity_requests
-from tillbook.sinks.stock_files import archive_files, write_unknown_barcodes
-from tillbook.sources.stock_feed import parse_stock_lines
-from tillbook.sources.text import with_origin
-from tillbook.streaming.job import StreamJob
+from tillbook.sinks.stock_files import (
+    ARCHIVED_FEED,
+    archive_files,
+    drops_in,
+    stamped,
+    write_unknown_barcodes,
+)
+from tillbook.sources.stock_feed import read_new_stock_files
+from tillbook.storage import list_folder, save_table, touch
+from tillbook.streaming.job import StreamJob, inbox_reader
 
 _LEVELS = """
     barcode string, quantity bigint, file_name string, rows_seen bigint, item_count bigint,
@@ -40,6 +46,9 @@ class StockLevels(StreamJob):
         return self._state(_LEVELS, ["barcode"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._apply(batch, stamped(batch, F.lit(self._run(batch_id).label)), batch_id)
+
+    def _apply(self, batch: DataFrame, for_archive: DataFrame, batch_id: int) -> None:
         run, valid, items = self._run(batch_id), valid_rows(batch), barcode_items(self.variants)
         levels = self.table.upsert(self._merged(latest_levels(valid), items, batch_id), batch_id)
         requests = quantity_requests(item_updates(levels, items), self.location)
@@ -48,7 +57,7 @@ class StockLevels(StreamJob):
             lambda: run.outbox.set_quantities(requests),
             lambda: run.table("quarantine", rejected_rows(batch)),
             lambda: write_unknown_barcodes(run, unknown),
-            lambda: archive_files(run, batch),
+            lambda: archive_files(run, for_archive),
         )
 
     def result(self) -> DataFrame:
@@ -67,10 +76,22 @@ class StockLevels(StreamJob):
 
 @dataclass(frozen=True)
 class DroppedStockFiles(StockLevels):
-    """The same for ``spark.readStream.text`` on a drop folder. Each drop needs a new name."""
+    """The same for a folder in which the ERP drops CSV files, under new names or reused ones.
+
+    Spark's file source passes over a path that it has seen before. So each drop is first copied,
+    under a name of its own, to an inbox in the job's folder, and the stream reads that.
+    """
 
-    def transform(self, text: DataFrame) -> DataFrame:
-        return with_origin(text)
+    def take_in(self, folder: str) -> DataFrame:
+        """Copy the drops with a new name or time to the inbox, and return it as a stream."""
+        inbox = self.path("inbox")
+        touch(self.spark, f"{inbox}/_open")
+        feed = read_new_stock_files(self.spark, folder, drops_in(self.spark, inbox))
+        if not feed.isEmpty():
+            label = f"drop-{len(list_folder(self.spark, inbox)):012d}"
+            save_table(stamped(feed, F.lit(label)), f"{inbox}/{label}")
+        return inbox_reader(self.spark).schema(ARCHIVED_FEED).parquet(inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_batch(parse_stock_lines(batch), batch_id)
+        as_dropped = batch.drop("file_name").withColumnRenamed("dropped_as", "file_name")
+        self._apply(as_dropped, batch, batch_id)
