@@ -1,18 +1,35 @@
 """Incremental jobs lose nothing and repeat nothing when they are stopped and restarted."""
 
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.shop import DAY, cost_row, drop_file, order, txn, values, variant, write_table
+from tests.shop import (
+    DAY,
+    HOUR,
+    cost_row,
+    drop_file,
+    feed_row,
+    landed,
+    order,
+    txn,
+    values,
+    variant,
+    write_table,
+)
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.stock.audit import stock_audit
 from tillbook.plans.streams import incremental
-from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation
+from tillbook.sinks.stock_files import read_archive
+from tillbook.storage import scratch_path
+from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
 from tillbook.streaming.costs import ItemCosts
+from tillbook.streaming.drops import DropRegister
 from tillbook.streaming.invoices import InvoiceOnce
-from tillbook.streaming.stock import StockLevels
+from tillbook.streaming.stock import DroppedStockFiles
 
 
 @contextmanager
@@ -63,7 +80,7 @@ def test_a_late_stock_file_does_not_overwrite_newer_stock(shop):
     inbox = drop_file(shop.root / "drop/tuesday.csv", "001,5\n001,6\n999,1\n001,x\n")
     shop.run(job, inbox=inbox, location="7")
     drop_file(shop.root / "drop/monday.csv", "001,9\n002,4\n", RUN_AT - 30 * DAY)
-    with stopping(StockLevels, after_batch=1):
+    with stopping(DroppedStockFiles, after_batch=1):
         shop.run(job, inbox=inbox, location="7")
     levels = shop.run(job, inbox=inbox, location="7")
     assert values(levels, *levels.columns) == [
@@ -76,6 +93,69 @@ def test_a_late_stock_file_does_not_overwrite_newer_stock(shop):
     assert values(orphans, "barcode") == ["002"]
 
 
+def test_drops_under_one_name_are_each_applied_once_across_a_restart(shop):
+    shop.store(catalog_variants=[variant(1, "001"), variant(2, "002")])
+    job, path = incremental.stream_stock_files, shop.root / "drop/stock.csv"
+    inbox = drop_file(path, "001,5\n002,1\n", RUN_AT - DAY)
+    with stopping(DroppedStockFiles, after_batch=0):
+        shop.run(job, inbox=inbox, location="7")
+    drop_file(path, "001,6\n")
+    for _ in range(2):
+        levels = shop.run(job, inbox=inbox, location="7")
+        assert values(levels, "barcode", "quantity", "rows_seen") == [("001", 6, 2), ("002", 1, 1)]
+    assert values(shop.requests(), "subject_id") == ["i1", "i1", "i2"]
+    orphans = shop.report(stock_audit, archive=str(shop.out / "stock_archive"))
+    assert values(orphans, "barcode") == ["002"]
+
+
+REGISTER = "drop_no valid_rows stale added changed unchanged items_set stored_units".split()
+
+
+def test_every_drop_at_one_path_is_registered_once(shop):
+    shop.store(catalog_variants=[variant(1, "001"), variant(2, "001")])
+    job, path = incremental.stream_stock_inbox, shop.root / "drop/stock.csv"
+    options = {"drop_path": str(path), "location": "7"}
+    drop_file(path, "001,5\n999,2\n001,x\n")
+    with stopping(DropRegister, after_batch=0):
+        shop.run(job, **options)
+    drop_file(path, "001,6\n999,2\n001,x\n")
+    shop.run(job, **options)
+    drop_file(path, "", RUN_AT + HOUR)
+    shop.run(job, **options)
+    register = shop.run(job, **options)
+    assert values(register, *REGISTER) == [
+        (1, 2, 0, 2, 0, 0, 2, "7"),
+        (2, 2, 0, 0, 1, 1, 2, "8"),
+        (3, 0, 0, 0, 0, 0, 0, "8"),
+    ]
+    assert values(shop.requests(), "subject_id") == ["i1", "i1", "i2", "i2"]
+    archive = read_archive(shop.spark, str(shop.out / "stock_archive"))
+    assert values(register, "archive_name") == sorted(set(values(archive, "file_name")))
+    assert values(shop.table(job, "quarantine", "batch-000000000000"), "quantity") == ["x"]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_replayed_register_does_not_depend_on_the_batches(shop, batches):
+    drops = [
+        ("z", 1, [("001", "5"), ("001", "4"), ("002", "1"), ("", "9")]),
+        ("late", 3, [("001", "8"), ("003", "2")]),
+        ("same time", 1, [("001", "4"), ("002", "7")]),
+        ("between", 2, [("002", "0"), ("003", "3")]),
+    ]
+    shop.store(
+        stock_feed=[feed_row(*row, name, age) for name, age, rows in drops for row in rows],
+        catalog_variants=[variant(1, "001"), variant(2, "002", inventory_item_id="i1")],
+    )
+    register = shop.run(incremental.stream_stock_inbox, batches=batches, location="7")
+    assert values(register, *REGISTER) == [
+        (1, 4, 0, 2, 0, 0, 1, "5"),
+        (2, 2, 1, 1, 0, 0, 0, "7"),
+        (3, 2, 0, 0, 1, 1, 1, "13"),
+        (4, 2, 1, 0, 1, 0, 0, "14"),
+    ]
+    assert values(shop.requests(), "source_seq") == [3, 8]
+
+
 def test_a_stopped_cost_replay_carries_on(shop):
     shop.store(
         catalog_variants=[variant(1, sku="27-007-M")],
@@ -111,10 +191,27 @@ def test_index_ignores_arrival_order_and_saves_only_changes(shop):
     assert BarcodeIndex(shop.spark, str(shop.out)).table.next_version() == 3
 
 
-def test_state_on_one_machine_has_a_partition_per_core(shop, configure):
-    configure({"spark.sql.shuffle.partitions": "999"})
+def test_failures_are_counted_in_their_own_hour_across_a_restart(shop):
+    def answer(*errors, **fields):
+        payload = {"userErrors": [{"message": error} for error in errors]}
+        return landed("cost_update", {"data": {"inventoryItemUpdate": payload}}, **fields)
+
+    job, earlier = incremental.stream_update_failures, RUN_AT - HOUR
+    shop.run(job, inbox=arrive(shop, "landed_files", "a", [answer(), answer("locked")]))
+    late = [answer(http_status=429), answer(landed_at=RUN_AT - HOUR / 60), landed("payouts")]
+    inbox = arrive(shop, "landed_files", "b", late)
+    with stopping(UpdateFailures, after_batch=1):
+        shop.run(job, inbox=inbox)
+    hours = shop.run(job, inbox=inbox)
+    assert values(hours, *hours.columns) == [
+        ("cost_update", earlier, 1, 0, 0, 0),
+        ("cost_update", RUN_AT, 3, 2, 1, 1),
+    ]
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(shop):
+    scratch = Path(urlparse(scratch_path(shop.spark)).path).parent
+    before = set(scratch.iterdir())
     inbox = arrive(shop, "catalog_variants", "a", [variant(1, "001")])
     shop.run(incremental.stream_barcode_index, inbox=inbox)
-    partitions = list((shop.out / "stream_barcode_index/checkpoint/state/0").glob("[0-9]*"))
-    assert len(partitions) == shop.spark.sparkContext.defaultParallelism
-    assert shop.spark.conf.get("spark.sql.shuffle.partitions") == "999"
+    assert set(scratch.iterdir()) == before

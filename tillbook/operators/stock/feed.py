@@ -41,14 +41,15 @@ def verdict() -> Column:
     )
 
 
-def valid_rows(feed: DataFrame, *, trim_barcode: bool = True) -> DataFrame:
-    """The valid rows with integer quantities."""
+def valid_rows(feed: DataFrame, *extra: str, trim_barcode: bool = True) -> DataFrame:
+    """The valid rows with integer quantities, then any ``extra`` columns."""
     return feed.where(is_valid()).select(
         "seq",
         "file_name",
         "dropped_at",
         strip("barcode").alias("barcode") if trim_barcode else "barcode",
         strip("quantity").try_cast("bigint").alias("quantity"),
+        *extra,
     )
 
 

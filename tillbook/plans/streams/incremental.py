@@ -17,6 +17,7 @@ from tillbook.sources.tables import Tables
 from tillbook.storage import scratch_path
 from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
 from tillbook.streaming.costs import ItemCosts
+from tillbook.streaming.drops import DropRegister, numbered_drops
 from tillbook.streaming.invoices import InvoiceOnce
 from tillbook.streaming.job import StreamJob, inbox_reader
 from tillbook.streaming.replay import History, replay
@@ -69,17 +70,40 @@ def stream_stock_files(
 ) -> DataFrame:
     """Consume each stock file once, and keep the current quantity of every barcode.
 
-    This job's inbox holds the ERP's own CSV files.
+    This job's inbox holds the ERP's own CSV files. A reused name with a new time is a new file.
     """
     tables = Tables(spark, data_dir)
     out, location = out or scratch_path(spark), location or tables.primary_location()
     if inbox:
         job = DroppedStockFiles(spark, out, tables["catalog_variants"], location)
-        return job.catch_up(inbox_reader(spark).text(inbox))
+        return job.catch_up(job.take_in(inbox))
     job = StockLevels(spark, out, tables["catalog_variants"], location)
     return replay(job, History(tables["stock_feed"], F.col("dropped_at")), batches=batches)
 
 
+def stream_stock_inbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    drop_path: str | None = None,
+    batches: int = _BATCHES,
+    location: str | None = None,
+) -> DataFrame:
+    """Apply and archive each drop at the ERP's one stock path once, and keep a register of drops.
+
+    ``drop_path`` is the file that the ERP overwrites, so call the job at least once per drop. A
+    level is stale, and is neither stored nor sent, if a drop with a later time came before it.
+    """
+    tables = Tables(spark, data_dir)
+    out, location = out or scratch_path(spark), location or tables.primary_location()
+    job = DropRegister(spark, out, tables["catalog_variants"], location)
+    if drop_path:
+        return job.catch_up(job.take_in(drop_path))
+    history = History(numbered_drops(tables["stock_feed"]), F.col("drop_no"))
+    return replay(job, history, batches=batches)
+
+
 def stream_cost_import(
     spark: SparkSession,
     data_dir: str,
