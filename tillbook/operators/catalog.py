@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.functions.identifiers import barcode_or
+from tillbook.functions.money import or_zero
 from tillbook.functions.text import is_filled, strip
+from tillbook.operators.frames import named, record
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
 from tillbook.operators.running import with_row_number
@@ -128,3 +130,32 @@ def group_linked_products(variants: DataFrame) -> DataFrame:
     return skew_safe_join(grouped, sizes, ["group_id"], "left").select(
         "product_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
+
+
+def merge_catalog(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per variant, with the ``action`` taken for it and its ``previous_barcode``.
+
+    An incoming listing replaces the stored one, but keeps its sale flag if it has none, as REST
+    listings do. Listed variants are numbered on from the stored ones, in their own order.
+    """
+    fields = ("product_id", "inventory_item_id", "sku", "barcode", "inventory_quantity")
+    old, new = (
+        rows.select("variant_id", F.struct("seq", *fields, "available_for_sale").alias(side))
+        for rows, side in ((current_variants(stored), "old"), (incoming, "new"))
+    )
+    winner = F.coalesce("new", "old")
+    merged = {name: winner[name] for name in fields}
+    merged["available_for_sale"] = F.coalesce("new.available_for_sale", "old.available_for_sale")
+    is_same = record(**merged) == record(**{name: F.col("old")[name] for name in merged})
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "kept")
+        .when(is_same, "unchanged")
+        .otherwise("updated")
+    )
+    last_stored = or_zero(stored.agg(F.max("seq")).scalar())
+    return old.join(new, "variant_id", "full").select(
+        F.coalesce(F.col("new.seq") + last_stored, "old.seq").alias("seq"),
+        "variant_id",
+        *named(**merged, action=action, previous_barcode=F.col("old.barcode")),
+    )

@@ -7,12 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillbook.plans.catalog import barcodes
+from tillbook.plans.catalog import barcodes, refresh
 from tillbook.plans.costs import imports as cost_imports
 from tillbook.plans.costs import reports as cost_reports
 from tillbook.plans.ingest import files, pages
 from tillbook.plans.migration import legacy
-from tillbook.plans.orders import catch_up, exports, invoices
+from tillbook.plans.orders import catch_up, end_to_end, exports, invoices
 from tillbook.plans.orders import reports as order_reports
 from tillbook.plans.payments import monthly, reconciliation
 from tillbook.plans.stock import audit, sync
@@ -22,9 +22,9 @@ from tillbook.plans.streams import incremental
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    invoices, catch_up, exports, order_reports,
+    invoices, catch_up, exports, end_to_end, order_reports,
     monthly, reconciliation,
-    sync, audit, stock_reports, barcodes,
+    sync, audit, stock_reports, barcodes, refresh,
     cost_imports, cost_reports,
     legacy, pages, files, incremental,
 )

@@ -28,7 +28,11 @@ class Tables:
         return posixpath.join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
+        return self.read(name, None)
+
+    def read(self, name: str, path: str | None) -> DataFrame:
+        """The table at ``path`` in the layout of ``name``, or else this folder's own."""
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(path or self._path(name))
 
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it is missing."""

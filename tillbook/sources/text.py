@@ -3,6 +3,8 @@
 Order is data here: the last line about a barcode or a style wins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,26 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select("seq", "line")
 
 
+def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``(file_name, line)`` records of CSV files with line feeds, in no order.
+
+    Quoted line breaks keep Spark's own reader from splitting a file among tasks. Here, a line with
+    an odd number of quotes opens a record that runs up to the next such line.
+    """
+    lines = number_lines(with_origin(spark.read.text(list(paths), lineSep="\n")))
+    is_odd = count_of("line", '"') % 2
+    counted = with_preceding(lines.select("seq", "file_name", "line"), "odd", is_odd, order=["seq"])
+    is_whole = (is_odd == 0) & (or_zero("odd") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("seq", "line")))
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file_name", F.floor(or_zero("odd") / 2))
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    columns = ("file_name", "line")
+    return counted.where(is_whole).select(*columns).unionByName(joined.select(*columns))
+
+
 def read_export_records(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export with a header, read back as ``(line_no, line)`` with the header as line 0.
 
