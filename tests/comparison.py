@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
 from tillbook.schemas import TABLES
 
@@ -40,14 +40,12 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
-    """Assert equal column names and equal rows in any order; returns the number of rows."""
+def assert_matches_sql(columns: list[str], rows: list[Row], sql: str, data_dir: str) -> None:
+    """Assert equal column names and equal rows in any order."""
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
-        assert result.columns == stated.columns
+        assert columns == stated.columns
         expected = _sorted_rows(stated.fetchall())
-    actual = _sorted_rows(result.collect())
-    for got, wanted in zip(actual, expected, strict=False):
+    for got, wanted in zip(_sorted_rows(rows), expected, strict=False):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
-    return len(actual)
+    assert len(rows) == len(expected)
