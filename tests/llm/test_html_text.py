@@ -41,6 +41,10 @@ LAYOUTS = {
     "flat": f"<body>{LINKS}{STORY}{LINKS}<div><a href=/>Home</a></div></body>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{STORY}<TD>{prose(41, 6)}</TABLE>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{NOTICE}</footer></form>",
+    "nameless comments": f"<div>{STORY}<div>{COMMENTS}</div></div>",
+    "misleading wrapper": f'<div class="layout sidebar-left"><h2>{BLOCKS[0]}</h2>{BODY % ""}</div>',
+    "two headlines": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div><div><p>{NOTICE}</p></div>",
+    "short article": f"<article>{STORY}</article><div><p>{prose(43, 900)}</p></div>",
     "teasers": f"<article>{STORY}</article><div><article><p>{prose(42, 15)}</article></div>"
     f"<form><label>{NOTICE}</label><input name=q></form>",
 }
@@ -70,6 +74,7 @@ def test_markup_and_odd_pages(spark, model):
         "": "",
         f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>": "",
         f"<div>{LINKS}</div>": "",
+        "a&#" + "9" * 5000 + ";b": "a\ufffdb",
         "just 1 < 2 words": "just 1 < 2 words",
         "<p>a&amp;b &lt;i&gt; &#233;&#x21;&nbsp; un<b>broken</b>\n\tend": "a&b <i> é! unbroken end",
         "<article>one<br>two<br> <br>three</article>": "one two\n\nthree",

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,33 +15,40 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Far beyond any character, and too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by what they do. All others are inline.
-_TEXT_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary ul".split()
-)
+_HEADINGS = frozenset("caption dt figcaption h1 h2 h3 h4 h5 h6 summary th".split())
+_TEXT_TAGS = _HEADINGS | frozenset("blockquote dd dl hr li ol p pre ul".split())
 _BOX_TAGS = frozenset(
     "address article aside body center details dialog div fieldset figure footer form header html"
     " main menu nav section table tbody td tfoot th thead tr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button iframe noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_POST_TAGS = frozenset("article div section".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-# Parts of class names, ids and roles that mark what surrounds an article, and the article itself.
+# Parts of class names, ids and roles: of readers' comments, of what else surrounds an article, of
+# the article itself, and of boxes that may hold anything.
+_COMMENT_NAMES = frozenset(
+    "comment commentlist comments discussion disqus replies reply respond responses".split()
+)
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright discussion disqus foot footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo recommended related replies reply"
-    " respond responses share sharing side sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
+    " breadcrumbs byline complementary consent contentinfo cookie cookies copyright foot footer"
+    " gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup promo recommended related share sharing side sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
+_LAYOUT_NAMES = frozenset("container content layout main page wrap wrapper".split())
 # Class names such as "has-sidebar" or "tag-social" describe a page, not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _SHORT_BLOCK_WORDS = 10
+_LEAST_FRAMED_WORDS = 60
 
 
 class Token(NamedTuple):
@@ -61,12 +68,17 @@ class _Element:
     name: str
     role: str
     parent: "_Element | None"
+    classes: str = ""
     words: int = 0
     linked_words: int = 0
     prose: int = 0
     has_landmark: bool = False
     zone: str = "plain"
 
+    @property
+    def unlinked_words(self) -> int:
+        return self.words - self.linked_words
+
     def lineage(self) -> list["_Element"]:
         line = [self]
         while line[-1].parent:
@@ -74,23 +86,25 @@ class _Element:
         return line
 
 
-def _role(name: str, attribute_text: str) -> str:
-    """Whether markup calls an element ``unseen``, ``furniture`` or an ``article``."""
+def _role(name: str, attributes: dict[str, str]) -> str:
+    """Whether markup calls an element ``unseen``, ``furniture``, an ``article`` or a ``frame``.
+
+    A frame, such as a form or a "layout-sidebar", is furniture unless it holds most of the page.
+    """
     if name in ("html", "body", "main"):
         return ""
-    parts = set()
-    for key, value in _ATTRIBUTE.findall(attribute_text):
-        key = key.lower()
-        if key == "hidden" or key == "style" and _INVISIBLE.search(value):
-            return "unseen"
-        if key in ("class", "id", "itemprop", "role"):
-            for label in value.split():
-                named = [part.lower() for part in _NAME_PART.findall(label)]
-                parts.update(named if _QUALIFIERS.isdisjoint(named) else ())
-    if name in _UNSEEN_TAGS:
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+    if is_hidden or name in _UNSEEN_TAGS:
         return "unseen"
-    if name in _FURNITURE_TAGS or parts & _FURNITURE_NAMES:
+    parts = set()
+    for key in attributes.keys() & {"class", "id", "itemprop", "role"}:
+        for label in attributes[key].split():
+            named = [part.lower() for part in _NAME_PART.findall(label)]
+            parts.update(named if _QUALIFIERS.isdisjoint(named) else ())
+    if name in _FURNITURE_TAGS or parts & _COMMENT_NAMES:
         return "furniture"
+    if name == "form" or parts & _FURNITURE_NAMES:
+        return "frame" if name == "form" or parts & _LAYOUT_NAMES else "furniture"
     return "article" if name == "article" or parts & _ARTICLE_NAMES else ""
 
 
@@ -114,7 +128,7 @@ class _Reader:
 
     def _text(self, raw: str) -> None:
         if self._inner.role != "unseen":
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self._after_break &= raw.isspace()
             self._linked_words += len(raw.split()) if self._in_link else 0
 
@@ -150,9 +164,11 @@ class _Reader:
             self._close(name)
         if name in _VOID_TAGS or kind == "inline" and attributes.endswith("/"):
             return
-        role = "unseen" if self._inner.role == "unseen" else _role(name, attributes)
+        values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
+        role = "unseen" if self._inner.role == "unseen" else _role(name, values)
         if kind != "inline" or role == "unseen":
-            self._inner = _Element(name, role, self._inner, has_landmark=name in ("h1", "main"))
+            self._inner = _Element(name, role, self._inner, values.get("class", ""))
+            self._inner.has_landmark = name in ("h1", "main")
             self.elements.append(self._inner)
             self._open_names[name] += 1
 
@@ -163,20 +179,44 @@ class _Reader:
             self._inner = self._inner.parent
 
 
-def _mark_furniture(root: _Element, others: list[_Element]) -> None:
+def _is_furniture(element: _Element, page_words: int) -> bool:
+    """Whatever its name, what wraps the page or an article's headline is no furniture."""
+    holds_most = 2 * element.words > page_words
+    if element.has_landmark and (holds_most or element.parent.role == "article"):
+        return False
+    if element.role == "frame":
+        return not holds_most or element.unlinked_words < _LEAST_FRAMED_WORDS
+    return element.role == "furniture"
+
+
+def _signed_posts(reader: _Reader) -> set[_Element]:
+    """Runs of like boxes that each open with a short line, as comments do with a name."""
+    opened, runs, page = set(), defaultdict(list), reader.elements[0]
+    for box, kind, words, _, text in reader.items:
+        is_name = words < _SHORT_BLOCK_WORDS and not text.endswith((".", "!", "?", ":"))
+        is_name &= box.name not in _HEADINGS
+        while kind == "words" and box and box not in opened:
+            opened.add(box)
+            is_post = _SHORT_BLOCK_WORDS <= box.unlinked_words - words < page.unlinked_words / 2
+            if is_name and is_post and box.name in _POST_TAGS and not box.has_landmark:
+                runs[box.parent, box.name, box.classes].append(box)
+            box = box.parent
+    return {post for run in runs.values() if len(run) > 1 for post in run}
+
+
+def _mark_furniture(reader: _Reader) -> None:
     """Set the zone of furniture, and add up the unlinked words outside it as ``prose``."""
-    for element in (root, *others):
-        element.prose = element.words - element.linked_words
+    root, *others = reader.elements
+    for element in reader.elements:
+        element.prose = element.unlinked_words
     for element in reversed(others):
         element.parent.words += element.words
         element.parent.linked_words += element.linked_words
         element.parent.has_landmark |= element.has_landmark
+    posts = _signed_posts(reader)
     for element in others:
-        # A form around the whole page is no furniture, nor is the header of an article.
-        is_exempt = element.has_landmark and (
-            2 * element.words > root.words or element.parent.role == "article"
-        )
-        if element.parent.zone == "furniture" or element.role == "furniture" and not is_exempt:
+        is_inside = element.parent.zone == "furniture"
+        if is_inside or element in posts or _is_furniture(element, root.words):
             element.zone, element.prose = "furniture", 0
     for element in reversed(others):
         element.parent.prose += element.prose
@@ -185,15 +225,20 @@ def _mark_furniture(root: _Element, others: list[_Element]) -> None:
 def _focus(reader: _Reader) -> dict[_Element, str]:
     """The elements that hold the article, with their zones.
 
-    They are those that the markup names, or else the one around both the headline and the box
+    They are those that the markup names, or else the one around both the last headline and the box
     with the most prose.
     """
     root, *others = (each for each in reader.elements if each.zone != "furniture")
-    headlines = [each for each in others if each.name == "h1" and each.prose]
-    marked = [each for each in others if each.role == "article" and 4 * each.prose > root.prose]
+    headlines = [each for each in others if each.name == "h1" and each.prose][-1:]
+    marked = [
+        each
+        for each in others
+        if each.role == "article"
+        and (4 * each.prose > root.prose or each.name == "article" and each.has_landmark)
+    ]
     if marked:
-        return dict.fromkeys(marked + headlines[-1:], "article")
-    if len(headlines) != 1:
+        return dict.fromkeys(marked + headlines, "article")
+    if not headlines:
         return {root: "plain"}
     boxes = Counter()
     for element, kind, words, linked, _ in reader.items:
@@ -219,7 +264,7 @@ def page_tokens(page: str, read_roles: bool = True) -> list[Token]:
     if not read_roles:
         for element in others:
             element.role = ""
-    _mark_furniture(root, others)
+    _mark_furniture(reader)
     focus, inside = _focus(reader), set()
     root.zone = focus.get(root, "outside")
     for element in others:
