@@ -1,6 +1,5 @@
 """Column expressions for words, spans and hash bits. All of them run inside the JVM."""
 
-import functools
 import itertools
 import string
 from collections.abc import Callable
@@ -66,20 +65,16 @@ def total_length(spans: ColumnOrName) -> Column:
     )
 
 
-def voted_bits(hashes: ColumnOrName, weight: ColumnOrName) -> Column:
+def voted_bits(hashes: str, weight: str) -> Column:
     """An aggregate in which each hash votes for its set bits and against its clear ones.
 
     A bit of the result is set if the weighted votes for it outweigh those against; a tie clears it.
     """
     bits = (
-        F.shiftleft((F.sum(column(weight) * _sign_of_bit(hashes, bit)) > 0).cast("bigint"), bit)
+        f"shiftleft(bigint(sum(if(getbit({hashes}, {bit}) = 1, {weight}, -{weight})) > 0), {bit})"
         for bit in range(HASH_BITS)
     )
-    return functools.reduce(lambda low, high: low.bitwiseOR(high), bits)
-
-
-def _sign_of_bit(hashes: ColumnOrName, bit: int) -> Column:
-    return F.when(F.getbit(hashes, F.lit(bit)) == 1, 1).otherwise(-1)
+    return F.expr(" | ".join(bits))
 
 
 def block_masks(blocks: int, radius: int) -> Column:
