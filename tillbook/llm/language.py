@@ -93,6 +93,7 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
         )
         .groupBy("language", "bucket")
         .agg(F.sum("count").alias("count"))
+        .selectExpr("smallint(language) language", "int(bucket) bucket", "float(count) count")
         .toArrow()
     )
     counts = np.zeros((len(languages), BUCKETS), np.float32)

@@ -27,7 +27,7 @@ _GRANT = (
     "(?:(?<!not )(?<!never )(?<!no longer )(?<!n t )"
     "(?:available|covered|distributed|governed|licensed|modify it|provided|published|released"
     "|shared|this file to you) (?:by|under)|subject to the terms|license identifier|^license)"
-    r" (?:(?:\w+ ){1,7}(?:and|or) )??(?:(?:a|an|either|of|terms|the) )*"
+    r" (?:(?:\w+ ){1,7}(?:and|or) )??(?:(?:a|an|either|of|terms|the) ){0,6}"
 )
 _GNU_NAMES = {
     "AGPL": "affero general public license|agpl",
