@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
 that they were given, and a stage's result is stored as Parquet before the next one reads it.
+
+Every stage reads whole texts of any length, passes further columns through whatever their names,
+and turns an empty table into an empty one. Repeated rows stay until the near duplicates go.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +45,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of copies and near copies."""
+    """Keep the row with the least id of each group of copies and near copies.
+
+    Null ids come last, ties are settled by content, and all null or empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty documents stay, and null and empty items match nothing.
+    """
     checked = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return checked.where(~F.col("contaminated")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and correct ``n_chars``; all other rows pass unchanged."""
+    """Replace credentials by a mark and correct ``n_chars``; all other rows pass unchanged.
+
+    No row is dropped. The ``source`` serves as a text's path, and may be null, as may the text.
+    """
     redacted = (
         F.col("row")
         .withField("text", F.col("redacted_text"))
@@ -67,9 +79,19 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``token_ids`` and ``n_tokens`` in place of its text; null has none."""
-    encoded = bpe.encode(docs, vocabulary()).drop("text", "token_offsets")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Give each document's ``token_ids`` and ``n_tokens`` in place of its text; null has none.
+
+    The ids are decoded again on the spot, and ``round_trips`` says that they gave the text back.
+    """
+    written = F.coalesce("text", F.lit("")).cast("binary")
+    tokenized = (
+        F.col("row")
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.size("token_ids").cast("bigint"))
+        .withField("round_trips", F.col("decoded") == written)
+    )
+    encoded = bpe.round_trip(_shielded(docs), vocabulary())
+    return encoded.select(tokenized.alias("row")).select("row.*").drop("text")
 
 
 STAGES = [
