@@ -54,7 +54,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     redacted = document(8, f'{prose(3, 80)} token = "[SECRET]"', source=None)
     assert in_order(found) == in_order([rows[1], redacted, document(None, prose(4, 80))])
     for row in result:
-        assert row.n_tokens == len(row.token_ids)
+        assert row.round_trips and row.n_tokens == len(row.token_ids)
         assert {name for name in CLASHING if row[name] != "extra"} == {"n_tokens", "token_ids"}
 
 

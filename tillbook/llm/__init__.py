@@ -2,7 +2,8 @@
 
 They take a table with ``doc_id`` and ``text``. Unless an operator says otherwise, it returns
 every input row, repeats included, with its columns and the operator's own. An input column that
-has the name of one of those is replaced. Nothing else in tillbook depends on this package.
+has the name of one of those is replaced. Texts of any length are processed whole, and an empty
+table gives an empty result. Nothing else in tillbook depends on this package.
 """
 
 import sys

@@ -150,6 +150,8 @@ def find_contamination(
 
     Null texts have no words, so such documents are clean and such items match nothing. An item
     without an id marks words but is not listed, and a repeated id is listed once.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     if not 0 < min_containment <= 1 or not 0 < shingle_words <= window_words:
         raise ValueError("min_containment must be a share, and a shingle must fit in a window")

@@ -71,7 +71,12 @@ def fingerprints_by(
 
 
 def fingerprint_documents(docs: DataFrame, term_words: int = TERM_WORDS) -> DataFrame:
-    """Add each row's 64-bit ``fingerprint``, which depends on its text alone; null is empty."""
+    """Add each row's 64-bit ``fingerprint``, which depends on its text alone.
+
+    A null text counts as empty, and a bit whose votes tie is clear.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
+    """
     keyed = docs.select(document_key(), "text")
     return attach(docs, fingerprints_by(keyed, ["document"], term_words))
 

@@ -140,6 +140,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     Menus, adverts and the like are left out even inside that region. Character references are
     decoded, white space in a block becomes one space, and a blank line joins the blocks. Of
     equally good regions the first wins. A null page, or one without content, gives an empty text.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     extract = functools.partial(_main_texts, dict(model))
     return with_computed(pages, [valid_text("html")], "text string", lambda: extract)

@@ -130,6 +130,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the prediction's probability, from 0 to 1. It is low for very short texts, even
     mixtures and unlearned scripts. A tie goes to the language that sorts first. A null text or
     one without letters is ``und`` with a score of 0, as is any text if the model learned nothing.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})

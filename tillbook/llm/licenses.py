@@ -75,6 +75,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is specific enough. The category is that of the most restrictive one. Merely mentioning or
     denying a licence grants none. A null or empty text, like any without a licence, has empty
     lists and the category ``none``. Nothing is shuffled.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     sentences = let(F.lower("text"), _legal_sentences)
     sentence_ids = F.flatten(F.transform(F.transform(sentences, _normalised), _identifiers))

@@ -186,6 +186,8 @@ def score_documents(
     Unigrams are smoothed by adding one, and longer n-grams toward the shorter ones. Repeated rows
     count once. A null or empty text has no tokens and null entropies, a null id is never in the
     target, and with an empty target every difference is 0.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     if order < 1 or backoff_weight <= 0:
         raise ValueError("the order and the back-off weight must be positive")

@@ -148,6 +148,8 @@ def group_near_duplicates(
     A group holds all documents that a chain of close fingerprints connects. Null and empty texts
     have the fingerprint 0 and link like any other. Rows with a null or repeated id are grouped by
     their own text; the ``component_id`` is null only if no member has an id.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     members = materialize(_members(docs, shingle_words, max_distance))
     names = _first_members(members).select("group", F.col("document.doc_id").alias("component_id"))

@@ -114,6 +114,8 @@ def scan_secrets(
     its kind and character span, never by its value, and is ``[SECRET]`` in the redacted text.
     ``path`` tells where a text came from; null is no path. A null text has no candidates and
     stays null.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.forest), model.dictionary))
 
