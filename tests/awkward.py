@@ -24,7 +24,7 @@ class AwkwardShop:
         self.random = random.Random(seed)
 
     def tables(self) -> dict[str, list[dict]]:
-        return {
+        tables = {
             "shop_orders": self._arrivals([self._order() for _ in range(400)]),
             "catalog_variants": self._arrivals([self._variant() for _ in range(120)]),
             "payouts": self._arrivals([self._payout(number) for number in range(8)]),
@@ -41,6 +41,14 @@ class AwkwardShop:
             "control_lines": self._arrivals(self._control_lines()),
             "landed_files": self._arrivals([self._landed_file() for _ in range(500)], "file_id"),
         }
+        last_arrivals = {
+            "control_lines": listed("order_ids", *(self._padded(f"o{n}") for n in (0, 0, 1, 999))),
+            "legacy_lines": [self._sound_legacy_line() for _ in range(40)],
+            "landed_files": [self._cost_file() for _ in range(12)],
+        }
+        for name, rows in last_arrivals.items():
+            tables[name] += [row | {"seq": at, "file_id": at} for at, row in enumerate(rows, 10**6)]
+        return tables
 
     def _one_of(self, *options):
         return self.random.choice(options)
@@ -251,6 +259,17 @@ class AwkwardShop:
         written = self._one_of(*[text.getvalue()] * 20, "", ",".join(COLUMNS[kind]))
         return {"file_kind": self._one_of(*[kind] * 30, "notes"), "file_name": "f", "line": written}
 
+    def _sound_legacy_line(self) -> dict:
+        kind = self._one_of(*COLUMNS)
+        cells = [self._key("sound", 6), *["2.5"] * (len(COLUMNS[kind]) - 1)]
+        return {"file_kind": kind, "file_name": "f", "line": ",".join(cells)}
+
+    def _cost_file(self) -> dict:
+        header = self._one_of(b"STYLE,CLRCDE,DIM,COST\n", b"COST,DIM,STYLE,CLRCDE\r\n", b"STYLE\n")
+        rows = self.random.choices((b"27,7,D,1\n", b",,\n", b'"a\nb"\n', b'5",,,2,x\n'), k=5)
+        name = self._one_of("a.csv", "b.CSV", "c.csv", "d.xlsx", "e")
+        return landed("cost_file", file_name=name, content=self._maybe(header + b"".join(rows)))
+
     def _control_lines(self) -> list[dict]:
         def several(make):
             return [self._padded(self._one_of(make(), make(), "")) for _ in range(25)]
