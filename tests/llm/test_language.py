@@ -64,6 +64,13 @@ def test_odd_rows(spark):
     assert unlearned.lang_pred in model.languages and unlearned.lang_score < 0.1
 
 
+def test_an_even_mixture_scores_low_however_long_it_is(spark):
+    mirrored = ENGLISH.translate(str.maketrans("aeiost", "tsoiea"))
+    training = make_docs(spark, [(1, ENGLISH, "en"), (2, mirrored, "xx")], LABELLED)
+    mixed = make_docs(spark, [(1, f"{ENGLISH} " * 501 + f"{mirrored} " * 500)])
+    assert identify_languages(mixed, train_language_model(training)).first().lang_score < 0.65
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = make_docs(spark, [(1, ENGLISH, "b"), (2, ENGLISH, "a")], LABELLED)
     row = identify_languages(docs, train_language_model(docs)).first()

@@ -21,6 +21,8 @@ BUCKETS = 1 << BUCKET_BITS
 MAX_LANGUAGES = 128
 # The share of each language's probability that is spread evenly over all buckets.
 SMOOTHING = 0.05
+# However long a text is, its score rests on this many n-grams of average likelihood at most.
+_MOST_EVIDENCE = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -117,8 +119,9 @@ def _predict(
     )
     # A language that was never learned competes as one with equally likely buckets.
     rivals = np.column_stack([joint, -grams * np.log(BUCKETS)])
-    # Overlapping n-grams are far from independent, so their evidence counts by its square root.
-    evidence = rivals / np.sqrt(np.maximum(grams, 1))[:, None]
+    # Overlapping n-grams are far from independent, so only a few of them count as evidence.
+    counted = np.minimum(np.sqrt(grams), _MOST_EVIDENCE)
+    evidence = rivals * (counted / np.maximum(grams, 1))[:, None]
     scores = np.exp(evidence[:, :-1].max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
     best = np.array(model.languages, object)[joint.argmax(axis=1)]
     return np.where(grams > 0, best, UNDETERMINED), np.where(grams > 0, scores, 0.0)
