@@ -18,7 +18,7 @@ from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.secret_scan import scan_secrets
 from tillbook.storage import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not more likely than not in one of the corpus's labelled languages.
+    """Drop texts that are not clearly in one of the corpus's labelled languages.
 
     Null texts and those without letters go too. A missing ``lang`` is filled in. If no document
     has a label there is nothing to judge by, and all that have a letter stay.
