@@ -5,13 +5,13 @@ Order is data here: the last line about a barcode or a style wins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import count_of
 from tillbook.operators.relational import skew_safe_join
-from tillbook.operators.running import with_preceding
+from tillbook.operators.running import with_preceding, with_row_number
 from tillbook.storage import empty_table, exists, materialize
 
 LIST_LINES = "seq bigint, line string"
@@ -67,52 +67,29 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``(file_name, line)`` records of CSV files with line feeds, in no order.
+    """The ``(seq, file_name, line)`` records of CSV files whose lines end in line feeds.
 
     Quoted line breaks keep Spark's own reader from splitting a file among tasks. Here, a line with
     an odd number of quotes opens a record that runs up to the next such line.
     """
     lines = number_lines(with_origin(spark.read.text(list(paths), lineSep="\n")))
-    is_odd = count_of("line", '"') % 2
-    counted = with_preceding(lines.select("seq", "file_name", "line"), "odd", is_odd, order=["seq"])
+    columns, is_odd = ["seq", "file_name", "line"], count_of("line", '"') % 2
+    counted = with_preceding(lines.select(columns), "odd", is_odd, order=["seq"])
     is_whole = (is_odd == 0) & (or_zero("odd") % 2 == 0)
     pieces = F.sort_array(F.collect_list(F.struct("seq", "line")))
     joined = (
         counted.where(~is_whole)
         .groupBy("file_name", F.floor(or_zero("odd") / 2))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+        .agg(F.min("seq").alias("seq"), F.array_join(pieces["line"], "\n").alias("line"))
     )
-    columns = ("file_name", "line")
-    return counted.where(is_whole).select(*columns).unionByName(joined.select(*columns))
+    return counted.where(is_whole).select(columns).unionByName(joined.select(columns))
 
 
 def read_export_records(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with a header, read back as ``(line_no, line)`` with the header as line 0.
-
-    A line that starts inside quotes continues the record before it. Records never span parts,
-    and each part was written by one task, so working part by part keeps tasks small.
-    """
-    lines = with_origin(spark.read.text(path, lineSep="\n")).select(
-        "file_name",
-        "line",
-        F.struct("block_start", F.monotonically_increasing_id()).alias("place"),
-        count_of("line", '"').alias("quotes"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("place")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
-    records = materialize(
-        lines.withColumn("starts", starts_record)
-        .withColumn("record_no", F.count_if("starts").over(so_far) - 1)
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    parts = records.groupBy("file_name").agg(F.max("record_no").alias("rows"))
-    offsets = with_preceding(parts, "before", F.col("rows"), order=["file_name"])
-    in_first_part = F.col("before").isNull()
-    return (
-        skew_safe_join(records, offsets, ["file_name"])
-        .where(in_first_part | (F.col("record_no") > 0))
-        .select((or_zero("before") + F.col("record_no")).alias("line_no"), "line")
-    )
+    """A CSV export, whole or in parts, as ``(line_no, line)`` with its header once as line 0."""
+    records = materialize(read_csv_records(spark, [path]))
+    headers = records.groupBy("file_name").agg(F.min("seq").alias("seq"))
+    repeated = headers.where(F.col("file_name") > records.agg(F.min("file_name")).scalar())
+    rows = records.join(repeated, "seq", "left_anti")
+    numbered = with_row_number(rows, "line_no", order=["file_name", "seq"], start=0)
+    return numbered.select("line_no", "line")
