@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tillbook.llm.pieces import PieceSplitter
 MAX_VOCABULARY = 1 << 20
 _CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 64
+_ENCODED = "token_ids array<int>, token_offsets array<int>"
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -31,11 +33,12 @@ def read_vocabulary(path: str) -> list[bytes]:
     return [tokens[rank] for rank in range(len(tokens))]
 
 
-def _check(vocabulary: Sequence[bytes]) -> None:
+def _shared(rows: DataFrame, vocabulary: Sequence[bytes]) -> Broadcast:
     if len(vocabulary) > MAX_VOCABULARY:
         raise ValueError(f"a vocabulary may have {MAX_VOCABULARY} tokens at most")
     if len({token for token in vocabulary if len(token) == 1}) < 256:
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return rows.sparkSession.sparkContext.broadcast(vocabulary)
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -109,9 +112,10 @@ def _decode(tokens: pa.Array, ids: pa.ListArray) -> tuple[pa.Array]:
     return (cut_bytes(data, token_edges[_edges_of(ids)]),)
 
 
-def _pack(ids: pa.ListArray) -> tuple[pa.Array]:
-    flat = ids.flatten().to_numpy().astype("<u4")
-    return (cut_bytes(flat, _edges_of(ids) * flat.itemsize),)
+def _round_trip(encoder: Encoder, tokens: pa.Array, texts: pa.Array) -> tuple[pa.Array, ...]:
+    ids, offsets = encoder(texts)
+    words = ids.flatten().to_numpy().astype("<u4")
+    return ids, offsets, cut_bytes(words, _edges_of(ids) * words.itemsize), *_decode(tokens, ids)
 
 
 def encode(docs: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
@@ -120,11 +124,11 @@ def encode(docs: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
     The offsets give the byte of the UTF-8 text at which each token starts, so any run of tokens
     can be traced to, or cut out of, the decoded text. Special tokens are ordinary text. Null and
     empty texts have no tokens, and of equally ranked merges the leftmost comes first.
+
+    Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
-    _check(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    fields = "token_ids array<int>, token_offsets array<int>"
-    return with_computed(docs, [valid_text()], fields, lambda: Encoder(shared.value))
+    shared = _shared(docs, vocabulary)
+    return with_computed(docs, [valid_text()], _ENCODED, lambda: Encoder(shared.value))
 
 
 def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
@@ -133,8 +137,7 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
     They are bytes because a run of tokens may end inside a character. A null list or id decodes
     to nothing, and an id outside the vocabulary is an error.
     """
-    _check(vocabulary)
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _shared(rows, vocabulary)
     return with_computed(
         rows,
         [F.coalesce("token_ids", F.array())],
@@ -143,7 +146,17 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
     )
 
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: ``token_ids`` as the little-endian 32-bit words that trainers map."""
-    ids = F.coalesce("token_ids", F.array())
-    return with_computed(rows, [ids], "packed_ids binary", lambda: _pack)
+def round_trip(docs: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task rather than one for each step.
+
+    Also adds ``packed_ids``: the ids as the little-endian 32-bit words that trainers read.
+    """
+    shared = _shared(docs, vocabulary)
+    return with_computed(
+        docs,
+        [valid_text()],
+        f"{_ENCODED}, packed_ids binary, decoded binary",
+        lambda: functools.partial(
+            _round_trip, Encoder(shared.value), pa.array(shared.value, pa.large_binary())
+        ),
+    )

@@ -23,8 +23,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and the decoded bytes."""
     tokens = vocabulary(tokenizer_dir=tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokens)
-    return bpe.pack(bpe.decode(encoded, tokens)).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokens).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
