@@ -10,6 +10,8 @@ from collections.abc import Set
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.secret_features import candidates
+
 FINDINGS = "text string, start int, end int, path string, is_secret boolean"
 
 _HEX = "0123456789abcdef"
@@ -36,7 +38,10 @@ _IDENTIFIER_NAMES = (
     "build cache_key checksum commit digest etag fingerprint hash id integrity md5 public_key ref"
     " request_id revision serial sha1 sha256 traceId uuid"
 ).split()
-_ASSIGNMENTS = ('{} = "{}"', "{}='{}'", "{}={}", "{} = {}", "{}: {}", '"{}": "{}",')
+_ASSIGNMENTS = (
+    '{} = "{}"', "{}='{}'", "{}={}", "{} = {}", "{}: {}", "{}: {}.", '"{}": "{}",',
+    "connect({}={})", "https://example.org/v1?{}={}&page=2",
+)
 _MENTIONS = ("{} {}", "the {} is {}")
 _STAND_INS = (
     "********", "0123456789abcdef0123456789abcdef", "[SECRET]", "abcdefghijklmnopqrstuvwxyz123456",
@@ -67,7 +72,8 @@ class _Inventor(random.Random):
         if self.random() < 0.6:
             return self.noise(_BASE62 + "!#%*", *range(8, 21))
         digits = self.noise(string.digits, 1, 2, 4)
-        return "".join(self.phrase(1, 2)).capitalize() + digits + self.noise("!#*", 0, 1)
+        words = self.choice((str.capitalize, str.lower))("".join(self.phrase(1, 2)))
+        return words + digits + self.noise("!#*", 0, 1)
 
     def formatted_key(self) -> str:
         prefix, alphabet, size = self.choice(_KEY_FORMATS)
@@ -158,7 +164,10 @@ class _Inventor(random.Random):
             text = text.upper()
         usual_paths = _SECRET_PATHS if is_secret == (self.random() < 0.8) else _HARMLESS_PATHS
         path = self.choice(_ANY_PATHS + usual_paths)
-        return text, len(before), len(before) + len(value), path, is_secret
+        # The span is the one that the scanner would see, which may take in some punctuation.
+        start, end = len(before), len(before) + len(value)
+        seen = (span for _, *span in candidates(text) if span[0] <= start and end <= span[1])
+        return text, *next(seen, (start, end)), path, is_secret
 
 
 def starter_findings(
