@@ -45,6 +45,11 @@ LAYOUTS = {
     "misleading wrapper": f'<div class="layout sidebar-left"><h2>{BLOCKS[0]}</h2>{BODY % ""}</div>',
     "two headlines": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div><div><p>{NOTICE}</p></div>",
     "short article": f"<article>{STORY}</article><div><p>{prose(43, 900)}</p></div>",
+    "no headline": f'<div>{NOTICE}</div><div id="c"><h2>{BLOCKS[0]}</h2>'
+    + BODY % "<form><label>Mail</label><input><input></form>"
+    + f"</div><div><p>{NOTICE}</p></div>",
+    "sections": "<div><section><h2>{0}</h2><p>{1}</p></section><section><h2>{2}</h2><p>{3}</p>"
+    "<p>{4}</p><p>{5}</p></section></div><div><p>{6}</p></div>".format(*BLOCKS, NOTICE),
     "teasers": f"<article>{STORY}</article><div><article><p>{prose(42, 15)}</article></div>"
     f"<form><label>{NOTICE}</label><input name=q></form>",
 }

@@ -23,23 +23,24 @@ BLOCK_SEPARATOR = "\n\n"
 # How many labelled tokens the first guess for a feature is worth.
 _GUESS_WEIGHT = 5
 _LEAST_PROBABILITY = 0.01
+# Below this probability a block is left out even inside the best run.
+_UNLIKELY = 0.25
 _COUNTS = "kind string, zone string, shape string, in_content boolean, count bigint"
 
 Feature = tuple[str, str, str]
 ContentModel = Mapping[Feature, float]
 
 
-def _is_printable(feature: Feature) -> bool:
-    _, zone, shape = feature
-    return zone == "article" or zone == "plain" and shape != "links"
-
-
 def _first_guess(feature: Feature) -> float:
     """The probability of content for a feature that no labelled page has."""
-    kind, zone, _ = feature
-    if not _is_printable(feature):
-        return _LEAST_PROBABILITY if zone != "plain" else 0.2
-    return 0.99 if zone == "article" else 0.1 if kind == "box" else 0.9
+    kind, zone, shape = feature
+    if zone != "plain":
+        return 1 - _LEAST_PROBABILITY if zone == "article" else _LEAST_PROBABILITY
+    return 0.1 if kind == "box" or shape == "links" else 0.9
+
+
+def _probability(model: ContentModel, token: Token) -> float:
+    return model.get(token.feature) or _first_guess(token.feature)
 
 
 def _marked_texts(pages: pa.Array) -> tuple[list[str]]:
@@ -107,7 +108,7 @@ def train_content_model(labelled: DataFrame) -> ContentModel:
 
 def token_score(model: ContentModel, token: Token) -> float:
     """More than 0 for a block of words, and less than 0 for a tag."""
-    probability = model.get(token.feature) or _first_guess(token.feature)
+    probability = _probability(model, token)
     if token.words:
         return token.words * probability
     return math.log(max(probability, _LEAST_PROBABILITY))
@@ -129,7 +130,8 @@ def _main_texts(model: ContentModel, pages: pa.Array) -> tuple[list[str]]:
     def blocks(page: str) -> Iterator[str]:
         tokens = page_tokens(page)
         region = tokens[best_run([token_score(model, token) for token in tokens])]
-        return (token.text for token in region if token.words and _is_printable(token.feature))
+        likely = (token for token in region if _probability(model, token) >= _UNLIKELY)
+        return (token.text for token in likely if token.words)
 
     return ([BLOCK_SEPARATOR.join(blocks(page)) for page in pages.to_pylist()],)
 

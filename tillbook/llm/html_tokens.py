@@ -79,6 +79,11 @@ class _Element:
     def unlinked_words(self) -> int:
         return self.words - self.linked_words
 
+    @property
+    def kin(self) -> tuple:
+        """What siblings of one kind have in common."""
+        return self.parent, self.name, self.classes
+
     def lineage(self) -> list["_Element"]:
         line = [self]
         while line[-1].parent:
@@ -86,6 +91,16 @@ class _Element:
         return line
 
 
+class _Item(NamedTuple):
+    """A tag or block as it was read, in the element that it belongs to."""
+
+    element: _Element
+    kind: str
+    words: int = 0
+    linked_words: int = 0
+    text: str = ""
+
+
 def _role(name: str, attributes: dict[str, str]) -> str:
     """Whether markup calls an element ``unseen``, ``furniture``, an ``article`` or a ``frame``.
 
@@ -113,7 +128,7 @@ class _Reader:
 
     def __init__(self, page: str) -> None:
         self.elements = [_Element("", "", None)]
-        self.items: list[tuple[_Element, str, int, int, str]] = []
+        self.items: list[_Item] = []
         self._inner, self._open_names = self.elements[0], Counter()
         self._pieces, self._linked_words, self._in_link, self._after_break = [], 0, False, False
         at = 0
@@ -135,7 +150,7 @@ class _Reader:
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             linked = min(self._linked_words, len(words))
-            self.items.append((self._inner, "words", len(words), linked, " ".join(words)))
+            self.items.append(_Item(self._inner, "words", len(words), linked, " ".join(words)))
             self._inner.words += len(words)
             self._inner.linked_words += linked
         self._pieces, self._linked_words, self._after_break = [], 0, False
@@ -153,7 +168,7 @@ class _Reader:
         if not is_end:
             self._open(name, kind, attributes)
         if self._inner.role != "unseen":
-            self.items.append((self._inner, kind, 0, 0, ""))
+            self.items.append(_Item(self._inner, kind))
         if is_end:
             self._close(name)
 
@@ -199,7 +214,7 @@ def _signed_posts(reader: _Reader) -> set[_Element]:
             opened.add(box)
             is_post = _SHORT_BLOCK_WORDS <= box.unlinked_words - words < page.unlinked_words / 2
             if is_name and is_post and box.name in _POST_TAGS and not box.has_landmark:
-                runs[box.parent, box.name, box.classes].append(box)
+                runs[box.kin].append(box)
             box = box.parent
     return {post for run in runs.values() if len(run) > 1 for post in run}
 
@@ -222,11 +237,29 @@ def _mark_furniture(reader: _Reader) -> None:
         element.parent.prose += element.prose
 
 
+def _main_box(reader: _Reader) -> _Element:
+    """The box whose own blocks have the most prose, or the one around it and its likes.
+
+    An element with a single block counts for its parent, and a box with the headline counts double.
+    """
+    root, boxes = reader.elements[0], Counter()
+    blocks = [item for item in reader.items if item.words and item.element.zone != "furniture"]
+    block_counts = Counter(block.element for block in blocks)
+    for element, _, words, linked, _ in blocks:
+        boxes[element if block_counts[element] > 1 else element.parent or root] += words - linked
+    headed = {block.element.parent for block in blocks if block.element.name == "h1"}
+    box = max(boxes, key=lambda each: boxes[each] * (2 if each in headed else 1), default=root)
+    while box.parent and box.name not in _POST_TAGS | {"main", "td"}:
+        box = box.parent
+    is_section = box.classes or box.name == "section"
+    return box.parent if is_section and sum(each.kin == box.kin for each in boxes) > 1 else box
+
+
 def _focus(reader: _Reader) -> dict[_Element, str]:
-    """The elements that hold the article, with their zones.
+    """The elements that seem to hold the article, with their zones.
 
-    They are those that the markup names, or else the one around both the last headline and the box
-    with the most prose.
+    They are those that the markup names, or else the one around the `_main_box` and the last
+    headline. Without a headline, it has to hold most of the prose.
     """
     root, *others = (each for each in reader.elements if each.zone != "furniture")
     headlines = [each for each in others if each.name == "h1" and each.prose][-1:]
@@ -238,14 +271,11 @@ def _focus(reader: _Reader) -> dict[_Element, str]:
     ]
     if marked:
         return dict.fromkeys(marked + headlines, "article")
-    if not headlines:
-        return {root: "plain"}
-    boxes = Counter()
-    for element, kind, words, linked, _ in reader.items:
-        if kind == "words" and element.zone != "furniture":
-            boxes[element.parent or root] += words - linked
-    around_prose = set(max(boxes, key=boxes.get).lineage())
-    return {next(each for each in headlines[0].lineage() if each in around_prose): "plain"}
+    if headlines:
+        wide_enough = set(headlines[0].lineage())
+    else:
+        wide_enough = {root, *(each for each in others if 2 * each.prose > root.prose)}
+    return {next(each for each in _main_box(reader).lineage() if each in wide_enough): "plain"}
 
 
 def _shape(words: int, linked_words: int) -> str:
