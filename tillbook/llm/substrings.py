@@ -5,9 +5,10 @@ windows elect equal anchors at equal offsets, so no repeat goes unseeded. An anc
 stretch of consecutive windows that elected it.
 
 Each stretch is joined to the first one in the corpus with the same anchor, never to all others,
-and the match is extended both ways to the nearest differing words. Later documents may share
-words with each other that the first one lacks. So the windows that an extension did not reach
-are compared once more, whole, which makes the result exact.
+and the match is extended both ways to the nearest differing words. Inside a long repeat the two
+stretches have equal checksums, so words have to be fetched only near its ends. Later documents
+may share words with each other that the first one lacks. So the windows that an extension did not
+reach are compared once more, whole, which makes the result exact.
 """
 
 import functools
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,12 +34,13 @@ from tillbook.llm.columns import (
     words_of,
 )
 from tillbook.llm.documents import document_key
+from tillbook.operators.frames import named
 from tillbook.storage import materialize
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ANCHORS = "anchor bigint, start int, length int, offset int"
+_ANCHORS = "anchor bigint, start int, length int, offset int, checksum bigint"
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,7 +58,7 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 def _winnow(
     min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each anchor's hash, the ``start`` and ``length`` of its stretch, and its ``offset`` there."""
+    """Each anchor's hash and ``offset`` in its stretch, and that stretch's place and checksum."""
     for batch in text_slices(batches):
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["text"]))
         hashes, edges = hashes_of(words.flatten()), words.offsets.to_numpy()
@@ -69,25 +72,31 @@ def _winnow(
         elected = _window_minima(runs, min_words - anchor_words + 1)[windows]
         firsts = np.flatnonzero(np.diff(elected, prepend=-1))
         anchors, starts = elected[firsts], windows[firsts]
+        lengths = np.diff(firsts, append=len(windows)) + min_words - 1
+        stretches = (hashes[at:end] for at, end in np.c_[starts, starts + lengths].tolist())
+        checksums = np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64)
         yield pa.record_batch(
             {
                 "document": batch["document"].take(rows[starts]),
                 "anchor": runs[anchors].view(np.int64),
                 "start": np.int32(starts - edges[rows[starts]]),
-                "length": np.int32(np.diff(firsts, append=len(windows)) + min_words - 1),
+                "length": np.int32(lengths),
                 "offset": np.int32(anchors - starts),
+                "checksum": checksums.view(np.int64),
             }
         )
 
 
 def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The stretches whose anchor has several ids, with its ``uses`` and which of them is first."""
+    """The later stretches of each anchor that several ids have, with its ``first`` and ``uses``."""
     texts = docs.dropna(subset=["doc_id", "text"]).select(document_key(), "text")
     layout = StructType([texts.schema["document"], *StructType.fromDDL(_ANCHORS)])
     anchors = materialize(
         texts.mapInArrow(functools.partial(_winnow, min_words, anchor_words), layout)
     )
-    place = F.struct("document.doc_id", "document.text_hash", "start")
+    place = F.struct(
+        "document.doc_id", "document.text_hash", "start", "length", "offset", "checksum"
+    )
     shared = materialize(
         anchors.groupBy("anchor")
         .agg(
@@ -96,9 +105,9 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
             F.count("*").alias("uses"),
         )
         .where(F.col("first.doc_id") < F.col("last_id"))
+        .drop("last_id")
     )
-    seeds = anchors.join(shared, "anchor").withColumn("is_first", place == F.col("first"))
-    return materialize(seeds.drop("first", "last_id"))
+    return materialize(anchors.join(shared, "anchor").where(place != F.col("first")))
 
 
 def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
@@ -116,12 +125,13 @@ def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
 def _paired_with_first(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Each later stretch beside the first of its anchor. Much-used anchors are salted."""
     salts = F.ceil(F.sqrt("uses") / 4)
+    owner = F.struct("first.doc_id", "first.text_hash").alias("document")
     firsts = (
-        _with_words(seeds.where("is_first"), texts)
+        _with_words(seeds.select("anchor", "uses", owner, "first.*"), texts)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .select("anchor", "salt", F.struct("document.doc_id", "offset", "stretch").alias("first"))
     )
-    later = _with_words(seeds.where("NOT is_first"), texts)
+    later = _with_words(seeds, texts)
     salted = later.withColumn("salt", F.pmod(F.xxhash64("document", "start"), salts))
     return salted.join(firsts, ["anchor", "salt"])
 
@@ -178,18 +188,20 @@ def _extend(pairs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _maximal_repeats(passages: DataFrame) -> DataFrame:
-    """Per document, the merged passages that a lesser id holds too, and the least such ids.
-
-    The least holder is found in each salted group first, and then among those groups' winners.
-    """
+def _with_least_holders(passages: DataFrame) -> DataFrame:
+    """Look for a lesser id in each passage's salted group, and then among the groups' winners."""
     least_holder = F.min("holder").over(Window.partitionBy("digest", "salt"))
-    is_repeat = F.col("holder") < F.col("document.doc_id")
     return (
         passages.withColumn("holder", least_holder)
-        .withColumn("salt", F.when(is_repeat, F.col("salt")))
-        .withColumn("holder", least_holder)
-        .where(is_repeat)
+        .withColumn("salt", F.when(F.col("holder") < F.col("document.doc_id"), F.col("salt")))
+        .select("document", least_holder.alias("holder"), "span")
+    )
+
+
+def _maximal_repeats(passages: DataFrame) -> DataFrame:
+    """Per document, the merged passages that a lesser id holds too, and some such id for each."""
+    return (
+        passages.where(F.col("holder") < F.col("document.doc_id"))
         .groupBy("document")
         .agg(
             F.collect_list("span").alias("spans"),
@@ -220,6 +232,7 @@ def remove_repeats(
     Returns ``document``, ``n_words``, ``repeats`` (maximal spans of word positions from 0), their
     ``source_ids``, ``n_removed`` and ``kept_text``. Other columns are left out and repeated rows
     give one row, so that the corpus is shuffled only once; `documents.attach` brings them back.
+    An empty table gives an empty result.
 
     Words are split at ASCII white space and compared exactly. Repeats are judged on the input, not
     on what is left of it. Texts with the same id take nothing from each other, a text without an
@@ -229,9 +242,15 @@ def remove_repeats(
     if not 0 < anchor_words < min_words:
         raise ValueError("an anchor must be shorter than the shortest repeat")
     texts = docs.select(document_key(), "text").dropDuplicates(["document"])
-    pairs = _paired_with_first(_seeds(docs, min_words, anchor_words), texts)
+    seeds = _seeds(docs, min_words, anchor_words)
+    is_same, start = F.col("checksum") == F.col("first.checksum"), F.col("start")
+    whole = seeds.where(is_same).select(
+        "document", *named(holder=F.col("first.doc_id"), span=span(start, start + F.col("length")))
+    )
+    extended = _extend(_paired_with_first(seeds.where(~is_same), texts), min_words)
+    repeats = _maximal_repeats(whole.unionByName(_with_least_holders(extended)))
     return (
-        texts.join(_maximal_repeats(_extend(pairs, min_words)), "document", "left")
+        texts.join(repeats, "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("repeats", "source_ids")})
         .select(
             "document",
