@@ -36,13 +36,15 @@ def ids(spark, *values):
     return make_table(spark, [(value,) for value in values], "doc_id int")
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_brute_force(spark, many_partitions, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 512), (3, 3)])
+def test_scores_match_brute_force(spark, many_partitions, order, fan_out):
     draw = random.Random(0)
     alphabets = ["abcdef"] * 12 + ["abcdefghijkl"] * 18
     texts = [" ".join(draw.choices(words, k=draw.randint(1, 30))) for words in alphabets]
     docs = make_docs(spark, list(enumerate(texts)))
-    rows = score_documents(docs, ids(spark, *range(10)), order, 3.0, block_bytes=150).collect()
+    scored = score_documents(docs, ids(spark, *range(10)), order, 3.0, 80, fan_out)
+    rows = scored.collect()
+    assert plan_of(scored).count("FlatMapGroupsInArrow") == (4 if fan_out == 3 else 2)
     vocabulary = len(set(" ".join(texts).split())) + 1
     assert len(rows) == len(texts)
     for row in rows:

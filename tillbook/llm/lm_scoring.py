@@ -2,14 +2,11 @@
 
 A target and a background n-gram model share the corpus's whole vocabulary, one order and one
 smoothing. Their counts are exact and never pruned, so they are too large to broadcast. Instead
-the documents are dealt to blocks, and the n-grams to shards by their hashes. Each block sends
-each shard the counts of its distinct n-grams, and gets the corpus-wide totals back. Thus even
-the commonest n-gram crosses a shuffle once per block, and blocks and shards grow in number, not
-in size.
+the documents are dealt to blocks, which grow in number rather than in size. Each block counts its
+distinct n-grams, gets their corpus-wide totals from `count_totals`, and scores its documents.
 """
 
 import functools
-import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.batches import hashes_of, text_slices
 from tillbook.llm.columns import valid_text
+from tillbook.llm.count_totals import FAN_OUT, MESSAGES, reply_to, requests_for, totals_in
 from tillbook.llm.documents import attach, document_key
 from tillbook.llm.pieces import PieceSplitter
 from tillbook.operators.relational import skew_safe_join
@@ -34,21 +32,9 @@ BACKOFF_WEIGHT = 100.0
 BLOCK_BYTES = 4 << 20
 _START = 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MESSAGES = "block bigint, shard bigint, body binary"
 _LOSSES = "n_tokens bigint, target_bits double, background_bits double"
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress 64-bit columns byte plane by byte plane, which suits counts and sorted hashes."""
-    planes = np.column_stack([each.view(np.int64) for each in columns]).view(np.uint8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(body: pa.BinaryScalar, width: int) -> np.ndarray:
-    planes = np.frombuffer(pa.input_stream(body.as_buffer(), "zstd").read(), np.uint8)
-    return planes.reshape(8 * width, -1).T.copy().view(np.int64)
-
-
 def _tokens(splitter: PieceSplitter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words, numbers and marks, and how many each text has."""
     pieces, edges = splitter.split(pc.utf8_lower(texts))
@@ -98,37 +84,22 @@ class _Block:
         for at_place, hashes in self.grams:
             own, _ = pd.factorize(self.rows * len(hashes) + at_place)
             own = np.bincount(own)[own]
-            yield totals[ranks[at_place]] - np.column_stack([own * self.in_target, own])
+            everywhere = totals.take(ranks.take(at_place), axis=0)
+            yield everywhere - np.column_stack([own * self.in_target, own])
             ranks = ranks[len(hashes) :]
 
 
 def _count(order: int, shards: int, docs: pa.Table) -> pa.Table:
     block = _Block(docs, order)
-    hashes = block.hashes[block.by_hash]
-    columns = hashes, block.counts(block.in_target), block.counts(slice(None))
-    asked, starts = np.unique((hashes >> 32) * np.uint64(shards) >> 32, return_index=True)
-    ranges = itertools.pairwise([*starts, len(hashes)])
-    bodies = [_pack(*(each[start:end] for each in columns)) for start, end in ranges]
-    sender = pa.repeat(docs["block"][0], len(asked))
-    return pa.table({"block": sender, "shard": asked.view(np.int64), "body": bodies})
-
-
-def _add_up(messages: pa.Table) -> pa.Table:
-    parts = [_unpack(body, 3) for body in messages["body"]]
-    ends = np.cumsum([len(part) for part in parts])
-    hashes, *counts = np.concatenate(parts).T
-    grams, _ = pd.factorize(hashes)
-    totals = [np.bincount(grams, each).astype(np.int64) for each in counts]
-    replies = [_pack(*(each[asked] for each in totals)) for asked in np.split(grams, ends[:-1])]
-    return messages.select(["block", "shard"]).append_column("body", pa.array(replies))
+    counts = np.column_stack([block.counts(block.in_target), block.counts(slice(None))])
+    return requests_for(docs["block"][0], block.hashes[block.by_hash], counts, shards)
 
 
 def _score(
     order: int, vocabulary_size: int, backoff_weight: float, docs: pa.Table, replies: pa.Table
 ) -> pa.Table:
     block = _Block(docs, order)
-    totals = np.concatenate([_unpack(body, 2) for body in replies.sort_by("shard")["body"]])
-    by_length = block.counts_elsewhere(totals)
+    by_length = block.counts_elsewhere(totals_in(replies))
     contexts = next(by_length)
     # The background is scaled to the target's size, so that both are smoothed equally hard.
     scale = np.float32(contexts[:, :1] / np.maximum(contexts, 1))
@@ -175,6 +146,7 @@ def score_documents(
     order: int = ORDER,
     backoff_weight: float = BACKOFF_WEIGHT,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add ``n_tokens``, ``target_entropy``, ``background_entropy`` and ``entropy_difference``.
 
@@ -189,8 +161,8 @@ def score_documents(
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
-    if order < 1 or backoff_weight <= 0:
-        raise ValueError("the order and the back-off weight must be positive")
+    if order < 1 or backoff_weight <= 0 or fan_out < 2:
+        raise ValueError("order and backoff_weight must be positive, and fan_out at least 2")
     vocabulary_size, size = (
         docs.select(valid_text().alias("text"))
         .mapInArrow(_distinct_tokens, "token bigint, bytes bigint")
@@ -201,13 +173,14 @@ def score_documents(
     parts = max(math.ceil((size or 0) / block_bytes), cores)
     blocks = _in_blocks(docs, target_ids, parts)
     layout = StructType([blocks.schema["document"], *StructType.fromDDL(_LOSSES)])
-    count = functools.partial(_count, order, parts)
+    shards = min(parts, fan_out)
+    count = functools.partial(_count, order, shards)
     score = functools.partial(_score, order, vocabulary_size, backoff_weight)
-    requests = blocks.groupBy("block").applyInArrow(lambda rows: count(rows), _MESSAGES)
-    replies = requests.groupBy("shard").applyInArrow(_add_up, _MESSAGES)
+    requests = blocks.groupBy("block").applyInArrow(lambda rows: count(rows), MESSAGES)
+    replies = reply_to(requests, parts, shards, fan_out)
     losses = (
         blocks.groupBy("block")
-        .cogroup(replies.groupBy("block"))
+        .cogroup(replies.groupBy("sender"))
         .applyInArrow(lambda rows, answers: score(rows, answers), layout)
     )
     target = F.try_divide("target_bits", "n_tokens")
