@@ -49,6 +49,10 @@ NOTICES = {
         ["MIT", "CC-BY-NC-ND-3.0"],
         "restricted",
     ),
+    "Photo by A. Example, CC BY-SA 3.0": (["CC-BY-SA-3.0"], "copyleft"),
+    "It is not available under CC BY 4.0.": ([], "none"),
+    "Name: example\nLicense: BSD-3-Clause\nAuthor: nobody": (["BSD-3-Clause"], "permissive"),
+    "  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": (["GPL-2.0"], "copyleft"),
     "This work is dedicated to the public domain.": (["Public-Domain"], "public_domain"),
     "Licensed under the Example Community License.": (["Unknown"], "unknown"),
     "© 2024 Example. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),

@@ -54,7 +54,15 @@ _VERSIONS = ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
 def _commons_grant(name: str) -> str:
     terms = "".join(f" (?:{_COMMONS_TERMS[term]})" for term in name.split("-")[2:])
     no_further_term = f"(?! (?:{'|'.join(_COMMONS_TERMS.values())})\\b)"
-    return f"{_GRANT}(?:cc|creative commons) (?:by|attribution){terms}{no_further_term}"
+    granted = f"{_GRANT}(?:cc|creative commons) (?:by|attribution){terms}{no_further_term}"
+    credit_line = rf"(?<!under )(?<!the )cc by{terms}(?= \d \d$)"
+    return f"{granted}|{credit_line}"
+
+
+def _gnu_grant(names: str) -> str:
+    granted = rf"{_GRANT}(?:version \d (?:\d )?of the )?(?:gnu )?(?:{names})(?:v?\d)?"
+    title = rf"^gnu (?:{names})(?= version \d)"
+    return f"{granted}|{title}"
 
 
 def _version(number: str) -> str:
@@ -93,10 +101,7 @@ SENTENCES = {
     "some-grant": f"{_GRANT}(?:\\w+ ){{1,5}}license",
     "unlicense": f"{_GRANT}unlicense|this is free and unencumbered software",
     "zlib": f"{_GRANT}zlib|permission is granted to anyone to use this software for any purpose",
-    **{
-        name.lower(): f"{_GRANT}(?:version \\d (?:\\d )?of the )?(?:gnu )?(?:{names})(?:v?\\d)?"
-        for name, names in _GNU_NAMES.items()
-    },
+    **{name.lower(): _gnu_grant(names) for name, names in _GNU_NAMES.items()},
     **{name.lower(): _commons_grant(name) for name in _COMMONS_CATEGORIES},
     **{f"v{number}": _version(number) for number in _VERSIONS},
 }

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import let
 from tillbook.llm.license_rules import CATEGORIES, FALLBACK_RULES, LEGAL_STEMS, RULES, SENTENCES
 
-# A blank line, or a full stop that is neither inside a word or number nor that of "v. 2".
-_SENTENCE_END = r"(?<!\bv)\.(?![a-z0-9])|\n[ \t\r]*\n"
+# A full stop that is neither inside a word or number nor that of "v. 2", a blank line, or the line
+# break before a "License:" field.
+_SENTENCE_END = r"(?<!\bv)\.(?![a-z0-9])|\n[ \t\r]*\n|\n(?=\W{0,8}licen[cs]e:)"
 
 
 def _legal_sentences(lowered: Column) -> Column:
