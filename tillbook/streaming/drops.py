@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds
@@ -17,7 +17,7 @@ from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.outbox import quantity_requests
 from tillbook.sinks.stock_files import ARCHIVED_FEED, archive_files, stamped, write_unknown_barcodes
 from tillbook.sources.stock_feed import read_stock_feed
-from tillbook.storage import list_folder, materialize, save_table, touch
+from tillbook.storage import Entry, list_folder, materialize, save_table, touch
 from tillbook.streaming.job import StreamJob, inbox_reader
 
 _OUTCOMES = ("stale", "added", "changed", "unchanged")
@@ -46,6 +46,15 @@ def numbered_drops(feed: DataFrame) -> DataFrame:
     return _named_for_archive(skew_safe_join(feed.drop("dropped_at"), drops, ["file_name"]))
 
 
+def _rows_of(spark: SparkSession, path: str, file: Entry) -> DataFrame:
+    """A dropped file's rows. An empty file gets one empty line, so that it is registered too."""
+    if file.size:
+        return materialize(read_stock_feed(spark, path))
+    time = F.timestamp_millis(F.lit(file.modified))
+    origin = {"seq": F.lit(0), "file_name": F.lit(file.name), "dropped_at": time}
+    return conform(spark.range(1).withColumns(origin), STOCK_FEED)
+
+
 def judge_levels(levels: DataFrame, stored: DataFrame) -> DataFrame:
     """Give the levels of several drops their ``outcome`` and their ``gain`` in stored units.
 
@@ -121,12 +130,7 @@ class DropRegister(StreamJob):
         inbox = self.path("inbox")
         touch(self.spark, f"{inbox}/_open")
         for file in list_folder(self.spark, path):
-            if file.size:
-                feed = materialize(read_stock_feed(self.spark, path))
-            else:
-                time = F.timestamp_millis(F.lit(file.modified))
-                origin = {"seq": F.lit(0), "file_name": F.lit(file.name), "dropped_at": time}
-                feed = conform(self.spark.range(1).withColumns(origin), STOCK_FEED)
+            feed = _rows_of(self.spark, path, file)
             digest = f"{feed.agg(F.bit_xor(F.xxhash64(*feed.columns))).first()[0] % 2**64:016x}"
             taken = list_folder(self.spark, inbox)
             if not taken or not taken[-1].name.endswith(digest):
