@@ -6,13 +6,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_SIZE = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few slices at a time, unless the session has its own limit.
+
+    By default it sends up to 64 MB, which both the executor and its worker hold several times.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
 
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
@@ -33,6 +43,16 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    layout: StructType | str,
+) -> DataFrame:
+    """Like ``mapInArrow``, with the rows in `text_slices`."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(text_slices(batches)), layout)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -44,6 +64,7 @@ def with_computed(
     Each task calls ``prepare`` once. The function that it returns gets one Arrow array per input,
     sliced by the size of the first, and gives one array or list per field.
     """
+    _use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(fields)
     layout = list(to_arrow_type(result))
 
@@ -55,6 +76,8 @@ def with_computed(
                 columns = zip(compute(*batch[part].flatten()), layout, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=layout)
+        # The worker outlives the task, and would keep its largest buffers for good.
+        pa.default_memory_pool().release_unused()
 
     # As a generator's output the fields are computed once, even under a later filter.
     values = F.inline(F.array(computed(F.struct(*inputs))))

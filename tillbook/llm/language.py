@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import all_characters, bytes_of, code_points, text_slices, with_computed
+from tillbook.llm.batches import all_characters, bytes_of, code_points, map_texts, with_computed
 from tillbook.llm.columns import valid_text
 
 UNDETERMINED = "und"
@@ -70,7 +70,7 @@ def _count_by_language(
     languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     is_letter = _letter_table()
-    for batch in text_slices(batches):
+    for batch in batches:
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         yield pa.record_batch(
             list(gram_counts(batch["text"], labels, is_letter)), ["language", "bucket", "count"]
@@ -89,7 +89,8 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
         raise ValueError(f"the documents are labelled with over {max_languages} languages")
     languages = sorted(sizes)
     totals = (
-        labelled.mapInArrow(
+        map_texts(
+            labelled,
             functools.partial(_count_by_language, languages),
             "language bigint, bucket bigint, count bigint",
         )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.batches import hashes_of, text_slices
+from tillbook.llm.batches import hashes_of, map_texts, text_slices
 from tillbook.llm.columns import valid_text
 from tillbook.llm.count_totals import FAN_OUT, MESSAGES, reply_to, requests_for, totals_in
 from tillbook.llm.documents import attach, document_key
@@ -119,7 +119,7 @@ def _score(
 def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice's distinct tokens, after a start mark that carries the slice's bytes."""
     splitter = PieceSplitter()
-    for batch in text_slices(batches):
+    for batch in batches:
         tokens = np.insert(pd.unique(_tokens(splitter, batch["text"])[0]), 0, _START)
         sizes = np.zeros(len(tokens), np.int64)
         sizes[0] = batch.nbytes
@@ -163,9 +163,9 @@ def score_documents(
     """
     if order < 1 or backoff_weight <= 0 or fan_out < 2:
         raise ValueError("order and backoff_weight must be positive, and fan_out at least 2")
+    texts = docs.select(valid_text().alias("text"))
     vocabulary_size, size = (
-        docs.select(valid_text().alias("text"))
-        .mapInArrow(_distinct_tokens, "token bigint, bytes bigint")
+        map_texts(texts, _distinct_tokens, "token bigint, bytes bigint")
         .agg(F.approx_count_distinct("token", 0.02), F.sum("bytes"))
         .first()
     )

@@ -8,7 +8,10 @@ import string
 import uuid
 from collections.abc import Set
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.llm.secret_features import candidates
 
@@ -176,4 +179,7 @@ def starter_findings(
     """Invented findings, half of them credentials and half look-alikes; a seed fixes them all."""
     inventor = _Inventor(seed)
     inventor.words = sorted(dictionary)
-    return spark.createDataFrame([inventor.finding(i % 2 == 0) for i in range(count)], FINDINGS)
+    columns = zip(*(inventor.finding(at % 2 == 0) for at in range(count)), strict=True)
+    # Unlike a list of rows, an Arrow table starts no extra Python workers on the executors.
+    layout = to_arrow_schema(StructType.fromDDL(FINDINGS))
+    return spark.createDataFrame(pa.table(list(map(list, columns)), schema=layout))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.batches import hashes_of, text_slices
+from tillbook.llm.batches import hashes_of, map_texts
 from tillbook.llm.columns import (
     SPACE,
     SPACED_WORD,
@@ -59,7 +59,7 @@ def _winnow(
     min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each anchor's hash and ``offset`` in its stretch, and that stretch's place and checksum."""
-    for batch in text_slices(batches):
+    for batch in batches:
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["text"]))
         hashes, edges = hashes_of(words.flatten()), words.offsets.to_numpy()
         rows = words.value_parent_indices().to_numpy()
@@ -92,7 +92,7 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     texts = docs.dropna(subset=["doc_id", "text"]).select(document_key(), "text")
     layout = StructType([texts.schema["document"], *StructType.fromDDL(_ANCHORS)])
     anchors = materialize(
-        texts.mapInArrow(functools.partial(_winnow, min_words, anchor_words), layout)
+        map_texts(texts, functools.partial(_winnow, min_words, anchor_words), layout)
     )
     place = F.struct(
         "document.doc_id", "document.text_hash", "start", "length", "offset", "checksum"
