@@ -46,7 +46,7 @@ def current_orders(copies: DataFrame, wanted: Column | None = None) -> DataFrame
         return of_current_copies(copies, copies)
     candidates = copies.where(wanted)
     last = _last_copies(copies, candidates.select("order_id").distinct())
-    return candidates.join(last.hint("merge"), _COPY, "left_semi").select(copies.columns)
+    return candidates.join(last, _COPY, "left_semi").select(copies.columns)
 
 
 def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFrame:
