@@ -12,14 +12,17 @@ from tillbook.llm import report_sql, reports
     [
         (reports.repeated_passages, report_sql.REPEATED_PASSAGES),
         (reports.benchmark_overlap, report_sql.BENCHMARK_OVERLAP),
+        (reports.filter_interactions, report_sql.FILTER_INTERACTIONS),
+        (reports.infilling_examples, report_sql.INFILLING_EXAMPLES),
+        (reports.similar_document_groups, report_sql.SIMILAR_DOCUMENT_GROUPS),
     ],
-    ids=["repeated passages", "benchmark overlap"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_result_is_as_stated(spark, data_root, report, sql):
     folder = data_root / "sf0.001"
     result = report(spark, str(folder))
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
         stated = connection.sql(sql)
         assert result.columns == stated.columns

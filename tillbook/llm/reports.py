@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.llm import bpe
+from tillbook.llm.chosen_path import Trees
 from tillbook.llm.columns import hex_digits, words_of
 from tillbook.llm.corpus import read_table, starter_secret_model, vocabulary
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.documents import attach
+from tillbook.llm.fill_in_middle import fill_in_middle, restore_texts
+from tillbook.llm.filter_audit import audit_filters, quality_filters
 from tillbook.llm.html_text import extract_main_text, self_labelled_pages, train_content_model
 from tillbook.llm.language import identify_languages, train_language_model
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.lm_scoring import score_documents
 from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.secret_scan import scan_secrets
+from tillbook.llm.similar_documents import group_similar_documents
 from tillbook.llm.substrings import remove_repeats
 
 
@@ -105,3 +109,28 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id", "licenses", "license_category", "sentence_ids"
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what four quality filters and the copy filter remove, in every order."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, quality_filters(), F.col("source"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half the documents for filling in the middle, restore them, and digest both."""
+    return restore_texts(fill_in_middle(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id that links of 85 percent shared shingles lead to."""
+    groups = group_similar_documents(read_table(spark, data_dir, "documents"), Trees(0.85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
