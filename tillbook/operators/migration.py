@@ -13,6 +13,7 @@ from tillbook.functions.dates import import_time
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import matches_whole, or_empty
 from tillbook.operators.frames import named
+from tillbook.operators.grid import grid_join
 from tillbook.operators.relational import first_per_key, skew_safe_join
 from tillbook.operators.running import with_row_number
 from tillbook.schemas import EXACT_TOTAL
@@ -43,7 +44,6 @@ FULFILLMENT_STATUSES = {
 }
 
 _NUMBER = r"[+-]?[0-9]{1,9}(\.[0-9]{1,4})?"
-_ADDRESSES_PER_SALT = 4
 
 # The numbers that each kind of line must have, and those that it may leave out.
 _AMOUNTS = {
@@ -70,25 +70,6 @@ def _with_join_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_id", or_empty("entity_id"))
 
 
-def _with_later_addresses(orders: DataFrame, addresses: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pair orders with the second and later addresses of the ids in ``firsts``.
-
-    A few megabytes of lines under one id can give billions of pairs, which Spark cannot foresee
-    from their size. So such an id's orders are salted, and its addresses go to every salt in use.
-    """
-    later = skew_safe_join(addresses, firsts.select("_id", F.col("seq").alias("_first")), ["_id"])
-    later = later.where("seq > _first").drop("_first")
-    numbered = with_row_number(later, "address_no", groups=["_id"], order=["seq"], start=2)
-    salt = F.pmod(F.xxhash64("order_seq"), F.ceil(F.col("_addresses") / _ADDRESSES_PER_SALT))
-    salted = skew_safe_join(orders, firsts.select("_id", "_addresses"), ["_id"])
-    salted = salted.withColumn("_salt", salt)
-    copied = skew_safe_join(numbered, salted.select("_id", "_salt").distinct(), ["_id"])
-    # With a stated number of partitions, Spark does not merge the small ones again.
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = salted.repartition(partitions, "_id", "_salt").hint("merge")
-    return spread.join(copied, ["_id", "_salt"]).drop("_salt")
-
-
 def join_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each order with each of its addresses, numbered from 1, or once with ``address_no`` 0.
 
@@ -101,14 +82,11 @@ def join_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     addresses = _with_join_key(addresses).withColumnsRenamed(
         {name: f"{name}_y" for name in clashing}
     )
-    addresses = addresses.drop("entity_id")
-    firsts = materialize(first_per_key(addresses, ["_id"], ["seq"], _addresses=F.count("*")))
-    with_first = skew_safe_join(orders, firsts, ["_id"], "left").withColumn(
-        "address_no", F.col("seq").isNotNull().cast("bigint")
+    numbered = with_row_number(
+        addresses.drop("entity_id"), "address_no", groups=["_id"], order=["seq"]
     )
-    with_later = _with_later_addresses(orders, addresses, firsts.where(F.col("_addresses") > 1))
-    paired = with_first.unionByName(with_later).drop("_id", "_addresses", "seq")
-    return paired.withColumn("address_no", F.col("address_no").cast("int"))
+    paired = grid_join(orders, numbered.drop("seq"), ["_id"], "left").drop("_id")
+    return paired.withColumn("address_no", or_zero("address_no").cast("int"))
 
 
 def import_rows(
