@@ -78,3 +78,10 @@ def csv_fields(line: ColumnOrName) -> Column:
     line = column(line)
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
     return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+
+
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether the last field of a CSV line opens a quote and does not close it."""
+    inside = '"(?:[^"]++|"")*+'
+    unclosed = f'(?:(?:{inside}"|(?!"))[^,]*+,)*+{inside}'
+    return column(line).contains('"') & matches_whole(line, unclosed)

@@ -2,18 +2,18 @@
 
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import csv_fields
 from tillbook.schemas import STOCK_FEED
-from tillbook.sources.text import file_name, number_lines, with_origin
+from tillbook.sources.text import file_name, number_records, with_origin
 from tillbook.storage import empty_table, list_folder
 
 
 def parse_stock_lines(lines: DataFrame) -> DataFrame:
     """Scanned lines in the ``stock_feed`` layout, with every field as it was written."""
-    split = number_lines(lines).withColumn(
+    split = number_records(lines).withColumn(
         "fields", F.when(F.col("line") != "", csv_fields("line"))
     )
     count = F.array_size("fields")
@@ -27,6 +27,18 @@ def parse_stock_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def stock_line() -> Column:
+    """A stored row as the CSV record that it was read from. One that lacks a field stays short."""
+
+    def field(value: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'\A\z|[",\r\n\uFEFF]'), enclosed).otherwise(value)
+
+    barcode, quantity, extra = (field(F.col(name)) for name in ("barcode", "quantity", "extra"))
+    is_whole = barcode.isNotNull() & quantity.isNotNull()
+    return F.concat_ws(",", barcode, quantity, F.when(is_whole, extra))
+
+
 def read_stock_feed(spark: SparkSession, path: str) -> DataFrame:
     """All stock files of a folder or glob in the ``stock_feed`` layout."""
     return parse_stock_lines(with_origin(spark.read.text(path)))

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions import holds
 from tillbook.functions.money import or_zero
-from tillbook.functions.text import count_of
-from tillbook.operators.relational import skew_safe_join
+from tillbook.functions.text import count_of, ends_inside_quotes
+from tillbook.operators.as_of import as_of_join
+from tillbook.operators.relational import first_per_key, skew_safe_join
 from tillbook.operators.running import with_preceding, with_row_number
 from tillbook.storage import empty_table, exists, materialize
 
@@ -54,6 +56,50 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` seq of each record that spans lines, by ``file_path``.
+
+    Whether a line ends inside quotes may depend on whether it starts there. So each line keeps,
+    flips or sets that state, and the state follows from the last setting and the flips since.
+    """
+    in_file = {"groups": ["file_path"], "order": ["seq"]}
+    opens, stays = F.col("opens"), F.col("stays")
+    turns = lines.where(F.col("line").contains('"')).select(
+        "file_path",
+        "seq",
+        ends_inside_quotes("line").alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), "line")).alias("stays"),
+    )
+    flip = (opens & ~stays).cast("int")
+    turns = with_preceding(turns.where(opens | ~stays), "flips", flip, **in_file)
+    is_flipped = or_zero("flips") % 2 == 1
+    setting = F.when(opens == stays, F.struct("seq", (opens != is_flipped).alias("inside")))
+    turns = with_preceding(turns, "set", setting, combine=F.max, **in_file)
+    is_inside = holds(F.col("set.inside")) != is_flipped
+    closing = F.when(is_inside & ~stays, F.col("seq"))
+    backwards = in_file | {"order": [F.desc("seq")]}
+    turns = with_preceding(turns, "last", closing, combine=F.min, **backwards)
+    spans = turns.where(opens & ~is_inside & F.col("last").isNotNull())
+    return spans.select("file_path", F.col("seq").alias("first"), "last")
+
+
+def number_records(lines: DataFrame) -> DataFrame:
+    """Like `number_lines`, but the lines of a CSV record with quoted line breaks are one row.
+
+    Files are still split among tasks. As in other CSV readers, a quote opens a field only at its
+    start. One that its file never closes joins no lines.
+    """
+    lines = number_lines(lines)
+    if lines.where(ends_inside_quotes("line")).isEmpty():
+        return lines
+    spans = _quoted_spans(lines)
+    placed = as_of_join(lines, spans, ["file_path"], time="seq", order=["first"], name="span")
+    is_piece = holds(F.col("seq") <= F.col("span.last"))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("seq", "line")))["line"], "\n")
+    joined = first_per_key(placed.where(is_piece), ["span"], ["seq"], line=whole)
+    return placed.where(~is_piece).unionByName(joined).drop("span")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, folder or glob, blank ones too, numbered by `number_lines`."""
     return number_lines(with_origin(spark.read.text(path)))
