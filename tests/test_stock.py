@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from tests.measures import measured
 from tests.shop import DAY, HOUR, RUN_LABEL, drop_file, feed_row, listed, text_of, values, variant
 from tillbook.plans.catalog import barcodes
 from tillbook.plans.defaults import RUN_AT
@@ -72,6 +73,16 @@ def test_a_later_sync_opens_no_archived_drop(stocked):
     assert values(later, "barcode", "file_name") == [("003", "b [1]%.csv")]
 
 
+def test_the_audit_reads_one_file_however_many_are_archived(stocked):
+    older = [feed_row("001", "1", f"{age}.csv", age) for age in range(1, 9)] * 500
+    stocked.store(stock_feed=[feed_row("002", "1", "new [*].csv"), *older])
+    stocked.run(stock_sync)
+    with measured(stocked.spark) as work:
+        orphans = stocked.report(audit.stock_audit, archive=str(stocked.out / "stock_archive"))
+    assert work.rows_read < 200
+    assert set(values(orphans, "barcode")) == {"001", "003", "004"}
+
+
 def test_a_file_dropped_while_a_run_was_stopped_waits_for_the_next_run(stocked):
     folder = drop_file(stocked.root / "drop/a.csv", "002,1\n", RUN_AT - DAY)
     failing = mock.patch.object(stock_files, "write_digest", side_effect=OSError("disk full"))

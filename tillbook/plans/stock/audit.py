@@ -22,7 +22,7 @@ from tillbook.plans.stock.sync import stock_sync
 from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.outbox import quantity_requests
 from tillbook.sinks.run import Run
-from tillbook.sinks.stock_files import archive_folder, read_archive
+from tillbook.sinks.stock_files import archive_folder, read_newest_archived
 from tillbook.sources.stock_feed import read_newest_stock_file
 from tillbook.sources.tables import Tables
 from tillbook.storage import empty_table, materialize
@@ -44,7 +44,7 @@ class _Findings(NamedTuple):
 
 def _feed(tables: Tables, archive: str | None, folder: str | None) -> DataFrame:
     if archive:
-        return read_archive(tables.spark, archive)
+        return read_newest_archived(tables.spark, archive)
     return read_newest_stock_file(tables.spark, folder) if folder else tables["stock_feed"]
 
 
@@ -143,7 +143,7 @@ def stock_sync_then_audit(
     )
     catalog = tables["catalog_variants"].withColumn("quantity_before", F.col("inventory_quantity"))
     synced = materialize(apply_quantities(catalog, updates, "feed"))
-    findings = _compare(tables, synced, read_archive(spark, archive_folder(run)), whitelist_file)
+    findings = _compare(tables, synced, _feed(tables, archive_folder(run), None), whitelist_file)
     if findings.snapshot:
         _zero_out(run, findings, location or tables.primary_location())
     audited = apply_quantities(synced, audit.zero_updates(findings.orphans), "audit")

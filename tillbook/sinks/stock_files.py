@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 from tillbook.schemas import STOCK_FEED
 from tillbook.sinks.files import CsvLayout, subfolder_of
 from tillbook.sinks.run import Run
-from tillbook.storage import exists, list_folder, load_table, move, save_table, write_once
+from tillbook.storage import (
+    empty_table,
+    exists,
+    list_folder,
+    load_table,
+    move,
+    save_table,
+    write_once,
+)
 
 ARCHIVED_FEED = f"{STOCK_FEED}, dropped_as string"
+_MANIFEST = "file_name string, dropped_as string, dropped_at timestamp, folder string"
 _UNKNOWN_BARCODES = "unknown_barcodes.csv"
 
 
@@ -43,6 +52,7 @@ def _copy_files(files: DataFrame, path: str) -> None:
 def archive_files(run: Run, files: DataFrame) -> None:
     """Keep every `stamped` row for the audit. The dropped files are left where they are."""
     _copy_files(files, _archive_of(run))
+    _manifest(run.spark, archive_folder(run))
 
 
 @contextmanager
@@ -59,20 +69,36 @@ def archiving(run: Run, feed: DataFrame) -> Iterator[DataFrame]:
     yield copy.drop("dropped_as")
     if not finished:
         move(run.spark, path, _archive_of(run))
+    _manifest(run.spark, archive_folder(run))
 
 
-def drops_in(spark: SparkSession, archive: str) -> DataFrame:
-    """The ``(file_name, dropped_at)`` under which the files of an archive were dropped.
-
-    They come from a manifest beside it, to which each of the archive's folders is added once.
-    """
-    manifest = f"{archive}_manifest"
+def _manifest(spark: SparkSession, archive: str) -> DataFrame:
+    """A row per archived file, from a table beside the archive that takes each folder once."""
+    manifest = f"{archive.rstrip('/')}_contents"
     listed = {entry.name for entry in list_folder(spark, manifest)}
     for entry in list_folder(spark, archive):
         if entry.name not in listed:
-            drops = read_archive(spark, entry.path).select("dropped_as", "dropped_at").distinct()
-            save_table(drops.toDF("file_name", "dropped_at"), f"{manifest}/{entry.name}")
-    return load_table(spark, manifest, "file_name string, dropped_at timestamp")
+            files = read_archive(spark, entry.path).select("file_name", "dropped_as", "dropped_at")
+            in_folder = files.distinct().withColumn("folder", F.lit(entry.name))
+            save_table(in_folder, f"{manifest}/{entry.name}")
+    return load_table(spark, manifest, _MANIFEST)
+
+
+def drops_in(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``(file_name, dropped_at)`` under which the files of an archive were dropped."""
+    return _manifest(spark, archive).select(F.col("dropped_as").alias("file_name"), "dropped_at")
+
+
+def read_newest_archived(spark: SparkSession, archive: str) -> DataFrame:
+    """The rows of the archived file with the latest time, or the greatest name among several.
+
+    The manifest says where it is, and only that one partition is opened.
+    """
+    newest = _manifest(spark, archive).orderBy(F.desc("dropped_at"), F.desc("file_name")).first()
+    if not newest:
+        return empty_table(spark, ARCHIVED_FEED)
+    files = spark.read.schema(f"{ARCHIVED_FEED}, file string").parquet(f"{archive}/{newest.folder}")
+    return files.where(F.col("file") == newest.file_name).drop("file")
 
 
 def write_unknown_barcodes(run: Run, unknown: DataFrame) -> None:
