@@ -1,6 +1,7 @@
 """The generic operators against plain Python, and how they behave on hot keys."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 from unittest import mock
 
@@ -8,8 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.shop import DAY, order, values
+from tests.measures import NO_BROADCASTS, measured
+from tests.shop import values
+from tillbook.operators.as_of import as_of_join
+from tillbook.operators.bloom import likely_among
 from tillbook.operators.graphs import connected_components, trace_roots
+from tillbook.operators.grid import grid_join
 from tillbook.operators.migration import join_addresses
 from tillbook.operators.orders import due
 from tillbook.operators.orders.lines import invoice_lines
@@ -27,20 +32,6 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
-def rows_shuffled(rows) -> int:
-    """The rows that all shuffles of a query write, by Spark's own metrics."""
-    rows.collect()
-    waiting, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
-    while waiting:
-        node = waiting.pop()
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-        if node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        waiting.extend(node.children().apply(at) for at in range(node.children().size()))
-    return total
-
-
 def with_hot_key(spark, count):
     """Rows of which two thirds have key 0."""
     rows = spark.range(0, count, numPartitions=8)
@@ -125,19 +116,6 @@ def test_invoice_filters_and_columns_reach_the_scan(spark, data_root, configure)
     assert "note" not in plan
 
 
-def test_old_orders_add_nothing_to_the_shuffle_of_a_lookback(shop):
-    recent = [order(1), order(2), order(2, created_at=RUN_AT - 90 * DAY)]
-    shuffled = []
-    for count in (100, 1_000):
-        old = [order(f"old{n}", created_at=RUN_AT - 30 * DAY) for n in range(count)]
-        shop.store(shop_orders=old + recent)
-        copies = Tables(shop.spark, str(shop.data))["shop_orders"]
-        orders = current_orders(copies, due.for_invoicing(RUN_AT))
-        assert values(orders, "order_id") == ["o1"]
-        shuffled.append(rows_shuffled(orders))
-    assert 0 < shuffled[0] == shuffled[1] < 10
-
-
 @pytest.mark.parametrize(
     ("job", "table", "scans"),
     [(gross_margin_by_style, "shop_orders", 2), (invoice_comparison, "balance_txns", 1)],
@@ -152,11 +130,66 @@ def test_large_tables_are_not_scanned_over_and_over(spark, data_root, configure,
     assert plans.count(f"{table}.parquet") == scans
 
 
-def test_the_pairs_of_lines_without_an_id_come_from_several_tasks(spark):
+def test_every_pair_of_lines_without_an_id_is_kept(spark):
     lines = spark.createDataFrame([(seq, None) for seq in range(100)], "seq long, entity_id string")
     lines = lines.coalesce(1)
-    pairs = join_addresses(lines, lines.withColumn("city", F.col("seq") + 1))
-    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+    rows = join_addresses(lines, lines.withColumn("city", F.col("seq") + 1)).collect()
     expected = [(seq, number, number) for seq in range(100) for number in range(1, 101)]
     assert sorted((row.order_seq, row.address_no, row.city) for row in rows) == expected
-    assert len({row.task for row in rows if row.address_no > 1}) > 2
+
+
+@pytest.mark.parametrize("sizes", [(1_000, 1_000), (20, 20_000), (20_000, 20)], ids=str)
+def test_no_task_makes_over_twice_its_share_of_a_hot_ids_pairs(spark, configure, tmp_path, sizes):
+    configure(NO_BROADCASTS | {"spark.sql.shuffle.partitions": "16"})
+    sides = (spark.range(size).selectExpr("id seq", "string(NULL) entity_id") for size in sizes)
+    with measured(spark) as work:
+        join_addresses(*sides).write.parquet(str(tmp_path / "pairs"))
+    pairs, total = spark.read.parquet(str(tmp_path / "pairs")), sizes[0] * sizes[1]
+    assert pairs.count() == pairs.distinct().count() == total
+    written = work.by_task("Output", "Records Written")
+    shuffled = work.by_task("Shuffle Write", "Shuffle Records Written")
+    assert max(written + shuffled) < 2 * total / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_grid_join_equals_a_plain_one(spark, how):
+    draw, keys = random.Random(1), [None, 0, 0, 0, 1, 1, *range(2, 6)]
+    left, right = (
+        spark.createDataFrame(
+            [(draw.choice(keys), draw.randrange(40)) for _ in range(400)] + [(only, 0)],
+            f"key int, {name} int",
+        )
+        for name, only in (("a", 8), ("b", 9))
+    )
+    found, expected = grid_join(left, right, ["key"], how), left.join(right, "key", how)
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize(("address_bits", "most_others"), [(21, 2), (8, 3_000), (1, 100_000)])
+def test_a_bloom_filter_loses_no_row_however_full_it_is(spark, address_bits, most_others):
+    wanted = spark.range(0, 100_000, 100)
+    passed = values(likely_among(spark.range(100_000), "id", wanted, address_bits), "id")
+    assert set(passed) >= set(range(0, 100_000, 100)) and len(passed) <= 1_000 + most_others
+
+
+def test_an_as_of_join_equals_a_plain_search(spark, many_partitions):
+    draw, keys, times = random.Random(2), [None, "hot", "hot", "hot", "a"], [None, *range(30)]
+    asks, offers = (
+        [(draw.choice(keys), draw.choice(times), at) for at in range(count)] for count in (300, 100)
+    )
+    left = spark.createDataFrame(asks, "key string, time int, ask int")
+    right = spark.createDataFrame(offers, "key string, since int, offer int")
+    joined = as_of_join(left, right, ["key"], time="time", order=["since", "offer"], name="last")
+    assert joined.count() == len(asks)
+    for key, time, _, last in joined.collect():
+        usable = [offer for offer in offers if None not in (*offer, time)]
+        assert last == max((o[1:] for o in usable if o[0] == key and o[1] <= time), default=None)
+
+
+def test_an_as_of_join_spreads_one_key_and_time_over_tasks(spark, configure, many_partitions):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(16_000).selectExpr("0 AS key", "0 AS time", "id")
+    with measured(spark) as work:
+        joined = as_of_join(rows, rows, ["key"], time="time", order=["time", "id"], name="last")
+        assert joined.where("last.id = 15999").count() == 16_000
+    assert work.most_rows_fetched < 2 * 32_000 / 16

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import length_of
 from tillbook.functions.identifiers import order_number
 from tillbook.functions.text import comma_pieces
+from tillbook.operators.bloom import likely_among
 from tillbook.operators.frames import named
 from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
 from tillbook.storage import materialize
@@ -15,16 +16,27 @@ from tillbook.storage import materialize
 _COPY = ["order_id", "seq"]
 
 
-def _last_copies(copies: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """The last ``(order_id, seq)`` of every order, or only of those with the given distinct ids.
+def _last_copies(copies: DataFrame) -> DataFrame:
+    # Two narrow columns of a wide table look small enough to broadcast, but they are as long.
+    return copies.groupBy("order_id").agg(F.max("seq").alias("seq")).hint("merge")
+
+
+def _following(copies: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``found`` copies and all later ones of their orders, with those of a few other orders.
+
+    Any order that is in the result has its last copy there. The others are dropped in the scan:
+    what arrived before the first found copy by the files' statistics, the rest by a Bloom filter.
+    """
+    later = copies.where(F.col("seq") >= found.agg(F.min("seq")).scalar())
+    return likely_among(later, "order_id", found.select("order_id"))
+
 
-    The ids are stored first. Spark then knows whether they are few enough to broadcast, in which
-    case the other orders never reach a shuffle.
+def _once_called(copies: DataFrame, name: Column, wanted: DataFrame) -> DataFrame:
+    """From names to ids to copies: like `_following`, for the copies with a wanted name.
+
+    Looking up the names alone would not do, since a later copy may give an order another.
     """
-    narrow = copies.select(_COPY)
-    if ids is not None:
-        narrow = skew_safe_join(narrow, materialize(ids), ["order_id"], "left_semi")
-    return narrow.groupBy("order_id").agg(F.max("seq").alias("seq"))
+    return _following(copies, likely_among(copies, name, wanted))
 
 
 def of_current_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -32,21 +44,18 @@ def of_current_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
 
     Only these two are aggregated, and no such pair is hot however often an order is fetched.
     """
-    # Two narrow columns of a wide table look small enough to broadcast, but they are as long.
-    return rows.join(_last_copies(copies).hint("merge"), _COPY, "left_semi").select(rows.columns)
+    return rows.join(_last_copies(copies), _COPY, "left_semi").select(rows.columns)
 
 
 def current_orders(copies: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The last fetched copy of every order, whole, or only of those where it is ``wanted``.
 
-    The condition reaches the scan, and only orders with a copy that meets it are looked up. All
-    their copies count in that, since a later one may no longer meet it.
+    The condition reaches the scan, and only orders with a copy that meets it are shuffled. Their
+    later copies count too, since those may no longer meet it.
     """
     if wanted is None:
         return of_current_copies(copies, copies)
-    candidates = copies.where(wanted)
-    last = _last_copies(copies, candidates.select("order_id").distinct())
-    return candidates.join(last.hint("merge"), _COPY, "left_semi").select(copies.columns)
+    return of_current_copies(copies.where(wanted), _following(copies, copies.where(wanted)))
 
 
 def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFrame:
@@ -58,10 +67,17 @@ def current_values(copies: DataFrame, *columns: str, **values: Column) -> DataFr
     return last_per_key(narrow, ["order_id"], ["seq"])
 
 
-def orders_by_number(copies: DataFrame, **values: Column) -> DataFrame:
-    """The order that each order number stands for: the first of the current orders with it."""
-    numbered = current_values(copies, order_number=order_number("name"), **values)
-    return first_per_key(numbered, ["order_number"], ["seq"]).drop("seq")
+def with_order(rows: DataFrame, copies: DataFrame, how: str, **values: Column) -> DataFrame:
+    """Join rows to the ``order_id`` and values of the first current order with their number.
+
+    Only the orders that ever had one of the rows' ``order_number`` values are aggregated.
+    ``rows`` is read twice.
+    """
+    number = order_number("name")
+    relevant = _once_called(copies, number, rows.select("order_number"))
+    numbered = current_values(relevant, order_number=number, **values)
+    firsts = first_per_key(numbered, ["order_number"], ["seq"]).drop("seq")
+    return skew_safe_join(rows, firsts, ["order_number"], how)
 
 
 def created_within(run_at: datetime, days: int, *, inclusive: bool = False) -> Column:
@@ -98,11 +114,18 @@ def requested_orders(copies: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per valid request of `check_requests` and current order that it names."""
     name = F.explode(F.array_distinct(F.split("order_names", ", "))).alias("name")
     names = requests.select("request_seq", name)
-    picked = skew_safe_join(current_values(copies, "name"), names, ["name"])
-    return skew_safe_join(copies, materialize(picked.select("request_seq", *_COPY)), _COPY)
+    relevant = _once_called(copies, F.col("name"), names.select("name"))
+    picked = skew_safe_join(current_values(relevant, "name"), names, ["name"])
+    return _whole_copies(copies, picked.select("request_seq", *_COPY))
 
 
 def orders_with_ids(copies: DataFrame, ids: DataFrame) -> DataFrame:
     """The current orders that have one of the given distinct ids."""
-    last = materialize(_last_copies(copies).join(ids, "order_id", "left_semi"))
-    return copies.join(last, _COPY, "left_semi").select(copies.columns)
+    last = current_values(likely_among(copies, "order_id", ids)).join(ids, "order_id", "left_semi")
+    return _whole_copies(copies, last).select(copies.columns)
+
+
+def _whole_copies(copies: DataFrame, picked: DataFrame) -> DataFrame:
+    """Join rows to the copies with their ``order_id`` and ``seq``, shuffling hardly any others."""
+    picked = materialize(picked)
+    return skew_safe_join(likely_among(copies, "seq", picked.select("seq")), picked, _COPY)

@@ -26,9 +26,10 @@ from tillbook.functions.identifiers import (
     short_txn_id,
 )
 from tillbook.functions.money import money, no_money, or_zero, outflow, total
+from tillbook.operators.bloom import likely_among
 from tillbook.operators.frames import named, record
 from tillbook.operators.orders.amounts import uncaptured_amount
-from tillbook.operators.orders.selection import current_values, orders_by_number
+from tillbook.operators.orders.selection import current_values, with_order
 from tillbook.operators.payments.payouts import REFUND, distinct_txns, is_type
 from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_row_number
@@ -59,12 +60,12 @@ def refund_claims(period_txns: DataFrame, copies: DataFrame) -> DataFrame:
     """Refund transactions with their ``target`` amount and, if it is known, their order."""
     payments = period_txns.where(is_type(REFUND)).distinct()
     claims = payments.withColumn("target", F.abs(money("amount")))
-    known = orders_by_number(copies, uncaptured=uncaptured_amount())
-    return skew_safe_join(claims, known, ["order_number"], "left")
+    return with_order(claims, copies, "left", uncaptured=uncaptured_amount())
 
 
 def matching_refunds(refunds: DataFrame, claims: DataFrame) -> DataFrame:
     """For each claimed order and amount, the refunds that the first two tiers take."""
+    refunds = likely_among(refunds, "order_id", claims.select("order_id"))
     candidates = refunds.withColumnRenamed("total", "target")
     from_return, from_order = F.col("origin") == "return", F.col("origin") == "order"
     bounds = candidates.groupBy(*_MATCH).agg(
@@ -100,6 +101,7 @@ def attribute(claims: DataFrame, matches: DataFrame) -> DataFrame:
 
 def auth_releases(claims: DataFrame, refunds: DataFrame) -> DataFrame:
     """The claims that `attribute` would call ``auth_release``, found without ranking refunds."""
+    refunds = likely_among(refunds, "order_id", claims.select("order_id"))
     granted = refunds.where(F.col("origin").isin("return", "order"))
     granted = granted.select("order_id", F.col("total").alias("target")).distinct()
     releasable = claims.where(F.col("uncaptured") == F.col("target"))
@@ -178,7 +180,7 @@ def _repeated_payments(txns: DataFrame, copies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("paid_count"))
         .where(F.col("paid_count") > 1)
     )
-    return skew_safe_join(paid, orders_by_number(copies), ["order_number"]).drop("order_number")
+    return with_order(paid, copies, "inner").drop("order_number")
 
 
 def _granted_counts(refunds: DataFrame) -> DataFrame:
