@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillbook.plans.defaults import RUN_AT
 from tillbook.schemas import TABLES
 from tillbook.sinks.outbox import Outbox
+from tillbook.sources.tables import Tables
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 RUN_LABEL = "20250204-180000"
@@ -67,6 +68,9 @@ class Shop:
     def table(self, job, name: str, label: str = RUN_LABEL) -> DataFrame:
         return self.spark.read.parquet(str(self.path(job, name, label)))
 
+    def kept(self, name: str) -> DataFrame:
+        return Tables(self.spark, str(self.data), str(self.out / "tables"))[name]
+
     def requests(self) -> DataFrame:
         return Outbox(self.spark, str(self.out / "outbox")).read()
 

@@ -31,13 +31,12 @@ def test_pages_are_merged_invoiced_and_kept_for_the_next_load(shop):
     assert values(shop.table(job, "quarantine/orders_graphql"), "body") == ["down"]
 
     folder = drop_file(shop.root / "saved/page.json", order_page(3, 4)["body"], RUN_AT + HOUR)
-    shop.run(job, folder=folder, run_at=RUN_AT + HOUR)
-    merged = shop.table(job, "shop_orders.parquet", "20250204-190000")
-    assert values(merged, "order_id", "action", "tags") == [
-        ("o1", "kept", None),
-        ("o2", "kept", None),
-        ("o3", "updated", None),
-        ("o4", "inserted", None),
+    assert values(shop.run(job, folder=folder, run_at=RUN_AT + HOUR), "order_id") == ["o4"]
+    assert values(shop.kept("shop_orders"), "order_id", "fetched_at", "tags") == [
+        ("o1", RUN_AT, None),
+        ("o2", RUN_AT, None),
+        ("o3", RUN_AT + HOUR, None),
+        ("o4", RUN_AT + HOUR, None),
     ]
 
 

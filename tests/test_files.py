@@ -11,6 +11,7 @@ import regex
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from tests.measures import NO_BROADCASTS, measured
 from tests.shop import HOUR, drop_file, values
 from tillbook import storage
 from tillbook.functions.text import WHITE_SPACE, csv_fields, strip
@@ -18,7 +19,7 @@ from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.delivery import publish
 from tillbook.sinks.files import CsvLayout
 from tillbook.sinks.keyed_table import KeyedTable
-from tillbook.sinks.logs import append_new, not_yet_logged
+from tillbook.sinks.logs import KeyLog
 from tillbook.sources.ledger import read_ledger
 from tillbook.sources.stock_feed import read_stock_feed
 from tillbook.sources.text import read_export_records, read_lines
@@ -140,11 +141,27 @@ def test_keyed_table_overlays_changes_and_compacts_them(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_log_is_read_only_in_the_range_of_the_new_keys(spark, tmp_path, configure, capsys):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    log = str(tmp_path / "log")
-    for keys in (spark.range(10), spark.range(8, 12), spark.range(0)):
-        append_new(keys, log, "id")
-    assert values(spark.read.parquet(log), "id") == list(range(12))
-    not_yet_logged(spark.range(11, 15), log, "id").explain()
-    assert "GreaterThanOrEqual(id,11), LessThanOrEqual(id,14)" in capsys.readouterr().out
+def test_a_log_opens_only_the_partitions_of_the_new_keys(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    log = KeyLog(str(tmp_path / "log"), "id", lambda key: F.floor(key / 100))
+    for keys in (spark.range(1_000), spark.range(998, 1_002), spark.range(0)):
+        log.append(keys)
+    assert values(spark.read.parquet(log.path), "id") == list(range(1_002))
+    new = log.unlogged(spark.range(1_001, 1_005))
+    assert len({Path(file).parent for file in new.inputFiles() if "/log/" in file}) == 1
+    with measured(spark) as work:
+        log.append(spark.range(1_001, 1_005))
+    assert work.rows_read < 20 and "GreaterThanOrEqual(id,1001)" in work.plans
+    assert values(spark.read.parquet(log.path), "id") == list(range(1_005))
+
+
+def test_quoted_line_breaks_are_read_as_a_csv_reader_does(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    texts = odd_texts(1_200, 'ab,"\n')
+    records = [as_csv(*texts[at : at + 2]) for at in range(0, 1_200, 2)]
+    records[::7] = ['12" pipe,5'] * len(records[::7])
+    content = "\n".join(records) + "\n"
+    drop_file(tmp_path / "a.csv", '"never closed,1\n002,2\n', RUN_AT - HOUR)
+    feed = read_stock_feed(spark, drop_file(tmp_path / "b.csv", content))
+    found = [list(row[1:]) for row in values(feed, "seq", "barcode", "quantity")]
+    assert found == [['"never closed', "1"], ["002", "2"], *csv.reader(io.StringIO(content))]

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from tests.measures import NO_BROADCASTS, measured
 from tests.pages import order_page, product_page, shop_money, throttled
 from tests.shop import HOUR, all_values, drop_file, edges, landed, order, text_of, values, variant
 from tillbook.operators.orders.selection import current_orders
@@ -61,12 +62,9 @@ def test_merging_the_same_pages_again_changes_nothing(shop):
     actions = dict(values(shop.run(job), "order_id", "action"))
     assert actions == {"o1": "updated", "o2": "stale", "o3": "kept", "o4": "inserted"}
     folder = drop_file(shop.root / "saved/page.json", order_page(1, 2, 4)["body"])
-    job(shop.spark, str(shop.path(job, "")), out=str(shop.out), run_at=RUN_AT + HOUR, folder=folder)
-    once, twice = (
-        Tables(shop.spark, str(run))["shop_orders"].orderBy("seq").collect()
-        for run in sorted((shop.out / job.__name__).iterdir())
-    )
-    assert once == twice
+    once = shop.kept("shop_orders").orderBy("seq").collect()
+    shop.run(job, run_at=RUN_AT + HOUR, folder=folder)
+    assert shop.kept("shop_orders").orderBy("seq").collect() == once
     assert [row.order_id for row in once] == ["o2", "o3", "o1", "o4"]
 
 
@@ -147,10 +145,51 @@ def test_two_loads_read_together_give_one_current_row_per_order(shop):
     ]
 
 
-def test_records_beside_a_throttling_error_are_loaded_but_not_counted_as_usable(shop):
-    shop.store(landed_files=[throttled(order_page(1))])
-    assert values(shop.report(pages.order_pages_ingest, strict=True), "order_id") == ["o1"]
-    assert values(shop.report(pages.landed_page_check), "verdict", "records") == [("throttled", 0)]
+@pytest.mark.parametrize("file_id", [3, 2**62])
+def test_a_new_copy_beats_the_stored_one_whatever_the_file_ids(shop, file_id):
+    refunded = order_page(1)["body"].replace('"PAID"', '"REFUNDED"')
+    landings = [landed("orders_graphql", refunded, file_id=file_id), order_page(2, 1, 3)]
+    shop.store(shop_orders=[order(1, seq=29_800)], landed_files=landings)
+    shop.run(pages.order_pages_ingest)
+    folders = (shop.data, shop.path(pages.order_pages_ingest, ""))
+    stored, new = (Tables(shop.spark, str(folder))["shop_orders"] for folder in folders)
+    current = values(current_orders(stored.union(new)), "seq", "order_id", "financial_status")
+    assert [row[1:] for row in current] == [("o2", "PAID"), ("o3", "PAID"), ("o1", "REFUNDED")]
+
+
+def test_loading_pages_shuffles_no_record(shop, configure):
+    configure(NO_BROADCASTS)
+    shop.store(landed_files=[order_page(number) for number in range(200)])
+    with measured(shop.spark) as work:
+        shop.run(pages.order_pages_ingest)
+    assert work.rows_written == 400 and work.shuffled_rows < 10
+
+
+def test_orders_beside_a_throttling_error_are_not_loaded(shop):
+    shop.store(landed_files=[throttled(order_page(1)), order_page(2)])
+    assert values(shop.report(pages.order_pages_ingest, strict=True), "order_id") == ["o2"]
+    checked = values(shop.report(pages.landed_page_check), "verdict", "records")
+    assert checked == [("ok", 1), ("throttled", 0)]
+
+
+def test_raw_orders_are_flattened_to_any_depth_without_python(shop):
+    deep = '{"a":' * 30 + '"{\\"text\\": 1}"' + "}" * 30
+    records = f'[{deep}, {{"n": 1, "n": 2, "x.y": 3, "x": {{"y": 4}}}}, {{}}, null, [1]]'
+    shop.store(landed_files=[landed("orders_rest", f'{{"orders": {records}}}')])
+    with measured(shop.spark) as work:
+        found = all_values(shop.run(pages.raw_order_flatten))
+    assert found == [(".".join("a" * 30), 1, 1), ("n", 1, 1), ("x.y", 1, 1)]
+    rows = text_of(shop.path(pages.raw_order_flatten, "orders.csv")).splitlines()[1:]
+    assert rows == ['"{""text"": 1}",,', ",2,4", ",,", ",,", ",,"]
+    assert "variant_explode" in work.plans and "Arrow" not in work.plans
+
+
+def test_saved_product_pages_of_both_apis_are_ordered_by_their_times(shop):
+    rest = '{"products": [{"id": 4, "variants": [{"id": 1, "barcode": "early"}]}]}'
+    drop_file(shop.root / "saved/products_rest/a.json", rest, RUN_AT - HOUR)
+    drop_file(shop.root / "saved/products_graphql/a.json", product_page("p", (1, "late"))["body"])
+    variants = shop.report(pages.product_pages_ingest, folder=str(shop.root / "saved"))
+    assert values(variants, "barcode", "file_id", "listings") == [("late", 2, 2)]
 
 
 def test_an_imported_cache_serves_as_the_index_to_refresh(shop):

@@ -266,9 +266,18 @@ def test_merged_tags_keep_orders_out_of_the_next_runs(shop):
     added = values(shop.run(exports.order_tag_merge), "added", "tags_list", "tags_raw")
     assert added == [("Invoicing,Picking", "vip|Invoicing|Picking", ", Invoicing, Picking")]
     assert shop.requests().count() == 2
-    merged = str(shop.path(exports.order_tag_merge, ""))
-    assert values(Tables(shop.spark, merged)["shop_orders"], "order_id", "tags")[1] == ("o2", None)
-    assert exports.order_tag_merge(shop.spark, merged).isEmpty()
+    assert values(shop.kept("shop_orders"), "order_id", "tags")[1] == ("o2", None)
+    assert shop.run(exports.order_tag_merge, run_at=RUN_AT + HOUR).isEmpty()
+    assert shop.report(invoice_export, kept_tables=str(shop.out / "tables")).isEmpty()
+
+
+def test_a_queued_tag_holds_before_the_storefront_shows_it(shop):
+    shop.store(shop_orders=[order(1)])
+    shop.run(invoice_export)
+    shop.store(shop_orders=[order(1), order(2)])
+    assert values(shop.run(invoice_export, run_at=RUN_AT + HOUR), "order_id") == ["o2"]
+    again = shop.run(invoice_export, run_at=RUN_AT + 2 * HOUR, skip_queued=False)
+    assert values(again, "order_id") == ["o1", "o2"]
 
 
 def test_catch_up_skips_holidays_and_continues_after_its_last_run(shop):

@@ -1,12 +1,15 @@
 """Incremental jobs lose nothing and repeat nothing when they are stopped and restarted."""
 
+import itertools
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.measures import NO_BROADCASTS, measured
 from tests.shop import (
     DAY,
     HOUR,
@@ -23,7 +26,10 @@ from tests.shop import (
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.stock.audit import stock_audit
 from tillbook.plans.streams import incremental
+from tillbook.sinks.outbox import Outbox
 from tillbook.sinks.stock_files import read_archive
+from tillbook.sources import drop_path
+from tillbook.sources.drop_path import DropPath
 from tillbook.storage import scratch_path
 from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
 from tillbook.streaming.costs import ItemCosts
@@ -66,6 +72,17 @@ def test_each_order_is_invoiced_and_tagged_once(shop):
     assert len(list((shop.out / "delivery/_replaced").glob("[!.]*"))) == 1
 
 
+def test_exported_orders_are_known_from_the_state_alone(shop, configure):
+    configure(NO_BROADCASTS)
+    job = incremental.stream_invoice_once
+    shop.run(job, inbox=arrive(shop, "shop_orders", "a", [order(1, seq=9), order(1, seq=5)]))
+    late = [order(1, seq=2), order(1, seq=5), order(2, seq=11), order(2, seq=10)]
+    with measured(shop.spark) as work:
+        rows = shop.run(job, inbox=arrive(shop, "shop_orders", "b", late))
+    assert "StateStoreSave" in work.plans and "batch-000000000000" not in work.plans
+    assert values(rows, "order_id", "copy_seq") == [("o1", 5), ("o2", 10)]
+
+
 def test_a_batch_without_new_orders_leaves_the_invoice_file_alone(shop):
     job, delivered = incremental.stream_invoice_once, shop.out / "delivery/invoices.csv"
     shop.run(job, inbox=arrive(shop, "shop_orders", "a", [order(1)]))
@@ -114,7 +131,7 @@ REGISTER = "drop_no valid_rows stale added changed unchanged items_set stored_un
 def test_every_drop_at_one_path_is_registered_once(shop):
     shop.store(catalog_variants=[variant(1, "001"), variant(2, "001")])
     job, path = incremental.stream_stock_inbox, shop.root / "drop/stock.csv"
-    options = {"drop_path": str(path), "location": "7"}
+    options = {"drop_path": str(path), "location": "7", "settle_seconds": 0}
     drop_file(path, "001,5\n999,2\n001,x\n")
     with stopping(DropRegister, after_batch=0):
         shop.run(job, **options)
@@ -134,8 +151,8 @@ def test_every_drop_at_one_path_is_registered_once(shop):
     assert values(shop.table(job, "quarantine", "batch-000000000000"), "quantity") == ["x"]
 
 
-@pytest.mark.parametrize("batches", [1, 2])
-def test_a_replayed_register_does_not_depend_on_the_batches(shop, batches):
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_replayed_register_does_not_depend_on_the_batches(shop, size):
     drops = [
         ("z", 1, [("001", "5"), ("001", "4"), ("002", "1"), ("", "9")]),
         ("late", 3, [("001", "8"), ("003", "2")]),
@@ -146,14 +163,58 @@ def test_a_replayed_register_does_not_depend_on_the_batches(shop, batches):
         stock_feed=[feed_row(*row, name, age) for name, age, rows in drops for row in rows],
         catalog_variants=[variant(1, "001"), variant(2, "002", inventory_item_id="i1")],
     )
-    register = shop.run(incremental.stream_stock_inbox, batches=batches, location="7")
+    register = shop.run(incremental.stream_stock_inbox, drops_per_batch=size, location="7")
     assert values(register, *REGISTER) == [
         (1, 4, 0, 2, 0, 0, 1, "5"),
         (2, 2, 1, 1, 0, 0, 0, "7"),
         (3, 2, 0, 0, 1, 1, 1, "13"),
         (4, 2, 1, 0, 1, 0, 0, "14"),
     ]
-    assert values(shop.requests(), "source_seq") == [3, 8]
+    sent = Outbox(shop.spark, str(shop.out / "outbox")).quantities()
+    assert [quantity for _, quantity in values(sent, "source_seq", "quantity")] == [1, 7]
+    archive = read_archive(shop.spark, str(shop.out / "stock_archive"))
+    assert set(values(archive, "dropped_as")) == {"stock.csv"}
+
+
+def test_identical_announced_drops_both_count_across_a_restart(shop):
+    job, path, marker = incremental.stream_stock_inbox, shop.root / "stock.csv", shop.root / "ready"
+    options = {"drop_path": str(path), "marker_path": str(marker), "location": "7"}
+    drop_file(path, "001,5\n")
+    drop_file(marker, '{"id": "monday"}')
+    with stopping(DropRegister, after_batch=0):
+        shop.run(job, **options)
+    drop_file(marker, '{"id": "tuesday"}')
+    for _ in range(2):
+        register = shop.run(job, **options)
+        assert values(register, "drop_no", "added", "unchanged") == [(1, 1, 0), (2, 0, 1)]
+
+
+def test_a_file_is_not_taken_before_its_announcement_fits(spark, tmp_path):
+    path, marker = tmp_path / "stock.csv", tmp_path / "ready"
+    source = DropPath(spark, str(path), str(tmp_path / "inbox"), str(marker))
+    assert not source.take()
+    drop_file(path, "001,5\n002,")
+    assert not source.take()
+    for text, age in (('{"id": "a"}', 1), ('{"id": "a", "by', 0), ('{"id": "a", "bytes": 12}', 0)):
+        drop_file(marker, text, RUN_AT - age * HOUR)
+        assert not source.take()
+    drop_file(path, "001,5\n002,7\n")
+    assert source.take() and not source.take() and source.offset() == 1
+
+
+def test_a_file_that_is_still_growing_is_taken_only_when_whole(spark, tmp_path, monkeypatch):
+    path, pieces = tmp_path / "stock.csv", ["001,5\n002,70\n", "001,5\n002,7"]
+
+    def write_on(seconds):
+        if pieces:
+            drop_file(path, pieces.pop())
+
+    clock = SimpleNamespace(sleep=write_on, monotonic=itertools.count().__next__)
+    monkeypatch.setattr(drop_path, "time", clock)
+    drop_file(path, "001,5\n")
+    source = DropPath(spark, str(path), str(tmp_path / "inbox"))
+    assert list(source.arrivals(seconds=20)) == [1]
+    assert values(spark.read.parquet(f"{source.inbox}/0*"), "quantity") == ["5", "70"]
 
 
 def test_a_stopped_cost_replay_carries_on(shop):

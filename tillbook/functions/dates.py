@@ -20,6 +20,11 @@ def written_date(text: ColumnOrName) -> Column:
     return F.substring(text, 1, 10).try_cast("date")
 
 
+def utc_date(time: ColumnOrName) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def report_date(day: ColumnOrName) -> Column:
     """A date as the payout reports print it."""
     return F.date_format(day, "MM/dd/yyyy")

@@ -7,10 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
-from tillbook.operators.orders.selection import current_values
+from tillbook.operators.frames import conform
 from tillbook.operators.relational import last_per_key
-from tillbook.storage import materialize
+from tillbook.schemas import SHOP_ORDERS
 
 _DAY = timedelta(days=1)
 _DAY_MICROS = _DAY // timedelta(microseconds=1)
@@ -53,28 +52,27 @@ def first_exports(
     return copies.where(ready).join(exported, ["order_id", "seq"])
 
 
-def merge_orders(copies: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per order from stored and newly fetched copies, and the ``action`` taken for it.
+def newest_arrivals(incoming: DataFrame) -> DataFrame:
+    """The last fetched of each order's new copies. Those without an id are no order's."""
+    arrived = conform(incoming.where(F.col("order_id").isNotNull()), SHOP_ORDERS)
+    return last_per_key(arrived, ["order_id"], ["fetched_at", "seq"])
 
-    A new copy replaces the stored order only if it was fetched later, so a page that lands
-    late cannot undo newer state. Winning copies are numbered on from the stored ones.
+
+def judge_arrivals(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``action`` for each new copy, with the columns that ``stored`` has for its order.
+
+    A new copy replaces the stored order only if it was fetched later, so a page that lands late
+    cannot undo newer state.
     """
-    arrived = incoming.where(F.col("order_id").isNotNull()).select(copies.columns)
-    newest = materialize(last_per_key(arrived, ["order_id"], ["fetched_at", "seq"]))
-    landed = newest.select("order_id", F.col("fetched_at").alias("landed_at"))
     action = (
         F.when(F.col("fetched_at").isNull(), "inserted")
-        .when(F.col("landed_at").isNull(), "kept")
         .when(F.col("landed_at") > F.col("fetched_at"), "updated")
         .otherwise("stale")
     )
-    decisions = materialize(
-        current_values(copies, "fetched_at")
-        .join(landed, "order_id", "full")
-        .select("order_id", "seq", action.alias("action"))
-    )
-    new_wins = F.col("action").isin("inserted", "updated")
-    stored_winners = copies.join(decisions.where(~new_wins).hint("merge"), ["seq", "order_id"])
-    new_winners = newest.join(decisions.where(new_wins).drop("seq"), "order_id")
-    shift = or_zero(decisions.agg(F.max("seq")).scalar()) + 1 - newest.agg(F.min("seq")).scalar()
-    return stored_winners.unionByName(new_winners.withColumn("seq", F.col("seq") + shift))
+    landed = newest.select("order_id", F.col("fetched_at").alias("landed_at"))
+    return landed.join(stored, "order_id", "left").withColumn("action", action)
+
+
+def replaces_stored() -> Column:
+    """Whether a judged copy goes into the table."""
+    return F.col("action").isin("inserted", "updated")

@@ -9,34 +9,23 @@ from tillbook.operators.catalog import merge_catalog
 from tillbook.operators.frames import conform
 from tillbook.operators.relational import skew_safe_join
 from tillbook.plans.defaults import RUN_AT
-from tillbook.schemas import CATALOG_VARIANTS, LANDED_FILES
+from tillbook.schemas import CATALOG_VARIANTS
 from tillbook.sinks.barcode_index import refresh_index
 from tillbook.sinks.page_intake import take_pages
 from tillbook.sinks.run import Run
 from tillbook.sources import product_pages
-from tillbook.sources.landed import PageShape, page_records, usable_pages
+from tillbook.sources.landed import page_records, usable_pages
 from tillbook.sources.tables import Tables
-from tillbook.storage import empty_table, exists, materialize
+from tillbook.storage import materialize
 
 _CATALOG = "catalog_variants.parquet"
 _SHAPES = (product_pages.GRAPHQL_PRODUCTS, product_pages.REST_PRODUCTS)
 
 
-def _files(tables: Tables, shape: PageShape, folder: str | None) -> DataFrame:
-    subfolder = folder and f"{folder}/{shape.kind}"
-    if subfolder and not exists(tables.spark, subfolder):
-        return empty_table(tables.spark, LANDED_FILES)
-    return tables.landed(shape.kind, subfolder)
-
-
 def _incoming(run: Run, tables: Tables, folder: str | None, strict: bool) -> DataFrame:
     """The last listing of each variant on usable pages. Those that lack an id are set aside."""
-    if folder and not any(exists(run.spark, f"{folder}/{shape.kind}") for shape in _SHAPES):
-        raise FileNotFoundError(f"no subfolder of product pages in {folder}")
-    pages = (
-        usable_pages(take_pages(run, _files(tables, shape, folder), shape, strict))
-        for shape in _SHAPES
-    )
+    files = tables.landed_kinds([shape.kind for shape in _SHAPES], folder)
+    pages = (usable_pages(take_pages(run, files, shape, strict)) for shape in _SHAPES)
     records = page_records(product_pages.variant_pages(*pages))
     listings = materialize(product_pages.variant_listings(records))
     latest = product_pages.listed_variants(listings).drop("listings")

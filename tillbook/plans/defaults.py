@@ -4,9 +4,10 @@ Jobs never read the clock, so a call gives the same result whenever it is made.
 line passes the current time, and the month before it, in place of the dates below.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 RUN_AT = datetime(2025, 2, 4, 18, tzinfo=UTC)
+RUN_TIMES = tuple(RUN_AT + timedelta(hours=hours) for hours in (-48, -24, 0, 1))
 FIRST_RUN_DATE = date(2024, 12, 16)
 
 # The reporting period of the payout jobs, both days included.

@@ -23,12 +23,13 @@ def cost_files_ingest(
     folder: str | None = None,
 ) -> DataFrame:
     """Read CSV and workbook cost files into one all-text table, refusing unusable files."""
-    files = Tables(spark, data_dir).landed(cost_files.COST_FILE, folder)
-    decoded = materialize(cost_files.decode_cost_files(files))
+    tables = Tables(spark, data_dir)
+    decoded = materialize(cost_files.decode_cost_files(tables.landed(cost_files.COST_FILE, folder)))
     run = Run.at(spark, out, "cost_files_ingest", run_at)
     run.claim(data_dir, folder)
     run.table("quarantine", cost_files.refused_files(decoded))
-    first_seq = run.reserve(decoded.where(F.col("status") == "ok").count())
+    count = decoded.where(F.col("status") == "ok").count()
+    first_seq = run.reserve(count, after=tables.last_seq("cost_sheet"))
     run.table("cost_sheet.parquet", cost_files.accepted_rows(decoded, first_seq))
     return decoded.select("file_id", "row_no", "status", "style", "clrcde", "dim", "cost")
 

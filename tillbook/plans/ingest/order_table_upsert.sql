@@ -6,7 +6,7 @@ WITH versions AS (
     UNION ALL
     (SELECT order_id, name, financial_status, fulfillment_status, subtotal,
             tag_count, line_count, landed_at, false
-     FROM {{order_pages_ingest}} JOIN landed_files USING (file_id)
+     FROM {{listed_orders}} JOIN landed_files USING (file_id)
      WHERE order_id IS NOT NULL
      QUALIFY row_number() OVER (
          PARTITION BY order_id ORDER BY landed_at DESC, file_id DESC, record_pos DESC) = 1)

@@ -2,12 +2,13 @@
 
 Throttled pages are skipped and faulty ones are saved as ``quarantine``. With ``strict``, a
 faulty page also fails the run. Where a job takes a ``folder`` of saved pages, it reads that
-instead of the ``landed_files`` table. Loads into one output folder continue each other's ``seq``,
-so their tables can be read together.
+instead of the ``landed_files`` table. A load's ``seq`` follows that of the stored table and of all
+earlier loads into its output folder, so their tables can be read together.
 """
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tillbook.functions import length_of
 from tillbook.functions.money import money, total
 from tillbook.operators.frames import named
 from tillbook.operators.orders import amounts
-from tillbook.operators.orders.history import merge_orders
 from tillbook.plans.defaults import RUN_AT
 from tillbook.sinks.files import CsvLayout
+from tillbook.sinks.order_table import OrderTable
 from tillbook.sinks.page_intake import quarantine_pages, take_pages
 from tillbook.sinks.run import Run
 from tillbook.sources import landed, raw_records
@@ -52,6 +53,12 @@ def _pages(
     return take_pages(run, Tables(run.spark, data_dir).landed(shape.kind, folder), shape, strict)
 
 
+def _records(run: Run, data_dir: str, table: str, pages: Callable[[], DataFrame]) -> DataFrame:
+    """The records of some pages, numbered on from a stored table."""
+    decoded, last_seq = run.together(pages, partial(Tables(run.spark, data_dir).last_seq, table))
+    return landed.page_records(decoded, partial(run.reserve, after=last_seq))
+
+
 def landed_page_check(
     spark: SparkSession,
     data_dir: str,
@@ -97,11 +104,14 @@ def order_pages_ingest(
     folder: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load GraphQL order pages into the nested order table, and return control totals."""
+    """Load GraphQL order pages into the nested order table, and return control totals.
+
+    A throttled page adds nothing, even if it holds some orders.
+    """
     run = Run.at(spark, out, "order_pages_ingest", run_at)
     run.claim(data_dir, folder)
-    pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
-    records = landed.page_records(pages, run.reserve)
+    pages = partial(_pages, run, data_dir, GRAPHQL_ORDERS, strict, folder)
+    records = _records(run, data_dir, "shop_orders", lambda: landed.usable_pages(pages()))
     return _control_totals(run.table("shop_orders.parquet", graphql_orders(records))).select(
         "file_id", "record_pos", "order_id", "name", "created_at",
         "financial_status", "fulfillment_status", "currency",
@@ -123,8 +133,8 @@ def rest_orders_ingest(
     """Load REST order pages into the same nested order table, and return control totals."""
     run = Run.at(spark, out, "rest_orders_ingest", run_at)
     run.claim(data_dir, folder)
-    pages = _pages(run, data_dir, REST_ORDERS, strict, folder)
-    records = landed.page_records(pages, run.reserve)
+    pages = partial(_pages, run, data_dir, REST_ORDERS, strict, folder)
+    records = _records(run, data_dir, "shop_orders", pages)
     return _control_totals(run.table("shop_orders.parquet", rest_orders(records))).select(
         "file_id", "record_pos", "order_id", "name",
         "created_at", "created_date", "cancelled_at",
@@ -143,13 +153,16 @@ def order_table_upsert(
     folder: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Merge landed order pages into the current orders, without letting stale pages win."""
+    """Merge landed order pages into the current orders, without letting stale pages win.
+
+    The output folder's order table keeps every load, and only the days that change are rewritten.
+    """
     run = Run.at(spark, out, "order_table_upsert", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, GRAPHQL_ORDERS, strict, folder)
-    incoming = graphql_orders(landed.page_records(pages))
-    merged = merge_orders(Tables(spark, data_dir)["shop_orders"], incoming)
-    return run.table("shop_orders.parquet", merged).select(
+    orders = OrderTable.of(run, Tables(spark, data_dir)["shop_orders"])
+    actions = orders.merge(graphql_orders(landed.page_records(pages)))
+    return orders.read().join(actions, "order_id", "left").fillna("kept", "action").select(
         "order_id", "action", "name", "financial_status", "fulfillment_status", "subtotal",
         *named(tag_count=length_of("tags"), line_count=length_of("lines.quantity")),
         "fetched_at",
@@ -173,11 +186,11 @@ def raw_order_flatten(
     run = Run.at(spark, out, "raw_order_flatten", run_at)
     run.claim(data_dir, folder)
     pages = _pages(run, data_dir, REST_ORDERS.untyped(), strict, folder)
-    records = materialize(raw_records.flatten_records(landed.page_records(pages)))
+    records = landed.page_records(pages)
     leaves = run.table("leaves", raw_records.list_leaves(records))
     found = run.table("columns", raw_records.count_paths(leaves))
     if paths := sorted(path for (path,) in found.select("column_path").collect()):
-        cells = raw_records.spread_leaves(records.orderBy("seq"), paths)
+        cells = raw_records.spread_leaves(records, leaves, paths)
         run.csv("orders.csv", cells, CsvLayout(dict(zip(cells.columns, paths, strict=True))))
     return found
 
@@ -188,13 +201,20 @@ def product_pages_ingest(
     *,
     out: str | None = None,
     run_at: datetime = RUN_AT,
+    folder: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load product pages of both APIs into one flat variant table."""
+    """Load product pages of both APIs into one flat variant table.
+
+    ``folder`` holds saved pages in ``products_graphql`` or ``products_rest``.
+    """
     run = Run.at(spark, out, "product_pages_ingest", run_at)
-    run.claim(data_dir)
-    pages = (_pages(run, data_dir, shape, strict) for shape in (GRAPHQL_PRODUCTS, REST_PRODUCTS))
-    listings = variant_listings(landed.page_records(variant_pages(*pages), run.reserve))
+    run.claim(data_dir, folder)
+    shapes = (GRAPHQL_PRODUCTS, REST_PRODUCTS)
+    files = Tables(spark, data_dir).landed_kinds([shape.kind for shape in shapes], folder)
+    pages = (take_pages(run, files, shape, strict) for shape in shapes)
+    records = _records(run, data_dir, "catalog_variants", lambda: variant_pages(*pages))
+    listings = variant_listings(records)
     return run.table("catalog_variants.parquet", listed_variants(listings).orderBy("seq")).select(
         "variant_id", "product_id", "inventory_item_id", "sku", "barcode",
         "inventory_quantity", "available_for_sale", "file_id", "listings",
@@ -213,8 +233,8 @@ def payout_pages_ingest(
     """Load payout pages into the payout table."""
     run = Run.at(spark, out, "payout_pages_ingest", run_at)
     run.claim(data_dir, folder)
-    pages = _pages(run, data_dir, PAYOUT_PAGES, strict, folder)
-    records = landed.page_records(pages, run.reserve)
+    pages = partial(_pages, run, data_dir, PAYOUT_PAGES, strict, folder)
+    records = _records(run, data_dir, "payouts", pages)
     return run.table("payouts.parquet", listed_payouts(records)).drop("seq")
 
 
@@ -230,8 +250,8 @@ def balance_pages_ingest(
     """Load balance transaction pages, for all payouts at once, into the transaction table."""
     run = Run.at(spark, out, "balance_pages_ingest", run_at)
     run.claim(data_dir, folder)
-    pages = _pages(run, data_dir, BALANCE_PAGES, strict, folder)
-    records = landed.page_records(pages, run.reserve)
+    pages = partial(_pages, run, data_dir, BALANCE_PAGES, strict, folder)
+    records = _records(run, data_dir, "balance_txns", pages)
     return run.table("balance_txns.parquet", listed_txns(records)).drop("seq")
 
 
@@ -241,12 +261,16 @@ def refund_documents_ingest(
     *,
     out: str | None = None,
     run_at: datetime = RUN_AT,
+    folder: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load refund documents into the nested refund table, and return control totals."""
+    """Load refund documents into the nested refund table, and return control totals.
+
+    A saved document is named after its order, as in ``Order-17.json``.
+    """
     run = Run.at(spark, out, "refund_documents_ingest", run_at)
-    run.claim(data_dir)
-    pages = _pages(run, data_dir, REFUND_DOCUMENTS, strict)
+    run.claim(data_dir, folder)
+    pages = _pages(run, data_dir, REFUND_DOCUMENTS, strict, folder)
     run.table("quarantine/without_order_id", without_order_id(pages))
     return run.table("order_refunds.parquet", listed_refunds(pages)).select(
         "order_id", "origin", "return_pos", "refund_pos", "refund_id", "created_date", "total",

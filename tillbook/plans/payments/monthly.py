@@ -6,6 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.identifiers import NOT_APPLICABLE
+from tillbook.operators.bloom import likely_among
 from tillbook.operators.payments import ledger, payouts, refunds
 from tillbook.operators.running import with_row_number
 from tillbook.plans.defaults import PERIOD_END, PERIOD_START, RUN_AT, WEB_SHOP_ACCOUNT
@@ -29,12 +31,13 @@ class _Period:
         return payouts.txns_of_payouts(self.tables["balance_txns"], self.payouts())
 
     def claims(self, txns: DataFrame) -> DataFrame:
-        return refunds.refund_claims(txns, self.tables["shop_orders"])
+        return materialize(refunds.refund_claims(txns, self.tables["shop_orders"]))
 
     def comparison(self, txns: DataFrame, claims: DataFrame, account: int) -> DataFrame:
         releases = refunds.auth_releases(claims, self.tables["order_refunds"])
-        invoices = ledger.first_invoices(self.tables["ledger_entries"], account)
-        return ledger.compare_invoices(txns, releases, invoices)
+        numbers = txns.select(F.coalesce("order_number", F.lit(NOT_APPLICABLE)).alias("number"))
+        entries = likely_among(self.tables["ledger_entries"], "order_number", numbers)
+        return ledger.compare_invoices(txns, releases, ledger.first_invoices(entries, account))
 
 
 def payout_report(
@@ -47,18 +50,20 @@ def payout_report(
     end: date = PERIOD_END,
     account: int = WEB_SHOP_ACCOUNT,
     csv_copies: bool = False,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Write a period's payout report as five tables, and return its overview.
 
     The report's folder is named by period and run time, so earlier reports stay. Summary,
     transactions and refund details carry ``payout_id`` and ``issued_date`` to find them by.
-    ``csv_copies`` adds each table as labelled CSV for spreadsheets.
+    ``csv_copies`` adds each table as labelled CSV for spreadsheets. With ``kept_tables`` the report
+    reads what the loading jobs keep there.
     """
-    period = _Period(Tables(spark, data_dir), start, end)
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     run = Run.at(spark, out, f"payout_report/{start}_to_{end}", run_at)
-    run.claim(data_dir, account)
+    run.claim(data_dir, account, kept_tables)
     txns = materialize(period.txns())
-    claims = materialize(period.claims(txns))
+    claims = period.claims(txns)
     place = ("issued_date", "payout_seq", "seq")
     transactions = payouts.list_transactions(txns, *place)
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_id", *place)
@@ -100,7 +105,7 @@ def refund_attribution(
 ) -> DataFrame:
     """Explain each refund transaction by a return, an order refund or a release, or flag it."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = period.claims(period.txns())
     matches = refunds.matching_refunds(period.tables["order_refunds"], claims)
     return refunds.attribute(claims, matches).select(
         "txn_id", "target", "order_id", "status", "refund_count", "refund_id"
@@ -112,7 +117,7 @@ def refund_details(
 ) -> DataFrame:
     """Break refund transactions into refunded lines, manual refunds and released amounts."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = period.claims(period.txns())
     return refunds.detail_rows(claims, period.tables["order_refunds"])
 
 
@@ -127,7 +132,7 @@ def refund_details_by_order(
 ) -> DataFrame:
     """Number and write the refund details by order number, in report order within an order."""
     period = _Period(Tables(spark, data_dir), start, end)
-    claims = materialize(period.claims(period.txns()))
+    claims = period.claims(period.txns())
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_seq", "seq")
     sheet = payout_sheets.LAYOUTS["refund_details"]
     numbered = with_row_number(details, "sort_no", order=["order_number", *sheet.order])

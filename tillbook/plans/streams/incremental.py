@@ -13,14 +13,15 @@ from tillbook.operators.lists import list_entries
 from tillbook.operators.orders import due
 from tillbook.plans.defaults import WEB_SHOP_ACCOUNT
 from tillbook.sinks.delivery import Delivery
+from tillbook.sources.drop_path import SETTLE_SECONDS
 from tillbook.sources.tables import Tables
 from tillbook.storage import scratch_path
 from tillbook.streaming.aggregates import BarcodeIndex, ChargeReconciliation, UpdateFailures
 from tillbook.streaming.costs import ItemCosts
-from tillbook.streaming.drops import DropRegister, numbered_drops
+from tillbook.streaming.drops import DropRegister
 from tillbook.streaming.invoices import InvoiceOnce
 from tillbook.streaming.job import StreamJob, inbox_reader
-from tillbook.streaming.replay import History, replay
+from tillbook.streaming.replay import History, replay, replay_drops
 from tillbook.streaming.stock import DroppedStockFiles, StockLevels
 
 _BATCHES = 3
@@ -87,21 +88,27 @@ def stream_stock_inbox(
     *,
     out: str | None = None,
     drop_path: str | None = None,
-    batches: int = _BATCHES,
+    marker_path: str | None = None,
+    settle_seconds: float = SETTLE_SECONDS,
+    watch_seconds: float = 0,
+    drops_per_batch: int = 1,
     location: str | None = None,
 ) -> DataFrame:
     """Apply and archive each drop at the ERP's one stock path once, and keep a register of drops.
 
-    ``drop_path`` is the file that the ERP overwrites, so call the job at least once per drop. A
-    level is stale, and is neither stored nor sent, if a drop with a later time came before it.
+    ``drop_path`` is the file that the ERP overwrites. It is looked at once, or for
+    ``watch_seconds``. A drop is taken when the file at ``marker_path`` announces it, or without a
+    marker when it has not changed for ``settle_seconds``. Without a path, the stored feed is
+    dropped file by file at one in scratch space.
+
+    A level is stale, and is neither stored nor sent, if a drop with a later time came before it.
     """
     tables = Tables(spark, data_dir)
     out, location = out or scratch_path(spark), location or tables.primary_location()
     job = DropRegister(spark, out, tables["catalog_variants"], location)
     if drop_path:
-        return job.catch_up(job.take_in(drop_path))
-    history = History(numbered_drops(tables["stock_feed"]), F.col("drop_no"))
-    return replay(job, history, batches=batches)
+        return job.watch(job.source(drop_path, marker_path, settle_seconds), watch_seconds)
+    return replay_drops(job, tables["stock_feed"], drops_per_batch)
 
 
 def stream_cost_import(

@@ -1,11 +1,12 @@
 """What a cost import hands back and remembers: rows not found, and finished keys."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.costs import progress_entry
 from tillbook.schemas import COST_COLUMNS
 from tillbook.sinks.files import CsvLayout
-from tillbook.sinks.logs import append_new
+from tillbook.sinks.logs import KeyLog
 from tillbook.sinks.run import Run
 from tillbook.storage import load_table
 
@@ -25,4 +26,5 @@ def read_progress(run: Run) -> DataFrame:
 
 def log_progress(run: Run, keys: DataFrame) -> None:
     """Record sheet keys as finished, each once."""
-    append_new(keys.select(progress_entry()).distinct(), run.shared(_PROGRESS), "entry")
+    by_file = KeyLog(run.shared(_PROGRESS), "entry", lambda entry: F.substring_index(entry, ",", 1))
+    by_file.append(keys.select(progress_entry()).distinct())

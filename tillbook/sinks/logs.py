@@ -1,25 +1,52 @@
 """Append-only tables that hold each key once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.storage import exists
+from tillbook.operators.relational import skew_safe_join
+from tillbook.storage import exists, materialize
+
+SHARDS = 256
 
 
-def not_yet_logged(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """The rows whose key the table at ``path`` does not have.
+@dataclass(frozen=True)
+class KeyLog:
+    """The table at ``path``, in `SHARDS` partitions chosen by the ``stem`` of each key.
 
-    Only the range of the new keys is read. Keys that start with a time or a growing id thus let
-    the scan skip the table's older files by their statistics.
+    The stem is what keys that are logged at about the same time have in common, such as their file
+    or day. It must depend on the key alone, so that a key can be in one partition only.
     """
-    spark = rows.sparkSession
-    if not exists(spark, path):
-        return rows
-    least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    logged = spark.read.schema(rows.select(key).schema).parquet(path)
-    return rows.join(logged.where(F.col(key).between(least, greatest)), key, "left_anti")
 
+    path: str
+    key: str
+    stem: Callable[[Column], Column]
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(self.stem(F.col(self.key))), F.lit(SHARDS))
+
+    def unlogged(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the log does not have.
+
+        They are computed once. Only their own partitions are listed, and of those only the range
+        of their keys is read.
+        """
+        spark, key = rows.sparkSession, self.key
+        if not exists(spark, self.path):
+            return rows
+        rows = materialize(rows)
+        extent = rows.agg(F.min(key), F.max(key), F.collect_set(self._shard()))
+        least, greatest, shards = extent.first()
+        paths = [path for shard in shards if exists(spark, path := f"{self.path}/shard={shard}")]
+        if not paths:
+            return rows
+        logged = spark.read.schema(rows.select(key).schema).parquet(*paths)
+        nearby = logged.where(F.col(key).between(least, greatest))
+        return skew_safe_join(rows, nearby, [key], "left_anti").select(rows.columns)
 
-def append_new(rows: DataFrame, path: str, key: str) -> None:
-    """Append those rows, one per key, whose keys the table at ``path`` does not have yet."""
-    not_yet_logged(rows, path, key).write.mode("append").parquet(path)
+    def append(self, rows: DataFrame) -> None:
+        """Append those rows, one per key, whose keys the log does not have yet."""
+        new = self.unlogged(rows).withColumn("shard", self._shard())
+        new.write.mode("append").partitionBy("shard").parquet(self.path)

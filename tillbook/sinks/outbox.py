@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import ColumnOrName
 from tillbook.functions.identifiers import resource_id
 from tillbook.operators.frames import conform, named
-from tillbook.sinks.logs import append_new
+from tillbook.sinks.logs import KeyLog
 from tillbook.storage import empty_table, exists
 
 REQUEST = """
@@ -32,6 +32,18 @@ def _request_key(kind: str, *causes: ColumnOrName) -> Column:
     return F.concat_ws("|", F.lit(kind), *causes)
 
 
+def _request_day(key: Column) -> Column:
+    return F.floor(F.split_part(key, F.lit("|"), F.lit(2)).try_cast("bigint") / 86_400_000_000)
+
+
+# What the keys of one run mostly share: a range of order ids, a stock file's day, or a cost file.
+_STEMS = {
+    "add_tag": lambda key: F.left(key, F.length(key) - 6),
+    "set_quantity": _request_day,
+    "set_cost": lambda key: F.substring_index(key, "|", 2),
+}
+
+
 def quantity_requests(updates: DataFrame, location: str | None, *causes: str) -> DataFrame:
     """Address stock updates to a location and give each its reason, URI and key.
 
@@ -55,7 +67,7 @@ def quantity_requests(updates: DataFrame, location: str | None, *causes: str) ->
 
 @dataclass(frozen=True)
 class Outbox:
-    """The request table at ``path``, partitioned by kind of request."""
+    """The request table at ``path``, partitioned by kind of request and then as a `KeyLog`."""
 
     spark: SparkSession
     path: str
@@ -65,7 +77,18 @@ class Outbox:
         schema = f"{REQUEST}, kind string"
         if not exists(self.spark, self.path):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path).drop("shard")
+
+    def quantities(self) -> DataFrame:
+        """The requests to set a quantity, with that ``quantity`` in place of their payload."""
+        quantity = F.get_json_object("payload", "$.input.setQuantities[0].quantity").cast("bigint")
+        requests = self.read().where(F.col("kind") == "set_quantity")
+        return requests.withColumn("quantity", quantity).drop("payload", "kind")
+
+    def untagged(self, rows: DataFrame, tag: str) -> DataFrame:
+        """The rows of the orders for which a tag has never been queued."""
+        keyed = rows.withColumn("request_key", _request_key("add_tag", F.lit(tag), "order_id"))
+        return self._log("add_tag").unlogged(keyed).drop("request_key")
 
     def add_tags(self, tags: DataFrame) -> None:
         """Queue one request per distinct ``(order_id, tag)`` row."""
@@ -115,4 +138,7 @@ class Outbox:
 
     def _queue(self, kind: str, rows: DataFrame, payload: Column, **fields: Column) -> None:
         requests = conform(rows.select(*named(payload=F.to_json(payload), **fields)), REQUEST)
-        append_new(requests, f"{self.path}/kind={kind}", "request_key")
+        self._log(kind).append(requests)
+
+    def _log(self, kind: str) -> KeyLog:
+        return KeyLog(f"{self.path}/kind={kind}", "request_key", _STEMS[kind])

@@ -1,7 +1,13 @@
 """Taking landed pages into a run: decode them once, and set the faulty ones aside."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.functions.dates import utc_date
+from tillbook.sinks.logs import KeyLog
 from tillbook.sinks.run import Run
 from tillbook.sources.landed import PageShape, decode_pages, faulty_pages
 from tillbook.storage import materialize
@@ -19,3 +25,20 @@ def take_pages(run: Run, files: DataFrame, shape: PageShape, strict: bool) -> Da
     pages = materialize(decode_pages(files, shape))
     quarantine_pages(run, f"quarantine/{shape.kind}", pages, strict)
     return pages
+
+
+@contextmanager
+def taking_new_files(run: Run, files: DataFrame, identity: str) -> Iterator[DataFrame]:
+    """The landed files that no earlier run of the job has taken; they are logged if all goes well.
+
+    A file is known by its time and its ``identity`` column, so one that turns up late is still
+    taken. A resumed run gets the files of its first attempt.
+    """
+    taken = KeyLog(run.shared("taken_files", run.job), "file_key", lambda key: key.substr(1, 10))
+    time = F.unix_micros("landed_at")
+    keyed = files.withColumn("file_key", F.concat_ws("|", utc_date("landed_at"), time, identity))
+    new = run.table("files", taken.unlogged(keyed.select("file_key", "landed_at").distinct()))
+    # As a constant, the earliest time keeps the scan from opening older files.
+    earliest = F.timestamp_micros(F.lit(new.agg(F.min(time)).first()[0]).cast("bigint"))
+    yield keyed.where(F.col("landed_at") >= earliest).join(new, "file_key", "left_semi")
+    taken.append(new)

@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -18,6 +18,8 @@ from tillbook import storage
 from tillbook.sinks.files import CsvLayout, write_csv
 from tillbook.sinks.outbox import Outbox
 
+_TIME_LABEL = "%Y%m%d-%H%M%S"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,7 +37,7 @@ class Run:
     @classmethod
     def at(cls, spark: SparkSession, out: str | None, job: str, run_at: datetime) -> "Run":
         """A batch run, labelled by its time. Without ``out`` it is a trial in scratch space."""
-        label = run_at.astimezone(UTC).strftime("%Y%m%d-%H%M%S")
+        label = run_at.astimezone(UTC).strftime(_TIME_LABEL)
         return cls(spark, out or storage.scratch_path(spark), job, label)
 
     @classmethod
@@ -58,18 +60,33 @@ class Run:
             )
         storage.touch(self.spark, marker)
 
-    def reserve(self, count: int) -> int:
-        """The first of so many ``seq`` numbers, which follow those of all earlier loads.
+    def reserve(self, count: int, after: int = 0) -> int:
+        """The first of so many ``seq`` numbers, which follow ``after`` and all earlier loads.
 
         A run reserves once; when resumed, it gets the same numbers if it needs as many.
         """
-        holder = f"{count}-{self.job}-{self.label}"
+        holder = f"{count}-{self.name}"
         taken = [e.name.split("-", 1) for e in storage.list_folder(self.spark, self.shared("seq"))]
         ends = {name: int(end) for end, name in taken}
-        end = ends.get(holder, max(ends.values(), default=1) + count)
+        end = ends.get(holder, max([after + 1, *ends.values()]) + count)
         storage.touch(self.spark, self.shared("seq", f"{end}-{holder}"))
         return end - count
 
+    @property
+    def name(self) -> str:
+        """What tells this run from all others in its output folder."""
+        return f"{self.job}-{self.label}"
+
+    @property
+    def time(self) -> datetime:
+        """The time of a batch run."""
+        return datetime.strptime(self.label, _TIME_LABEL).replace(tzinfo=UTC)
+
+    @property
+    def kept_tables(self) -> str:
+        """The folder of the tables that the loading jobs keep up to date."""
+        return self.shared("tables")
+
     @property
     def outbox(self) -> Outbox:
         """The change requests of all jobs that write to the same output folder."""
@@ -83,6 +100,12 @@ class Run:
         """A path for one of this run's own outputs."""
         return self.shared(self.job, self.label, name)
 
+    def previous(self) -> "Run | None":
+        """The job's last run before this one, finished or not."""
+        labels = (run.name for run in storage.list_folder(self.spark, self.shared(self.job)))
+        label = max((label for label in labels if label < self.label), default=None)
+        return replace(self, label=label) if label else None
+
     def earlier(self, name: str) -> str | None:
         """The path of an output as the job's latest earlier run that got so far saved it."""
         runs = storage.list_folder(self.spark, self.shared(self.job))

@@ -1,6 +1,6 @@
 """API responses and files that a fetcher has landed, before they are loaded into tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds, length_of
+from tillbook.functions.identifiers import ID_PREFIX
 from tillbook.functions.json import parse_object
 from tillbook.functions.money import or_zero
 from tillbook.operators.frames import conform
-from tillbook.operators.running import with_preceding, with_row_number
+from tillbook.operators.running import with_row_number
 from tillbook.schemas import LANDED_FILES
 from tillbook.sources.text import file_name
 
@@ -19,6 +20,9 @@ from tillbook.sources.text import file_name
 AMOUNT = "struct<amount string>"
 SHOP_MONEY = f"struct<shopMoney {AMOUNT}>"
 
+# A load that takes at most so many seq numbers leaves room for millions of further loads.
+_MOST_NUMBERS = 1 << 40
+
 
 @dataclass(frozen=True)
 class PageShape:
@@ -100,29 +104,48 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame, reserve: Callable[[int], int] | None = None) -> DataFrame:
     """One row per ``record`` of stored, decoded pages, with its ``record_pos`` and ``seq``.
 
-    ``seq`` counts by file, then position. It starts at 1, or at what ``reserve`` answers to the
-    number of records. Only the pages' sizes are added up; the records are not sorted.
+    ``seq`` rises by file, then position. It starts at 1, or at what ``reserve`` answers to the
+    count of numbers needed. Every file id gets as many numbers as the fullest page has records, so
+    no record is shuffled. Ids too far apart for that are first replaced by their ranks.
     """
-    sizes = pages.select("file_id", "record_count")
-    first = reserve(sizes.agg(or_zero(F.sum("record_count"))).first()[0]) if reserve else 1
-    starts = with_preceding(sizes, "before", F.col("record_count"), order=["file_id"])
-    exploded = pages.join(starts.select("file_id", "before"), "file_id").select(
-        "file_id", "landed_at", "subject_id", "before",
+    least, greatest, stride = pages.agg(
+        *map(or_zero, (F.min("file_id"), F.max("file_id"), F.max("record_count")))
+    ).first()
+    if (greatest - least + 1) * stride <= _MOST_NUMBERS:
+        count, placed = greatest - least + 1, pages.withColumn("place", F.col("file_id") - least)
+    else:
+        ranks = with_row_number(pages.select("file_id"), "place", order=["file_id"], start=0)
+        count, placed = pages.count(), pages.join(ranks, "file_id")
+    first = reserve(count * stride) if reserve else 1
+    exploded = placed.select(
+        "file_id", "landed_at", "subject_id", "place",
         F.posexplode("records").alias("record_pos", "record"),
     )
-    seq = or_zero("before") + F.col("record_pos") + first
-    return exploded.withColumn("seq", seq).drop("before")
+    seq = F.col("place") * stride + F.col("record_pos") + first
+    return exploded.withColumn("seq", seq).drop("place")
 
 
-def read_landed_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Plain files of one kind in the ``landed_files`` layout, numbered by time, then path.
+def read_landed_folders(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The files at each kind's path in the ``landed_files`` layout, numbered by time, then path.
 
-    A saved file has no HTTP status of its own and is taken to be a successful answer.
+    A response does not say what it was asked about, so its file's name does, as in
+    ``Order-17.json`` or ``InventoryItem-8.retry.json``. A part such as ``.http-503.`` in the name
+    gives the status; without one the file is taken to be a successful answer.
     """
-    files = spark.read.format("binaryFile").load(path).withColumn("file_name", file_name())
-    arrivals = files.select("path", F.col("modificationTime").alias("landed_at"))
-    numbered = with_row_number(arrivals, "file_id", order=["landed_at", "path"])
-    landed = files.join(numbered, "path").withColumns(
-        {"kind": F.lit(kind), "http_status": F.lit(200), "body": F.col("content").cast("string")}
+    scans = (
+        spark.read.load(path, "binaryFile").select(
+            "*", file_name().alias("file_name"), F.lit(kind).alias("kind")
+        )
+        for kind, path in paths.items()
     )
-    return conform(landed, LANDED_FILES)
+    files = reduce(DataFrame.union, scans).withColumnRenamed("modificationTime", "landed_at")
+    arrival = ["landed_at", "path"]
+    numbered = with_row_number(files.select(arrival), "file_id", order=arrival).drop("landed_at")
+    subject = F.regexp_substr("file_name", F.lit(r"^(Order|InventoryItem)-[^.]+"))
+    status = F.regexp_extract("file_name", r"\.http-([0-9]{3})\.", 1).try_cast("int")
+    fields = {
+        "http_status": F.coalesce(status, F.lit(200)),
+        "subject_id": F.regexp_replace(subject, r"^(\w+)-", f"{ID_PREFIX}$1/"),
+        "body": F.col("content").cast("string"),
+    }
+    return conform(files.join(numbered, "path").withColumns(fields), LANDED_FILES)

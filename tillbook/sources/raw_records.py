@@ -1,47 +1,59 @@
 """Flattening JSON records whose fields are not known beforehand."""
 
-import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import temporary_setting
+from tillbook.storage import materialize
 
-def flatten_records(records: DataFrame) -> DataFrame:
-    """Each ``(seq, record)`` as ``(seq, leaves)``: one flat JSON object keyed by dotted path.
+_LEVELS_PER_PASS = 4
+_IS_OBJECT = "try_cast(value AS map<string, variant>) IS NOT NULL"
 
-    Objects are entered to any depth, which no fixed expression can do. Lists are leaves.
-    """
 
-    def leaves_of(text: str | None) -> str:
-        try:
-            document = json.loads(text or "")
-        except ValueError:
-            document = None
-        leaves = {}
-        pending = [("", document)] if isinstance(document, dict) else []
-        while pending:
-            prefix, fields = pending.pop()
-            for name, value in fields.items():
-                if isinstance(value, dict):
-                    pending.append((f"{prefix}{name}.", value))
-                else:
-                    leaves[prefix + name] = value
-        return json.dumps(leaves)
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = pa.array(map(leaves_of, batch["record"].to_pylist()), pa.string())
-            yield pa.record_batch({"seq": batch["seq"], "leaves": leaves})
-
-    return records.select("seq", "record").mapInArrow(flatten, "seq bigint, leaves string")
+def _one_level_down(fields: DataFrame) -> DataFrame:
+    """Replace each object by its fields, if it has any. Leaves stay as they are."""
+    entries = fields.sparkSession.tvf.variant_explode_outer(F.col("object").outer())
+    split = fields.selectExpr(
+        "seq", "column_path", "is_object",
+        "if(is_object, value, NULL) AS object", "if(is_object, NULL, value) AS leaf",
+    )
+    return (
+        split.lateralJoin(entries)
+        .where("NOT is_object OR key IS NOT NULL")
+        .selectExpr(
+            "seq", "concat_ws('.', column_path, key) AS column_path", "nvl(leaf, value) AS value"
+        )
+        .withColumn("is_object", F.expr(_IS_OBJECT))
+    )
+
+
+def _passes(records: DataFrame) -> Iterator[DataFrame]:
+    """The leaves that each stored pass finds, until no object is left."""
+    fields = records.selectExpr("seq", "string(NULL) column_path", "try_parse_json(record) value")
+    fields = fields.withColumn("is_object", F.expr(_IS_OBJECT)).where("is_object")
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            fields = _one_level_down(fields)
+        fields = materialize(fields)
+        yield fields.where("NOT is_object")
+        if (fields := fields.where("is_object")).isEmpty():
+            return
 
 
 def list_leaves(records: DataFrame) -> DataFrame:
-    """One ``(seq, column_path, value)`` for each leaf of each flattened record."""
-    leaves = F.from_json("leaves", "map<string, string>")
-    return records.select("seq", F.explode(leaves).alias("column_path", "value"))
+    """One ``(seq, column_path, value)`` for each leaf of each ``(seq, record)``, by dotted path.
+
+    No fixed expression enters objects to any depth, so they are opened level by level. Lists are
+    leaves, given as JSON. Of a key that is repeated in an object the last counts, and where dots
+    in keys give two leaves of a record one path, the greater value does.
+    """
+    # The parser has no option for this, and would otherwise refuse the whole record.
+    with temporary_setting(records.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        leaves = reduce(DataFrame.union, _passes(records))
+    return leaves.groupBy("seq", "column_path").agg(F.expr("max(string(value)) AS value"))
 
 
 def count_paths(leaves: DataFrame) -> DataFrame:
@@ -51,7 +63,14 @@ def count_paths(leaves: DataFrame) -> DataFrame:
     )
 
 
-def spread_leaves(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """A column ``leaf_<n>`` for each path."""
+def spread_leaves(records: DataFrame, leaves: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """A row for each record in ``seq`` order, with a column ``leaf_<n>`` for each path."""
+    leaf = F.when(F.col("column_path").isNotNull(), F.struct("column_path", "value"))
+    rows = (
+        leaves.unionByName(records.select("seq"), allowMissingColumns=True)
+        .groupBy("seq")
+        .agg(F.to_json(F.map_from_entries(F.collect_list(leaf))).alias("leaves"))
+    )
+    # One pass over a JSON object fills all columns, where a map would be searched once for each.
     names = (f"leaf_{index}" for index in range(len(paths)))
-    return records.select(F.json_tuple("leaves", *paths).alias(*names))
+    return rows.orderBy("seq").select(F.json_tuple("leaves", *paths).alias(*names))

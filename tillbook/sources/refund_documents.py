@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import length_of
 from tillbook.functions.dates import written_date
 from tillbook.operators.frames import conform, record
 from tillbook.schemas import ORDER_REFUNDS
@@ -67,12 +66,21 @@ def without_order_id(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("verdict") == "ok") & F.col("subject_id").isNull()).drop("body")
 
 
+def _with_order(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("subject_id").isNotNull() & (F.col("record_count") > 0))
+
+
+def documented_orders(pages: DataFrame) -> DataFrame:
+    """The ``order_id`` of every order with a readable document, even one without refunds."""
+    return _with_order(pages).select(F.col("subject_id").alias("order_id")).distinct()
+
+
 def listed_refunds(pages: DataFrame) -> DataFrame:
     """The refunds of each order's latest document, in the ``order_refunds`` layout.
 
     A document does not name its order, so that comes from the request: its ``subject_id``.
     """
-    usable = pages.where(F.col("subject_id").isNotNull() & (length_of("records") > 0))
+    usable = _with_order(pages)
     latest = usable.groupBy("subject_id").agg(F.max("file_id").alias("file_id"))
     documents = usable.join(latest.select("file_id"), "file_id", "left_semi").select(
         F.col("subject_id").alias("order_id"), F.inline("records")

@@ -2,33 +2,67 @@
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.daily_table import DailyTable
+from tillbook.functions.money import or_zero
 from tillbook.operators.lists import first_entry
-from tillbook.sources.landed import read_landed_folder
+from tillbook.operators.orders.selection import current_orders
+from tillbook.sources.landed import read_landed_folders
 from tillbook.sources.text import LIST_LINES, read_list
-from tillbook.storage import load_table
+from tillbook.storage import exists, list_folder, load_table
 
 log = logging.getLogger(__name__)
 
+_KEPT_BY = {
+    "shop_orders": "order_id",
+    "payouts": "payout_id",
+    "balance_txns": "txn_id",
+    "order_refunds": "order_id",
+}
+
+
+def kept_table(spark: SparkSession, folder: str, name: str) -> DailyTable:
+    """One of the tables of current rows that the loading jobs keep in a folder."""
+    return DailyTable(spark, posixpath.join(folder, name), schemas.TABLES[name], _KEPT_BY[name])
+
+
+def from_day_of(time: datetime) -> Callable[[str], bool]:
+    """Picks the days of a kept table from the UTC date of a time on."""
+    return lambda day: day >= time.astimezone(UTC).date().isoformat()
+
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one ``<name>.parquet`` file or subfolder for each of `schemas.TABLES`."""
+    """A folder with one ``<name>.parquet`` file or subfolder for each of `schemas.TABLES`.
+
+    A table that the loading jobs have in the folder ``kept`` is read from there instead.
+    """
 
     spark: SparkSession
     folder: str
+    kept: str | None = None
+
+    def _kept(self, name: str) -> DailyTable | None:
+        if not self.kept:
+            return None
+        if not exists(self.spark, self.kept):
+            raise FileNotFoundError(f"no kept tables at {self.kept}")
+        is_kept = name in _KEPT_BY and list_folder(self.spark, posixpath.join(self.kept, name))
+        return kept_table(self.spark, self.kept, name) if is_kept else None
 
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, None)
+        kept = self._kept(name)
+        return kept.read().drop("day") if kept else self.read(name, None)
 
     def read(self, name: str, path: str | None) -> DataFrame:
         """The table at ``path`` in the layout of ``name``, or else this folder's own."""
@@ -38,12 +72,34 @@ class Tables:
         """A table that counts as empty when it is missing."""
         return load_table(self.spark, self._path(name), schemas.TABLES[name])
 
+    def last_seq(self, name: str) -> int:
+        """The greatest ``seq`` of a stored table; 0 if it is missing or empty."""
+        return self.optional(name).agg(or_zero(F.max("seq"))).first()[0]
+
+    def recent_orders(self, wanted: Column, run_at: datetime, days: int) -> DataFrame:
+        """The current orders that are ``wanted``, which none is that is over so many days old.
+
+        A kept table gives them from those days alone, and without any shuffle.
+        """
+        if kept := self._kept("shop_orders"):
+            return kept.read(days=from_day_of(run_at - timedelta(days))).drop("day").where(wanted)
+        return current_orders(self["shop_orders"], wanted)
+
     def landed(self, kind: str, folder: str | None = None) -> DataFrame:
         """The landed files of a kind: those saved in ``folder``, or else those of the table."""
         if folder:
-            return read_landed_folder(self.spark, folder, kind)
+            return read_landed_folders(self.spark, {kind: folder})
         return self["landed_files"].where(F.col("kind") == kind)
 
+    def landed_kinds(self, kinds: Sequence[str], folder: str | None) -> DataFrame:
+        """Like `landed`, for a folder with a subfolder for at least one of several kinds."""
+        if not folder:
+            return self["landed_files"].where(F.col("kind").isin(*kinds))
+        paths = {kind: path for kind in kinds if exists(self.spark, path := f"{folder}/{kind}")}
+        if not paths:
+            raise FileNotFoundError(f"{folder} has none of the subfolders {', '.join(kinds)}")
+        return read_landed_folders(self.spark, paths)
+
     def control_list(
         self, list_name: str, file: str | None = None, given: Sequence[str] = ()
     ) -> DataFrame:

@@ -9,7 +9,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
@@ -54,10 +54,25 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    files, location = _locate(spark.sparkContext, pattern)
-    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+def describe(spark: SparkSession, path: str) -> Entry | None:
+    """The size and time of one file, if it is there."""
+    files, location = _locate(spark.sparkContext, path)
+    if not files.exists(location):
+        return None
+    status = files.getFileStatus(location)
+    return Entry(location.getName(), path, status.getLen(), status.getModificationTime())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file, such as a marker."""
+    files, location = _locate(spark.sparkContext, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = False) -> None:
+    """Write a small UTF-8 file."""
+    concatenate(spark, [], path, text.encode(), overwrite=overwrite)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -79,12 +94,17 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def concatenate(
-    spark: SparkSession, pieces: Sequence[tuple[str, int]], target: str, tail: bytes = b""
+    spark: SparkSession,
+    pieces: Sequence[tuple[str, int]],
+    target: str,
+    tail: bytes = b"",
+    *,
+    overwrite: bool = False,
 ) -> None:
-    """Stream ``(file, first byte)`` pieces and then ``tail`` into one new file."""
+    """Stream ``(file, first byte)`` pieces and then ``tail`` into one file."""
     context = spark.sparkContext
     files, location = _locate(context, target)
-    output = files.create(location, False)
+    output = files.create(location, overwrite)
     try:
         for path, start in pieces:
             source_files, source = _locate(context, path)

@@ -2,27 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.functions.money import or_zero
-from tillbook.operators.frames import conform
-from tillbook.operators.relational import last_per_key, skew_safe_join
-from tillbook.operators.running import with_row_number
+from tillbook.operators.relational import last_per_key
 from tillbook.operators.stock.feed import is_valid, rejected_rows, valid_rows
 from tillbook.operators.stock.sync import barcode_items, item_updates, unknown_rows
-from tillbook.schemas import STOCK_FEED
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.outbox import quantity_requests
-from tillbook.sinks.stock_files import ARCHIVED_FEED, archive_files, stamped, write_unknown_barcodes
-from tillbook.sources.stock_feed import read_stock_feed
-from tillbook.storage import Entry, list_folder, materialize, save_table, touch
+from tillbook.sinks.stock_files import archive_files, stamped, write_unknown_barcodes
+from tillbook.sources.drop_path import DROPPED_ROWS, DropPath
+from tillbook.storage import touch
 from tillbook.streaming.job import StreamJob, inbox_reader
 
 _OUTCOMES = ("stale", "added", "changed", "unchanged")
 _UNITS = "decimal(38,0)"
-_DROPS = f"{ARCHIVED_FEED}, drop_no int"
 _STOCK = "barcode string, quantity bigint, dropped_at timestamp, drop_no int"
 _REGISTER = f"""
     drop_no int, dropped_at timestamp, valid_rows bigint, stale bigint, added bigint,
@@ -30,31 +26,6 @@ _REGISTER = f"""
 """
 
 
-def _named_for_archive(feed: DataFrame) -> DataFrame:
-    """Rows with a ``drop_no``, under a name that starts with their drop's UTC time and number."""
-    utc = F.convert_timezone(None, F.lit("UTC"), "dropped_at")
-    stamp = F.format_string("%s-%09d", F.date_format(utc, "yyyyMMdd-HHmmss"), "drop_no")
-    return conform(stamped(feed, stamp), _DROPS)
-
-
-def numbered_drops(feed: DataFrame) -> DataFrame:
-    """A stored feed as a history of drops: one per file, by arrival, at the file's time."""
-    files = feed.groupBy("file_name").agg(
-        F.min("seq").alias("arrival"), F.max("dropped_at").alias("dropped_at")
-    )
-    drops = with_row_number(files, "drop_no", order=["arrival"])
-    return _named_for_archive(skew_safe_join(feed.drop("dropped_at"), drops, ["file_name"]))
-
-
-def _rows_of(spark: SparkSession, path: str, file: Entry) -> DataFrame:
-    """A dropped file's rows. An empty file gets one empty line, so that it is registered too."""
-    if file.size:
-        return materialize(read_stock_feed(spark, path))
-    time = F.timestamp_millis(F.lit(file.modified))
-    origin = {"seq": F.lit(0), "file_name": F.lit(file.name), "dropped_at": time}
-    return conform(spark.range(1).withColumns(origin), STOCK_FEED)
-
-
 def judge_levels(levels: DataFrame, stored: DataFrame) -> DataFrame:
     """Give the levels of several drops their ``outcome`` and their ``gain`` in stored units.
 
@@ -90,13 +61,13 @@ def _new_entries(
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES),
     )
     items_set = updates.groupBy("drop_no").agg(F.count("*").alias("items_set"))
-    (units_before,) = register.agg(or_zero(F.max_by("stored_units", "drop_no"))).first()
+    units_before = register.agg(F.max_by("stored_units", "drop_no")).scalar()
     gained = F.sum("gain").over(Window.orderBy("drop_no"))
     return (
         drops.join(effects, "drop_no", "left")
         .join(items_set, "drop_no", "left")
         .fillna(0, ["items_set", *_OUTCOMES])
-        .withColumn("stored_units", or_zero(gained) + F.lit(units_before))
+        .withColumn("stored_units", or_zero(gained) + or_zero(units_before))
     )
 
 
@@ -104,7 +75,7 @@ def _new_entries(
 class DropRegister(StreamJob):
     """Keeps the stock of every barcode, and one row per drop that says what the drop did to it.
 
-    The stream has the layout of `numbered_drops`, and brings whole drops in their order.
+    The stream comes from a `DropPath`, and brings whole drops in their order.
     """
 
     name = "stream_stock_inbox"
@@ -122,35 +93,48 @@ class DropRegister(StreamJob):
         """The stored register."""
         return KeyedTable(self.spark, self.path("register"), _REGISTER, ["drop_no"])
 
-    def take_in(self, path: str) -> DataFrame:
-        """Copy the file at ``path`` to the job's inbox if it is new, and return that as a stream.
-
-        It is new unless both its time and its content are those of the last drop taken.
-        """
-        inbox = self.path("inbox")
-        touch(self.spark, f"{inbox}/_open")
-        for file in list_folder(self.spark, path):
-            feed = _rows_of(self.spark, path, file)
-            digest = f"{feed.agg(F.bit_xor(F.xxhash64(*feed.columns))).first()[0] % 2**64:016x}"
-            taken = list_folder(self.spark, inbox)
-            if not taken or not taken[-1].name.endswith(digest):
-                drop = _named_for_archive(feed.withColumn("drop_no", F.lit(len(taken) + 1)))
-                save_table(drop, f"{inbox}/{len(taken) + 1:09d}-{digest}")
-        return inbox_reader(self.spark).schema(_DROPS).parquet(inbox)
+    def source(self, path: str, marker: str | None, settle_seconds: float = 0) -> DropPath:
+        """The source that takes the drops at a path into the job's inbox."""
+        return DropPath(self.spark, path, self.path("inbox"), marker, settle_seconds)
+
+    def taken(self) -> DataFrame:
+        """The stream of all drops that were taken in."""
+        touch(self.spark, self.path("inbox", "_open"))
+        return inbox_reader(self.spark).schema(DROPPED_ROWS).parquet(self.path("inbox"))
+
+    def watch(self, source: DropPath, seconds: float) -> DataFrame:
+        """Apply what is waiting and what is dropped in the given time, and return the register."""
+        with self.running(self.taken()) as catch_up:
+            for _ in source.arrivals(seconds):
+                catch_up()
+        return self.result()
+
+    def transform(self, drops: DataFrame) -> DataFrame:
+        """Name each drop for the archive, by its UTC time and its number."""
+        utc = F.convert_timezone(None, F.lit("UTC"), "dropped_at")
+        stamp = F.format_string("%s-%09d", F.date_format(utc, "yyyyMMdd-HHmmss"), "drop_no")
+        return stamped(drops, stamp)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run, items = self._run(batch_id), barcode_items(self.variants)
         valid = valid_rows(batch, "drop_no")
         levels = last_per_key(valid.where(F.col("barcode") != ""), ["barcode", "drop_no"], ["seq"])
-        judged = run.table("levels", judge_levels(levels, self.stock.read(before=batch_id)))
-        current = judged.where(F.col("outcome") != "stale")
-        last = last_per_key(item_updates(current, items), ["drop_no", "inventory_item_id"], ["seq"])
-        updates = run.table("updates", last)
-        entries = _new_entries(batch, judged, updates, self.register.read(before=batch_id))
+
+        def apply_levels() -> None:
+            judged = run.table("levels", judge_levels(levels, self.stock.read(before=batch_id)))
+            current = judged.where(F.col("outcome") != "stale")
+            reached = item_updates(current, items)
+            updates = last_per_key(reached, ["drop_no", "inventory_item_id"], ["seq"])
+            requests = quantity_requests(updates, self.location, "drop_no")
+            entries = _new_entries(batch, judged, updates, self.register.read(before=batch_id))
+            run.together(
+                lambda: self.stock.upsert(last_per_key(current, ["barcode"], ["seq"]), batch_id),
+                lambda: self.register.upsert(entries, batch_id),
+                lambda: run.outbox.set_quantities(requests),
+            )
+
         run.together(
-            lambda: self.stock.upsert(last_per_key(current, ["barcode"], ["drop_no"]), batch_id),
-            lambda: self.register.upsert(entries, batch_id),
-            lambda: run.outbox.set_quantities(quantity_requests(updates, self.location, "drop_no")),
+            apply_levels,
             lambda: run.table("quarantine", rejected_rows(batch)),
             lambda: write_unknown_barcodes(run, unknown_rows(valid, items)),
             lambda: archive_files(run, batch),

@@ -11,9 +11,8 @@ from tillbook.operators.orders.lines import invoice_lines
 from tillbook.operators.relational import first_per_key
 from tillbook.schemas import SHOP_ORDERS
 from tillbook.sinks.delivery import Delivery
-from tillbook.sinks.logs import append_new, not_yet_logged
 from tillbook.sinks.order_export import STREAMED_INVOICES
-from tillbook.storage import empty_table, matching, materialize
+from tillbook.storage import empty_table, exists, materialize
 from tillbook.streaming.job import StreamJob
 
 
@@ -21,12 +20,14 @@ from tillbook.streaming.job import StreamJob
 class InvoiceOnce(StreamJob):
     """Exports each order from its first invoiceable copy. Copies must arrive in seq order.
 
-    The ids of exported orders are kept in a table of their own. Unlike state that expires with a
-    watermark, it holds however late another copy turns up. A batch without any new invoice line
-    leaves the delivered file as it is.
+    Spark's state store counts each order's invoiceable copies, and has no watermark, so it holds
+    however late another copy turns up. An order is new when all its counted copies are in the batch
+    at hand. Counting, unlike dropping duplicates, reduces a hot order before the shuffle.
+    A batch without any new invoice line leaves the delivered file as it is.
     """
 
     name = "stream_invoice_once"
+    output_mode = "update"
 
     lookback_days: int = due.INVOICE_LOOKBACK_DAYS
     delivery: Delivery = Delivery()
@@ -35,21 +36,20 @@ class InvoiceOnce(StreamJob):
         age = F.unix_micros("fetched_at") - F.unix_micros("created_at")
         recent = age < timedelta(days=self.lookback_days) // timedelta(microseconds=1)
         eligible = copies.where(recent & gates.passes(gates.invoice_gate()))
-        return eligible.drop("tags", "tags_raw", "customer_id", "ship_to", "note")
+        counts = eligible.groupBy("order_id").agg(F.count("*").alias("copies"))
+        needed = eligible.drop("tags", "tags_raw", "customer_id", "ship_to", "note")
+        # The copies pass by the state, which thus holds one number per order and none of its lines.
+        return needed.unionByName(counts, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        exported = self.path("exported")
-        firsts = materialize(first_per_key(batch, ["order_id"], ["seq"]))
-        rows = invoice_lines(not_yet_logged(firsts, exported, "order_id"))
+        batch, is_count = materialize(batch), F.col("copies").isNotNull()
+        firsts = first_per_key(batch.where(~is_count), ["order_id"], ["seq"], copies=F.count("*"))
+        new = firsts.join(batch.where(is_count), ["order_id", "copies"], "left_semi")
         run = self._run(batch_id)
-        delivered = STREAMED_INVOICES.deliver(run, rows, self.delivery, gates.INVOICE_TAG)
-        append_new(delivered.select("order_id").distinct(), exported, "order_id")
+        STREAMED_INVOICES.deliver(run, invoice_lines(new), self.delivery, gates.INVOICE_TAG)
 
     def result(self) -> DataFrame:
-        rows = self._recorded().withColumnRenamed("seq", "copy_seq")
-        return STREAMED_INVOICES.result(rows, "copy_seq")
-
-    def _recorded(self) -> DataFrame:
-        if folders := matching(self.spark, self.path("batch-*", "rows")):
-            return self.spark.read.parquet(*folders)
-        return invoice_lines(empty_table(self.spark, SHOP_ORDERS))
+        rows = invoice_lines(empty_table(self.spark, SHOP_ORDERS))
+        if exists(self.spark, self._run(0).path("rows")):
+            rows = self.spark.read.schema(rows.schema).parquet(self.path("batch-*", "rows"))
+        return STREAMED_INVOICES.result(rows.withColumnRenamed("seq", "copy_seq"), "copy_seq")

@@ -2,7 +2,8 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -58,6 +59,16 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run the job during a block, which gets a call that waits until it has caught up."""
+        query = self.start(*streams, every="100 milliseconds")
+        try:
+            yield query.processAllAvailable
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def path(self, *names: str) -> str:
         """A path inside the job's folder."""
         return posixpath.join(self.out, self.name, *names)

@@ -1,11 +1,18 @@
 """Feeding stored tables to an incremental job, to build up its state from history."""
 
+import json
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import storage
+from tillbook.operators.relational import skew_safe_join
+from tillbook.operators.running import with_row_number
+from tillbook.sources.drop_path import Announcement
+from tillbook.sources.stock_feed import stock_line
+from tillbook.streaming.drops import DropRegister
 from tillbook.streaming.job import StreamJob, inbox_reader
 
 
@@ -39,13 +46,46 @@ def replay(job: StreamJob, *histories: History, batches: int) -> DataFrame:
         _split(history, batches, f"{folder}/waiting")
         storage.touch(spark, f"{folder}/inbox/_open")
         streams.append(inbox_reader(spark).schema(history.rows.schema).parquet(f"{folder}/inbox"))
-    query = job.start(*streams, every="0 seconds")
-    try:
+    with job.running(*streams) as catch_up:
         for batch in range(batches):
             for folder in folders:
                 if storage.exists(spark, waiting := f"{folder}/waiting/batch={batch}"):
                     storage.move(spark, waiting, f"{folder}/inbox/batch-{batch}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+            catch_up()
+    return job.result()
+
+
+def _write_drops(feed: DataFrame, folder: str) -> None:
+    """Write each file of a stored feed as CSV again, in a folder named by its arrival and time."""
+    files = feed.groupBy("file_name").agg(
+        F.min("seq").alias("arrival"), F.unix_micros(F.max("dropped_at")).alias("micros")
+    )
+    drops = with_row_number(files, "number", order=["arrival"]).select(
+        "file_name", F.format_string("%09d_%d", "number", "micros").alias("drop")
+    )
+    lines = skew_safe_join(feed, drops, ["file_name"]).orderBy("drop", "seq")
+    lines.select(stock_line(), "drop").write.partitionBy("drop").text(folder)
+
+
+def replay_drops(job: DropRegister, feed: DataFrame, drops_per_batch: int) -> DataFrame:
+    """Drop a stored feed's files at one path as the ERP did, and return the job's register.
+
+    Each file overwrites the one before and is announced by a marker. A stopped replay carries on
+    after the last drop that was taken.
+    """
+    spark, folder = job.spark, storage.scratch_path(job.spark)
+    source = job.source(f"{folder}/stock.csv", marker=f"{folder}/stock.ready")
+    _write_drops(feed, f"{folder}/files")
+    with job.running(job.taken()) as catch_up:
+        for drop in storage.list_folder(spark, f"{folder}/files")[source.offset() :]:
+            number, micros = map(int, drop.name.removeprefix("drop=").split("_"))
+            parts = storage.list_folder(spark, drop.path)
+            storage.concatenate(spark, [(p.path, 0) for p in parts], source.path, overwrite=True)
+            time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+            notice = Announcement(drop.name, sum(p.size for p in parts), time.isoformat())
+            storage.write_text(spark, source.marker, json.dumps(notice._asdict()), overwrite=True)
+            if not source.take():
+                raise OSError(f"drop {number} did not arrive whole at {source.path}")
+            if number % drops_per_batch == 0:
+                catch_up()
     return job.result()
