@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds, length_of
 from tillbook.functions.json import parse_object
-from tillbook.operators.relational import skew_safe_join
+from tillbook.functions.money import or_zero
+from tillbook.operators.as_of import as_of_join
+from tillbook.operators.relational import last_per_key, skew_safe_join
 
 STOCK_UPDATE, COST_UPDATE = "stock_update", "cost_update"
+_REQUEST_ORDER = ("effective_at", "source_seq", "request_key")
 
 _PAYLOAD = """struct<
     userErrors array<struct<message string>>,
@@ -82,6 +85,47 @@ def still_failing(responses: DataFrame) -> DataFrame:
     )
 
 
+def tie_to_requests(landed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each response with its ``outcome`` and the ``request_key`` that it answers, if any.
+
+    A response names only its item. It answers the item's last request from before it landed.
+    """
+    answers = classify_responses(landed).select("file_id", "subject_id", "landed_at", "outcome")
+    asked = requests.select("subject_id", *_REQUEST_ORDER)
+    tied = as_of_join(
+        answers, asked, ["subject_id"], time="landed_at", order=_REQUEST_ORDER, name="request"
+    )
+    return tied.select(*answers.columns, "request.request_key")
+
+
+def request_status(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each request with its ``status``, the number of its ``responses``, and the last of them.
+
+    The last answer makes it ``applied`` or ``failed``. Without any it is ``pending`` if it is its
+    item's last request, and otherwise ``superseded``.
+    """
+    answered = answers.where(F.col("request_key").isNotNull())
+    last_answers = last_per_key(
+        answered, ["request_key"], ["landed_at", "file_id"], responses=F.count("*")
+    ).select("request_key", "responses", F.col("file_id").alias("response_file_id"), "outcome")
+    asked = requests.select("subject_id", *_REQUEST_ORDER)
+    last_requests = last_per_key(asked, ["subject_id"], _REQUEST_ORDER).select(
+        "request_key", F.lit(True).alias("is_last")
+    )
+    status = (
+        F.when(failed(), "failed")
+        .when(~failed(), "applied")
+        .when(F.col("is_last"), "pending")
+        .otherwise("superseded")
+    )
+    return (
+        requests.join(last_answers, "request_key", "left")
+        .join(last_requests, "request_key", "left")
+        .withColumns({"status": status, "responses": or_zero("responses")})
+        .drop("is_last")
+    )
+
+
 def hourly_failures(responses: DataFrame) -> DataFrame:
     """Responses and failures per kind and UTC hour. Works on streams."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("landed_at") / 3600) * 3600)

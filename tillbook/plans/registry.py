@@ -12,19 +12,20 @@ from tillbook.plans.costs import imports as cost_imports
 from tillbook.plans.costs import reports as cost_reports
 from tillbook.plans.ingest import files, pages
 from tillbook.plans.migration import legacy
-from tillbook.plans.orders import catch_up, end_to_end, exports, invoices
+from tillbook.plans.orders import catch_up, end_to_end, exports, invoices, register
 from tillbook.plans.orders import reports as order_reports
 from tillbook.plans.payments import monthly, reconciliation
-from tillbook.plans.stock import audit, sync
+from tillbook.plans.payments import refresh as payment_refresh
+from tillbook.plans.stock import audit, requests, sync
 from tillbook.plans.stock import reports as stock_reports
 from tillbook.plans.streams import incremental
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    invoices, catch_up, exports, end_to_end, order_reports,
-    monthly, reconciliation,
-    sync, audit, stock_reports, barcodes, refresh,
+    invoices, catch_up, exports, end_to_end, register, order_reports,
+    monthly, reconciliation, payment_refresh,
+    sync, audit, requests, stock_reports, barcodes, refresh,
     cost_imports, cost_reports,
     legacy, pages, files, incremental,
 )
