@@ -19,16 +19,9 @@ def _bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {by}) & 63))" for by in shifts))
 
 
-def likely_among(
-    rows: DataFrame, key: ColumnOrName, wanted: DataFrame, address_bits: int = WORD_ADDRESS_BITS
+def _probe(
+    rows: DataFrame, key: ColumnOrName, wanted: DataFrame, address_bits: int, how: str
 ) -> DataFrame:
-    """All rows whose key is in the one column of ``wanted``, and a few others; join afterwards.
-
-    The wanted keys set bits in a Bloom filter, all of a key's bits in one word. Unlike the keys
-    themselves, the filter has a bounded size and is always safe to broadcast. With a million keys
-    it lets through one other row in 10,000, and with twenty million one in 18. More keys only make
-    it less selective. Both keys must be of the same type.
-    """
     words = (
         wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
         .groupBy(_word(address_bits).alias("_word"))
@@ -36,4 +29,22 @@ def likely_among(
     )
     is_set = (_word(address_bits) == F.col("_word")) & (_bits().bitwiseAND(F.expr("~_set")) == 0)
     hashed = rows.withColumn("_hash", F.xxhash64(key))
-    return hashed.join(F.broadcast(words), is_set, "left_semi").drop("_hash")
+    return hashed.join(F.broadcast(words), is_set, how).drop("_hash")
+
+
+def likely_among(
+    rows: DataFrame, key: ColumnOrName, wanted: DataFrame, address_bits: int = WORD_ADDRESS_BITS
+) -> DataFrame:
+    """All rows whose key is in the one column of ``wanted``, and a few others; join afterwards.
+
+    The wanted keys set bits in a Bloom filter, all of a key's bits in one word. Unlike the keys
+    themselves, the filter has a bounded size and is always safe to broadcast. With a million keys
+    it lets through about one other row in 4,000, and with twenty million one in 18. More keys only
+    make it less selective. Both keys must be of the same type.
+    """
+    return _probe(rows, key, wanted, address_bits, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that `likely_among` leaves out."""
+    return _probe(rows, key, wanted, WORD_ADDRESS_BITS, "left_anti")

@@ -18,6 +18,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # By default Python gets up to 64 MB at once, which executor and worker hold several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Some jobs generate more than the default 100 classes, which streams need for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes plans slow to build.
