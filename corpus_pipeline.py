@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
-from tillbook.llm.corpus import read_table, starter_secret_model, vocabulary
+from tillbook.llm.corpus import read_table, starter_secret_model, vocabulary, with_small_batches
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.language import identify_languages, train_language_model
 from tillbook.llm.near_duplicates import drop_near_duplicates
@@ -26,6 +26,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+@with_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the corpus's labelled languages.
 
@@ -44,6 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
 
 
+@with_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of copies and near copies.
 
@@ -61,6 +63,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return checked.where(~F.col("contaminated")).select("row.*")
 
 
+@with_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark and correct ``n_chars``; all other rows pass unchanged.
 
@@ -78,6 +81,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     )
 
 
+@with_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids`` and ``n_tokens`` in place of its text; null has none.
 

@@ -1,7 +1,9 @@
 """The stored tables of a corpus, and the models that its reports and its pipeline both use."""
 
+import functools
 import os
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +11,23 @@ from tillbook.llm.bpe import read_vocabulary
 from tillbook.llm.secret_examples import starter_findings
 from tillbook.llm.secret_features import dictionary_of
 from tillbook.llm.secret_scan import SecretModel, train_secret_model
+from tillbook.session import SETTINGS
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point that limits Arrow batches as `build_session` does, unless that is set."""
+
+    @functools.wraps(job)
+    def started(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
+        return job(spark, *arguments, **options)
+
+    return started
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

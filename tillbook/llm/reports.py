@@ -7,7 +7,7 @@ from tillbook.functions import holds
 from tillbook.llm import bpe
 from tillbook.llm.chosen_path import Trees
 from tillbook.llm.columns import hex_digits, words_of
-from tillbook.llm.corpus import read_table, starter_secret_model, vocabulary
+from tillbook.llm.corpus import read_table, starter_secret_model, vocabulary, with_small_batches
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.documents import attach
 from tillbook.llm.fill_in_middle import fill_in_middle, restore_texts
@@ -22,6 +22,7 @@ from tillbook.llm.similar_documents import group_similar_documents
 from tillbook.llm.substrings import remove_repeats
 
 
+@with_small_batches
 def token_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def token_round_trip(
     )
 
 
+@with_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to earlier ones, and digest those that it keeps."""
     docs = read_table(spark, data_dir, "documents")
@@ -43,6 +45,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(docs, digests).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+@with_small_batches
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, by a model from which a third of them are held out."""
     held_out = holds(F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
@@ -52,6 +55,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and the least id among its near duplicates."""
     return group_near_duplicates(read_table(spark, data_dir, "documents")).select(
@@ -73,6 +77,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def leaked_secrets(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +92,7 @@ def leaked_secrets(
     )
 
 
+@with_small_batches
 def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against those labelled as good and not as toxic; lower is more alike."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -96,6 +102,7 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's main text, with weights from the pages that mark their own article."""
     pages = read_table(spark, data_dir, "pages")
@@ -111,12 +118,14 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source what four quality filters and the copy filter remove, in every order."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return audit_filters(docs, labels, quality_filters(), F.col("source"))
 
 
+@with_small_batches
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rearrange half the documents for filling in the middle, restore them, and digest both."""
     return restore_texts(fill_in_middle(read_table(spark, data_dir, "documents"))).select(
@@ -130,6 +139,7 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the least id that links of 85 percent shared shingles lead to."""
     groups = group_similar_documents(read_table(spark, data_dir, "documents"), Trees(0.85))
