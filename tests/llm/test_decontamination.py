@@ -14,6 +14,7 @@ from tests.llm.texts import (
     sha256,
     stored,
 )
+from tests.measures import NO_BROADCASTS, measured
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.reports import benchmark_overlap
 
@@ -70,16 +71,26 @@ def test_odd_documents_and_items(spark):
     assert (first.hit_spans, first.item_ids) == ([(1, 12)], [9, 10])
 
 
-def test_a_benchmark_in_several_blocks_with_many_chance_matches(spark, many_partitions):
+def test_a_benchmark_that_overfills_the_filter_with_many_chance_matches(spark, many_partitions):
     draw = random.Random(0)
     docs = [(i, prose(i, draw.randrange(80), 3)) for i in range(120)]
     items = [(i, prose(-i, draw.randint(3, 16), 3)) for i in range(1000, 1030)]
     found = find_contamination(
-        make_docs(spark, docs), make_docs(spark, items, ITEMS), 7, shingles_per_scan=30
+        make_docs(spark, docs), make_docs(spark, items, ITEMS), 7, filter_bits=1
     )
     assert summary(found.collect()) == in_order(brute_force(docs, items, 7))
 
 
+def test_a_common_phrase_of_an_item_is_counted_but_never_fetched(spark, configure):
+    configure(NO_BROADCASTS)
+    item = f"{prose(1, 3)} one of the most {prose(2, 3)}"
+    docs = make_docs(spark, [(1, "it is one of the most " * 20_000), (2, f"see {item}")])
+    with measured(spark) as work:
+        rows = find_contamination(docs, make_docs(spark, [(1, item)], ITEMS)).collect()
+    assert {row.doc_id: row.n_hit for row in rows} == {1: 0, 2: 10}
+    assert work.shuffled_rows + work.rows_written < 200
+
+
 def test_a_lower_containment_forgives_changed_words(spark):
     docs = make_docs(spark, [(1, "x a b c d X f g h i X y"), (2, "a b X d X f g X i j")])
     items = make_docs(spark, [(1, "a b c d e f g h i j")], ITEMS)

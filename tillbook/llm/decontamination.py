@@ -4,10 +4,10 @@ A benchmark item is cut into windows of words, and a window is the set of its sh
 offsets. A document holds a window where enough of those shingles stand in place. Then it must
 hold one of the window's few rarest shingles, its prefix, so only those are joined to the corpus.
 The candidates that pass a length and a position bound are verified on the words themselves.
-"""
 
-import functools
-import math
+Whatever the benchmark's size, the search scans the corpus twice through a Bloom filter: once to
+count the benchmark's shingles, and once to fetch the words around the prefixes alone.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tillbook.llm.columns import (
     words_of,
 )
 from tillbook.llm.documents import attach, document_key
+from tillbook.operators.bloom import WORD_ADDRESS_BITS, likely_among
 from tillbook.operators.relational import skew_safe_join
 from tillbook.storage import materialize
 
@@ -28,8 +29,6 @@ from tillbook.storage import materialize
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
-# The benchmark's shingle hashes are broadcast in blocks of about this many, of 8 bytes each.
-SHINGLES_PER_SCAN = 4_000_000
 
 
 def _words() -> Column:
@@ -61,16 +60,12 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, shingles: DataFrame, reach: int, per_scan: int) -> DataFrame:
-    """Every place where a document has a benchmark shingle, with ``reach`` words on both sides.
-
-    The corpus is never shuffled: it is scanned once for each block of the benchmark's hashes.
-    """
-    count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
-    widths, scans = sorted(widths) or [1], max(1, math.ceil(count / per_scan))
+def _places(docs: DataFrame, shingles: DataFrame, reach: int) -> DataFrame:
+    """Every shingle of every document, with ``reach`` words on both sides for those who ask."""
+    widths = sorted(shingles.agg(F.collect_set("width")).first()[0]) or [1]
     width, at = F.col("width"), F.col("at")
     context_start = F.greatest(at - reach, F.lit(0))
-    places = (
+    return (
         docs.select(document_key(), _words())
         .select("*", F.explode(F.lit(widths)).alias("width"))
         .select("*", F.explode(run_starts("words", width)).alias("at"))
@@ -83,15 +78,10 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, reach: int, per_scan: int
             F.slice("words", context_start + 1, width + 2 * reach).alias("context"),
         )
     )
-    hashes = shingles.select("shingle").distinct()
-    blocks = (hashes.where(F.pmod("shingle", F.lit(scans)) == scan) for scan in range(scans))
-    found = (materialize(places.join(F.broadcast(each), "shingle", "left_semi")) for each in blocks)
-    return functools.reduce(lambda some, more: some.unionByName(more), found)
 
 
-def _prefixes(shingles: DataFrame, occurrences: DataFrame, min_containment: float) -> DataFrame:
+def _prefixes(shingles: DataFrame, frequencies: DataFrame, min_containment: float) -> DataFrame:
     """Each window's rarest shingles in the corpus: one more than a match may lack."""
-    frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
     size = F.size("window") - F.col("width") + 1
     return (
@@ -139,7 +129,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     shingle_words: int = SHINGLE_WORDS,
     min_containment: float = 1.0,
-    shingles_per_scan: int = SHINGLES_PER_SCAN,
+    filter_bits: int = WORD_ADDRESS_BITS,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of an ``(item_id, text)`` benchmark.
 
@@ -157,9 +147,13 @@ def find_contamination(
         raise ValueError("min_containment must be a share, and a shingle must fit in a window")
     windows = materialize(item_windows(items, window_words))
     shingles = materialize(_window_shingles(windows, shingle_words))
-    occurrences = _occurrences(docs, shingles, window_words - shingle_words, shingles_per_scan)
-    prefixes = _prefixes(shingles, occurrences, min_containment)
-    matches = _verified(skew_safe_join(occurrences, prefixes, ["shingle"]))
+    places = _places(docs, shingles, window_words - shingle_words)
+    met = likely_among(places, "shingle", shingles.select("shingle"), filter_bits)
+    frequencies = met.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    prefixes = materialize(_prefixes(shingles, frequencies, min_containment))
+    seeds = likely_among(places, "shingle", prefixes.select("shingle"), filter_bits)
+    # A corpus can look small enough to broadcast before it is cut into shingles.
+    matches = _verified(skew_safe_join(seeds.hint("merge"), prefixes, ["shingle"]))
     counted = docs.withColumn("n_words", F.size(words_of("text", WORD)).cast("bigint"))
     hit_spans = F.coalesce("hit_spans", F.array())
     return attach(counted, materialize(_hits_by_document(matches, windows))).withColumns(
