@@ -15,8 +15,10 @@ from tests.llm.texts import (
     spaced_words,
     stored,
 )
+from tests.measures import NO_BROADCASTS, measured
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.llm.near_duplicates import (
+    blocks_for,
     drop_near_duplicates,
     fingerprint_groups,
     gray_rank,
@@ -66,6 +68,12 @@ def test_crowded_shards_are_cut_up_without_losing_links(spark, many_partitions):
     assert found == dict(zip(signed, least_connected(values, signed), strict=True))
 
 
+@pytest.mark.parametrize("count", [0, 10**6, 10**9, 5 * 10**10, 10**13])
+def test_keys_grow_so_that_unrelated_fingerprints_fill_no_second_segment(count):
+    blocks = blocks_for(count, 3, segment_size=2**14)
+    assert blocks <= 6 and count / 2 ** (64 * (blocks - 3) // blocks) < 2**14
+
+
 def odd_docs(spark):
     long = prose(1, 100_000)
     rows = [(5, long), (3, long + " more"), (None, long.upper()), (8, None), (7, ""), (9, " \n")]
@@ -91,6 +99,15 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_texts_without_a_rival_are_not_shuffled(spark, configure):
+    configure(NO_BROADCASTS)
+    rows = [(number, prose(number % 40, 3_000)) for number in range(42)]
+    with measured(spark) as work:
+        kept = drop_near_duplicates(make_docs(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(40))
+    assert work.shuffled_bytes < sum(len(text) for _, text in rows) / 5
+
+
 def test_empty_table(no_docs):
     assert group_near_duplicates(no_docs).collect() == []
 

@@ -16,9 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import ascii_lower, block_masks, run_starts, voted_bits, words_of
+from tillbook.llm.columns import (
+    HASH_BITS,
+    ascii_lower,
+    block_masks,
+    run_starts,
+    voted_bits,
+    words_of,
+)
 from tillbook.llm.documents import attach, document_key
 from tillbook.llm.gray_index import spanning_links
+from tillbook.operators.bloom import likely_among, surely_not_among
+from tillbook.operators.frames import named
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.relational import skew_safe_join
 from tillbook.operators.running import with_row_number
@@ -31,7 +40,7 @@ _USUAL_SHARD_SIZE = 256
 
 
 def shingle_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(document, fingerprint)``: the bits set in over half of the shingles' XXH64 hashes.
+    """``(document, repeats, fingerprint)``: the bits set in over half the shingles' XXH64 hashes.
 
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle, and one without words has the fingerprint 0.
@@ -42,13 +51,14 @@ def shingle_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     shingle = F.concat_ws(" ", *(F.get("words", F.col("at") + i) for i in range(shingle_words)))
     votes = places.select(
         "document.*",
+        "at",
         F.xxhash64(shingle).alias("hash"),
         (F.size("words") > 0).cast("int").alias("weight"),
     )
     return (
         votes.groupBy("doc_id", "text_hash")
-        .agg(voted_bits("hash", "weight").alias("fingerprint"))
-        .select(F.struct("doc_id", "text_hash").alias("document"), "fingerprint")
+        .agg(*named(repeats=F.count_if(F.col("at") == 0), fingerprint=voted_bits("hash", "weight")))
+        .select(F.struct("doc_id", "text_hash").alias("document"), "repeats", "fingerprint")
     )
 
 
@@ -63,12 +73,23 @@ def gray_rank(fingerprint: Column) -> Column:
     return rank.bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), 63))
 
 
+def blocks_for(count: int, radius: int, segment_size: int = SEGMENT_SIZE) -> int:
+    """The fewest blocks whose keys deal so many unrelated fingerprints into single segments.
+
+    More blocks give longer keys, but each fingerprint goes to more shards. At the usual radius,
+    four serve up to 250 million fingerprints, five up to 200 billion, and six beyond that.
+    """
+    key_bits = math.log2(max(4 * count / segment_size, 1))
+    return max(radius + 1, math.ceil(radius * HASH_BITS / (HASH_BITS - key_bits)))
+
+
 def _segments(distinct: DataFrame, radius: int, segment_size: int) -> DataFrame:
     """Each shard's fingerprints in Gray order, in segments that know the bits that they share."""
-    fingerprint = F.col("fingerprint")
-    shards = max(1, math.ceil(distinct.count() * (radius + 1) / _USUAL_SHARD_SIZE))
+    fingerprint, count = F.col("fingerprint"), distinct.count()
+    blocks = blocks_for(count, radius, segment_size)
+    shards = max(1, math.ceil(count * math.comb(blocks, radius) / _USUAL_SHARD_SIZE))
     homes = F.transform(
-        block_masks(radius + 1, radius),
+        block_masks(blocks, radius),
         lambda mask: F.pmod(F.xxhash64(mask, fingerprint.bitwiseAND(mask)), F.lit(shards)),
     )
     dealt = distinct.select(
@@ -132,7 +153,7 @@ def fingerprint_groups(
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprints = materialize(shingle_fingerprints(docs, shingle_words))
-    return fingerprint_groups(fingerprints, max_distance)
+    return materialize(fingerprint_groups(fingerprints, max_distance))
 
 
 def _first_members(members: DataFrame) -> DataFrame:
@@ -151,9 +172,9 @@ def group_near_duplicates(
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
-    members = materialize(_members(docs, shingle_words, max_distance))
+    members = _members(docs, shingle_words, max_distance)
     names = _first_members(members).select("group", F.col("document.doc_id").alias("component_id"))
-    return attach(docs, skew_safe_join(members, names, ["group"]).drop("group"))
+    return attach(docs, skew_safe_join(members, names, ["group"]).drop("group", "repeats"))
 
 
 def drop_near_duplicates(
@@ -162,14 +183,20 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `group_near_duplicates`, unchanged.
 
     It is the one with the least ``doc_id``; null ids come last. Ties are settled by a hash of the
-    text and then by the other columns, so the same row stays in every run.
+    text and then by the other columns, so the same row stays in every run. Rows that have no rival
+    pass by the shuffle.
     """
-    keepers = _first_members(_members(docs, shingle_words, max_distance))
+    members = _members(docs, shingle_words, max_distance)
+    keepers = materialize(_first_members(members))
+    losers = members.join(keepers, "document", "left_anti")
+    contested = materialize(losers.unionByName(members.where("repeats > 1")).select("document"))
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
     repeats = Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        docs.select(document_key(), F.struct("*").alias("row"))
+    winners = (
+        likely_among(rows, "document", contested)
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .join(keepers, "document", "left_semi")
-        .select("row.*")
     )
+    unrivalled = surely_not_among(rows, "document", contested)
+    return unrivalled.select("row.*").union(winners.select("row.*"))
