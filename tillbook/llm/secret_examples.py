@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.secret_features import candidates
+from tillbook.llm.secret_candidates import candidates
 
 FINDINGS = "text string, start int, end int, path string, is_secret boolean"
 
@@ -37,6 +37,12 @@ _SECRET_NAMES = (
     "access_token api_key apiKey auth aws_secret_access_key client_secret credentials db_password"
     " key passwd password private_key pwd secret secretKey token"
 ).split()
+_PASSWORD_NAMES = (
+    "adminPassword db.password db_pass db_password DB_PASSWORD passphrase passwd password Password"
+    " PGPASSWORD pwd"
+).split()
+# Words that name a credential in settings, but are everyday words in prose.
+_EVERYDAY_NAMES = "credentials key Key keys pass secret Secret secrets token".split()
 _IDENTIFIER_NAMES = (
     "build cache_key checksum commit digest etag fingerprint hash id integrity md5 public_key ref"
     " request_id revision serial sha1 sha256 traceId uuid"
@@ -45,7 +51,17 @@ _ASSIGNMENTS = (
     '{} = "{}"', "{}='{}'", "{}={}", "{} = {}", "{}: {}", "{}: {}.", '"{}": "{}",',
     "connect({}={})", "https://example.org/v1?{}={}&page=2",
 )
+_QUOTINGS = (
+    '{} = "{}"', "{}='{}'", '{}: "{}"', '"{}": "{}",', "{} => '{}'", '--{} "{}"', "<{0}>{1}</{0}>",
+    '<add key="{}" value="{}"/>', 'config["{}"] = "{}"',
+)
+_OPTIONS = ("--{} {}", "--{}={}", "-{} {}", "Server=db;{}={};Port=1")
+_MESSAGES = (
+    "Enter your {}", "Please enter the {} again", "The {} is incorrect.", "Forgot your {}?",
+    "{} is required", "{} must be at least 8 characters", "Invalid {}", "Reset {}", "New {}",
+)
 _MENTIONS = ("{} {}", "the {} is {}")
+_IN_PROSE = ("{}: {}", "{}: {}", "the {} is {}", "the --{} {}")
 _STAND_INS = (
     "********", "0123456789abcdef0123456789abcdef", "[SECRET]", "abcdefghijklmnopqrstuvwxyz123456",
     "changeme", "placeholder", "REDACTED", "your_api_key_here", "YOUR-TOKEN-HERE",
@@ -72,8 +88,12 @@ class _Inventor(random.Random):
         return self.noise(alphabet, 20, 24, 32, 40, 48, 64, 88)
 
     def password(self) -> str:
-        if self.random() < 0.6:
-            return self.noise(_BASE62 + "!#%*", *range(8, 21))
+        return self.noise(_BASE62 + self.choice(("", "!#%*", "!#$%*+,;?@^_~" * 2)), *range(8, 25))
+
+    def passphrase(self) -> str:
+        return self.choice((str.capitalize, str.lower, str.lower))(" ".join(self.phrase(3, 7)))
+
+    def numbered_word(self) -> str:
         digits = self.noise(string.digits, 1, 2, 4)
         words = self.choice((str.capitalize, str.lower))("".join(self.phrase(1, 2)))
         return words + digits + self.noise("!#*", 0, 1)
@@ -127,16 +147,35 @@ class _Inventor(random.Random):
     def named(self, names: list[str], forms: tuple[str, ...]) -> str:
         return self.choice(forms).format(self.choice(names), "%s")
 
+    def password_name(self) -> str:
+        """Now and then with a long tail, which leaves the telling word far from the value."""
+        tail = self.phrase(1, 12) if self.random() < 0.2 else []
+        return "_".join([self.choice(_PASSWORD_NAMES), *tail])
+
+    def message(self) -> str:
+        return self.choice(_MESSAGES).format(self.choice(("password", "token", *self.phrase(2, 2))))
+
+    def word(self) -> str:
+        joined = "-".join(self.phrase(1, self.choice((1, 1, 2))))
+        return self.choice((str.capitalize, str.lower))(joined) + self.noise(".!?)", 0, 0, 1)
+
     def secret(self) -> tuple[str, str]:
-        assigned = self.named(_SECRET_NAMES, _ASSIGNMENTS)
+        assigned = self.named(_SECRET_NAMES, _ASSIGNMENTS + _QUOTINGS + _OPTIONS)
+        as_password = self.named([self.password_name()], _ASSIGNMENTS + _QUOTINGS + _OPTIONS)
+        in_code = self.named(_SECRET_NAMES, _QUOTINGS)
         anywhere = self.choice((assigned, "%s", "%s", "Authorization: Bearer %s", "key_id = %s"))
         line, draw = self.choice(
             (
                 (assigned, self.random_token),
                 (assigned, self.random_token),
                 (assigned, self.password),
+                (as_password, self.choice((self.password, self.random_token))),
+                (self.choice((as_password, as_password, in_code)), self.numbered_word),
+                (self.named([*_PASSWORD_NAMES, "secret"], _QUOTINGS), self.passphrase),
+                ("my password is %s", self.choice((self.password, self.numbered_word))),
                 (self.named([*_SECRET_NAMES, "Bearer"], _MENTIONS), self.random_token),
                 ("postgres://app:%s@db.example.org/app", self.password),
+                ("ftp://me:%s@example.org", self.numbered_word),
                 (anywhere, self.formatted_key),
                 (anywhere, self.formatted_key),
                 (anywhere, self.choice((self.web_token, self.private_key))),
@@ -145,7 +184,7 @@ class _Inventor(random.Random):
         return line, draw()
 
     def look_alike(self) -> tuple[str, str]:
-        assigned = self.named(_SECRET_NAMES, _ASSIGNMENTS)
+        assigned = self.named(_SECRET_NAMES, _ASSIGNMENTS + _QUOTINGS + _OPTIONS)
         identified = self.named(_IDENTIFIER_NAMES, _ASSIGNMENTS + _MENTIONS)
         line, draw = self.choice(
             (
@@ -155,6 +194,10 @@ class _Inventor(random.Random):
                 (identified, self.random_token),
                 (self.choice((assigned, "%s", "https://example.%s")), self.long_name),
                 (self.choice((identified, "%s", "%s")), self.filler),
+                (self.named(_EVERYDAY_NAMES, ("{}: {}",)), self.numbered_word),
+                (self.named(_EVERYDAY_NAMES + _SECRET_NAMES, _IN_PROSE), self.word),
+                (self.named([self.password_name(), "token_error"], _QUOTINGS), self.message),
+                (self.named(["key", "Key", "sort_key", "tokens"], _QUOTINGS), self.passphrase),
             )
         )
         return line, draw()
@@ -174,7 +217,7 @@ class _Inventor(random.Random):
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: Set[str], count: int = 6000, seed: int = 0
+    spark: SparkSession, dictionary: Set[str], count: int = 12_000, seed: int = 0
 ) -> DataFrame:
     """Invented findings, half of them credentials and half look-alikes; a seed fixes them all."""
     inventor = _Inventor(seed)

@@ -1,4 +1,4 @@
-"""Strings that might be credentials, and the numbers by which a model tells which ones are."""
+"""The numbers by which a model tells which candidates are credentials."""
 
 import functools
 import itertools
@@ -6,34 +6,10 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator, Set
-
-# The published shapes of common access keys and of JSON web tokens.
-KNOWN_FORMATS = "|".join(
-    (
-        r"(?:AKIA|ASIA)[A-Z0-9]{16}",
-        r"AIza[\w-]{30,}",
-        r"eyJ[\w-]{8,999}\.[\w-]{8,}\.[\w-]{8,}",
-        r"gh[oprsu]_\w{30,}",
-        r"github_pat_\w{22,}",
-        r"glpat-[\w-]{20,}",
-        r"(?:hf|npm)_[A-Za-z0-9]{30,}",
-        r"[rs]k[_-][\w-]{20,}",
-        r"xox[abprs]-[\w-]{10,}",
-    )
-)
-# Each alternative has one group, which names the kind of candidate and spans its value.
-CANDIDATE = "|".join(
-    (
-        r"(?P<private_key>-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----"
-        r"(?:(?:[^-]|-[^-])*-----END [A-Z ]*-----|(?:\s*[A-Za-z0-9+/=]{16,})+))",
-        r"://[^\s:/@]*:(?P<url_password>[^\s/@]{3,})@",
-        r"(?i:auth|credential|key|passphrase|passwd|password|pwd|secret|token)(?:s|[_A-Z]\w{0,32})?"
-        r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*["'`]?(?P<assigned>[^\s"'`,;]{6,})""",
-        rf"\b(?P<known_format>{KNOWN_FORMATS})",
-        r"(?P<long_token>[\w+/-]{20,}={0,2})",
-    )
-)
+from collections.abc import Iterable, Set
+
+from tillbook.llm.secret_candidates import KNOWN_FORMATS
+
 CONTEXT_CHARS = 80
 
 # Words near a value that speak for a credential, for a harmless identifier, or for a stand-in.
@@ -41,6 +17,12 @@ SECRET_WORDS = frozenset(
     "access api apikey auth authorization bearer credential credentials key passphrase passwd"
     " password private pwd secret token".split()
 )
+PASSWORD_WORDS = frozenset("pass passcode passphrase passwd password pwd".split())
+# Words that make a quoted value a message or a label rather than a passphrase.
+SENTENCE_WORDS = frozenset(
+    "a again an and are at be cannot do enter for forgot has in incorrect invalid is must new not"
+    " of or please required reset the this to was wrong you your".split()
+)
 IDENTIFIER_WORDS = frozenset(
     "build cache checksum commit digest etag fingerprint hash id integrity md order primary public"
     " ref request revision serial sha sort trace tracking uuid version".split()
@@ -55,10 +37,12 @@ PATH_WORDS = (
     frozenset("dist lock log map min sum svg vendor".split()),
 )
 
-_CANDIDATE = re.compile(CANDIDATE, re.ASCII)
 _KNOWN_FORMAT = re.compile(f"{KNOWN_FORMATS}|-----BEGIN", re.ASCII)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NEIGHBOURS = 4
+_NAME_CHARACTERS = frozenset(string.ascii_letters + string.digits + "_.-")
+# What stands between a name and its value, read backwards.
+_JOINT = re.compile(r"""["'`]{0,3}(?:=eulav\s+["']|[ \t]+:?si[ \t]+|\[ATADC\[!<>|[\s:=>"'\]]*)""")
 _DICTIONARY_WORD_SIZES = range(12, 3, -1)
 _CLASSES = str.maketrans(
     string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10
@@ -75,16 +59,6 @@ def dictionary_of(vocabulary: Iterable[bytes]) -> frozenset[str]:
     )
 
 
-def candidates(text: str) -> Iterator[tuple[str, int, int]]:
-    """The ``(kind, start, end)`` of each value that might be a credential; none overlap."""
-    for match in _CANDIDATE.finditer(text):
-        kind = match.lastgroup
-        rest = match[kind][1:]
-        is_plain_word = rest.isalpha() and (rest.islower() or rest.isupper())
-        if kind != "long_token" or not is_plain_word:
-            yield kind, *match.span(kind)
-
-
 def _composition(value: str) -> list[float]:
     size, counts, classes = len(value), Counter(value), value.translate(_CLASSES)
     return [
@@ -130,6 +104,34 @@ def _distance(words: list[str], wanted: Set[str]) -> int:
     return next((at for at, word in enumerate(words[:_NEIGHBOURS]) if word in wanted), _NEIGHBOURS)
 
 
+def _introduction(text: str, start: int, before: str) -> list[float]:
+    """How a value is introduced: by which name, read whole, and by what between the two."""
+    joint = _JOINT.match(before[::-1])[0]
+    first = last = start - len(joint)
+    while joint and first and text[first - 1] in _NAME_CHARACTERS:
+        first -= 1
+    name = text[first:last]
+    parts, lowered = _name_parts(name), name.lower()
+    return [
+        not PASSWORD_WORDS.isdisjoint(parts) or "passw" in lowered,
+        any(word in lowered for word in SECRET_WORDS),
+        lowered.rstrip(string.digits).endswith(tuple(SECRET_WORDS | PASSWORD_WORDS)),
+        min(len(parts), 2),
+        name.startswith("-"),
+        joint.startswith(tuple("\"'`")),
+        *(sign in joint for sign in "=:>"),
+    ]
+
+
+def _wording(value: str) -> list[float]:
+    words = _name_parts(value)
+    return [
+        value.count(" "),
+        " " in value and not SENTENCE_WORDS.isdisjoint(words),
+        not SECRET_WORDS.isdisjoint(words),
+    ]
+
+
 def features(text: str, start: int, end: int, path: str, dictionary: Set[str]) -> list[float]:
     """Describe ``text[start:end]``: its make-up, its words, its file's path and its neighbours."""
     value, before = text[start:end], text[max(start - CONTEXT_CHARS, 0) : start]
@@ -143,6 +145,7 @@ def features(text: str, start: int, end: int, path: str, dictionary: Set[str]) -
         *(not words.isdisjoint(_name_parts(path)) for words in PATH_WORDS),
         *map(preceding, (SECRET_WORDS, IDENTIFIER_WORDS)),
         _distance(_name_parts(after.partition("\n")[0]), STAND_IN_WORDS),
-        before.rstrip(" \t\"'`").endswith(("=", ":", "=>")),
+        *_introduction(text, start, before),
+        *_wording(value),
         before.endswith(":") and after.startswith("@"),
     ]

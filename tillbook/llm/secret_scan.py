@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import with_computed
 from tillbook.llm.columns import valid_text
 from tillbook.llm.forest import Forest, train_forest
-from tillbook.llm.secret_features import CANDIDATE, CONTEXT_CHARS, candidates, features
+from tillbook.llm.secret_candidates import HINT, candidates
+from tillbook.llm.secret_features import features
 from tillbook.storage import materialize
 
 MAX_FINDINGS = 100_000
@@ -57,14 +58,13 @@ def train_secret_model(
         raise ValueError(f"a dictionary may have {MAX_DICTIONARY} words at most")
     dictionary = frozenset(dictionary)
     start, end = F.col("start"), F.col("end")
-    skipped = F.greatest(start - CONTEXT_CHARS, F.lit(0))
     sample = (
         findings.where(F.col("is_secret").isNotNull() & start.between(0, end - 1))
         .where(end <= F.length("text"))
         .select(
-            F.substring(valid_text(), skipped + 1, end - skipped + CONTEXT_CHARS).alias("text"),
-            (start - skipped).alias("start"),
-            (end - skipped).alias("end"),
+            valid_text().alias("text"),
+            start,
+            end,
             valid_text("path").alias("path"),
             F.col("is_secret").alias("label"),
         )
@@ -82,16 +82,19 @@ def train_secret_model(
 
 
 def _redact(text: str, secrets: list[tuple[str, int, int, float]]) -> str:
-    edges = [0, *(edge for _, start, end, _ in secrets for edge in (start, end)), len(text)]
-    return REDACTION.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    kept, done = [], 0
+    for _, start, end, _ in secrets:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return REDACTION.join([*kept, text[done:]])
 
 
 def _scan(
     model: SecretModel, min_probability: float, texts: pa.Array, paths: pa.Array
 ) -> tuple[list[int], list[list], pa.Array]:
     counts, secrets, redacted = [0] * len(texts), [[]] * len(texts), [None] * len(texts)
-    # Arrow matches the same pattern in linear time, so Python sees only texts with a candidate.
-    for row in np.flatnonzero(pc.match_substring_regex(texts, CANDIDATE)):
+    for row in np.flatnonzero(pc.match_substring_regex(texts, HINT)):
         text, path = texts[row].as_py(), paths[row].as_py()
         if found := list(candidates(text)):
             described = [features(text, *span, path, model.dictionary) for _, *span in found]
@@ -112,8 +115,8 @@ def scan_secrets(
 
     A secret is a candidate that the model rates at ``min_probability`` or more. It is reported by
     its kind and character span, never by its value, and is ``[SECRET]`` in the redacted text.
-    ``path`` tells where a text came from; null is no path. A null text has no candidates and
-    stays null.
+    Secrets that overlap share one mark. ``path`` tells where a text came from; null is no path.
+    A null or empty text has no candidates and stays as it is.
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
