@@ -1,8 +1,14 @@
 """Licence recognition on the usual notices, in made-up documents."""
 
+import random
+from pathlib import Path
+
+import pytest
+import regex
+
 from tests.llm.texts import make_docs, plan_of, prose, runs_python, stored
-from tillbook.llm.license_rules import RULES, SENTENCES
-from tillbook.llm.licenses import scan_licenses
+from tillbook.llm import license_rules as rules
+from tillbook.llm.licenses import SENTENCE_END, scan_licenses
 from tillbook.llm.reports import declared_licenses
 
 PREAMBLE = """Copyright (c) 2020 Example, Inc. All rights reserved.
@@ -21,6 +27,8 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GNU = """// This program is free software: you can redistribute it and/or modify
 // it under the terms of the GNU %s Public License as published by the Free
 // Software Foundation, either version %s of the License, or (at your option) any later version."""
+BSD = PREAMBLE + SOURCE + BINARY + ENDORSEMENT
+RESERVED, RESTRICTED = (["All-Rights-Reserved"], "proprietary"), (["Restricted-Use"], "restricted")
 
 NOTICES = {
     PREAMBLE + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
@@ -60,6 +68,27 @@ NOTICES = {
     "We compared the MIT license with the GPL, version 2.": ([], "none"),
     "My driving licence lay under the seat.": ([], "none"),
     f"{prose(1, 200_000)}\nReleased under the MIT License": (["MIT"], "permissive"),
+    "This file cannot be distributed under the MIT License. All rights reserved.": RESERVED,
+    "It may not, in any country, be distributed under the MIT License.": ([], "none"),
+    "No part of this is released under the MIT License. All rights reserved.": RESERVED,
+    "It isn't released under MIT but is licensed under the GPL.": (["GPL", "Unknown"], "copyleft"),
+    "If not stated otherwise, text is licensed under the GPL.": (["GPL"], "copyleft"),
+    "Licensed under MIT. The logo is not licensed under MIT.": (["MIT", "Unknown"], "unknown"),
+    BSD + " * 4. This software may not be used for commercial purposes.": RESTRICTED,
+    BSD + " * 4. Commercial use of this software is prohibited.": RESTRICTED,
+    BSD + " * 4. Every user must send the author a postcard.": (["Unknown"], "unknown"),
+    MIT.replace("copies.", "copies. It shall be used for Good."): (["Unknown"], "unknown"),
+    "Released under the MIT License. For personal use only.": (
+        ["MIT", "Restricted-Use"],
+        "restricted",
+    ),
+    "Released under the MIT License. The server is licensed under the Business Source License.": (
+        ["MIT", "Unknown"],
+        "unknown",
+    ),
+    "SPDX-License-Identifier: MIT AND BUSL-1.1": (["MIT", "Unknown"], "unknown"),
+    "Version 2.0 of this tool is licensed under the GPL.": (["GPL"], "copyleft"),
+    "Licensed under the GPL. Its license 3.0 server is gone.": (["GPL"], "copyleft"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -75,8 +104,49 @@ def test_notices_and_odd_rows(spark):
     assert not runs_python(result) and "Exchange" not in plan_of(result)
 
 
+def plain_scan(text):
+    """The sentence identifiers and licences of one text, in a plain loop."""
+    text, sentences = (text or "").lower(), []
+    for raw in regex.split(SENTENCE_END, text) if regex.search(rules.LEGAL_STEMS, text) else ():
+        if regex.search(f"{rules.LEGAL_STEMS}|{rules.DUTY_STEMS}", raw):
+            words = " ".join(regex.findall("[a-z0-9]+", raw)).replace("licenc", "licens")
+            words = regex.sub(rules.DENIED_GRANT, rules.DENIAL, words)
+            found = {n: regex.search(rf"\b(?:{p})\b", words) for n, p in rules.SENTENCES.items()}
+            names = sorted(filter(found.get, found), key=lambda name: (found[name].end(), name))
+            sentences.append(names or ["unknown"] * bool(regex.search(rules.UNKNOWN_CLAUSE, words)))
+    ids = [name for names in sentences for name in names]
+    sequence = ".".join(f"<{'><'.join(names)}>" for names in sentences if names)
+    for rule in rules.RULES:
+        sequence = regex.sub(rule.pattern(), f"[{rule.license}]", sequence)
+    licenses = regex.findall(r"\[(.*?)\]", sequence)
+    last = rules.DOUBTED if licenses else rules.RESERVED
+    return ids, list(dict.fromkeys(licenses + [last.license] * (last.sentences in sequence)))
+
+
+def test_shuffled_notices_equal_a_plain_loop(spark):
+    lines = [line for text in NOTICES if text and len(text) < 2000 for line in text.splitlines()]
+    draw = random.Random(0)
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 6))) for _ in range(200)]
+    for row in scan_licenses(make_docs(spark, list(enumerate(texts)))).collect():
+        assert (row.sentence_ids, row.licenses) == plain_scan(row.text)
+    assert plain_scan("Licensed under GPLv2")[0] == ["gpl", "v2.0"]
+
+
+def test_whole_licence_texts_name_only_themselves(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "MPL-2.0": "MPL-2.0"}
+    names |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0"}
+    if not all((folder / file).exists() for file in names):
+        pytest.skip("this system keeps no licence texts")
+    texts = [(folder / file).read_text() for file in names]
+    rows = scan_licenses(make_docs(spark, list(enumerate([*texts, "\n\n".join(texts)])))).collect()
+    *alone, together = (row.licenses for row in sorted(rows))
+    assert alone == [[name] for name in names.values()] and together == list(names.values())
+
+
 def test_rules_use_known_sentences_only():
-    assert {name for rule in RULES for name in rule.sentences.split()} <= SENTENCES.keys()
+    used = {name for rule in rules.RULES for name in regex.split(r"[ +?]+", rule.sentences)}
+    assert used <= {*rules.SENTENCES, "unknown", "...", ""}
 
 
 def test_empty_table(no_docs):

@@ -4,13 +4,16 @@ Sentence patterns apply to normalised text: lower case, single spaces in place o
 "licence" spelt "license". Their wording is that of the licences and of their usual notices.
 """
 
+import itertools
 from typing import NamedTuple
 
-# A text or sentence in which this finds nothing, in any case, is not about a licence.
+# A text in which this finds nothing, in any case, is not about a licence.
 LEGAL_STEMS = (
-    r"advertising|cc\W*by|cc0|commons|copyright|domain|endorse|licen[cs]|permission|redistribut"
-    r"|reserved|under\b|warrant"
+    r"advertising|cc\W*by|cc0|commercial|commons|copyright|domain|endorse|licen[cs]|permission"
+    r"|redistribut|reserved|under\b|warrant"
 )
+# In a text that is, sentences with these words count too.
+DUTY_STEMS = r"conditions|forbid|legal|must|never|not\b|only|permitted|prohibit|required|shall"
 # From the least to the most restrictive.
 CATEGORIES = (
     "none",
@@ -22,19 +25,25 @@ CATEGORIES = (
     "proprietary",
 )
 
-# What a sentence says before it names the licence that applies, or the second of two.
-_GRANT = (
-    "(?:(?<!not )(?<!never )(?<!no longer )(?<!n t )"
+_GRANTING = (
     "(?:available|covered|distributed|governed|licensed|modify it|provided|published|released"
-    "|shared|this file to you) (?:by|under)|subject to the terms|license identifier|^license)"
-    r" (?:(?:\w+ ){1,7}(?:and|or) )??(?:(?:a|an|either|of|terms|the) ){0,6}"
+    "|shared|this file to you) (?:by|under)|subject to the terms"
 )
-_GNU_NAMES = {
-    "AGPL": "affero general public license|agpl",
-    "GPL": "general public license|gpl",
-    "LGPL": "lesser general public license|library general public license|lgpl",
-}
-_GNU_VERSIONS = {"AGPL": ("3.0",), "GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0")}
+_FILLER = "(?:(?:a|an|and conditions|either|of|terms|the) ){0,7}+"
+# What a sentence says before it names the licence that applies, or the second of two.
+_GRANT = rf"(?:{_GRANTING}|license identifier|^license) (?:(?:\w+ ){{1,7}}(?:and|or) )??{_FILLER}"
+_NEGATION = (
+    r"(?:cannot|neither|never|no longer|no part|none|nothing|(?<=n )t|(?<!if )(?<!or )not)"
+    r"(?! limited| only| otherwise)"
+)
+_SAME_CLAUSE = r"(?: (?!(?:and is|but|however|instead|it is|rather)\b)\w++)"
+# A grant that is denied, up to the end of its clause. It is replaced by one word before matching.
+DENIED_GRANT = (
+    rf"\b{_NEGATION}(?:(?! (?:{_GRANTING}|in the public|{_NEGATION})\b){_SAME_CLAUSE})*+"
+    rf" (?:{_GRANTING}|in the public domain){_SAME_CLAUSE}*+"
+)
+DENIAL = "denied_grant"
+
 _COMMONS_TERMS = {
     "NC": "nc|non ?commercial",
     "ND": "nd|no ?deriv[a-z]*",
@@ -48,108 +57,211 @@ _COMMONS_CATEGORIES = {
     "CC-BY-SA": "copyleft",
     "CC-BY": "permissive",
 }
-_VERSIONS = ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
+_GNU_NAMES = {
+    "AGPL": "affero general public license|agpl",
+    "GPL": "general public license|gpl",
+    "LGPL": "lesser general public license|library general public license|lgpl",
+}
+_GNU_VERSIONS = {"AGPL": ("3.0",), "GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0")}
+_VERSIONS = ("1.0", "1.1", "2.0", "2.1", "2.5", "3.0", "4.0")
 
 
-def _commons_grant(name: str) -> str:
+def _commons_name(name: str) -> str:
     terms = "".join(f" (?:{_COMMONS_TERMS[term]})" for term in name.split("-")[2:])
     no_further_term = f"(?! (?:{'|'.join(_COMMONS_TERMS.values())})\\b)"
-    granted = f"{_GRANT}(?:cc|creative commons) (?:by|attribution){terms}{no_further_term}"
-    credit_line = rf"(?<!under )(?<!the )cc by{terms}(?= \d \d$)"
-    return f"{granted}|{credit_line}"
+    return f"(?:cc|creative commons) (?:by|attribution){terms}{no_further_term}"
+
 
+# How a grant names each licence.
+_NAMES = {
+    "apache": "apache",
+    "boost": "boost software license|bsl 1 0",
+    "bsd": "bsd(?! [234] clause)",
+    "bsd-2": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "bsd-3": "bsd 3 clause|3 clause bsd|new bsd|modified bsd",
+    "cc0": "cc0|creative commons (?:cc0|zero)",
+    "eclipse": "eclipse public license|epl",
+    "isc": "isc",
+    "mit": "mit",
+    "mozilla": "mozilla public license|mpl",
+    "unlicense": "unlicense",
+    "zlib": "zlib",
+    **{name.lower(): _commons_name(name) for name in _COMMONS_CATEGORIES},
+    **{
+        name.lower(): rf"(?:version \d (?:\d )?of the )?(?:gnu )?(?:{names})(?:v?\d)?"
+        for name, names in _GNU_NAMES.items()
+    },
+}
+_NO_KNOWN_NAME = rf"(?!(?:{'|'.join(_NAMES.values())}|its|later|license|same|such|that|this)\b)"
+# Other ways in which a sentence may stand for a licence.
+_OTHER_WORDINGS = {
+    "apache": "^apache license",
+    "eclipse": "^eclipse public license",
+    "mit": "^(?:the )?mit license(?: mit)?(?:$| copyright)",
+    "mozilla": "^mozilla public license",
+    "cc0": "^cc0 1 0 universal",
+    "unlicense": "this is free and unencumbered software",
+    **{name.lower(): rf"^gnu (?:{names})(?= version \d)" for name, names in _GNU_NAMES.items()},
+    **{
+        name.lower(): rf"(?<!under )(?<!the )(?=cc){_commons_name(name)}(?= \d \d$)"
+        for name in _COMMONS_CATEGORIES
+    },
+}
 
-def _gnu_grant(names: str) -> str:
-    granted = rf"{_GRANT}(?:version \d (?:\d )?of the )?(?:gnu )?(?:{names})(?:v?\d)?"
-    title = rf"^gnu (?:{names})(?= version \d)"
-    return f"{granted}|{title}"
+
+def _grant(name: str) -> str:
+    return "|".join(filter(None, [f"{_GRANT}(?:{_NAMES[name]})", _OTHER_WORDINGS.get(name)]))
 
 
 def _version(number: str) -> str:
-    """A version such as 3.0 as "3 0", or after "v", "version" or "gpl" also as "3"."""
+    """A version that follows a licence's name or is said to be of the licence, but no other."""
     major, minor = number.split(".")
-    short = rf"|(?:[a-z]*v ?|version |gpl ?){major}(?! \d)" if minor == "0" else ""
-    return rf"(?<!\d )(?:[a-z]*v)?{major} {minor}{short}"
+    digits = rf"{major}(?: 0|(?! \d\b))" if minor == "0" else f"{major} {minor}"
+    named = "apache|attribution|by|either|epl|foundation|[al]?gpl|license|mpl"
+    after_name = rf"(?:{named}|{'|'.join(_COMMONS_TERMS.values())}) ?(?:version |v ?)?{digits}"
+    return rf"{after_name}|version {digits}(?= of the (?:gnu|license|[al]?gpl))"
 
 
+_FORBIDS = "cannot|may not|must not|never|not (?:allowed|permitted|to be)|shall not|no right to"
 SENTENCES = {
     "all-rights-reserved": "all rights reserved",
     "any-purpose": "permission to use copy modify and (?:or )?distribute this software for any"
     " purpose with or without fee",
-    "apache": f"{_GRANT}apache|^apache license",
-    "as-is": "(?:software|work) is provided (?:\\w+ ){0,12}as is",
-    "boost": f"{_GRANT}(?:boost software license|bsl 1 0)",
-    "bsd": f"{_GRANT}bsd(?! [234] clause)",
-    "bsd-2": f"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "bsd-3": f"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "as-is": r"(?:software|work) is provided (?:\w+ ){0,12}as is|on an as is basis",
     "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-binary": "redistributions in binary form must reproduce the (?:above )?copyright",
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "bsd-preamble": "redistribution and use in source and binary forms with or without",
     "bsd-source": "redistributions of source code must retain the (?:above )?copyright",
-    "cc0": f"{_GRANT}(?:cc0|creative commons (?:cc0|zero))",
-    "eclipse": f"{_GRANT}(?:eclipse public license|epl)",
-    "isc": f"{_GRANT}isc",
-    "isc-notice": "copyright notice and this permission notice appear in all copies",
+    "compliance": r"not use (?:\w+ ){1,3}except in compliance with",
+    "denial": DENIAL,
     "later-versions": "any later version|or later",
-    "mit": f"{_GRANT}mit|^(?:the )?mit license(?: mit)?(?:$| copyright)",
-    "mit-notice": "copyright notice and this permission notice (?:\\w+ ){0,4}shall be included",
+    "mit-notice": r"copyright notice and this permission notice (?:\w+ ){0,4}shall be included",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mozilla": f"{_GRANT}(?:mozilla public license|mpl)",
-    "public-domain": "(?<!not )(?:dedicated|placed|released|this \\w+ is) (?:in|into|to) the"
+    "isc-notice": "copyright notice and this permission notice appear in all copies",
+    "no-liability": "in no event (?:shall|will)",
+    "public-domain": r"(?<!not )(?:dedicated|placed|released|this \w+ is) (?:in|into|to) the"
     " public domain",
-    "some-grant": f"{_GRANT}(?:\\w+ ){{1,5}}license",
-    "unlicense": f"{_GRANT}unlicense|this is free and unencumbered software",
-    "zlib": f"{_GRANT}zlib|permission is granted to anyone to use this software for any purpose",
-    **{name.lower(): _gnu_grant(names) for name, names in _GNU_NAMES.items()},
-    **{name.lower(): _commons_grant(name) for name in _COMMONS_CATEGORIES},
+    "restriction": "(?<!or )(?<!and )non ?commercial (?:purposes?|uses?)|(?:no|not for) commercial"
+    "|(?:academic|educational|evaluation|internal|personal|research) (?:purposes?|use) only"
+    rf"|(?:{_FORBIDS}) (?:be )?(?:(?:re)?(?:distributed?|sell|sold)|used?(?! to endorse))"
+    r"(?! (?:\w+ ){1,3}except in compliance)"
+    r"|(?:commercial|redistribution|use) (?:\w+ ){0,8}(?:forbidden|not allowed|not permitted"
+    "|prohibited)|commons clause",
+    "zlib-altered": "altered source versions must be plainly marked",
+    "zlib-credit": "would be appreciated but is not required",
+    "zlib-notice": "this notice may not be removed or altered",
+    "zlib-origin": "origin of this software must not be misrepresented",
+    "zlib-permission": "permission is granted to anyone to use this software for any purpose",
+    # The first and last sentences of the long licences' own texts.
+    "terms-begin": "permitted to copy and distribute verbatim copies of this license document"
+    "|^terms and conditions for use reproduction and distribution$"
+    "|means each individual or legal entity that creates contributes to",
+    "terms-end": "^end of terms and conditions$",
+    "appendix-end": "(?:lesser|library) general public license instead of this license"
+    "|limitations under the license|with respect to this cc0 or use of the work"
+    "|hereby disclaims all copyright interest|you to choose that version for the library"
+    "|with secondary licenses as defined by|how to apply and follow the gnu",
+    "unknown-grant": rf"{_GRANT}{_NO_KNOWN_NAME}(?:(?!(?:and|or|under) )\w+ ){{1,5}}license"
+    rf"|(?:licensed under|license identifier(?: (?:\w+ ){{1,7}}(?:and|or))?) {_FILLER}"
+    rf"{_NO_KNOWN_NAME}\w+",
+    **{name: _grant(name) for name in _NAMES},
     **{f"v{number}": _version(number) for number in _VERSIONS},
 }
+# A sentence that none of the above matches is an unknown clause if it lays a duty on someone.
+UNKNOWN_CLAUSE = rf"\b(?:{_FORBIDS}|forbidden|must|only be|only use|prohibited|required to|shall)\b"
 
 
 class Rule(NamedTuple):
-    """A licence, and the identifiers of the sentences that state it, in their order."""
+    """A licence, and the identifiers of the sentences that state it, in their order.
+
+    Identifiers joined by ``+`` must be in one sentence. One that ends in ``?`` may be missing,
+    and ``...`` stands for anything up to the next one.
+    """
 
     license: str
     category: str
     sentences: str
 
+    def pattern(self) -> str:
+        """A regular expression over ``<identifier>`` marks, with full stops between sentences."""
+        steps = []
+        for step, following in itertools.pairwise([*self.sentences.split(), None]):
+            marks = "".join(f"<{name}>" for name in step.rstrip("?").split("+")).replace(".", r"\.")
+            if step == "...":
+                # It never runs on into the text of the next licence.
+                steps.append(f"(?:[^<]++|<(?!{following}>|terms-begin>))*+")
+            else:
+                steps.append(rf"(?:\.?{marks})?" if step.endswith("?") else rf"\.?{marks}")
+        return "".join(steps)
+
 
 def _gnu_rules(family: str) -> list[Rule]:
     grant = family.lower()
     return [
         Rule(f"{family}-{number}{suffix}", "copyleft", f"{sentences}{extension}")
-        for suffix, extension in (("-or-later", " later-versions"), ("", ""))
+        for suffix, extension in (("-or-later", "+later-versions"), ("", ""))
         for number in _GNU_VERSIONS[family]
-        for sentences in (f"{grant} v{number}", f"v{number} {grant}")
+        for sentences in (f"{grant}+v{number}", f"v{number}+{grant}")
     ] + [Rule(family, "copyleft", grant)]
 
 
 def _versioned_rules(name: str, category: str, grant: str, *numbers: str) -> list[Rule]:
-    versioned = [Rule(f"{name}-{number}", category, f"{grant} v{number}") for number in numbers]
+    versioned = [Rule(f"{name}-{number}", category, f"{grant}+v{number}") for number in numbers]
     return [*versioned, Rule(name, category, grant)]
 
 
+_BSD = "bsd-preamble bsd-source bsd-binary"
+# Licences that consist of their clauses, so that one clause more makes another licence.
+_BY_CLAUSES = {
+    f"{_BSD} bsd-advertising bsd-endorsement?": "BSD-4-Clause",
+    f"{_BSD} bsd-endorsement": "BSD-3-Clause",
+    _BSD: "BSD-2-Clause",
+    "mit-permission mit-notice": "MIT",
+    "mit-permission as-is": "MIT-0",
+    "mit-permission": "MIT",
+    "any-purpose isc-notice": "ISC",
+    "any-purpose as-is": "0BSD",
+    "zlib-permission zlib-origin? zlib-credit? zlib-altered? zlib-notice?": "Zlib",
+}
+_LONG_TEXTS = {
+    "apache+v2.0": ("Apache-2.0", "permissive"),
+    "cc0": ("CC0-1.0", "public_domain"),
+    "mozilla+v2.0": ("MPL-2.0", "copyleft"),
+    **{
+        f"{family.lower()}+v{number}": (f"{family}-{number}", "copyleft")
+        for family, numbers in _GNU_VERSIONS.items()
+        for number in numbers
+    },
+}
+
 # Earlier rules use up their sentences, so the more specific ones come first.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd-preamble bsd-source bsd-binary bsd-advertising"),
-    Rule("BSD-3-Clause", "permissive", "bsd-preamble bsd-source bsd-binary bsd-endorsement"),
-    Rule("BSD-2-Clause", "permissive", "bsd-preamble bsd-source bsd-binary"),
+    # A licence's own text speaks of other licences and forbids much, none of which counts.
+    *(
+        Rule(*named, f"{title} terms-begin ... {ending}")
+        for title, named in _LONG_TEXTS.items()
+        for ending in ("appendix-end appendix-end?", "terms-end")
+    ),
+    *(
+        rule
+        for clauses, name in _BY_CLAUSES.items()
+        for rule in (
+            Rule("Restricted-Use", "restricted", f"{clauses} restriction"),
+            Rule("Unknown", "unknown", f"{clauses} unknown"),
+            Rule(name, "permissive", clauses),
+        )
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd-3"),
     Rule("BSD-2-Clause", "permissive", "bsd-2"),
     Rule("BSD", "permissive", "bsd"),
-    Rule("MIT", "permissive", "mit-permission mit-notice"),
-    Rule("MIT-0", "permissive", "mit-permission as-is"),
-    Rule("MIT", "permissive", "mit-permission"),
     Rule("MIT", "permissive", "mit"),
-    Rule("ISC", "permissive", "any-purpose isc-notice"),
-    Rule("0BSD", "permissive", "any-purpose as-is"),
     Rule("ISC", "permissive", "isc"),
     Rule("BSL-1.0", "permissive", "boost"),
     Rule("Zlib", "permissive", "zlib"),
     *_versioned_rules("Apache", "permissive", "apache", "2.0"),
     *_versioned_rules("EPL", "copyleft", "eclipse", "1.0", "2.0"),
-    *_versioned_rules("MPL", "copyleft", "mozilla", "2.0"),
+    *_versioned_rules("MPL", "copyleft", "mozilla", "1.1", "2.0"),
     *(
         rule
         for name, category in _COMMONS_CATEGORIES.items()
@@ -157,13 +269,14 @@ RULES = (
     ),
     *(rule for family in _GNU_NAMES for rule in _gnu_rules(family)),
     Rule("CC0-1.0", "public_domain", "cc0"),
-    Rule("Unlicense", "public_domain", "unlicense public-domain"),
-    Rule("Unlicense", "public_domain", "unlicense"),
+    Rule("Unlicense", "public_domain", "unlicense public-domain?"),
     Rule("Public-Domain", "public_domain", "public-domain"),
-)
-# Each of these applies only if no rule before it has: many open licences also reserve all rights.
-FALLBACK_RULES = (
-    Rule("Unknown", "unknown", "some-grant"),
+    Rule("Restricted-Use", "restricted", "restriction"),
+    Rule("Unknown", "unknown", "unknown-grant"),
     Rule("Unknown", "unknown", "bsd-preamble"),
-    Rule("All-Rights-Reserved", "proprietary", "all-rights-reserved"),
+    Rule("Unknown", "unknown", "any-purpose"),
 )
+# A denial puts in doubt whatever else the text grants.
+DOUBTED = Rule("Unknown", "unknown", "denial")
+# This applies only if no other rule has, since many open licences also reserve all rights.
+RESERVED = Rule("All-Rights-Reserved", "proprietary", "all-rights-reserved")

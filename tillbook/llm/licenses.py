@@ -11,25 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import let
-from tillbook.llm.license_rules import CATEGORIES, FALLBACK_RULES, LEGAL_STEMS, RULES, SENTENCES
+from tillbook.llm.license_rules import (
+    CATEGORIES,
+    DENIAL,
+    DENIED_GRANT,
+    DOUBTED,
+    DUTY_STEMS,
+    LEGAL_STEMS,
+    RESERVED,
+    RULES,
+    SENTENCES,
+    UNKNOWN_CLAUSE,
+)
 
 # A full stop that is neither inside a word or number nor that of "v. 2", a blank line, or the line
 # break before a "License:" field.
-_SENTENCE_END = r"(?<!\bv)\.(?![a-z0-9])|\n[ \t\r]*\n|\n(?=\W{0,8}licen[cs]e:)"
+SENTENCE_END = r"(?<!\bv)\.(?![a-z0-9])|\n[ \t\r]*\n|\n(?=\W{0,8}licen[cs]e:)"
 
 
 def _legal_sentences(lowered: Column) -> Column:
-    sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda each: each.rlike(LEGAL_STEMS))
+    stems = f"{LEGAL_STEMS}|{DUTY_STEMS}"
+    sentences = F.filter(F.split(lowered, SENTENCE_END), lambda each: each.rlike(stems))
     return F.when(lowered.rlike(LEGAL_STEMS), sentences).otherwise(F.array())
 
 
 def _normalised(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
-    return F.replace(words, F.lit("licenc"), F.lit("licens"))
+    one_spelling = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(one_spelling, DENIED_GRANT, DENIAL)
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The known sentences that a normalised one says, in the order in which they end."""
+    """The known sentences that a normalised one says, by where they end and then by name."""
 
     def place(name: str, pattern: str) -> Column:
         whole_words = F.lit(rf"\b(?:{pattern})\b")
@@ -38,32 +51,41 @@ def _identifiers(sentence: Column) -> Column:
         return F.struct(end.alias("end"), F.lit(name).alias("name"))
 
     places = F.array(*itertools.starmap(place, SENTENCES.items()))
-    return F.sort_array(F.filter(places, lambda each: each["end"].isNotNull()))["name"]
+    known = F.sort_array(F.filter(places, lambda each: each["end"].isNotNull()))["name"]
+    unknown = F.when(sentence.rlike(UNKNOWN_CLAUSE), F.lit(["unknown"])).otherwise(F.array())
+    return let(known, lambda names: F.when(F.size(names) > 0, names).otherwise(unknown))
 
 
-def _matched_licenses(sentence_ids: Column) -> Column:
-    """Replace each rule's run of identifiers by its licence in turn, and list those."""
-    rewrites = [
-        ["".join(f"<{name}>" for name in rule.sentences.split()), f"[{rule.license}]"]
-        for rule in RULES
-    ]
-    specific_ids = F.array_remove(sentence_ids, "some-grant")
-    rewritten = F.aggregate(
-        F.lit(rewrites),
-        F.concat(F.lit("<"), F.array_join(specific_ids, "><"), F.lit(">")),
-        lambda sequence, rule: F.replace(sequence, rule[0], rule[1]),
+def _sequence(sentences: Column) -> Column:
+    """All identifiers as ``<name>`` marks, with a full stop between those of two sentences."""
+    marked = F.transform(
+        F.filter(F.transform(sentences, _identifiers), lambda names: F.size(names) > 0),
+        lambda names: F.concat(F.lit("<"), F.array_join(names, "><"), F.lit(">")),
     )
-    found = F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.*?)\]"), 1))
-    fallbacks = (
-        F.when(F.array_contains(sentence_ids, rule.sentences), F.array(F.lit(rule.license)))
-        for rule in FALLBACK_RULES
+    return F.array_join(marked, ".")
+
+
+def _matched_licenses(sequence: Column) -> Column:
+    """Replace each rule's run of identifiers by its licence in turn, and list those."""
+
+    def listed(rewritten: Column) -> Column:
+        doubted, reserved = (
+            F.when(rewritten.contains(f"<{rule.sentences}>"), rule.license)
+            for rule in (DOUBTED, RESERVED)
+        )
+        names = F.regexp_extract_all(rewritten, F.lit(r"\[(.*?)\]"), 1)
+        added = F.when(rewritten.contains("["), doubted).otherwise(reserved)
+        return F.array_distinct(F.array_compact(F.concat(names, F.array(added))))
+
+    rewrites = F.lit([[rule.pattern(), f"[{rule.license}]"] for rule in RULES])
+    licenses = F.aggregate(
+        rewrites, sequence, lambda so_far, rule: F.regexp_replace(so_far, rule[0], rule[1]), listed
     )
-    matched = let(found, lambda names: F.when(F.size(names) > 0, names))
-    return F.coalesce(F.when(F.size(sentence_ids) > 0, matched), *fallbacks, F.array())
+    return F.when(sequence != "", licenses).otherwise(F.array())
 
 
 def _strictest_category(licenses: Column) -> Column:
-    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in RULES + FALLBACK_RULES}
+    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in (*RULES, RESERVED)}
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
     strictest = F.array_max(F.transform(licenses, lambda name: rank_of[name]))
     return F.get(F.lit(list(CATEGORIES)), F.coalesce(strictest, F.lit(0)))
@@ -74,16 +96,24 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Licences are listed once each, in the order of the text, by their SPDX names where the text
     is specific enough. The category is that of the most restrictive one. Merely mentioning or
-    denying a licence grants none. A null or empty text, like any without a licence, has empty
-    lists and the category ``none``. Nothing is shuffled.
+    denying a licence grants none. In doubt the result is never permissive: an unknown licence, an
+    unknown clause among known ones and a denial beside a grant all list ``Unknown``, and a ban on
+    some use lists ``Restricted-Use``. Identifiers that end at one place go in name order.
+
+    A null or empty text, like any without a licence, has empty lists and the category ``none``.
+    Nothing is shuffled.
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
     sentences = let(F.lower("text"), _legal_sentences)
-    sentence_ids = F.flatten(F.transform(F.transform(sentences, _normalised), _identifiers))
+    sequence = F.col("sentence_ids")
+    identified = {
+        "sentence_ids": F.regexp_extract_all(sequence, F.lit("<(.*?)>"), 1),
+        "licenses": _matched_licenses(sequence),
+    }
     return (
         docs.drop("sentence_ids", "licenses", "license_category")
-        .withColumn("sentence_ids", sentence_ids)
-        .withColumn("licenses", _matched_licenses(F.col("sentence_ids")))
+        .withColumn("sentence_ids", _sequence(F.transform(sentences, _normalised)))
+        .withColumns(identified)
         .withColumn("license_category", _strictest_category(F.col("licenses")))
     )
