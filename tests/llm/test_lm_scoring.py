@@ -6,10 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.texts import make_docs, make_table, plan_of, stored
+from tests.llm.texts import make_docs, make_table, plan_of, prose, stored
+from tillbook.llm.folds import fold_families, with_bands
 from tillbook.llm.lm_scoring import score_documents
 from tillbook.llm.reports import likeness_to_good_text
+from tillbook.storage import materialize
 
 
 def grams(text, length):
@@ -19,16 +22,20 @@ def grams(text, length):
 
 
 def entropy(text, corpus, size, order, vocabulary, weight):
-    """Bits per word under a model of ``corpus`` whose counts are scaled to ``size`` places."""
+    """Bits per word to expect from ``size`` of the corpus's places, by the longest n-gram drawn."""
     counts = Counter(g for other in corpus for n in range(order + 1) for g in grams(other, n))
-    scale, bits = size / counts[()], 0
+    share, bits = size / counts[()], 0
     for at in range(1, len(text.split()) + 1):
-        probability = 1 / vocabulary
-        for n in range(1, order + 1):
-            prior = vocabulary if n == 1 else weight
-            seen, context = counts[grams(text, n)[at]], counts[grams(text, n - 1)[at - 1]]
-            probability = (seen * scale + prior * probability) / (context * scale + prior)
-        bits -= math.log2(probability)
+        seen = [counts[grams(text, n)[at]] for n in range(order + 1)]
+        drawn = [1, *(1 - (1 - share) ** count for count in seen[1:]), 0]
+        for longest in (n for n in range(order + 1) if drawn[n]):
+            probability = 1 / vocabulary
+            for n in range(1, order + 1):
+                prior = vocabulary if n == 1 else weight
+                context = counts[grams(text, n - 1)[at - 1]]
+                count = seen[n] * share / drawn[n] if n <= longest else 0
+                probability = (count + prior * probability) / (context * share + prior)
+            bits -= (drawn[longest] - drawn[longest + 1]) * math.log2(probability)
     return bits / len(text.split())
 
 
@@ -42,14 +49,17 @@ def test_scores_match_brute_force(spark, many_partitions, order, fan_out):
     alphabets = ["abcdef"] * 12 + ["abcdefghijkl"] * 18
     texts = [" ".join(draw.choices(words, k=draw.randint(1, 30))) for words in alphabets]
     docs = make_docs(spark, list(enumerate(texts)))
-    scored = score_documents(docs, ids(spark, *range(10)), order, 3.0, 80, fan_out)
+    scored = score_documents(docs, ids(spark, *range(10)), order, 3.0, 120, fan_out, folds=3)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("document"), "text")
+    dealt = keyed.join(fold_families(materialize(with_bands(keyed)), 3), "document")
+    fold = dict(dealt.select("doc_id", "fold").collect())
     rows = scored.collect()
     assert plan_of(scored).count("FlatMapGroupsInArrow") == (4 if fan_out == 3 else 2)
     vocabulary = len(set(" ".join(texts).split())) + 1
     assert len(rows) == len(texts)
     for row in rows:
-        others = [text for i, text in enumerate(texts) if i != row.doc_id]
-        target = [text for i, text in enumerate(texts[:10]) if i != row.doc_id]
+        others = [text for i, text in enumerate(texts) if fold[i] != fold[row.doc_id]]
+        target = [text for i, text in enumerate(texts[:10]) if fold[i] != fold[row.doc_id]]
         size = sum(len(text.split()) + 1 for text in target)
         expected = [entropy(row.text, of, size, order, vocabulary, 3) for of in (target, others)]
         assert [row.target_entropy, row.background_entropy] == pytest.approx(expected, rel=1e-5)
@@ -57,6 +67,21 @@ def test_scores_match_brute_force(spark, many_partitions, order, fan_out):
         assert row.n_tokens == len(row.text.split())
 
 
+def test_copies_earn_nothing_and_a_random_target_favours_no_model(spark):
+    rows = [(number, prose(number, 150, 20_000)) for number in range(300)]
+    near = [(1000 + n, text.replace(text.split()[70], "edited")) for n, text in rows[90:110]]
+    exact = [(2000 + n, rows[n % 2 * 200][1]) for n in range(100)]
+
+    def differences(corpus):
+        scored = score_documents(make_docs(spark, corpus), ids(spark, *range(100)))
+        return dict(scored.select("doc_id", "entropy_difference").collect())
+
+    before, after = differences(rows), differences(rows + near + exact)
+    assert {after[doc_id] for doc_id, _ in exact} == {after[0], after[200]}
+    assert max(abs(after[doc_id] - score) for doc_id, score in before.items()) < 0.3
+    assert abs(np.mean(list(before.values()))) < 0.05
+
+
 def test_odd_rows_and_an_empty_target(spark):
     rows = [(1, None), (2, ""), (None, "A b"), (3, "a b."), (3, "a b."), (3, "a " * 600_000 + "b")]
     scored = score_documents(make_docs(spark, rows), ids(spark, None, 99, 99)).collect()

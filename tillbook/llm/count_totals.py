@@ -6,6 +6,7 @@ shard's counts are first added up for a few hundred of them at a time, and those
 further in turn. So every group stays about as large as one block, however common a hash is.
 """
 
+import functools
 import itertools
 import math
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FAN_OUT = 512
+# Beyond this many tasks in a stage, each takes more groups, one after another.
+MAX_TASKS = 200_000
+_GROUPS_PER_TASK = 6
 MESSAGES = "sender bigint, shard bigint, body binary"
 
 
@@ -48,15 +52,18 @@ def totals_in(replies: pa.Table) -> np.ndarray:
 
 
 class _Sums:
-    """Several senders' requests for one shard, added up."""
+    """Several senders' requests for one shard, added up fold by fold."""
 
-    def __init__(self, requests: pa.Table) -> None:
+    def __init__(self, requests: pa.Table, folds: int) -> None:
         parts = [_unpack(body) for body in requests["body"]]
-        hashes, *counts = np.concatenate(parts).T
+        sizes, (hashes, *counts) = list(map(len, parts)), np.concatenate(parts).T
         places, self.hashes = pd.factorize(hashes.view(np.uint64))
-        self.counts = np.column_stack([np.bincount(places, each) for each in counts]).astype(int)
-        self._asked = np.split(places, np.cumsum([len(part) for part in parts[:-1]], dtype=int))
-        self._requests = requests
+        self._requests, self._folds = requests, folds
+        self._own_folds = requests["sender"].to_numpy() % folds
+        cells = places * folds + np.repeat(self._own_folds, sizes)
+        sums = [np.bincount(cells, each, len(self.hashes) * folds).astype(int) for each in counts]
+        self.counts = np.column_stack(sums).reshape(len(self.hashes), -1)
+        self._asked = np.split(places, np.cumsum(sizes[:-1], dtype=int))
 
     def passed_on(self, shards: int) -> pa.Table:
         """The sums as the requests of one sender that stands for all of these."""
@@ -67,27 +74,38 @@ class _Sums:
         """Answer each request with these sums, or with the replies to `passed_on`."""
         if onward_replies is not None:
             self.counts[np.argsort(self.hashes)] = totals_in(onward_replies)
-        bodies = pa.array([_pack(self.counts.take(asked, axis=0)) for asked in self._asked])
-        return self._requests.select(["sender", "shard"]).append_column("body", bodies)
-
-
-def reply_to(requests: DataFrame, senders: int, shards: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """The reply to each request of senders that are numbered from 0 and use so many shards."""
+        by_fold = self.counts.reshape(len(self.hashes), self._folds, -1)
+        totals, leaves_out = np.einsum("hfc->hc", by_fold), self._folds > 1
+        bodies = [
+            _pack(totals[asked] - leaves_out * by_fold[asked, fold])
+            for asked, fold in zip(self._asked, self._own_folds, strict=True)
+        ]
+        return self._requests.select(["sender", "shard"]).append_column("body", pa.array(bodies))
+
+
+def reply_to(
+    requests: DataFrame, senders: int, shards: int, fan_out: int = FAN_OUT, folds: int = 1
+) -> DataFrame:
+    """The reply to each request of senders that are numbered from 0 and use so many shards.
+
+    With several ``folds``, senders are dealt to them in turn and are told the totals of the others.
+    """
+    relays, sums = math.ceil(senders / fan_out), functools.partial(_Sums, folds=folds)
+    tasks = min(math.ceil(relays * shards / _GROUPS_PER_TASK), MAX_TASKS)
     grouped = (
         requests.withColumn("relay", F.expr(f"sender DIV {fan_out}"))
-        .repartition("relay", "shard")
+        .repartition(tasks, "relay", "shard")
         .groupBy("relay", "shard")
     )
-    relays = math.ceil(senders / fan_out)
     if relays == 1:
-        return grouped.applyInArrow(lambda group: _Sums(group).replies(), MESSAGES)
+        return grouped.applyInArrow(lambda group: sums(group).replies(), MESSAGES)
     split = min(relays, fan_out)
-    onward = grouped.applyInArrow(lambda group: _Sums(group).passed_on(shards * split), MESSAGES)
+    onward = grouped.applyInArrow(lambda group: sums(group).passed_on(shards * split), MESSAGES)
     returned = (
         reply_to(onward, relays, shards * split, fan_out)
         .withColumn("unsplit", F.expr(f"shard DIV {split}"))
         .groupBy("sender", "unsplit")
     )
     return grouped.cogroup(returned).applyInArrow(
-        lambda group, replies: _Sums(group).replies(replies), MESSAGES
+        lambda group, replies: sums(group).replies(replies), MESSAGES
     )

@@ -17,15 +17,16 @@ def document_key() -> Column:
     return F.struct("doc_id", text_hash).alias("document")
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """Give each row the columns that ``results`` has for its ``document``, or nulls.
 
     ``results`` has at most one row per document. Its columns replace those of the same name.
+    ``key`` says what a document is, if not its `document_key`.
     """
     added = [name for name in results.columns if name != "document"]
     kept = docs.drop(*added)
     # The columns travel under numbers, so that none of their names can clash with the join's.
     numbered = [f"column_{at}" for at in range(len(kept.columns))]
-    rows = kept.select(document_key(), "*").toDF("document", *numbered)
+    rows = kept.select(document_key() if key is None else key, "*").toDF("document", *numbered)
     joined = skew_safe_join(rows, results, ["document"], "left")
     return joined.select(*numbered, *added).toDF(*kept.columns, *added)

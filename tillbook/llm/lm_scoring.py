@@ -1,14 +1,15 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-A target and a background n-gram model share the corpus's whole vocabulary, one order and one
-smoothing. Their counts are exact and never pruned, so they are too large to broadcast. Instead
-the documents are dealt to blocks, which grow in number rather than in size. Each block counts its
-distinct n-grams, gets their corpus-wide totals from `count_totals`, and scores its documents.
+A target and a background n-gram model share the corpus's whole vocabulary, one order, one smoothing
+and one size. Their counts are exact and never pruned, so they are too large to broadcast. Instead
+the texts are dealt to parts, which grow in number rather than in size, and a part's texts of one
+fold are a block. Each block counts its distinct n-grams, gets their totals in all other folds from
+`count_totals`, and scores its texts.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,22 +18,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillbook.functions import holds
 from tillbook.llm.batches import hashes_of, map_texts, text_slices
 from tillbook.llm.columns import valid_text
-from tillbook.llm.count_totals import FAN_OUT, MESSAGES, reply_to, requests_for, totals_in
-from tillbook.llm.documents import attach, document_key
+from tillbook.llm.count_totals import (
+    FAN_OUT,
+    MAX_TASKS,
+    MESSAGES,
+    reply_to,
+    requests_for,
+    totals_in,
+)
+from tillbook.llm.documents import attach
+from tillbook.llm.folds import fold_families, with_bands
 from tillbook.llm.pieces import PieceSplitter
 from tillbook.operators.relational import skew_safe_join
+from tillbook.storage import materialize
 
 ORDER = 2
 # How many observations of a context the next shorter context's estimate is worth.
 BACKOFF_WEIGHT = 100.0
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
+FOLDS = 8
 _START = 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOSSES = "n_tokens bigint, target_bits double, background_bits double"
+_LOSSES = "document bigint, n_tokens bigint, target_bits double, background_bits double"
 
 
 def _tokens(splitter: PieceSplitter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,43 +88,60 @@ class _Block:
         counts = [np.bincount(at[places], minlength=len(hashes)) for at, hashes in self.grams]
         return np.concatenate(counts)[self.by_hash]
 
-    def counts_elsewhere(self, totals: np.ndarray) -> Iterator[np.ndarray]:
-        """Per length, the two models' counts of each place's n-gram outside its own document."""
+    def at_places(self, totals: np.ndarray) -> Iterator[np.ndarray]:
+        """Per length, the totals of the n-gram that ends at each place."""
         ranks = np.empty_like(self.by_hash)
         ranks[self.by_hash] = np.arange(len(ranks))
         for at_place, hashes in self.grams:
-            own, _ = pd.factorize(self.rows * len(hashes) + at_place)
-            own = np.bincount(own)[own]
-            everywhere = totals.take(ranks.take(at_place), axis=0)
-            yield everywhere - np.column_stack([own * self.in_target, own])
+            yield totals.take(ranks.take(at_place))
             ranks = ranks[len(hashes) :]
 
 
-def _count(order: int, shards: int, docs: pa.Table) -> pa.Table:
-    block = _Block(docs, order)
-    counts = np.column_stack([block.counts(block.in_target), block.counts(slice(None))])
-    return requests_for(docs["block"][0], block.hashes[block.by_hash], counts, shards)
+def _by_sender(rows: pa.Table) -> Iterator[pa.Table]:
+    return (rows.filter(pc.field("sender") == each) for each in np.unique(rows["sender"]))
 
 
-def _score(
-    order: int, vocabulary_size: int, backoff_weight: float, docs: pa.Table, replies: pa.Table
-) -> pa.Table:
-    block = _Block(docs, order)
-    by_length = block.counts_elsewhere(totals_in(replies))
-    contexts = next(by_length)
-    # The background is scaled to the target's size, so that both are smoothed equally hard.
-    scale = np.float32(contexts[:, :1] / np.maximum(contexts, 1))
-    probability, weight = 1 / vocabulary_size, vocabulary_size
+def _count(order: int, shards: int, part: pa.Table) -> pa.Table:
+    def requests(docs: pa.Table) -> pa.Table:
+        block = _Block(docs, order)
+        counts = np.column_stack([block.counts(block.in_target), block.counts(slice(None))])
+        return requests_for(docs["sender"][0], block.hashes[block.by_hash], counts, shards)
+
+    return pa.concat_tables(map(requests, _by_sender(part)))
+
+
+def _losses(
+    vocabulary_size: int, backoff_weight: float, by_length: Iterator[np.ndarray], share: float
+) -> np.ndarray:
+    """The bits to expect at each place from a model of a random ``share`` of the counted places.
+
+    Scaling the counts alone would leave a large corpus knowing far more rare n-grams than a small
+    one. So for each length this weighs the chance that the share lacks the n-gram altogether.
+    """
+    contexts, lack = next(by_length), math.log1p(-share) if share < 1 else -100.0
+    found, weight, chance, cases = 1 / vocabulary_size, vocabulary_size, 1, []
     for counts in by_length:
-        seen = np.roll(contexts, 1, axis=0) * scale
-        probability = (counts * scale + weight * probability) / (seen + weight)
-        contexts, weight = counts, backoff_weight
-    losses = -np.log2(probability) * ~block.is_start[:, None]
-    target_bits, background_bits = (np.bincount(block.rows, each) for each in losses.T)
-    return pa.table(
-        [docs["document"], block.sizes, target_bits, background_bits],
-        ["document", "n_tokens", "target_bits", "background_bits"],
-    )
+        denominator, seen = np.roll(contexts, 1) * share + weight, -np.expm1(counts * lack)
+        cases.append((chance - seen, found))
+        cases = [(part, shorter * weight / denominator) for part, shorter in cases]
+        found = (counts * share / np.maximum(seen, 1e-30) + weight * found) / denominator
+        contexts, weight, chance = counts, backoff_weight, seen
+    return -sum(part * np.log2(probability) for part, probability in [*cases, (chance, found)])
+
+
+def _score(order: int, losses: Callable, part: pa.Table, replies: pa.Table) -> pa.Table:
+    def scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        block, totals = _Block(docs, order), totals_in(answers).T.astype(np.float32, order="C")
+        target_size, background_size = totals.max(axis=1).tolist()
+        shares = (1, target_size / max(background_size, 1))
+        bits = (
+            np.bincount(block.rows, losses(block.at_places(counts), share) * ~block.is_start)
+            for counts, share in zip(totals, shares, strict=True)
+        )
+        names = ["document", "n_tokens", "target_bits", "background_bits"]
+        return pa.table([docs["document"], block.sizes, *bits], names)
+
+    return pa.concat_tables(map(scores, _by_sender(part), _by_sender(replies)))
 
 
 def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +154,36 @@ def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"token": tokens.view(np.int64), "bytes": sizes})
 
 
-def _in_blocks(docs: DataFrame, target_ids: DataFrame, blocks: int) -> DataFrame:
-    """Distinct ``(block, document, text, is_target)``, with one shuffle of the texts."""
-    wanted = target_ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
-    marks = skew_safe_join(docs.select(document_key(), "doc_id"), wanted, ["doc_id"], "left_semi")
+def _first_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text once per task, so that one with very many copies crowds no part."""
+    seen = set()
+    for batch in batches:
+        keys = batch["document"].to_pylist()
+        rows = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(rows)
+        yield batch.take(pa.array(rows.values(), pa.int64()))
+
+
+def _in_parts(texts: DataFrame, target_ids: DataFrame, parts: int, folds: int) -> DataFrame:
+    """Distinct ``(part, document, text, is_target, sender)``, with one shuffle of the texts."""
+    wanted = target_ids.select(F.col("doc_id").cast(texts.schema["doc_id"].dataType)).distinct()
+    banded = materialize(with_bands(texts).drop("text"))
+    targets = skew_safe_join(banded, wanted, ["doc_id"], "left_semi").select("document").distinct()
+    notes = fold_families(banded, folds).unionByName(
+        targets.withColumn("is_target", F.lit(True)), allowMissingColumns=True
+    )
+    texts = texts.select("document", "text")
     return (
-        docs.select(document_key(), valid_text().alias("text"))
-        .unionByName(marks.select("document"), allowMissingColumns=True)
-        .withColumn("block", F.pmod(F.xxhash64("document"), F.lit(blocks)))
-        .repartition("block")
-        .groupBy("block", "document")
-        .agg(F.max("text").alias("text"), F.bool_or(F.isnull("text")).alias("is_target"))
+        map_texts(texts, _first_sightings, texts.schema)
+        .unionByName(notes, allowMissingColumns=True)
+        .withColumn("part", F.pmod("document", F.lit(parts)).cast("int"))
+        .repartitionById(min(parts, MAX_TASKS), "part")
+        .groupBy("part", "document")
+        .agg(
+            F.max("text").alias("text"),
+            holds(F.bool_or("is_target")).alias("is_target"),
+            (F.col("part").cast("bigint") * folds + F.max("fold")).alias("sender"),
+        )
     )
 
 
@@ -147,41 +194,46 @@ def score_documents(
     backoff_weight: float = BACKOFF_WEIGHT,
     block_bytes: int = BLOCK_BYTES,
     fan_out: int = FAN_OUT,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Add ``n_tokens``, ``target_entropy``, ``background_entropy`` and ``entropy_difference``.
 
-    The target model learns from the documents whose ``doc_id`` is in ``target_ids``, and the
-    background model from all. Entropies are in bits per token; the lower the difference, the more
-    a document is like the target. Each document's own counts are taken out of both models before
-    it is scored, so being in the target earns it nothing.
+    The target model learns from the texts that an id in ``target_ids`` has. The background counts
+    all texts, and gives the loss to expect from a sample of them as large as the target. Entropies
+    are in bits per token; the lower the difference, the more a text is like the target.
+
+    Equal texts count once and score equally. A text and its near copies fall in one of ``folds``
+    folds and are scored by the others, so neither being in the target nor having a copy earns it
+    anything. The target should therefore have some dozens of texts at least.
 
-    Unigrams are smoothed by adding one, and longer n-grams toward the shorter ones. Repeated rows
-    count once. A null or empty text has no tokens and null entropies, a null id is never in the
-    target, and with an empty target every difference is 0.
+    Unigrams are smoothed by adding one, and longer n-grams toward the shorter ones. A null or empty
+    text has no tokens and null entropies, a null id is never in the target, and with no target in
+    the other folds the difference is 0.
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
-    if order < 1 or backoff_weight <= 0 or fan_out < 2:
-        raise ValueError("order and backoff_weight must be positive, and fan_out at least 2")
-    texts = docs.select(valid_text().alias("text"))
+    if order < 1 or backoff_weight <= 0 or min(fan_out, folds) < 2:
+        raise ValueError("order and backoff_weight must be positive, fan_out and folds at least 2")
+    key = F.xxhash64(valid_text()).alias("document")
+    texts = docs.select("doc_id", key, valid_text().alias("text"))
     vocabulary_size, size = (
-        map_texts(texts, _distinct_tokens, "token bigint, bytes bigint")
+        map_texts(texts.select("text"), _distinct_tokens, "token bigint, bytes bigint")
         .agg(F.approx_count_distinct("token", 0.02), F.sum("bytes"))
         .first()
     )
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil((size or 0) / block_bytes), cores)
-    blocks = _in_blocks(docs, target_ids, parts)
-    layout = StructType([blocks.schema["document"], *StructType.fromDDL(_LOSSES)])
-    shards = min(parts, fan_out)
-    count = functools.partial(_count, order, shards)
-    score = functools.partial(_score, order, vocabulary_size, backoff_weight)
-    requests = blocks.groupBy("block").applyInArrow(lambda rows: count(rows), MESSAGES)
-    replies = reply_to(requests, parts, shards, fan_out)
+    count = max(math.ceil((size or 0) / (block_bytes * folds)), 1)
+    parts, shards = _in_parts(texts, target_ids, count, folds), min(count * folds, fan_out)
+    requests = parts.groupBy("part").applyInArrow(lambda p: _count(order, shards, p), MESSAGES)
+    replies = (
+        reply_to(requests, count * folds, shards, fan_out, folds)
+        .withColumn("part", F.expr(f"int(sender DIV {folds})"))
+        .repartitionById(min(count, MAX_TASKS), "part")
+    )
+    bits = functools.partial(_losses, vocabulary_size, backoff_weight)
     losses = (
-        blocks.groupBy("block")
-        .cogroup(replies.groupBy("sender"))
-        .applyInArrow(lambda rows, answers: score(rows, answers), layout)
+        parts.groupBy("part")
+        .cogroup(replies.groupBy("part"))
+        .applyInArrow(lambda rows, answers: _score(order, bits, rows, answers), _LOSSES)
     )
     target = F.try_divide("target_bits", "n_tokens")
     background = F.try_divide("background_bits", "n_tokens")
@@ -192,4 +244,4 @@ def score_documents(
         background.alias("background_entropy"),
         (target - background).alias("entropy_difference"),
     )
-    return attach(docs, scores)
+    return attach(docs, scores, key)

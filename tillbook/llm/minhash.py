@@ -52,16 +52,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [each for part in bounded_slices(texts) for each in _slice_sets(texts[part], width)]
 
 
-def signatures_of(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A row of `TOKENS` for each set: 16 bits of its least member under as many permutations.
+def signatures_of(sets: Sequence[np.ndarray], count: int = TOKENS) -> np.ndarray:
+    """A row of tokens for each set: 16 bits of its least member under as many permutations.
 
     Two sets agree in a token with a chance of their Jaccard similarity. An empty set has zeros.
     """
     sizes = np.array([len(members) for members in sets])
     filled, starts = sizes > 0, np.cumsum(sizes) - sizes
     values = (mixed(np.concatenate(sets)) >> 32).astype(np.uint32) | 1
-    tokens, permuted = np.zeros((len(sets), TOKENS), np.uint16), np.empty_like(values)
-    for place, factor in enumerate(mixed(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | 1):
+    tokens, permuted = np.zeros((len(sets), count), np.uint16), np.empty_like(values)
+    for place, factor in enumerate(mixed(np.arange(count, dtype=np.uint64)).astype(np.uint32) | 1):
         np.multiply(values, factor, out=permuted)
         tokens[filled, place] = np.minimum.reduceat(permuted, starts[filled]) >> 1
     return tokens
