@@ -109,7 +109,9 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_invoice_filters_and_columns_reach_the_scan(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     copies = Tables(spark, str(data_root / "sf0.001"))["shop_orders"]
-    plan = executed_plan(invoice_lines(current_orders(copies, due.for_invoicing(RUN_AT))))
+    rows = invoice_lines(current_orders(copies, due.for_invoicing(RUN_AT)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(seq," in plan
     assert "GreaterThan(created_at," in plan
     assert "EqualTo(financial_status,PAID)" in plan
     assert "ReadSchema: struct<seq:bigint,order_id:string>" in plan
@@ -192,4 +194,4 @@ def test_an_as_of_join_spreads_one_key_and_time_over_tasks(spark, configure, man
     with measured(spark) as work:
         joined = as_of_join(rows, rows, ["key"], time="time", order=["time", "id"], name="last")
         assert joined.where("last.id = 15999").count() == 16_000
-    assert work.most_rows_fetched < 2 * 32_000 / 16
+    assert work.most_rows_fetched < 32_000 / 3

@@ -22,7 +22,7 @@ _LEAST_SIDE = 16
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """The ``_rows`` and ``_columns`` of each key with many pairs, for roughly square cells."""
+    """A numbered ``_grid`` of roughly square cells for each key with many pairs."""
     sides = left.select(*keys, F.lit(True).alias("_is_left"))
     sides = sides.union(right.select(*keys, F.lit(False)))
     counts = named(_left=F.count_if("_is_left"), _right=F.count_if(~F.col("_is_left")))
@@ -30,7 +30,8 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -
     side = F.greatest(F.sqrt(pairs / cells), F.lit(_LEAST_SIDE))
     rows, columns = (F.least(F.ceil(F.col(count) / side), cells) for count in ("_left", "_right"))
     heavy = sides.groupBy(*keys).agg(*counts).where(pairs >= _MANY_PAIRS)
-    return heavy.select(*keys, *named(_rows=rows, _columns=columns))
+    grids = named(_grid=F.monotonically_increasing_id(), _rows=rows, _columns=columns)
+    return materialize(heavy.select(*keys, *grids))
 
 
 def _in_cells(
@@ -43,8 +44,9 @@ def _in_cells(
     cells = spread.withColumn(own, F.pmod("_lot", own) + 1).withColumn(
         other, F.explode(F.sequence(F.lit(1), other))
     )
-    # With a stated number of partitions, Spark does not merge the small ones again.
-    return cells.drop("_lot").repartition(tasks, *keys, "_rows", "_columns")
+    # Given one key and a stated number of partitions, Spark neither shuffles nor merges them again.
+    cells = cells.withColumn("_cell", F.concat_ws(",", "_grid", "_rows", "_columns"))
+    return cells.drop("_lot", "_grid", "_rows", "_columns").repartition(tasks, "_cell")
 
 
 def grid_join(
@@ -59,10 +61,10 @@ def grid_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a grid join is inner or left, not {how}")
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grids = materialize(_grids(left, right, keys, tasks))
+    grids = _grids(left, right, keys, tasks)
     others = (skew_safe_join(side, grids, keys, "left_anti") for side in (left, right))
     light = skew_safe_join(*others, keys, how)
     by_row = _in_cells(left, grids, keys, tasks, "_rows", "_columns")
     by_column = _in_cells(right, grids, keys, tasks, "_columns", "_rows")
-    heavy = by_row.hint("merge").join(by_column, [*keys, "_rows", "_columns"])
-    return light.unionByName(heavy.drop("_rows", "_columns"))
+    heavy = by_row.hint("merge").join(by_column.drop(*keys), "_cell")
+    return light.unionByName(heavy.drop("_cell"))
