@@ -8,15 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import make_docs, make_table, plan_of, prose, stored
-from tillbook.llm.corpus import read_table
-from tillbook.llm.html_text import (
-    best_run,
-    extract_main_text,
-    self_labelled_pages,
-    token_score,
-    train_content_model,
-)
-from tillbook.llm.html_tokens import Token
+from tillbook.llm.html_examples import starter_pages
+from tillbook.llm.html_text import best_run, extract_main_text, token_scores, train_content_model
+from tillbook.llm.html_tokens import page_tokens
+from tillbook.llm.html_weights import Weigher
 from tillbook.llm.reports import page_texts
 
 PAGES = "page_id bigint, html string"
@@ -53,23 +48,74 @@ LAYOUTS = {
     "teasers": f"<article>{STORY}</article><div><article><p>{prose(42, 15)}</article></div>"
     f"<form><label>{NOTICE}</label><input name=q></form>",
 }
+STEPS = [text for n in range(1, 5) for text in (f"Step {n}", prose(50 + n, 50))]
+CELLS = [f"{row}.{column}" for row in range(12) for column in range(3)]
+CHINESE = ["春天的故事", *("今天的天气很好，我们一起去公园散步，看见许多花都开了。" * n for n in range(1, 6))]
+SITE = f"<nav>{LINKS}</nav>%s<footer>{NOTICE}</footer>"
+# Articles that look in part like something else, each with its blocks.
+AWKWARD_ARTICLES = {
+    "steps": (
+        f"<article>{HEADLINE}<p>{BLOCKS[1]}</p>"
+        + ("<section><p>{}</p><p>{}</p></section>" * 4).format(*STEPS)
+        + "</article>",
+        BLOCKS[:2] + STEPS,
+    ),
+    "misleading ids": (
+        '<article><h1>{0}</h1><p>{1}</p>'
+        '<section id="social-history"><h2>{2}</h2><p>{3}</p></section>'
+        '<section id="related-work"><h2>{4}</h2><p>{5}</p></section></article>'.format(*BLOCKS),
+        BLOCKS,
+    ),
+    "named heading": (
+        f"<article>{STORY}</article>".replace("<h2>", '<h2 class="section-header">'),
+        BLOCKS,
+    ),
+    "data table": (
+        f"<div>{HEADLINE}<p>{BLOCKS[1]}</p><table>"
+        + ("<tr><td>{}</td><td>{}</td><td>{}</td></tr>" * 12).format(*CELLS)
+        + f"</table><p>{BLOCKS[3]}</p></div>",
+        [*BLOCKS[:2], *CELLS, BLOCKS[3]],
+    ),
+    "Chinese": (("<div><h1>{}</h1>" + "<p>{}</p>" * 5 + "</div>").format(*CHINESE), CHINESE),
+    "inline advert": (
+        f'<article>{HEADLINE}<p>{BLOCKS[1]} <span class="ad">Buy now!</span> {BLOCKS[3]}</p>'
+        f'<span class="ad">{NOTICE}</span><p>{BLOCKS[5]}</p></article>',
+        [BLOCKS[0], f"{BLOCKS[1]} {BLOCKS[3]}", BLOCKS[5]],
+    ),
+    "twenty words": (
+        f'<div class="layout sidebar-left"><article><p>{prose(60, 20)}</p></article></div>',
+        [prose(60, 20)],
+    ),
+}
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample):
-    return train_content_model(self_labelled_pages(read_table(spark, sample, "pages"), 100))
+def model(spark):
+    return train_content_model(starter_pages(spark))
 
 
 def extracted(spark, model, pages):
-    result = extract_main_text(make_docs(spark, list(enumerate(pages)), PAGES), model)
+    rows = [(number, page, "to be replaced") for number, page in enumerate(pages)]
+    result = extract_main_text(make_docs(spark, rows, f"{PAGES}, text string"), model)
     assert "Exchange" not in plan_of(result)
     return [row.text for row in sorted(result.collect())]
 
 
-@pytest.mark.parametrize("trained", [True, False])
-def test_layouts_that_the_model_has_not_seen(spark, model, trained):
-    texts = extracted(spark, model if trained else {}, LAYOUTS.values())
-    assert dict(zip(LAYOUTS, texts, strict=True)) == dict.fromkeys(LAYOUTS, "\n\n".join(BLOCKS))
+def test_layouts_written_by_hand_need_the_trained_weights(spark, model):
+    cases = {name: (page, BLOCKS) for name, page in LAYOUTS.items()} | AWKWARD_ARTICLES
+    cases |= {f"{name} in a site": (SITE % page, b) for name, (page, b) in AWKWARD_ARTICLES.items()}
+    pages, articles = zip(*cases.values(), strict=True)
+
+    def wrong(weights):
+        found = zip(cases, extracted(spark, weights, pages), articles, strict=True)
+        return [name for name, text, blocks in found if text != "\n\n".join(blocks)]
+
+    assert wrong(model) == [] and len(wrong({})) > len(cases) / 2
+
+
+def test_held_out_accuracy(spark, model):
+    pages, texts = zip(*starter_pages(spark, 300, seed=1).collect(), strict=True)
+    assert sum(map(str.__eq__, extracted(spark, model, pages), texts)) > 0.9 * len(pages)
 
 
 def test_markup_and_odd_pages(spark, model):
@@ -101,10 +147,9 @@ def test_labels_set_the_weights(spark):
 
 
 def test_words_score_positive_and_tags_negative(model):
-    for feature in model:
-        is_words = feature[0] == "words"
-        score = token_score(model, Token(feature, int(is_words)))
-        assert score > 0 if is_words else score < 0
+    tokens = page_tokens(LAYOUTS["semantic"])
+    for token, score in zip(tokens, token_scores(Weigher(model), tokens), strict=True):
+        assert score > 0 if token.words else score < 0
 
 
 @settings(deadline=None, database=None)
@@ -119,8 +164,9 @@ def test_the_first_of_equal_runs_wins():
 
 
 def test_empty_table(spark):
-    pages = make_docs(spark, [], PAGES)
-    assert extract_main_text(pages, train_content_model(self_labelled_pages(pages))).collect() == []
+    pages = make_docs(spark, [], f"{PAGES}, text string")
+    untrained = train_content_model(pages)
+    assert extract_main_text(pages, untrained).collect() == []
 
 
 def article_of(page):

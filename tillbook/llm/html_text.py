@@ -1,14 +1,15 @@
 """The main text of web pages, as a maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-A word scores the probability that words like it are content, which is positive. A tag scores the
-log probability that tags like it lie within the content, which is negative. Both are learned from
-labelled pages. One pass over a page then finds the run of tokens with the highest sum.
+Words score above zero, by how surely words like them are content. A tag scores the log probability
+that tags like it lie within the content, which is below zero. All weights are learned from labelled
+pages. One pass over a page then finds the run of tokens with the highest sum.
 """
 
 import functools
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,101 +18,66 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import with_computed
 from tillbook.llm.columns import valid_text
 from tillbook.llm.html_tokens import Token, page_tokens
-
-MAX_LABELLED_PAGES = 2000
+from tillbook.llm.html_weights import (
+    EXAMPLES,
+    INNER_TEXT,
+    TAG,
+    TEXT,
+    ContentModel,
+    Weigher,
+    examples_of,
+    fit_weights,
+)
+
+MAX_LABELLED_PAGES = 5000
+MAX_EXAMPLES = 200_000
+# Even hopeless words score a little, so the best run may start or end with some, or be all such.
+_LEAST_ODDS = -2
+# A text has to make up for about this many tags of its own.
+_TAGS_PER_TEXT = 3
 BLOCK_SEPARATOR = "\n\n"
-# How many labelled tokens the first guess for a feature is worth.
-_GUESS_WEIGHT = 5
-_LEAST_PROBABILITY = 0.01
-# Below this probability a block is left out even inside the best run.
-_UNLIKELY = 0.25
-_COUNTS = "kind string, zone string, shape string, in_content boolean, count bigint"
-
-Feature = tuple[str, str, str]
-ContentModel = Mapping[Feature, float]
-
-
-def _first_guess(feature: Feature) -> float:
-    """The probability of content for a feature that no labelled page has."""
-    kind, zone, shape = feature
-    if zone != "plain":
-        return 1 - _LEAST_PROBABILITY if zone == "article" else _LEAST_PROBABILITY
-    return 0.1 if kind == "box" or shape == "links" else 0.9
-
-
-def _probability(model: ContentModel, token: Token) -> float:
-    return model.get(token.feature) or _first_guess(token.feature)
-
-
-def _marked_texts(pages: pa.Array) -> tuple[list[str]]:
-    def marked(page: str) -> Iterator[str]:
-        return (each.text for each in page_tokens(page) if each.feature[:2] == ("words", "article"))
-
-    return ([BLOCK_SEPARATOR.join(marked(page)) for page in pages.to_pylist()],)
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
-    """``(html, text)`` for up to ``max_pages`` distinct pages whose markup names their article.
-
-    They are picked by a hash of their content, and serve as labels where none were made by hand.
-    """
-    marked = pages.select(valid_text("html").alias("html")).where("html RLIKE '(?i)<article'")
-    step = max(1, marked.count() // max_pages)
-    picked = marked.where(F.xxhash64("html") % step == 0).distinct()
-    sample = picked.orderBy(F.xxhash64("html")).limit(max_pages)
-    labelled = with_computed(sample, [F.col("html")], "text string", lambda: _marked_texts)
-    return labelled.where(F.col("text") != "")
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield examples_of(zip(batch["html"].to_pylist(), batch["text"].to_pylist(), strict=True))
 
 
-def _labels(tokens: Sequence[Token], text: str) -> Iterator[tuple[str, str, str, bool]]:
-    """Each token's feature, and whether it is content.
+def train_content_model(
+    labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES, max_examples: int = MAX_EXAMPLES
+) -> ContentModel:
+    """Learn the weights from pages' ``html`` and their main ``text``.
 
-    The blocks of the text are, and so are the tags between them and those of a named article.
+    Of the rows with a text, the ``max_pages`` with the least hashes are used, and of their distinct
+    tokens likewise ``max_examples``. A page is passed over unless its text is made of whole
+    pieces of it, in their order.
     """
-    blocks = set(text.split(BLOCK_SEPARATOR))
-    found = [at for at, token in enumerate(tokens) if token.words and token.text in blocks]
-    for at, ((kind, zone, shape), words, block) in enumerate(tokens):
-        is_inside = bool(found) and (found[0] <= at <= found[-1] or zone == "article")
-        yield kind, zone, shape, block in blocks if words else is_inside
+    pages = labelled.where(F.col("text").isNotNull())
+    sample = pages.select(valid_text("html").alias("html"), valid_text().alias("text"))
+    sample = sample.orderBy(F.xxhash64("html")).limit(max_pages)
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    examples = sample.repartition(tasks, "html").mapInArrow(_examples, EXAMPLES)
+    counted = examples.groupBy(examples.columns).count()
+    return fit_weights(counted.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).toArrow())
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter()
-        for page, text in zip(batch["html"], batch["text"], strict=True):
-            for read_roles in (True, False):
-                counts.update(_labels(page_tokens(page.as_py(), read_roles), text.as_py()))
-        if counts:
-            columns = [*map(list, zip(*counts, strict=True)), list(counts.values())]
-            yield pa.record_batch(columns, ["kind", "zone", "shape", "in_content", "count"])
+def _soft_plus(value: float) -> float:
+    return max(value, 0) + math.log1p(math.exp(-abs(value)))
 
 
-def train_content_model(labelled: DataFrame) -> ContentModel:
-    """Learn each feature's probability of content from pages' ``html`` and their main ``text``.
+def token_scores(weigher: Weigher, tokens: Sequence[Token]) -> list[float]:
+    """More than 0 for words, and less than 0 for tags.
 
-    Every page is read twice, the second time blind to what its markup calls its parts, which
-    teaches the weights for pages that name none. Rows without a text are ignored. There are only
-    some dozens of features, whatever the number of pages.
+    Tags that look alike are one piece of evidence, as in training, and share its score.
     """
-    counts = (
-        labelled.where(F.col("text").isNotNull())
-        .select(valid_text("html").alias("html"), valid_text().alias("text"))
-        .mapInArrow(_count_features, _COUNTS)
-        .groupBy(F.struct("kind", "zone", "shape"))
-        .agg(F.sum(F.col("count") * F.col("in_content").cast("int")), F.sum("count"))
-    )
-    return {
-        tuple(feature): (hits + _GUESS_WEIGHT * _first_guess(feature)) / (seen + _GUESS_WEIGHT)
-        for feature, hits, seen in counts.collect()
+    alike = Counter(tokens)
+    scores = {
+        token: _TAGS_PER_TEXT * _soft_plus(weigher.log_odds(token, TEXT))
+        if token.words
+        else -_soft_plus(-weigher.log_odds(token, TAG)) / count
+        for token, count in alike.items()
     }
-
-
-def token_score(model: ContentModel, token: Token) -> float:
-    """More than 0 for a block of words, and less than 0 for a tag."""
-    probability = _probability(model, token)
-    if token.words:
-        return token.words * probability
-    return math.log(max(probability, _LEAST_PROBABILITY))
+    return [scores[token] for token in tokens]
 
 
 def best_run(scores: Sequence[float]) -> slice:
@@ -126,24 +92,30 @@ def best_run(scores: Sequence[float]) -> slice:
     return best
 
 
-def _main_texts(model: ContentModel, pages: pa.Array) -> tuple[list[str]]:
-    def blocks(page: str) -> Iterator[str]:
-        tokens = page_tokens(page)
-        region = tokens[best_run([token_score(model, token) for token in tokens])]
-        likely = (token for token in region if _probability(model, token) >= _UNLIKELY)
-        return (token.text for token in likely if token.words)
-
-    return ([BLOCK_SEPARATOR.join(blocks(page)) for page in pages.to_pylist()],)
+def main_text(weigher: Weigher, page: str) -> str:
+    """The blocks of one page's best run, without the texts that are likely set into it."""
+    tokens = page_tokens(page)
+    region = [token for token in tokens[best_run(token_scores(weigher, tokens))] if token.words]
+    likely = [at for at, each in enumerate(region) if weigher.log_odds(each, TEXT) > _LEAST_ODDS]
+    region = region[likely[0] : likely[-1] + 1] if likely else []
+    kept = (token for token in region if weigher.log_odds(token, INNER_TEXT) >= 0)
+    blocks = itertools.groupby(kept, lambda token: token.block)
+    texts = ("".join(piece.text for piece in pieces) for _, pieces in blocks)
+    return BLOCK_SEPARATOR.join(" ".join(text.split()) for text in texts)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     """Add ``text``: the blocks of the best-scoring region of each whole ``html``, with no shuffle.
 
-    Menus, adverts and the like are left out even inside that region. Character references are
-    decoded, white space in a block becomes one space, and a blank line joins the blocks. Of
+    Adverts and the like are left out of that region where the weights say so. Character references
+    are decoded, white space in a block becomes one space, and a blank line joins the blocks. Of
     equally good regions the first wins. A null page, or one without content, gives an empty text.
 
     Every row comes back, repeats too, with its columns but those replaced; no rows give none.
     """
-    extract = functools.partial(_main_texts, dict(model))
-    return with_computed(pages, [valid_text("html")], "text string", lambda: extract)
+
+    def prepare() -> Callable:
+        extract = functools.partial(main_text, Weigher(model))
+        return lambda pages: [list(map(extract, pages.to_pylist()))]
+
+    return with_computed(pages, [valid_text("html")], "text string", prepare)

@@ -1,8 +1,11 @@
-"""A web page as a flat run of tags and text blocks, each with the feature that it is weighed by."""
+"""A web page as a flat run of tags and texts, each described by what its markup and shape say.
+
+Nothing here judges what is content. Only what a browser would not show as text is left out.
+"""
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,118 +22,107 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Thai, Lao, Myanmar, Khmer, Japanese and Chinese have no spaces; two characters count as a word.
+_UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]")
+_SENTENCE_ENDS = tuple(".!?:。！？")
+
 # HTML elements by what they do. All others are inline.
-_HEADINGS = frozenset("caption dt figcaption h1 h2 h3 h4 h5 h6 summary th".split())
-_TEXT_TAGS = _HEADINGS | frozenset("blockquote dd dl hr li ol p pre ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_TAGS = _HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption hr li ol p pre summary ul".split()
+)
 _BOX_TAGS = frozenset(
     "address article aside body center details dialog div fieldset figure footer form header html"
     " main menu nav section table tbody td tfoot th thead tr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button iframe noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_POST_TAGS = frozenset("article div section".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-# Parts of class names, ids and roles: of readers' comments, of what else surrounds an article, of
-# the article itself, and of boxes that may hold anything.
-_COMMENT_NAMES = frozenset(
-    "comment commentlist comments discussion disqus replies reply respond responses".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs byline complementary consent contentinfo cookie cookies copyright foot footer"
-    " gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo recommended related share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_LAYOUT_NAMES = frozenset("container content layout main page wrap wrapper".split())
-# Class names such as "has-sidebar" or "tag-social" describe a page, not the element.
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_SHORT_BLOCK_WORDS = 10
-_LEAST_FRAMED_WORDS = 60
+# Tags that say nothing about what they hold, unless they have a class, id or role.
+MUTE_TAGS = frozenset("body div html p tbody thead tr".split())
+_NEAREST_NAMES = 6
 
 
-class Token(NamedTuple):
-    """A tag, or a block of ``words`` with its ``text``.
+class Name(NamedTuple):
+    """An element's tag, the words of its class, id and role, and the shape of what it holds."""
+
+    tag: str
+    labels: tuple[str, ...]
+    shape: str
 
-    The feature is its kind (``words``, or a ``box``, ``text`` or ``inline`` tag), its zone
-    (``article``, ``plain``, ``outside`` or ``furniture``) and its shape.
-    """
 
-    feature: tuple[str, str, str]
+class Place(NamedTuple):
+    """Where an element lies: its way to the headline and to the box with the most prose."""
+
+    to_headline: str
+    to_prose: str
+    among_likes: str
+
+
+class Token(NamedTuple):
+    """A tag, or ``words`` of ``text``. Texts with the same ``block`` number continue each other."""
+
+    names: tuple[Name, ...]
+    place: Place
+    look: tuple[str, ...]
     words: int = 0
     text: str = ""
+    block: int = 0
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    name: str
-    role: str
+    tag: str
+    kind: str
+    labels: tuple[str, ...]
+    is_unseen: bool
     parent: "_Element | None"
-    classes: str = ""
+    number: int = 0
+    block: "_Element | None" = None
+    box: "_Element | None" = None
     words: int = 0
-    linked_words: int = 0
-    prose: int = 0
+    linked: int = 0
+    prose: float = 0
     has_landmark: bool = False
-    zone: str = "plain"
-
-    @property
-    def unlinked_words(self) -> int:
-        return self.words - self.linked_words
-
-    @property
-    def kin(self) -> tuple:
-        """What siblings of one kind have in common."""
-        return self.parent, self.name, self.classes
-
-    def lineage(self) -> list["_Element"]:
-        line = [self]
-        while line[-1].parent:
-            line.append(line[-1].parent)
-        return line
+    opening: str = ""
 
 
 class _Item(NamedTuple):
-    """A tag or block as it was read, in the element that it belongs to."""
+    """A tag or text as it was read, in the element that it belongs to."""
 
     element: _Element
-    kind: str
+    tag: str
     words: int = 0
-    linked_words: int = 0
+    linked: int = 0
     text: str = ""
+    block: int = 0
 
 
-def _role(name: str, attributes: dict[str, str]) -> str:
-    """Whether markup calls an element ``unseen``, ``furniture``, an ``article`` or a ``frame``.
+def _count_words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
 
-    A frame, such as a form or a "layout-sidebar", is furniture unless it holds most of the page.
-    """
-    if name in ("html", "body", "main"):
-        return ""
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if is_hidden or name in _UNSEEN_TAGS:
-        return "unseen"
-    parts = set()
-    for key in attributes.keys() & {"class", "id", "itemprop", "role"}:
-        for label in attributes[key].split():
-            named = [part.lower() for part in _NAME_PART.findall(label)]
-            parts.update(named if _QUALIFIERS.isdisjoint(named) else ())
-    if name in _FURNITURE_TAGS or parts & _COMMENT_NAMES:
-        return "furniture"
-    if name == "form" or parts & _FURNITURE_NAMES:
-        return "frame" if name == "form" or parts & _LAYOUT_NAMES else "furniture"
-    return "article" if name == "article" or parts & _ARTICLE_NAMES else ""
+
+def _read_attributes(written: str) -> tuple[tuple[str, ...], bool]:
+    """The words of an element's names, and whether it is hidden."""
+    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(written)}
+    labels = {
+        f"{'#' if key == 'id' else '.'}{part.lower()}"
+        for key in values.keys() & {"class", "id", "itemprop", "role"}
+        for part in _NAME_PART.findall(values[key])
+    }
+    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
+    return tuple(sorted(labels)), is_hidden
 
 
 class _Reader:
     """Reads a page once, forgiving unclosed and stray tags."""
 
     def __init__(self, page: str) -> None:
-        self.elements = [_Element("", "", None)]
-        self.items: list[_Item] = []
-        self._inner, self._open_names = self.elements[0], Counter()
-        self._pieces, self._linked_words, self._in_link, self._after_break = [], 0, False, False
+        self._inner = root = _Element("body", "box", (), False, None)
+        root.block = root.box = root
+        self.elements, self.items, self._open_tags = [root], [], Counter()
+        self._pieces, self._linked, self._block = [], 0, 0
+        self._in_link = self._after_break = False
         at = 0
         for tag in _MARKUP.finditer(page):
             if tag.start() > at:
@@ -142,173 +134,157 @@ class _Reader:
         self._end_block()
 
     def _text(self, raw: str) -> None:
-        if self._inner.role != "unseen":
-            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
+        if not self._inner.is_unseen:
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("�", raw)))
             self._after_break &= raw.isspace()
-            self._linked_words += len(raw.split()) if self._in_link else 0
+            self._linked += _count_words(raw) if self._in_link else 0
+
+    def _end_text(self) -> None:
+        """Close the text so far. Mere white space waits for the text that follows it."""
+        text = "".join(self._pieces)
+        if words := _count_words(text):
+            linked = min(self._linked, words)
+            self.items.append(_Item(self._inner, "", words, linked, text, self._block))
+        self._pieces, self._linked = [] if words or not text else [" "], 0
 
     def _end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            linked = min(self._linked_words, len(words))
-            self.items.append(_Item(self._inner, "words", len(words), linked, " ".join(words)))
-            self._inner.words += len(words)
-            self._inner.linked_words += linked
-        self._pieces, self._linked_words, self._after_break = [], 0, False
-
-    def _tag(self, name: str, is_end: bool, attributes: str) -> None:
-        kind = "text" if name in _TEXT_TAGS else "box" if name in _BOX_TAGS else "inline"
-        is_seen = self._inner.role != "unseen"
-        if is_seen and (kind != "inline" or name == "br" and self._after_break):
+        self._end_text()
+        self._block, self._after_break = self._block + 1, False
+
+    def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
+        kind = "text" if tag in _TEXT_TAGS else "box" if tag in _BOX_TAGS else "inline"
+        is_seen = not self._inner.is_unseen
+        if is_seen and (kind != "inline" or tag == "br" and self._after_break):
             self._end_block()
-        if is_seen and name == "br":
+        if is_seen and tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if name == "a" or is_end and kind != "inline":
+        if tag == "a" or is_end and kind != "inline":
             self._in_link = not is_end and "href" in attributes.lower()
         if not is_end:
-            self._open(name, kind, attributes)
-        if self._inner.role != "unseen":
+            self._open(tag, kind, attributes)
+        if not self._inner.is_unseen:
             self.items.append(_Item(self._inner, kind))
         if is_end:
-            self._close(name)
+            self._close(tag)
 
-    def _open(self, name: str, kind: str, attributes: str) -> None:
-        if kind != "inline" and self._inner.name == "p":
+    def _open(self, tag: str, kind: str, attributes: str) -> None:
+        if kind != "inline" and self._inner.block.tag == "p":
             self._close("p")
-        if name in _ENDED_BY_SIBLING and self._inner.name == name:
-            self._close(name)
-        if name in _VOID_TAGS or kind == "inline" and attributes.endswith("/"):
+        if tag in _ENDED_BY_SIBLING and self._inner.block.tag == tag:
+            self._close(tag)
+        if tag in _VOID_TAGS or kind == "inline" and attributes.endswith("/"):
             return
-        values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-        role = "unseen" if self._inner.role == "unseen" else _role(name, values)
-        if kind != "inline" or role == "unseen":
-            self._inner = _Element(name, role, self._inner, values.get("class", ""))
-            self._inner.has_landmark = name in ("h1", "main")
-            self.elements.append(self._inner)
-            self._open_names[name] += 1
-
-    def _close(self, name: str) -> None:
-        still_open = self._open_names[name] - 1
-        while self._open_names[name] > max(still_open, 0):
-            self._open_names[self._inner.name] -= 1
-            self._inner = self._inner.parent
-
-
-def _is_furniture(element: _Element, page_words: int) -> bool:
-    """Whatever its name, what wraps the page or an article's headline is no furniture."""
-    holds_most = 2 * element.words > page_words
-    if element.has_landmark and (holds_most or element.parent.role == "article"):
-        return False
-    if element.role == "frame":
-        return not holds_most or element.unlinked_words < _LEAST_FRAMED_WORDS
-    return element.role == "furniture"
-
-
-def _signed_posts(reader: _Reader) -> set[_Element]:
-    """Runs of like boxes that each open with a short line, as comments do with a name."""
-    opened, runs, page = set(), defaultdict(list), reader.elements[0]
-    for box, kind, words, _, text in reader.items:
-        is_name = words < _SHORT_BLOCK_WORDS and not text.endswith((".", "!", "?", ":"))
-        is_name &= box.name not in _HEADINGS
-        while kind == "words" and box and box not in opened:
-            opened.add(box)
-            is_post = _SHORT_BLOCK_WORDS <= box.unlinked_words - words < page.unlinked_words / 2
-            if is_name and is_post and box.name in _POST_TAGS and not box.has_landmark:
-                runs[box.kin].append(box)
-            box = box.parent
-    return {post for run in runs.values() if len(run) > 1 for post in run}
-
-
-def _mark_furniture(reader: _Reader) -> None:
-    """Set the zone of furniture, and add up the unlinked words outside it as ``prose``."""
-    root, *others = reader.elements
-    for element in reader.elements:
-        element.prose = element.unlinked_words
-    for element in reversed(others):
+        labels, is_unseen = _read_attributes(attributes) if attributes else ((), False)
+        is_unseen |= self._inner.is_unseen or tag in _UNSEEN_TAGS
+        if kind != "inline" or labels or is_unseen or self._open_tags[tag]:
+            self._end_text()
+            outer, new = self._inner, _Element(tag, kind, labels, is_unseen, self._inner)
+            new.block = outer.block if kind == "inline" else new
+            new.box, new.number = new if kind == "box" else outer.box, len(self.elements)
+            self.elements.append(new)
+            self._inner = new
+            self._open_tags[tag] += 1
+
+    def _close(self, tag: str) -> None:
+        if count := self._open_tags[tag]:
+            self._end_text()
+            while self._open_tags[tag] == count:
+                self._open_tags[self._inner.tag] -= 1
+                self._inner = self._inner.parent
+
+
+def _text_shape(text: _Item) -> str:
+    if text.linked > 0.7 * text.words:
+        return "links"
+    if text.element.block.tag in _HEADINGS:
+        return "heading"
+    return "prose" if text.words >= 12 or text.text.rstrip().endswith(_SENTENCE_ENDS) else "short"
+
+
+def _measure(reader: _Reader) -> _Element | None:
+    """Add up each element's words, and return the headline: the ``h1`` before the most prose."""
+    headline, following = None, Counter()
+    for text in (item for item in reader.items if item.words):
+        element, shape = text.element, _text_shape(text)
+        element.words += text.words
+        element.linked += text.linked
+        if element.block.tag == "h1":
+            headline, element.has_landmark = element.block, True
+        following[headline] += text.words - text.linked
+        if shape == "prose":
+            element.box.prose += text.words - text.linked
+            if element.box.parent:
+                element.box.parent.box.prose += (text.words - text.linked) / 2
+        while element and not element.opening:
+            element.opening, element = shape, element.parent
+    for element in reversed(reader.elements[1:]):
         element.parent.words += element.words
-        element.parent.linked_words += element.linked_words
-        element.parent.has_landmark |= element.has_landmark
-    posts = _signed_posts(reader)
-    for element in others:
-        is_inside = element.parent.zone == "furniture"
-        if is_inside or element in posts or _is_furniture(element, root.words):
-            element.zone, element.prose = "furniture", 0
-    for element in reversed(others):
-        element.parent.prose += element.prose
+        element.parent.linked += element.linked
+        element.parent.has_landmark |= element.has_landmark or element.tag in ("article", "main")
+    return max(filter(None, following), key=following.get, default=None)
 
 
-def _main_box(reader: _Reader) -> _Element:
-    """The box whose own blocks have the most prose, or the one around it and its likes.
-
-    An element with a single block counts for its parent, and a box with the headline counts double.
-    """
-    root, boxes = reader.elements[0], Counter()
-    blocks = [item for item in reader.items if item.words and item.element.zone != "furniture"]
-    block_counts = Counter(block.element for block in blocks)
-    for element, _, words, linked, _ in blocks:
-        boxes[element if block_counts[element] > 1 else element.parent or root] += words - linked
-    headed = {block.element.parent for block in blocks if block.element.name == "h1"}
-    box = max(boxes, key=lambda each: boxes[each] * (2 if each in headed else 1), default=root)
-    while box.parent and box.name not in _POST_TAGS | {"main", "td"}:
-        box = box.parent
-    is_section = box.classes or box.name == "section"
-    return box.parent if is_section and sum(each.kin == box.kin for each in boxes) > 1 else box
-
-
-def _focus(reader: _Reader) -> dict[_Element, str]:
-    """The elements that seem to hold the article, with their zones.
-
-    They are those that the markup names, or else the one around the `_main_box` and the last
-    headline. Without a headline, it has to hold most of the prose.
-    """
-    root, *others = (each for each in reader.elements if each.zone != "furniture")
-    headlines = [each for each in others if each.name == "h1" and each.prose][-1:]
-    marked = [
-        each
-        for each in others
-        if each.role == "article"
-        and (4 * each.prose > root.prose or each.name == "article" and each.has_landmark)
-    ]
-    if marked:
-        return dict.fromkeys(marked + headlines, "article")
-    if headlines:
-        wide_enough = set(headlines[0].lineage())
-    else:
-        wide_enough = {root, *(each for each in others if 2 * each.prose > root.prose)}
-    return {next(each for each in _main_box(reader).lineage() if each in wide_enough): "plain"}
+def _shape(element: _Element, page_words: int) -> str:
+    if element.kind == "inline" or element.tag in _HEADINGS:
+        return "inline" if element.kind == "inline" else "heading"
+    if element.linked > 0.5 * element.words and not element.has_landmark:
+        return "links"
+    extent = "all" if element.words == page_words else "most" * (2 * element.words > page_words)
+    if element.has_landmark:
+        return f"landmark {extent}"
+    if element.opening in ("heading", "links"):
+        return f"after {element.opening} {extent}"
+    return f"{'short' if element.words < 12 else 'prose'} {extent}"
 
 
-def _shape(words: int, linked_words: int) -> str:
-    if not words:
-        return "empty"
-    return "links" if linked_words > 0.7 * words else "prose"
+def _ways_to(anchor: _Element | None, elements: list[_Element]) -> list[str]:
+    """For each element, the boxes up from the anchor to a common one, then down, and on which side.
 
-
-def page_tokens(page: str, read_roles: bool = True) -> list[Token]:
-    """The visible tags and blocks of a page, in order.
-
-    Without ``read_roles`` the page looks as it would if its markup named none of its parts.
+    A box that holds no more than the one inside it is a mere wrapper, and is not counted.
     """
+    if anchor is None:
+        return ["none"] * len(elements)
+    steps, up, box = {}, 0, anchor.box
+    while box:
+        steps[box], outer = (up, 0), box.parent and box.parent.box
+        up, box = min(up + bool(outer and outer.words > box.words), 3), outer
+    for box in (each for each in elements if each.kind == "box" and each not in steps):
+        up, down = steps[box.parent.box]
+        steps[box] = up, min(down + (box.words < box.parent.box.words or not down), 2)
+    start = f"{anchor.box.prose > 0}|{anchor.box.tag}"
+    return [f"{steps[each.box]} {each.number >= anchor.number} {start}" for each in elements]
+
+
+def _look(item: _Item) -> tuple[str, ...]:
+    if not item.words:
+        return (f"{item.tag} tag",)
+    return (
+        f"{_text_shape(item)} in {item.element.block.tag}",
+        f"size {min(item.words.bit_length(), 7)}",
+        f"linked {3 * item.linked // item.words}",
+        f"{_text_shape(item)} {item.element.kind == 'inline'} {'©' in item.text}",
+    )
+
+
+def page_tokens(page: str) -> list[Token]:
+    """The visible tags and texts of a page, in order."""
     reader = _Reader(page)
-    root, *others = reader.elements
-    if not read_roles:
-        for element in others:
-            element.role = ""
-    _mark_furniture(reader)
-    focus, inside = _focus(reader), set()
-    root.zone = focus.get(root, "outside")
-    for element in others:
-        if element.zone != "furniture":
-            element.zone = focus.get(element, element.parent.zone)
-        if element.parent in inside or element in focus and element.name != "body":
-            inside.add(element)
-    tokens = []
-    for element, kind, words, linked, text in reader.items:
-        # An advert set into the article is left out, so that it cannot cut the article in two.
-        if element.zone == "furniture" and element in inside:
-            continue
-        shape = _shape(words, linked) if words else _shape(element.words, element.linked_words)
-        if shape == "prose" and 0 < words < _SHORT_BLOCK_WORDS:
-            shape = "short"
-        tokens.append(Token((kind, element.zone, shape), words, text))
-    return tokens
+    headline, elements = _measure(reader), reader.elements
+    fullest = max(elements, key=lambda each: each.prose)
+    ways = zip(*(_ways_to(anchor, elements) for anchor in (headline, fullest)), strict=True)
+    likes = Counter((each.parent, each.tag, each.opening) for each in elements)
+    names, places = {None: ()}, {None: Place("", "", "")}
+    for element, way in zip(elements, ways, strict=True):
+        names[element], among = names[element.parent], places[element.parent].among_likes
+        if element.labels or element.tag not in MUTE_TAGS:
+            name = Name(element.tag, element.labels, _shape(element, elements[0].words))
+            names[element] = (name, *names[element][: _NEAREST_NAMES - 1])
+        has_likes = likes[element.parent, element.tag, element.opening] > 1
+        if has_likes and element.kind == "box" and element.prose and element.opening != "prose":
+            among = "" if element.has_landmark else f"{element.tag} {element.opening}"
+        places[element] = Place(*way, among)
+    return [
+        Token(names[item.element], places[item.element], _look(item), item.words, *item[-2:])
+        for item in reader.items
+    ]

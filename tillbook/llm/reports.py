@@ -12,7 +12,8 @@ from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.documents import attach
 from tillbook.llm.fill_in_middle import fill_in_middle, restore_texts
 from tillbook.llm.filter_audit import audit_filters, quality_filters
-from tillbook.llm.html_text import extract_main_text, self_labelled_pages, train_content_model
+from tillbook.llm.html_examples import starter_pages
+from tillbook.llm.html_text import extract_main_text, train_content_model
 from tillbook.llm.language import identify_languages, train_language_model
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.lm_scoring import score_documents
@@ -104,9 +105,9 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @with_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every page's main text, with weights from the pages that mark their own article."""
+    """Extract every page's main text, with weights learned from the starter pages."""
     pages = read_table(spark, data_dir, "pages")
-    return extract_main_text(pages, train_content_model(self_labelled_pages(pages))).select(
+    return extract_main_text(pages, train_content_model(starter_pages(spark))).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
 
