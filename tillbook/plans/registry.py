@@ -40,12 +40,12 @@ JOBS: dict[str, Job] = {
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _sql(name: str) -> str:
+def sql_text(name: str) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
     text = _SQL_FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{_sql(match[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{sql_text(match[1])})", text)
 
 
 def result_sql() -> dict[str, str]:
     """For each job that has one, the DuckDB query that gives its result with default options."""
-    return {name: _sql(name) for name in JOBS if name in _SQL_FILES}
+    return {name: sql_text(name) for name in JOBS if name in _SQL_FILES}
