@@ -1,10 +1,13 @@
 """Language identification, by held-out accuracy and on odd rows."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from tests.llm.texts import make_docs, plan_of, stored
 from tillbook.llm.language import gram_counts, identify_languages, train_language_model
@@ -24,6 +27,34 @@ def test_held_out_accuracy(spark, sample):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
 
 
+def buckets_of(text):
+    """Every n-gram of up to four letters or gaps, hashed one at a time."""
+    spaced = " ".join(["", *regex.findall(r"\p{L}+", text.lower()), ""])
+    for start in range(len(spaced)):
+        value = 0
+        for symbol in spaced[start : start + 4].replace(" ", "\0"):
+            value = ((value ^ value >> 15) + ord(symbol) + 1) * 0x9E3779B1 % 2**32
+            yield value >> 14
+
+
+def test_predictions_and_scores_equal_plain_naive_bayes(spark):
+    learned = {"de": [GERMAN], "en": [ENGLISH, "Another line, with 2 marks!"]}
+    rows = [(1, text, lang) for lang, texts in learned.items() for text in texts]
+    model = train_language_model(make_docs(spark, rows, LABELLED))
+    asked = ["a", "Kinder", "the Garten", "fine friends, schön!", "дети", f"{ENGLISH} {GERMAN}"]
+    for row in identify_languages(make_docs(spark, list(enumerate(asked))), model).collect():
+        grams, joint = list(buckets_of(row.text)), {}
+        for lang, texts in learned.items():
+            counts = Counter(bucket for text in texts for bucket in buckets_of(text))
+            chances = (0.95 * counts[gram] / counts.total() + 0.05 / 2**18 for gram in grams)
+            joint[lang] = math.log(len(texts) / len(rows)) + sum(map(math.log, chances))
+        temper = min(math.sqrt(len(grams)), 20) / len(grams)
+        unlearned = -len(grams) * math.log(2**18)
+        odds = [math.exp(each * temper) for each in (*joint.values(), unlearned)]
+        assert row.lang_pred == max(joint, key=joint.get)
+        assert row.lang_score == pytest.approx(max(odds[:-1]) / sum(odds), abs=1e-4)
+
+
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     held_out = [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in range(12)]
     rows = [(i, GERMAN, "de") if held else (i, ENGLISH, "en") for i, held in enumerate(held_out)]

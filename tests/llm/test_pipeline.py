@@ -58,6 +58,29 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
         assert {name for name in CLASHING if row[name] != "extra"} == {"n_tokens", "token_ids"}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("benchmark_decontamination", [0, 1, 2, 3, 3]),
+        ("secret_scan", [0, 1, 2, 3, 3, 4, 4]),
+        ("byte_bpe", [0, 1, 2, 3, 3, 4, 4]),
+    ],
+)
+def test_each_later_stage_alone_on_null_empty_and_repeated_rows(spark, folder, name, kept):
+    repeated = [document(3, f"{prose(3, 80)} {LEAK}"), document(4, QUESTION)] * 2
+    rows = [document(1, None), document(2, ""), document(None, None, None, None), *repeated]
+    result = dict(corpus_pipeline.STAGES)[name](spark, make_docs(spark, rows, DOCUMENTS), folder)
+    found = sorted(result.collect(), key=lambda row: row.doc_id or 0)
+    assert [row.doc_id or 0 for row in found] == kept
+    if name == "secret_scan":
+        endings = [row.text and row.text[-10:] for row in found[:5]]
+        assert endings == [None, None, "", '"[SECRET]"', '"[SECRET]"']
+    if name == "byte_bpe":
+        assert [row.n_tokens > 0 for row in found] == [False] * 3 + [True] * 4
+        assert all(row.round_trips for row in found)
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark, folder):
     rows = [document(1, "any words", None), document(2, "42", None), document(3, None, None)]
     kept = corpus_pipeline.keep_known_languages(spark, make_docs(spark, rows, DOCUMENTS), folder)
