@@ -19,6 +19,7 @@ from tillbook.llm.columns import valid_text
 from tillbook.llm.documents import attach, document_key
 from tillbook.llm.minhash import shingle_sets, signatures_of
 from tillbook.llm.path_join import BLOCK_BYTES, LinkRule, spanning_links
+from tillbook.operators.bloom import likely_among
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.relational import first_per_key, skew_safe_join
 from tillbook.storage import materialize
@@ -51,6 +52,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, rule: LinkRule, block_bytes:
     neighbourhoods = _classes(spanning_links(bare, LinkRule(rule.trees), block_bytes), "node")
     suspects = materialize(sets.join(neighbourhoods, "id"))
     texts = docs.select(document_key(), valid_text().alias("text"))
+    texts = likely_among(texts, "document", suspects.select("document"))
     fetched = skew_safe_join(texts, suspects, ["document"]).drop("document").dropDuplicates(["id"])
     return _classes(spanning_links(materialize(fetched), rule, block_bytes), "group")
 
