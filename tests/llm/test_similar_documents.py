@@ -75,6 +75,7 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
 @pytest.mark.parametrize("max_depth", [4, 12])
 def test_crowds_that_fit_no_task_lose_no_link(spark, monkeypatch, max_depth):
     monkeypatch.setattr(path_join, "_MAX_DEPTH", max_depth)
+    monkeypatch.setattr(path_join, "_MOST_OUTER_BLOCKS", 2)
     tight, loose = prose(3, 300), prose(4, 120)
     texts = [edited(tight, seed, 1 if seed % 20 else 5) for seed in range(200)]
     texts += [loose] + [edited(loose, seed, 1 + seed % 3) for seed in range(120)] + drifting(5, 40)

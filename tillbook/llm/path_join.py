@@ -3,7 +3,7 @@
 Only ``(node, id, group)`` rows move from level to level, and a node ends as soon as all its members
 are known to be in one group. A crowded node is never gathered. Its members are compared with one of
 them wherever they are, which puts a crowd of near copies into one group, and then they branch on.
-Once the members outside its largest group fit a block, that block meets the group block by block.
+Once those outside its largest group fit a few blocks, these meet each other and the group's blocks.
 """
 
 import functools
@@ -22,7 +22,9 @@ from tillbook.operators.frames import named
 from tillbook.operators.relational import first_per_key, skew_safe_join
 from tillbook.storage import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 19
+# A member is sent to at most so many tiles, but for those that meet a large group block by block.
+_MOST_OUTER_BLOCKS = 16
 # What a member counts as besides its text, which also bounds the members of a block.
 MEMBER_BYTES = 2 << 10
 _LEVELS_PER_SHUFFLE = 4
@@ -151,7 +153,7 @@ def spanning_links(members: DataFrame, rule: LinkRule, block_bytes: int = BLOCK_
     members, leaf_size = members.select("id", "signature", "text"), rule.trees.leaf_size
     while True:
         rows = _open_nodes(frontier, members.select("id", _weight()), leaf_size, block_bytes)
-        is_crowded = (F.col("outer_blocks") > 1) & (F.col("size") > leaf_size)
+        is_crowded = (F.col("outer_blocks") > _MOST_OUTER_BLOCKS) & (F.col("size") > leaf_size)
         is_crowded &= F.lit(depth < _MAX_DEPTH)
         links.append(_finish(rows.where(~is_crowded), members, rule, depth))
         crowded = rows.where(is_crowded).select("node", "id", "group", "pivot", "pivot_group")
