@@ -56,12 +56,14 @@ def grid_join(
 
     A left row goes to one row of its key's grid and a right row to one column, so every pair meets
     in exactly one cell. Rows are placed by their content, which survives a retried task; equal
-    rows stay together. Both sides are read three times.
+    rows stay together. Both sides are read up to three times.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a grid join is inner or left, not {how}")
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grids = _grids(left, right, keys, tasks)
+    if grids.isEmpty():
+        return skew_safe_join(left, right, keys, how)
     others = (skew_safe_join(side, grids, keys, "left_anti") for side in (left, right))
     light = skew_safe_join(*others, keys, how)
     by_row = _in_cells(left, grids, keys, tasks, "_rows", "_columns")
