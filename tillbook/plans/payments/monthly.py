@@ -1,4 +1,7 @@
-"""The payout report for a period, and each of its tables on its own."""
+"""The payout report for a period, and each of its tables on its own.
+
+With ``kept_tables``, a job reads the tables that the loading jobs keep in that folder.
+"""
 
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -56,8 +59,7 @@ def payout_report(
 
     The report's folder is named by period and run time, so earlier reports stay. Summary,
     transactions and refund details carry ``payout_id`` and ``issued_date`` to find them by.
-    ``csv_copies`` adds each table as labelled CSV for spreadsheets. With ``kept_tables`` the report
-    reads what the loading jobs keep there.
+    ``csv_copies`` adds each table as labelled CSV for spreadsheets.
     """
     period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     run = Run.at(spark, out, f"payout_report/{start}_to_{end}", run_at)
@@ -87,24 +89,40 @@ def payout_report(
 
 
 def payout_summary(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Show gross, fees and total for the charges, refunds and adjustments of each payout."""
-    return payouts.summarize(_Period(Tables(spark, data_dir), start, end).payouts())
+    return payouts.summarize(_Period(Tables(spark, data_dir, kept_tables), start, end).payouts())
 
 
 def payout_transactions(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """List the balance transactions behind the period's payouts, without transfers."""
-    return payouts.list_transactions(_Period(Tables(spark, data_dir), start, end).txns())
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
+    return payouts.list_transactions(period.txns())
 
 
 def refund_attribution(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Explain each refund transaction by a return, an order refund or a release, or flag it."""
-    period = _Period(Tables(spark, data_dir), start, end)
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     claims = period.claims(period.txns())
     matches = refunds.matching_refunds(period.tables["order_refunds"], claims)
     return refunds.attribute(claims, matches).select(
@@ -113,10 +131,15 @@ def refund_attribution(
 
 
 def refund_details(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Break refund transactions into refunded lines, manual refunds and released amounts."""
-    period = _Period(Tables(spark, data_dir), start, end)
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     claims = period.claims(period.txns())
     return refunds.detail_rows(claims, period.tables["order_refunds"])
 
@@ -129,15 +152,16 @@ def refund_details_by_order(
     run_at: datetime = RUN_AT,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Number and write the refund details by order number, in report order within an order."""
-    period = _Period(Tables(spark, data_dir), start, end)
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     claims = period.claims(period.txns())
     details = refunds.detail_rows(claims, period.tables["order_refunds"], "payout_seq", "seq")
     sheet = payout_sheets.LAYOUTS["refund_details"]
     numbered = with_row_number(details, "sort_no", order=["order_number", *sheet.order])
     run = Run.at(spark, out, f"refund_details_by_order/{start}_to_{end}", run_at)
-    run.claim(data_dir)
+    run.claim(data_dir, kept_tables)
     rows = run.table("rows", numbered.select("sort_no", *details.columns).drop("payout_seq", "seq"))
     run.csv("refund_details.csv", rows, CsvLayout(sheet.labels, ["sort_no"]))
     return rows
@@ -150,8 +174,9 @@ def invoice_comparison(
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     account: int = WEB_SHOP_ACCOUNT,
+    kept_tables: str | None = None,
 ) -> DataFrame:
     """Reconcile each order charged in the period, less releases, against its ERP invoice."""
-    period = _Period(Tables(spark, data_dir), start, end)
+    period = _Period(Tables(spark, data_dir, kept_tables), start, end)
     txns = materialize(period.txns())
     return period.comparison(txns, period.claims(txns), account)
