@@ -89,6 +89,14 @@ NOTICES = {
     "SPDX-License-Identifier: MIT AND BUSL-1.1": (["MIT", "Unknown"], "unknown"),
     "Version 2.0 of this tool is licensed under the GPL.": (["GPL"], "copyleft"),
     "Licensed under the GPL. Its license 3.0 server is gone.": (["GPL"], "copyleft"),
+    "You cannot sell a house under water, and it may not be used for any purpose.": ([], "none"),
+    "You cannot use -x with -y. Colour is not provided by this tool. Licensed under MIT.": (
+        ["MIT"],
+        "permissive",
+    ),
+    BSD + " * 4. Any commercial use requires an agreement.": (["Unknown"], "unknown"),
+    MIT.replace("without restriction", "for non-commercial purposes"): RESTRICTED,
+    "Business Source License 1.1\n\nParts are licensed under MIT.": (["Unknown", "MIT"], "unknown"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -107,8 +115,9 @@ def test_notices_and_odd_rows(spark):
 def plain_scan(text):
     """The sentence identifiers and licences of one text, in a plain loop."""
     text, sentences = (text or "").lower(), []
+    duties = f"|{rules.DUTY_STEMS}" if regex.search(rules.PLAINLY_LEGAL, text) else ""
     for raw in regex.split(SENTENCE_END, text) if regex.search(rules.LEGAL_STEMS, text) else ():
-        if regex.search(f"{rules.LEGAL_STEMS}|{rules.DUTY_STEMS}", raw):
+        if regex.search(rules.LEGAL_STEMS + duties, raw):
             words = " ".join(regex.findall("[a-z0-9]+", raw)).replace("licenc", "licens")
             words = regex.sub(rules.DENIED_GRANT, rules.DENIAL, words)
             found = {n: regex.search(rf"\b(?:{p})\b", words) for n, p in rules.SENTENCES.items()}
@@ -119,8 +128,9 @@ def plain_scan(text):
     for rule in rules.RULES:
         sequence = regex.sub(rule.pattern(), f"[{rule.license}]", sequence)
     licenses = regex.findall(r"\[(.*?)\]", sequence)
-    last = rules.DOUBTED if licenses else rules.RESERVED
-    return ids, list(dict.fromkeys(licenses + [last.license] * (last.sentences in sequence)))
+    last = rules.QUALIFIERS if licenses else [rules.RESERVED]
+    licenses += [rule.license for rule in last if rule.sentences in sequence]
+    return ids, list(dict.fromkeys(licenses))
 
 
 def test_shuffled_notices_equal_a_plain_loop(spark):

@@ -12,8 +12,9 @@ LEGAL_STEMS = (
     r"advertising|cc\W*by|cc0|commercial|commons|copyright|domain|endorse|licen[cs]|permission"
     r"|redistribut|reserved|under\b|warrant"
 )
-# In a text that is, sentences with these words count too.
-DUTY_STEMS = r"conditions|forbid|legal|must|never|not\b|only|permitted|prohibit|required|shall"
+# In a text that plainly is, by the first pattern, sentences that the second finds count too.
+PLAINLY_LEGAL = "copyright|licen[cs]|permission is|redistribut"
+DUTY_STEMS = r"conditions|forbid|legal|must|never|not\b|only|permitted|prohibit|require|shall"
 # From the least to the most restrictive.
 CATEGORIES = (
     "none",
@@ -37,12 +38,6 @@ _NEGATION = (
     r"(?! limited| only| otherwise)"
 )
 _SAME_CLAUSE = r"(?: (?!(?:and is|but|however|instead|it is|rather)\b)\w++)"
-# A grant that is denied, up to the end of its clause. It is replaced by one word before matching.
-DENIED_GRANT = (
-    rf"\b{_NEGATION}(?:(?! (?:{_GRANTING}|in the public|{_NEGATION})\b){_SAME_CLAUSE})*+"
-    rf" (?:{_GRANTING}|in the public domain){_SAME_CLAUSE}*+"
-)
-DENIAL = "denied_grant"
 
 _COMMONS_TERMS = {
     "NC": "nc|non ?commercial",
@@ -93,6 +88,14 @@ _NAMES = {
     },
 }
 _NO_KNOWN_NAME = rf"(?!(?:{'|'.join(_NAMES.values())}|its|later|license|same|such|that|this)\b)"
+_OTHER_NAME = r"(?:(?!(?:and|or|the|under) )\w+ ){1,5}license"
+_OF_A_LICENSE = rf"(?={_SAME_CLAUSE}{{0,12}}? (?:{'|'.join(_NAMES.values())}|license)\b)"
+# A grant that is denied, up to the end of its clause. It is replaced by one word before matching.
+DENIED_GRANT = (
+    rf"\b{_NEGATION}(?:(?! (?:{_GRANTING}|in the public|{_NEGATION})\b){_SAME_CLAUSE})*+"
+    rf" (?:(?:{_GRANTING}){_OF_A_LICENSE}|in the public domain){_SAME_CLAUSE}*+"
+)
+DENIAL = "denied_grant"
 # Other ways in which a sentence may stand for a licence.
 _OTHER_WORDINGS = {
     "apache": "^apache license",
@@ -142,12 +145,12 @@ SENTENCES = {
     "no-liability": "in no event (?:shall|will)",
     "public-domain": r"(?<!not )(?:dedicated|placed|released|this \w+ is) (?:in|into|to) the"
     " public domain",
-    "restriction": "(?<!or )(?<!and )non ?commercial (?:purposes?|uses?)|(?:no|not for) commercial"
-    "|(?:academic|educational|evaluation|internal|personal|research) (?:purposes?|use) only"
-    rf"|(?:{_FORBIDS}) (?:be )?(?:(?:re)?(?:distributed?|sell|sold)|used?(?! to endorse))"
-    r"(?! (?:\w+ ){1,3}except in compliance)"
-    r"|(?:commercial|redistribution|use) (?:\w+ ){0,8}(?:forbidden|not allowed|not permitted"
-    "|prohibited)|commons clause",
+    "restriction": "(?<! or )(?<! and )(?:non ?|no |not for )commercial (?:purposes?|uses?)"
+    "|(?:academic|educational|evaluation|personal|research) (?:purposes?|use) only|commons clause"
+    rf"|(?:{_FORBIDS}) (?:to )?(?:be )?(?:(?:re)?(?:distributed?|sell|sold)|used? (?:\w+ ){{0,6}}"
+    r"(?:commercial\w*|military|production|profit|purposes?|without (?:\w+ ){0,3}permission))"
+    r"|(?:commercial (?:purposes?|use)|redistribution|use of th(?:e|is) (?:code|software|work))"
+    r" (?:\w+ ){0,8}(?:forbidden|not allowed|not permitted|prohibited)",
     "zlib-altered": "altered source versions must be plainly marked",
     "zlib-credit": "would be appreciated but is not required",
     "zlib-notice": "this notice may not be removed or altered",
@@ -162,14 +165,17 @@ SENTENCES = {
     "|limitations under the license|with respect to this cc0 or use of the work"
     "|hereby disclaims all copyright interest|you to choose that version for the library"
     "|with secondary licenses as defined by|how to apply and follow the gnu",
-    "unknown-grant": rf"{_GRANT}{_NO_KNOWN_NAME}(?:(?!(?:and|or|under) )\w+ ){{1,5}}license"
+    "unknown-grant": rf"{_GRANT}{_NO_KNOWN_NAME}{_OTHER_NAME}"
     rf"|(?:licensed under|license identifier(?: (?:\w+ ){{1,7}}(?:and|or))?) {_FILLER}"
-    rf"{_NO_KNOWN_NAME}\w+",
+    rf"{_NO_KNOWN_NAME}\w+|^{_FILLER}{_NO_KNOWN_NAME}{_OTHER_NAME}(?= (?:version |v)?\d \d$)",
     **{name: _grant(name) for name in _NAMES},
     **{f"v{number}": _version(number) for number in _VERSIONS},
 }
 # A sentence that none of the above matches is an unknown clause if it lays a duty on someone.
-UNKNOWN_CLAUSE = rf"\b(?:{_FORBIDS}|forbidden|must|only be|only use|prohibited|required to|shall)\b"
+UNKNOWN_CLAUSE = (
+    rf"\b(?:{_FORBIDS}|commercial\w*|forbidden|must|only be|only use|prohibited|require[ds]?|shall"
+    r"|written (?:agreement|consent|permission))\b"
+)
 
 
 class Rule(NamedTuple):
@@ -271,12 +277,14 @@ RULES = (
     Rule("CC0-1.0", "public_domain", "cc0"),
     Rule("Unlicense", "public_domain", "unlicense public-domain?"),
     Rule("Public-Domain", "public_domain", "public-domain"),
-    Rule("Restricted-Use", "restricted", "restriction"),
     Rule("Unknown", "unknown", "unknown-grant"),
     Rule("Unknown", "unknown", "bsd-preamble"),
     Rule("Unknown", "unknown", "any-purpose"),
 )
-# A denial puts in doubt whatever else the text grants.
-DOUBTED = Rule("Unknown", "unknown", "denial")
+# These apply only beside some licence, which they restrict or put in doubt.
+QUALIFIERS = (
+    Rule("Restricted-Use", "restricted", "restriction"),
+    Rule("Unknown", "unknown", "denial"),
+)
 # This applies only if no other rule has, since many open licences also reserve all rights.
 RESERVED = Rule("All-Rights-Reserved", "proprietary", "all-rights-reserved")

@@ -15,9 +15,10 @@ from tillbook.llm.license_rules import (
     CATEGORIES,
     DENIAL,
     DENIED_GRANT,
-    DOUBTED,
     DUTY_STEMS,
     LEGAL_STEMS,
+    PLAINLY_LEGAL,
+    QUALIFIERS,
     RESERVED,
     RULES,
     SENTENCES,
@@ -30,8 +31,11 @@ SENTENCE_END = r"(?<!\bv)\.(?![a-z0-9])|\n[ \t\r]*\n|\n(?=\W{0,8}licen[cs]e:)"
 
 
 def _legal_sentences(lowered: Column) -> Column:
-    stems = f"{LEGAL_STEMS}|{DUTY_STEMS}"
-    sentences = F.filter(F.split(lowered, SENTENCE_END), lambda each: each.rlike(stems))
+    def having(stems: str) -> Column:
+        return F.filter(F.split(lowered, SENTENCE_END), lambda each: each.rlike(stems))
+
+    wide = F.when(lowered.rlike(PLAINLY_LEGAL), having(f"{LEGAL_STEMS}|{DUTY_STEMS}"))
+    sentences = wide.otherwise(having(LEGAL_STEMS))
     return F.when(lowered.rlike(LEGAL_STEMS), sentences).otherwise(F.array())
 
 
@@ -69,13 +73,13 @@ def _matched_licenses(sequence: Column) -> Column:
     """Replace each rule's run of identifiers by its licence in turn, and list those."""
 
     def listed(rewritten: Column) -> Column:
-        doubted, reserved = (
+        *qualified, reserved = (
             F.when(rewritten.contains(f"<{rule.sentences}>"), rule.license)
-            for rule in (DOUBTED, RESERVED)
+            for rule in (*QUALIFIERS, RESERVED)
         )
         names = F.regexp_extract_all(rewritten, F.lit(r"\[(.*?)\]"), 1)
-        added = F.when(rewritten.contains("["), doubted).otherwise(reserved)
-        return F.array_distinct(F.array_compact(F.concat(names, F.array(added))))
+        added = F.when(rewritten.contains("["), F.array(*qualified)).otherwise(F.array(reserved))
+        return F.array_distinct(F.array_compact(F.concat(names, added)))
 
     rewrites = F.lit([[rule.pattern(), f"[{rule.license}]"] for rule in RULES])
     licenses = F.aggregate(
@@ -98,7 +102,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is specific enough. The category is that of the most restrictive one. Merely mentioning or
     denying a licence grants none. In doubt the result is never permissive: an unknown licence, an
     unknown clause among known ones and a denial beside a grant all list ``Unknown``, and a ban on
-    some use lists ``Restricted-Use``. Identifiers that end at one place go in name order.
+    some use beside one lists ``Restricted-Use``. Identifiers that end at one place go by name.
 
     A null or empty text, like any without a licence, has empty lists and the category ``none``.
     Nothing is shuffled.
