@@ -99,12 +99,14 @@ def _open_nodes(frontier: DataFrame, weights: DataFrame, leaf_size: int, block:
         F.min_by("id", F.xxhash64("node", "id")).alias("pivot"),
     )
     lot, size, heaviest = F.xxhash64("node", "pivot"), F.sum("size"), F.max("weight")
+    # A few very long texts make larger blocks rather than more of them.
+    most_blocks = F.least(size, F.when(size <= leaf_size, _MOST_OUTER_BLOCKS))
     nodes = groups.groupBy("node").agg(
         *named(
             content=F.when(size <= leaf_size, F.bit_xor("checksum")).otherwise(F.col("node")),
             largest=F.max_by("group", F.struct("weight", "group")),
             inner_blocks=F.least(F.ceil(heaviest / block), size),
-            outer_blocks=F.least(F.ceil((F.sum("weight") - heaviest) / block), size),
+            outer_blocks=F.least(F.ceil((F.sum("weight") - heaviest) / block), most_blocks),
             size=size,
             pivot=F.min_by("pivot", lot),
             pivot_group=F.min_by("group", lot),
@@ -153,8 +155,7 @@ def spanning_links(members: DataFrame, rule: LinkRule, block_bytes: int = BLOCK_
     members, leaf_size = members.select("id", "signature", "text"), rule.trees.leaf_size
     while True:
         rows = _open_nodes(frontier, members.select("id", _weight()), leaf_size, block_bytes)
-        is_crowded = (F.col("outer_blocks") > _MOST_OUTER_BLOCKS) & (F.col("size") > leaf_size)
-        is_crowded &= F.lit(depth < _MAX_DEPTH)
+        is_crowded = (F.col("outer_blocks") > _MOST_OUTER_BLOCKS) & F.lit(depth < _MAX_DEPTH)
         links.append(_finish(rows.where(~is_crowded), members, rule, depth))
         crowded = rows.where(is_crowded).select("node", "id", "group", "pivot", "pivot_group")
         if crowded.isEmpty():
