@@ -82,6 +82,12 @@ AWKWARD_ARTICLES = {
         f'<span class="ad">{NOTICE}</span><p>{BLOCKS[5]}</p></article>',
         [BLOCKS[0], f"{BLOCKS[1]} {BLOCKS[3]}", BLOCKS[5]],
     ),
+    "labelled steps": (
+        f"<article>{HEADLINE}<p>{BLOCKS[1]}</p>"
+        + ('<div class="step"><div>{}</div><p>{}</p></div>' * 4).format(*STEPS)
+        + "</article>",
+        BLOCKS[:2] + STEPS,
+    ),
     "twenty words": (
         f'<div class="layout sidebar-left"><article><p>{prose(60, 20)}</p></article></div>',
         [prose(60, 20)],
