@@ -25,6 +25,7 @@ from tillbook import storage
 from tillbook.operators.orders import due
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.ingest.pages import order_table_upsert
+from tillbook.plans.orders.exports import order_tag_merge
 from tillbook.plans.orders.register import invoice_run_register
 from tillbook.plans.payments.monthly import payout_report
 from tillbook.plans.payments.refresh import payments_refresh
@@ -66,6 +67,14 @@ def test_a_load_rewrites_only_the_days_that_it_touches(shop, configure):
     assert merged.count() == 904
 
 
+def test_tagging_rewrites_only_the_days_of_the_tagged_orders(shop):
+    shop.store(shop_orders=[aged(1, 1), aged(2, 1) | {"financial_status": "VOIDED"}, aged(3, 99)])
+    shop.run(order_tag_merge)
+    assert days_written(shop) == ["2025-02-03"]
+    tags = values(shop.kept("shop_orders"), "order_id", "tags")
+    assert tags == [("o1", ["Invoicing", "Picking"]), ("o2", None), ("o3", None)]
+
+
 def test_a_stopped_load_changes_nothing_and_cannot_undo_a_later_one(shop):
     shop.store(shop_orders=[order(1)])
     shop.run(order_table_upsert, run_at=RUN_AT - HOUR)
