@@ -1,5 +1,6 @@
 """Running numpy over texts inside tasks, a bounded amount at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -15,13 +16,20 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 1 << 20
 
 
-def bounded_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about `SLICE_SIZE` bytes or items; no row is split."""
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep its largest buffers for good."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
+def bounded_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or lists into runs of about so many bytes or items; no row is split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        stop = int(np.searchsorted(ends, ends[start] + SLICE_SIZE))
+        stop = int(np.searchsorted(ends, ends[start] + size))
         yield slice(start, stop)
         start = stop
 
@@ -39,7 +47,12 @@ def map_texts(
     layout: StructType | str,
 ) -> DataFrame:
     """Like ``mapInArrow``, with the rows in `text_slices`."""
-    return rows.mapInArrow(lambda batches: function(text_slices(batches)), layout)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(text_slices(batches))
+        _release_memory()
+
+    return rows.mapInArrow(mapped, layout)
 
 
 def with_computed(
@@ -60,12 +73,12 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            for part in bounded_slices(batch.field(0)):
+            for part in bounded_slices(batch.field(0), SLICE_SIZE // 4):
                 columns = zip(compute(*batch[part].flatten()), layout, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=layout)
-        # The worker outlives the task, and would keep its largest buffers for good.
-        pa.default_memory_pool().release_unused()
+        del compute
+        _release_memory()
 
     # As a generator's output the fields are computed once, even under a later filter.
     values = F.inline(F.array(computed(F.struct(*inputs))))

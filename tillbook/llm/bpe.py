@@ -18,7 +18,7 @@ from tillbook.llm.pieces import PieceSplitter
 
 # A vocabulary goes to every executor. Published ones have a quarter of this at most.
 MAX_VOCABULARY = 1 << 20
-_CACHED_PIECES = 1 << 19
+_CACHED_PIECES = 1 << 17
 _LONGEST_CACHED_PIECE = 64
 _ENCODED = "token_ids array<int>, token_offsets array<int>"
 
