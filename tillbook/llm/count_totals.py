@@ -13,13 +13,13 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 FAN_OUT = 512
 # Beyond this many tasks in a stage, each takes more groups, one after another.
 MAX_TASKS = 200_000
-_GROUPS_PER_TASK = 6
+_GROUPS_PER_TASK = 4
 MESSAGES = "sender bigint, shard bigint, body binary"
 
 
@@ -92,20 +92,20 @@ def reply_to(
     """
     relays, sums = math.ceil(senders / fan_out), functools.partial(_Sums, folds=folds)
     tasks = min(math.ceil(relays * shards / _GROUPS_PER_TASK), MAX_TASKS)
-    grouped = (
-        requests.withColumn("relay", F.expr(f"sender DIV {fan_out}"))
-        .repartition(tasks, "relay", "shard")
-        .groupBy("relay", "shard")
-    )
+
+    def in_groups(messages: DataFrame, relay: str, shard: str) -> GroupedData:
+        """Groups are dealt to tasks in turn, since by hash some tasks would get many."""
+        numbered = messages.withColumn("group", F.expr(f"int({relay} * {shards} + {shard})"))
+        return numbered.repartitionById(tasks, "group").groupBy("group")
+
+    relayed = requests.withColumn("relay", F.expr(f"sender DIV {fan_out}"))
+    grouped = in_groups(relayed, "relay", "shard")
     if relays == 1:
         return grouped.applyInArrow(lambda group: sums(group).replies(), MESSAGES)
     split = min(relays, fan_out)
     onward = grouped.applyInArrow(lambda group: sums(group).passed_on(shards * split), MESSAGES)
-    returned = (
-        reply_to(onward, relays, shards * split, fan_out)
-        .withColumn("unsplit", F.expr(f"shard DIV {split}"))
-        .groupBy("sender", "unsplit")
-    )
+    answers = reply_to(onward, relays, shards * split, fan_out)
+    returned = in_groups(answers, "sender", f"shard DIV {split}")
     return grouped.cogroup(returned).applyInArrow(
         lambda group, replies: sums(group).replies(replies), MESSAGES
     )
