@@ -97,6 +97,31 @@ NOTICES = {
     BSD + " * 4. Any commercial use requires an agreement.": (["Unknown"], "unknown"),
     MIT.replace("without restriction", "for non-commercial purposes"): RESTRICTED,
     "Business Source License 1.1\n\nParts are licensed under MIT.": (["Unknown", "MIT"], "unknown"),
+    "You may use this file under the terms of the GPL version 3. Parts are licensed under MIT.": (
+        ["GPL-3.0", "MIT"],
+        "copyleft",
+    ),
+    "Licensed under MIT. The data may be used only under the Example Research License.": (
+        ["MIT", "Unknown"],
+        "unknown",
+    ),
+    "You may copy and redistribute this program under the GPLv2.": (["GPL-2.0"], "copyleft"),
+    "This code may be used under the terms of the MIT License.": (["MIT"], "permissive"),
+    "You may not use this file under the MIT License. All rights reserved.": RESERVED,
+    "Do not use this lamp under water. It was used under artistic direction.": ([], "none"),
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+    " GNU Free Documentation License, Version 1.3 or any later version.": (
+        ["GFDL-1.3-or-later"],
+        "copyleft",
+    ),
+    "This is subject to the terms of the Common Development and Distribution License, v1.0.": (
+        ["CDDL-1.0"],
+        "copyleft",
+    ),
+    "SPDX-License-Identifier: Artistic-2.0": (["Artistic-2.0"], "copyleft"),
+    "Licensed under the EUPL-1.2": (["EUPL-1.2"], "copyleft"),
+    "This map is made available under the Open Database License v1.0.": (["ODbL-1.0"], "copyleft"),
+    "Licensed under the SIL Open Font License, Version 1.1.": (["OFL-1.1"], "copyleft"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -146,6 +171,8 @@ def test_whole_licence_texts_name_only_themselves(spark):
     folder = Path("/usr/share/common-licenses")
     names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "MPL-2.0": "MPL-2.0"}
     names |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0"}
+    names |= {"Artistic": "Artistic-1.0", "GPL-1": "GPL-1.0", "LGPL-2": "LGPL-2.0"}
+    names |= {name: name for name in ("GFDL-1.2", "GFDL-1.3", "MPL-1.1")}
     if not all((folder / file).exists() for file in names):
         pytest.skip("this system keeps no licence texts")
     texts = [(folder / file).read_text() for file in names]

@@ -29,10 +29,14 @@ CATEGORIES = (
 _GRANTING = (
     "(?:available|covered|distributed|governed|licensed|modify it|provided|published|released"
     "|shared|this file to you) (?:by|under)|subject to the terms"
+    "|(?:copied|copy|modified|modify|offered|(?:re)?distributed?|(?:re)?used?|share)"
+    r" (?:(?:it|them|th(?:e|ese|is)(?: \w+){1,2}) )?(?:only )?under"
 )
 _FILLER = "(?:(?:a|an|and conditions|either|of|terms|the) ){0,7}+"
+# The "and" of "Common Development and Distribution License" joins no two licences.
+_FIRST_OF_TWO = r"(?:\w+ ){1,7}(?:(?<!common development )and|or)"
 # What a sentence says before it names the licence that applies, or the second of two.
-_GRANT = rf"(?:{_GRANTING}|license identifier|^license) (?:(?:\w+ ){{1,7}}(?:and|or) )??{_FILLER}"
+_GRANT = rf"(?:{_GRANTING}|license identifier|^license) (?:{_FIRST_OF_TWO} )??{_FILLER}"
 _NEGATION = (
     r"(?:cannot|neither|never|no longer|no part|none|nothing|(?<=n )t|(?<!if )(?<!or )not)"
     r"(?! limited| only| otherwise)"
@@ -54,11 +58,17 @@ _COMMONS_CATEGORIES = {
 }
 _GNU_NAMES = {
     "AGPL": "affero general public license|agpl",
+    "GFDL": "free documentation license|g?fdl",
     "GPL": "general public license|gpl",
     "LGPL": "lesser general public license|library general public license|lgpl",
 }
-_GNU_VERSIONS = {"AGPL": ("3.0",), "GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0")}
-_VERSIONS = ("1.0", "1.1", "2.0", "2.1", "2.5", "3.0", "4.0")
+_GNU_VERSIONS = {
+    "AGPL": ("3.0",),
+    "GFDL": ("1.1", "1.2", "1.3"),
+    "GPL": ("1.0", "2.0", "3.0"),
+    "LGPL": ("2.0", "2.1", "3.0"),
+}
+_VERSIONS = ("1.0", "1.1", "1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")
 
 
 def _commons_name(name: str) -> str:
@@ -70,15 +80,20 @@ def _commons_name(name: str) -> str:
 # How a grant names each licence.
 _NAMES = {
     "apache": "apache",
+    "artistic": r"artistic(?= license| \d \d)",
     "boost": "boost software license|bsl 1 0",
     "bsd": "bsd(?! [234] clause)",
     "bsd-2": "bsd 2 clause|2 clause bsd|simplified bsd",
     "bsd-3": "bsd 3 clause|3 clause bsd|new bsd|modified bsd",
     "cc0": "cc0|creative commons (?:cc0|zero)",
+    "cddl": "common development and distribution license|cddl",
     "eclipse": "eclipse public license|epl",
+    "eupl": "european union public license|eupl",
     "isc": "isc",
     "mit": "mit",
     "mozilla": "mozilla public license|mpl",
+    "odbl": "(?:open data commons )?open database license|odbl",
+    "ofl": "(?:sil )?(?:open font license|ofl)",
     "unlicense": "unlicense",
     "zlib": "zlib",
     **{name.lower(): _commons_name(name) for name in _COMMONS_CATEGORIES},
@@ -99,6 +114,7 @@ DENIAL = "denied_grant"
 # Other ways in which a sentence may stand for a licence.
 _OTHER_WORDINGS = {
     "apache": "^apache license",
+    "artistic": r"^(?:the )?artistic license(?=(?: \d \d)?$)",
     "eclipse": "^eclipse public license",
     "mit": "^(?:the )?mit license(?: mit)?(?:$| copyright)",
     "mozilla": "^mozilla public license",
@@ -120,7 +136,10 @@ def _version(number: str) -> str:
     """A version that follows a licence's name or is said to be of the licence, but no other."""
     major, minor = number.split(".")
     digits = rf"{major}(?: 0|(?! \d\b))" if minor == "0" else f"{major} {minor}"
-    named = "apache|attribution|by|either|epl|foundation|[al]?gpl|license|mpl"
+    named = (
+        "apache|artistic|attribution|by|cddl|either|epl|eupl|foundation|g?fdl|[al]?gpl|license|mpl"
+        "|odbl|ofl"
+    )
     after_name = rf"(?:{named}|{'|'.join(_COMMONS_TERMS.values())}) ?(?:version |v ?)?{digits}"
     return rf"{after_name}|version {digits}(?= of the (?:gnu|license|[al]?gpl))"
 
@@ -159,14 +178,17 @@ SENTENCES = {
     # The first and last sentences of the long licences' own texts.
     "terms-begin": "permitted to copy and distribute verbatim copies of this license document"
     "|^terms and conditions for use reproduction and distribution$"
-    "|means each individual or legal entity that creates contributes to",
+    "|means each individual or legal entity that creates contributes to"
+    "|commercial use means distribution or otherwise making"
+    "|to state the conditions under which a package may be copied",
     "terms-end": "^end of terms and conditions$",
     "appendix-end": "(?:lesser|library) general public license instead of this license"
     "|limitations under the license|with respect to this cc0 or use of the work"
     "|hereby disclaims all copyright interest|you to choose that version for the library"
-    "|with secondary licenses as defined by|how to apply and follow the gnu",
+    "|with secondary licenses as defined by|how to apply and follow the gnu"
+    "|to permit their use in free software|this package is provided as is and without",
     "unknown-grant": rf"{_GRANT}{_NO_KNOWN_NAME}{_OTHER_NAME}"
-    rf"|(?:licensed under|license identifier(?: (?:\w+ ){{1,7}}(?:and|or))?) {_FILLER}"
+    rf"|(?:licensed under|license identifier(?: {_FIRST_OF_TWO})?) {_FILLER}"
     rf"{_NO_KNOWN_NAME}\w+|^{_FILLER}{_NO_KNOWN_NAME}{_OTHER_NAME}(?= (?:version |v)?\d \d$)",
     **{name: _grant(name) for name in _NAMES},
     **{f"v{number}": _version(number) for number in _VERSIONS},
@@ -232,7 +254,9 @@ _BY_CLAUSES = {
 }
 _LONG_TEXTS = {
     "apache+v2.0": ("Apache-2.0", "permissive"),
+    "artistic": ("Artistic-1.0", "copyleft"),
     "cc0": ("CC0-1.0", "public_domain"),
+    "mozilla+v1.1": ("MPL-1.1", "copyleft"),
     "mozilla+v2.0": ("MPL-2.0", "copyleft"),
     **{
         f"{family.lower()}+v{number}": (f"{family}-{number}", "copyleft")
@@ -266,8 +290,13 @@ RULES = (
     Rule("BSL-1.0", "permissive", "boost"),
     Rule("Zlib", "permissive", "zlib"),
     *_versioned_rules("Apache", "permissive", "apache", "2.0"),
+    *_versioned_rules("Artistic", "copyleft", "artistic", "1.0", "2.0"),
+    *_versioned_rules("CDDL", "copyleft", "cddl", "1.0", "1.1"),
     *_versioned_rules("EPL", "copyleft", "eclipse", "1.0", "2.0"),
+    *_versioned_rules("EUPL", "copyleft", "eupl", "1.1", "1.2"),
     *_versioned_rules("MPL", "copyleft", "mozilla", "1.1", "2.0"),
+    *_versioned_rules("ODbL", "copyleft", "odbl", "1.0"),
+    *_versioned_rules("OFL", "copyleft", "ofl", "1.1"),
     *(
         rule
         for name, category in _COMMONS_CATEGORIES.items()
