@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName
+from tillbook.session import is_small
 
 # The filter has at most 2**21 words of 64 bits, and only those in use are broadcast.
 WORD_ADDRESS_BITS = 21
@@ -48,3 +49,12 @@ def likely_among(
 def surely_not_among(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
     """Exactly the rows that `likely_among` leaves out."""
     return _probe(rows, key, wanted, WORD_ADDRESS_BITS, "left_anti")
+
+
+def narrowed(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose key is in the one column of ``wanted``; join afterwards.
+
+    A large table goes through `likely_among`. A small one passes whole, because moving it costs
+    less than the two jobs that build the filter.
+    """
+    return rows if is_small(rows) else likely_among(rows, key, wanted)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions import length_of
 from tillbook.functions.identifiers import order_number
 from tillbook.functions.text import comma_pieces
-from tillbook.operators.bloom import likely_among
+from tillbook.operators.bloom import narrowed
 from tillbook.operators.frames import named
 from tillbook.operators.relational import first_per_key, last_per_key, skew_safe_join
+from tillbook.session import is_small
 from tillbook.storage import materialize
 
 _COPY = ["order_id", "seq"]
@@ -26,9 +27,12 @@ def _following(copies: DataFrame, found: DataFrame) -> DataFrame:
 
     Any order that is in the result has its last copy there. The others are dropped in the scan:
     what arrived before the first found copy by the files' statistics, the rest by a Bloom filter.
+    Neither is worth its jobs for a small table, which passes whole.
     """
+    if is_small(copies):
+        return copies
     later = copies.where(F.col("seq") >= found.agg(F.min("seq")).scalar())
-    return likely_among(later, "order_id", found.select("order_id"))
+    return narrowed(later, "order_id", found.select("order_id"))
 
 
 def _once_called(copies: DataFrame, name: Column, wanted: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def _once_called(copies: DataFrame, name: Column, wanted: DataFrame) -> DataFram
 
     Looking up the names alone would not do, since a later copy may give an order another.
     """
-    return _following(copies, likely_among(copies, name, wanted))
+    return _following(copies, narrowed(copies, name, wanted))
 
 
 def of_current_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -121,11 +125,11 @@ def requested_orders(copies: DataFrame, requests: DataFrame) -> DataFrame:
 
 def orders_with_ids(copies: DataFrame, ids: DataFrame) -> DataFrame:
     """The current orders that have one of the given distinct ids."""
-    last = current_values(likely_among(copies, "order_id", ids)).join(ids, "order_id", "left_semi")
+    last = current_values(narrowed(copies, "order_id", ids)).join(ids, "order_id", "left_semi")
     return _whole_copies(copies, last).select(copies.columns)
 
 
 def _whole_copies(copies: DataFrame, picked: DataFrame) -> DataFrame:
     """Join rows to the copies with their ``order_id`` and ``seq``, shuffling hardly any others."""
     picked = materialize(picked)
-    return skew_safe_join(likely_among(copies, "seq", picked.select("seq")), picked, _COPY)
+    return skew_safe_join(narrowed(copies, "seq", picked.select("seq")), picked, _COPY)

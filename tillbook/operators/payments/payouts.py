@@ -13,7 +13,7 @@ from tillbook.functions.identifiers import (
     short_txn_id,
 )
 from tillbook.functions.money import money, no_money, or_zero
-from tillbook.operators.bloom import likely_among
+from tillbook.operators.bloom import narrowed
 from tillbook.operators.frames import named
 from tillbook.operators.relational import last_per_key, skew_safe_join
 
@@ -59,7 +59,7 @@ def txns_of_payouts(txns: DataFrame, payouts: DataFrame) -> DataFrame:
     The transfer of a payout to the bank is not part of it.
     """
     movements = txns.where(~is_type(TRANSFER))
-    movements = likely_among(movements, "payout_id", payouts.select("payout_id"))
+    movements = narrowed(movements, "payout_id", payouts.select("payout_id"))
     joined = with_payout(movements, payouts, "inner", "currency", "issued_date")
     return joined.withColumn("order_number", order_number("order_name")).drop("order_name")
 

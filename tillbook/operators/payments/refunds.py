@@ -26,7 +26,7 @@ from tillbook.functions.identifiers import (
     short_txn_id,
 )
 from tillbook.functions.money import money, no_money, or_zero, outflow, total
-from tillbook.operators.bloom import likely_among
+from tillbook.operators.bloom import narrowed
 from tillbook.operators.frames import named, record
 from tillbook.operators.orders.amounts import uncaptured_amount
 from tillbook.operators.orders.selection import current_values, with_order
@@ -65,7 +65,7 @@ def refund_claims(period_txns: DataFrame, copies: DataFrame) -> DataFrame:
 
 def matching_refunds(refunds: DataFrame, claims: DataFrame) -> DataFrame:
     """For each claimed order and amount, the refunds that the first two tiers take."""
-    refunds = likely_among(refunds, "order_id", claims.select("order_id"))
+    refunds = narrowed(refunds, "order_id", claims.select("order_id"))
     candidates = refunds.withColumnRenamed("total", "target")
     from_return, from_order = F.col("origin") == "return", F.col("origin") == "order"
     bounds = candidates.groupBy(*_MATCH).agg(
@@ -101,7 +101,7 @@ def attribute(claims: DataFrame, matches: DataFrame) -> DataFrame:
 
 def auth_releases(claims: DataFrame, refunds: DataFrame) -> DataFrame:
     """The claims that `attribute` would call ``auth_release``, found without ranking refunds."""
-    refunds = likely_among(refunds, "order_id", claims.select("order_id"))
+    refunds = narrowed(refunds, "order_id", claims.select("order_id"))
     granted = refunds.where(F.col("origin").isin("return", "order"))
     granted = granted.select("order_id", F.col("total").alias("target")).distinct()
     releasable = claims.where(F.col("uncaptured") == F.col("target"))

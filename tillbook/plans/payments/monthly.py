@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.identifiers import NOT_APPLICABLE
-from tillbook.operators.bloom import likely_among
+from tillbook.operators.bloom import narrowed
 from tillbook.operators.payments import ledger, payouts, refunds
 from tillbook.operators.running import with_row_number
 from tillbook.plans.defaults import PERIOD_END, PERIOD_START, RUN_AT, WEB_SHOP_ACCOUNT
@@ -39,7 +39,7 @@ class _Period:
     def comparison(self, txns: DataFrame, claims: DataFrame, account: int) -> DataFrame:
         releases = refunds.auth_releases(claims, self.tables["order_refunds"])
         numbers = txns.select(F.coalesce("order_number", F.lit(NOT_APPLICABLE)).alias("number"))
-        entries = likely_among(self.tables["ledger_entries"], "order_number", numbers)
+        entries = narrowed(self.tables["ledger_entries"], "order_number", numbers)
         return ledger.compare_invoices(txns, releases, ledger.first_invoices(entries, account))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +43,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are read from is within the session's limit for broadcasts.
+
+    Sources count with their whole size, before any filter or choice of columns. One of unknown
+    size is not small, and with broadcasts off none is. No Spark job runs.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return sum(sizes) <= limit
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for work that finishes inside the block, and leave the session as it was."""
