@@ -27,10 +27,7 @@ def _following(copies: DataFrame, found: DataFrame) -> DataFrame:
 
     Any order that is in the result has its last copy there. The others are dropped in the scan:
     what arrived before the first found copy by the files' statistics, the rest by a Bloom filter.
-    Neither is worth its jobs for a small table, which passes whole.
     """
-    if is_small(copies):
-        return copies
     later = copies.where(F.col("seq") >= found.agg(F.min("seq")).scalar())
     return narrowed(later, "order_id", found.select("order_id"))
 
@@ -39,7 +36,10 @@ def _once_called(copies: DataFrame, name: Column, wanted: DataFrame) -> DataFram
     """From names to ids to copies: like `_following`, for the copies with a wanted name.
 
     Looking up the names alone would not do, since a later copy may give an order another.
+    A small table passes whole, since without the filter there is no first copy to start from.
     """
+    if is_small(copies):
+        return copies
     return _following(copies, narrowed(copies, name, wanted))
 
 
