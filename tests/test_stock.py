@@ -5,9 +5,11 @@ import json
 from unittest import mock
 
 import pytest
+from pyarrow import parquet
 
 from tests.measures import measured
 from tests.shop import DAY, HOUR, RUN_LABEL, drop_file, feed_row, listed, text_of, values, variant
+from tillbook.operators import sizing
 from tillbook.plans.catalog import barcodes
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.stock import audit
@@ -124,6 +126,17 @@ def test_outbox_keeps_repeated_rows_but_not_repeated_runs(stocked):
     assert values(stocked.requests(), "request_key") == keys
 
 
+def test_the_requests_of_a_hot_barcode_are_written_by_small_tasks(stocked, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    stocked.store(stock_feed=[feed_row("001", "5", f"{age}.csv", age) for age in range(3)] * 1_000)
+    with measured(stocked.spark) as work:
+        requests = stocked.run(stock_update_outbox)
+    assert max(work.by_task("Output", "Records Written")) < 3_000
+    sizes = [parquet.read_metadata(f).num_rows for f in (stocked.out / "outbox").rglob("*.parquet")]
+    assert sum(sizes) == 6_000 and max(sizes) < 600
+    assert values(stocked.requests(), "request_key") == values(requests, "request_key")
+
+
 def test_audit_follows_the_sync_and_survives_a_stop_between_them(stocked):
     folder = drop_file(stocked.root / "drop/a.csv", FEED)
     stocked.run(stock_sync, feed_folder=folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.functions.money import or_zero
+from tillbook.operators.grid import grid_join
 from tillbook.operators.relational import last_per_key, skew_safe_join
 from tillbook.operators.stock.feed import FEED_ORDER, is_valid
 
@@ -18,9 +19,13 @@ def barcode_items(variants: DataFrame) -> DataFrame:
     return variants.where(F.col("barcode") != "").select("barcode", "inventory_item_id").distinct()
 
 
-def item_updates(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Each row once for every item that has its barcode."""
-    return skew_safe_join(rows, items, ["barcode"])
+def item_updates(rows: DataFrame, items: DataFrame, *, repeats: bool = False) -> DataFrame:
+    """Each row once for every item that has its barcode.
+
+    With ``repeats``, a barcode may have any number of rows, and all tasks share its updates.
+    """
+    join = grid_join if repeats else skew_safe_join
+    return join(rows, items, ["barcode"])
 
 
 def final_quantities(levels: DataFrame, items: DataFrame) -> DataFrame:

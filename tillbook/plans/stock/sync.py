@@ -161,11 +161,12 @@ def stock_update_outbox(
     location = location or tables.primary_location()
     feed = _feed(tables, feed_folder)
     rows = feed_rules.valid_rows(feed if location else feed.limit(0))
-    updates = sync.item_updates(rows, sync.barcode_items(tables["catalog_variants"]))
-    requests = quantity_requests(updates, location, "seq")
+    items = sync.barcode_items(tables["catalog_variants"])
     run = Run.at(spark, out, "stock_update_outbox", run_at)
     run.claim(data_dir, feed_folder, location)
-    run.outbox.set_quantities(requests)
+    updates = materialize(sync.item_updates(rows, items, repeats=True))
+    requests = quantity_requests(updates, location, "seq")
+    run.outbox.set_quantities(requests, saved=True)
     return requests.select(
         F.col("seq").alias("feed_seq"),
         "inventory_item_id", "location_id", "quantity", "reason", "reference_uri", "request_key",
