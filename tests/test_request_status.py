@@ -2,11 +2,13 @@
 
 import pytest
 
+from tests.measures import measured
 from tests.shop import DAY, HOUR, all_values, drop_file, feed_row, landed, listed, values, variant
+from tillbook.operators import sizing
 from tillbook.plans.defaults import RUN_AT
 from tillbook.plans.ingest.files import update_retry_queue
 from tillbook.plans.stock.requests import stock_request_status
-from tillbook.plans.stock.sync import stock_sync
+from tillbook.plans.stock.sync import stock_sync, stock_update_outbox
 
 
 def answer(item, days_ago, *errors, kind="stock_update", **fields):
@@ -54,6 +56,22 @@ def test_a_real_outbox_is_checked_against_saved_responses(shop):
         shop.report(stock_request_status, outbox=str(shop.root / "mistyped"))
 
 
+def test_many_requests_are_judged_by_small_tasks(shop, monkeypatch):
+    shop.store(
+        stock_feed=[feed_row("001", "5", f"{age}.csv", age) for age in [5] * 1_000 + [2] * 1_000],
+        catalog_variants=[variant(1, "001")],
+        landed_files=[answer("i1", 3), answer("i1", 9)],
+    )
+    shop.run(stock_update_outbox, location="7")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    with measured(shop.spark) as work:
+        status = shop.run(stock_request_status, outbox=str(shop.out / "outbox"))
+    assert work.most_rows_fetched < 400
+    others = {1_000: "applied", 2_000: "pending"}
+    expected = [(seq, others.get(seq, "superseded")) for seq in range(1, 2_001)]
+    assert values(status, "feed_seq", "status") == expected
+
+
 def test_only_items_that_failed_since_their_last_success_are_retried(shop):
     shop.store(
         landed_files=[

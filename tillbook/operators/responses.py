@@ -7,7 +7,10 @@ from tillbook.functions import holds, length_of
 from tillbook.functions.json import parse_object
 from tillbook.functions.money import or_zero
 from tillbook.operators.as_of import as_of_join
+from tillbook.operators.bloom import narrowed
 from tillbook.operators.relational import last_per_key, skew_safe_join
+from tillbook.operators.sizing import spread, tasks_for
+from tillbook.storage import materialize
 
 STOCK_UPDATE, COST_UPDATE = "stock_update", "cost_update"
 _REQUEST_ORDER = ("effective_at", "source_seq", "request_key")
@@ -91,9 +94,16 @@ def tie_to_requests(landed: DataFrame, requests: DataFrame) -> DataFrame:
     A response names only its item. It answers the item's last request from before it landed.
     """
     answers = classify_responses(landed).select("file_id", "subject_id", "landed_at", "outcome")
+    answers = materialize(answers)
     asked = requests.select("subject_id", *_REQUEST_ORDER)
     tied = as_of_join(
-        answers, asked, ["subject_id"], time="landed_at", order=_REQUEST_ORDER, name="request"
+        answers,
+        narrowed(asked, "subject_id", answers.select("subject_id")),
+        ["subject_id"],
+        time="landed_at",
+        order=_REQUEST_ORDER,
+        name="request",
+        tasks=tasks_for(answers, asked),
     )
     return tied.select(*answers.columns, "request.request_key")
 
@@ -104,11 +114,15 @@ def request_status(requests: DataFrame, answers: DataFrame) -> DataFrame:
     The last answer makes it ``applied`` or ``failed``. Without any it is ``pending`` if it is its
     item's last request, and otherwise ``superseded``.
     """
+    tasks = tasks_for(requests)
     answered = answers.where(F.col("request_key").isNotNull())
     last_answers = last_per_key(
         answered, ["request_key"], ["landed_at", "file_id"], responses=F.count("*")
     ).select("request_key", "responses", F.col("file_id").alias("response_file_id"), "outcome")
     asked = requests.select("subject_id", *_REQUEST_ORDER)
+    if tasks:
+        # Ranges keep most items in one task each, and spread an item with very many requests.
+        asked = asked.repartitionByRange(tasks, *asked.columns)
     last_requests = last_per_key(asked, ["subject_id"], _REQUEST_ORDER).select(
         "request_key", F.lit(True).alias("is_last")
     )
@@ -119,7 +133,8 @@ def request_status(requests: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise("superseded")
     )
     return (
-        requests.join(last_answers, "request_key", "left")
+        spread(requests, tasks, "request_key")
+        .join(last_answers, "request_key", "left")
         .join(last_requests, "request_key", "left")
         .withColumns({"status": status, "responses": or_zero("responses")})
         .drop("is_last")
