@@ -176,6 +176,23 @@ def test_a_replayed_register_does_not_depend_on_the_batches(shop, size):
     assert set(values(archive, "dropped_as")) == {"stock.csv"}
 
 
+def test_the_work_for_a_drop_does_not_grow_with_the_drops_before_it(shop):
+    shop.store(catalog_variants=[variant(1, "1")])
+    job, path = incremental.stream_stock_inbox, shop.root / "drop/stock.csv"
+    rows_read = []
+    for units, barcodes in enumerate([500, 500, 500, 1, 400], start=1):
+        drop_file(path, "".join(f"{barcode},{units}\n" for barcode in range(barcodes)))
+        with measured(shop.spark) as work:
+            register = shop.run(job, drop_path=str(path), location="7", settle_seconds=0)
+        rows_read.append(work.rows_read)
+    assert rows_read[2] < rows_read[1] + 100
+    assert values(register, "drop_no", "changed", "stored_units") == [
+        (1, 0, "500"), (2, 500, "1000"), (3, 500, "1500"), (4, 1, "1501"), (5, 400, "2300"),
+    ]
+    stock = DropRegister(shop.spark, str(shop.out), None, "7").stock.read()
+    assert values(stock, "quantity") == [3] * 100 + [5] * 400
+
+
 def test_identical_announced_drops_both_count_across_a_restart(shop):
     job, path, marker = incremental.stream_stock_inbox, shop.root / "stock.csv", shop.root / "ready"
     options = {"drop_path": str(path), "marker_path": str(marker), "location": "7"}

@@ -49,10 +49,14 @@ def _copy_files(files: DataFrame, path: str) -> None:
     write_once(files.sparkSession, path, writer.parquet)
 
 
-def archive_files(run: Run, files: DataFrame) -> None:
-    """Keep every `stamped` row for the audit. The dropped files are left where they are."""
+def archive_files(run: Run, files: DataFrame) -> DataFrame:
+    """Keep every `stamped` row for the audit, and return them as stored.
+
+    The dropped files are left where they are.
+    """
     _copy_files(files, _archive_of(run))
     _manifest(run.spark, archive_folder(run))
+    return load_table(run.spark, _archive_of(run), files.schema.toDDL())
 
 
 @contextmanager

@@ -1,23 +1,26 @@
 """Applying the drops that the ERP writes to one and the same path, and keeping their register."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import holds
 from tillbook.functions.money import or_zero
-from tillbook.operators.relational import last_per_key
+from tillbook.operators.relational import last_numbers_per_key, last_per_key, skew_safe_join
 from tillbook.operators.stock.feed import is_valid, rejected_rows, valid_rows
 from tillbook.operators.stock.sync import barcode_items, item_updates, unknown_rows
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.outbox import quantity_requests
 from tillbook.sinks.stock_files import archive_files, stamped, write_unknown_barcodes
 from tillbook.sources.drop_path import DROPPED_ROWS, DropPath
-from tillbook.storage import touch
+from tillbook.storage import lasting_scratch, materialize, touch
 from tillbook.streaming.job import StreamJob, inbox_reader
 
 _OUTCOMES = ("stale", "added", "changed", "unchanged")
+_LEVEL = ("barcode", "drop_no", "seq", "file_name", "dropped_at", "quantity")
 _UNITS = "decimal(38,0)"
 _STOCK = "barcode string, quantity bigint, dropped_at timestamp, drop_no int"
 _REGISTER = f"""
@@ -31,7 +34,7 @@ def judge_levels(levels: DataFrame, stored: DataFrame) -> DataFrame:
 
     The drops are judged together. A barcode has one row per drop, however often it is listed.
     """
-    both = levels.unionByName(stored.join(levels, "barcode", "left_semi"), allowMissingColumns=True)
+    both = levels.unionByName(stored, allowMissingColumns=True)
     earlier = Window.partitionBy("barcode").orderBy("drop_no")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     outcome = (
@@ -71,6 +74,30 @@ def _new_entries(
     )
 
 
+class _Catalog(NamedTuple):
+    """Saved `barcode_items`: those of items with a ``single`` barcode, and with ``several``."""
+
+    single: DataFrame
+    several: DataFrame
+
+    @classmethod
+    def of(cls, variants: DataFrame) -> "_Catalog":
+        items, item = materialize(barcode_items(variants)), ["inventory_item_id"]
+        repeated = materialize(items.groupBy(item).count().where("count > 1").select(item))
+        parts = (skew_safe_join(items, repeated, item, how) for how in ("left_anti", "left_semi"))
+        return cls(*map(materialize, parts))
+
+    @property
+    def items(self) -> DataFrame:
+        return self.single.union(self.several)
+
+    def updates(self, levels: DataFrame) -> DataFrame:
+        """Each item's last level in each drop. Only several barcodes can give it more than one."""
+        rivals = item_updates(levels, self.several)
+        settled = last_per_key(rivals, ["drop_no", "inventory_item_id"], ["seq"])
+        return item_updates(levels, self.single).unionByName(settled)
+
+
 @dataclass(frozen=True)
 class DropRegister(StreamJob):
     """Keeps the stock of every barcode, and one row per drop that says what the drop did to it.
@@ -93,6 +120,12 @@ class DropRegister(StreamJob):
         """The stored register."""
         return KeyedTable(self.spark, self.path("register"), _REGISTER, ["drop_no"])
 
+    @cached_property
+    def _catalog(self) -> _Catalog:
+        """Prepared by the first batch for all that follow."""
+        with lasting_scratch():
+            return _Catalog.of(self.variants)
+
     def source(self, path: str, marker: str | None, settle_seconds: float = 0) -> DropPath:
         """The source that takes the drops at a path into the job's inbox."""
         return DropPath(self.spark, path, self.path("inbox"), marker, settle_seconds)
@@ -112,32 +145,47 @@ class DropRegister(StreamJob):
     def transform(self, drops: DataFrame) -> DataFrame:
         """Name each drop for the archive, by its UTC time and its number."""
         utc = F.convert_timezone(None, F.lit("UTC"), "dropped_at")
-        stamp = F.format_string("%s-%09d", F.date_format(utc, "yyyyMMdd-HHmmss"), "drop_no")
-        return stamped(drops, stamp)
+        number = F.lpad(F.col("drop_no").cast("string"), 9, "0")
+        return stamped(drops, F.concat_ws("-", F.date_format(utc, "yyyyMMdd-HHmmss"), number))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run, items = self._run(batch_id), barcode_items(self.variants)
+        run, catalog = self._run(batch_id), self._catalog
+        stored, register = self.stock.read(before=batch_id), self.register.read(before=batch_id)
+        # Each use of a stream's batch computes all its columns again, unlike the archive's copy.
+        batch, (barcodes_stored,) = run.together(
+            lambda: archive_files(run, batch), register.agg(or_zero(F.sum("added"))).first
+        )
         valid = valid_rows(batch, "drop_no")
-        levels = last_per_key(valid.where(F.col("barcode") != ""), ["barcode", "drop_no"], ["seq"])
+        listed = valid.where(F.col("barcode") != "")
+        levels = last_numbers_per_key(listed, ["barcode", "drop_no", "file_name"], "seq")
 
-        def apply_levels() -> None:
-            judged = run.table("levels", judge_levels(levels, self.stock.read(before=batch_id)))
-            current = judged.where(F.col("outcome") != "stale")
-            reached = item_updates(current, items)
-            updates = last_per_key(reached, ["drop_no", "inventory_item_id"], ["seq"])
+        def store(current: DataFrame, in_full: bool) -> None:
+            rows = current.select(stored.columns)
+            rows = rows.union(stored) if in_full else rows
+            save = self.stock.replace if in_full else self.stock.upsert
+            save(last_numbers_per_key(rows, ["barcode"], "drop_no"), batch_id)
+
+        def send(judged: DataFrame, current: DataFrame) -> None:
+            updates = materialize(catalog.updates(current))
             requests = quantity_requests(updates, self.location, "drop_no")
-            entries = _new_entries(batch, judged, updates, self.register.read(before=batch_id))
+            entries = _new_entries(batch, judged, updates, register)
             run.together(
-                lambda: self.stock.upsert(last_per_key(current, ["barcode"], ["seq"]), batch_id),
                 lambda: self.register.upsert(entries, batch_id),
-                lambda: run.outbox.set_quantities(requests),
+                lambda: run.outbox.set_quantities(requests, saved=True),
             )
 
+        def apply_levels() -> None:
+            # Saved as changes, a drop the size of the stock would be read again by each later one.
+            in_full = 2 * batch.count() >= barcodes_stored
+            held = stored if in_full else stored.join(levels, "barcode", "left_semi")
+            judged = run.table("levels", judge_levels(levels.select(*_LEVEL), held))
+            current = judged.where(F.col("outcome") != "stale").drop("outcome", "gain")
+            run.together(lambda: store(current, in_full), lambda: send(judged, current))
+
         run.together(
             apply_levels,
             lambda: run.table("quarantine", rejected_rows(batch)),
-            lambda: write_unknown_barcodes(run, unknown_rows(valid, items)),
-            lambda: archive_files(run, batch),
+            lambda: write_unknown_barcodes(run, materialize(unknown_rows(valid, catalog.items))),
         )
 
     def result(self) -> DataFrame:
